@@ -1,0 +1,49 @@
+"""Event time for jobs that wait for something."""
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from millrace.functions.times import micros
+from millrace.sources.tables import Table, TableSpec
+from millrace.streaming.reader import Reader
+
+# The start of the year 1 in epoch microseconds, which is before any record.
+BEGINNING = micros(datetime.min - datetime(1970, 1, 1))
+
+_CLOCK = TableSpec("reading bigint", keys=())
+
+
+@dataclass(frozen=True)
+class Clock:
+    """How far a job has got in sending time, in epoch microseconds.
+
+    Unlike a watermark it never makes a record too late to count, and the job can move it on at the
+    end of its input, when no newer record will.
+    """
+
+    table: Table
+
+    @classmethod
+    def of(cls, reader: Reader) -> "Clock":
+        return cls(reader.table("clock", _CLOCK))
+
+    def read(self) -> int:
+        stored = self.table.read().first()
+        return stored.reading if stored else BEGINNING
+
+    def set(self, reading: int, token: str) -> None:
+        one_row = self.table.path.spark.range(1, numPartitions=1)
+        self.table.replace(one_row.select(F.lit(reading).cast("long").alias("reading")), token)
+
+
+def newest_time(rows: DataFrame) -> int:
+    """The highest ``ts`` in epoch microseconds; ``BEGINNING`` without rows."""
+    return rows.agg(F.coalesce(F.unix_micros(F.max("ts")), F.lit(BEGINNING))).first()[0]
+
+
+def instant(reading: int) -> Column:
+    """A clock reading as a timestamp literal, which filters can take down to the files."""
+    return F.timestamp_micros(F.lit(reading))
