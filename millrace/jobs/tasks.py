@@ -79,22 +79,23 @@ def replay_task_loop(
     New records go to the two logs, which start out empty. The loop ends when a pass writes no
     status. Returns each task's old and new replies and the state that they add up to.
     """
+
+    def stored(records: DataFrame, is_old: bool) -> DataFrame:
+        return materialize(_whole_replies(records)).withColumn("is_old", F.lit(is_old))
+
     rollup = RollUp(quorum=quorum)
-    unanswered, uncounted, counted = old_statuses, _whole_replies(old_replies), None
+    unanswered, uncounted, counted = old_statuses, stored(old_replies, is_old=True), None
     while True:
         answers = replies.append(_answers(unanswered, workers))
-        fresh = uncounted.unionByName(_whole_replies(answers))
+        fresh = uncounted.unionByName(stored(answers, is_old=False))
+        everything = fresh if counted is None else counted.unionByName(fresh)
         if fresh.isEmpty():
             break
         unanswered = statuses.append(rollup.records(fresh, counted))
-        counted = fresh if counted is None else counted.unionByName(fresh)
-        uncounted = fresh.limit(0)
+        uncounted, counted = fresh.limit(0), everything
 
-    old = read_replies(old_replies).withColumn("is_old", F.lit(True))
-    new = read_replies(replies.read()).withColumn("is_old", F.lit(False))
     return (
-        old.unionByName(new)
-        .groupBy("id")
+        everything.groupBy("id")
         .agg(
             F.count_if("is_old").alias("n_old"),
             F.count_if(~F.col("is_old")).alias("n_new"),

@@ -68,6 +68,7 @@ class RollUp:
         """The status records that new replies cause, given those that were rolled up earlier.
 
         A late reply changes every status after its place in the order; those are published again.
+        Both inputs are read more than once, so they should be stored rows.
         """
         rows = replies.withColumn("is_new", F.lit(True))
         if earlier is not None:
@@ -113,7 +114,7 @@ class RollUp:
 
 def status_history(replies: DataFrame, quorum: int = QUORUM) -> DataFrame:
     """Add the ``n_tasks`` and ``task_state`` that each reply brings its task to, without lists."""
-    numbered = running(replies, ["id"], SENT_ORDER, n_tasks=Running.count())
+    numbered = running(materialize(replies), ["id"], SENT_ORDER, n_tasks=Running.count())
     return numbered.withColumn("task_state", quorum_state(F.col("n_tasks"), quorum))
 
 

@@ -1,19 +1,19 @@
 """Running aggregates per key that don't need a key's rows in one task.
 
 ``Window.partitionBy(key)`` sorts all rows of a key in a single task, which stalls when one word or
-task id holds a third of a topic. When a sample shows such a key, the rows are instead cut into
-equally large *slices* along ``(key, order)``. Each slice runs the window on its own, and a key that
-crosses a cut takes over the aggregate of its earlier slices.
+task id holds a third of a topic. When a sample shows such keys, their rows are cut into *slices* of
+about equal size along the order. Each slice runs the window on its own and takes over the aggregate
+of its key's earlier slices. Either way the rows are shuffled once.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import hot_keys, shuffle_tasks
-from millrace.sources.scratch import materialize
+from millrace.operators.skew import hot_pieces
 
 Frame = tuple[int, int]
 
@@ -21,9 +21,6 @@ SO_FAR: Frame = (Window.unboundedPreceding, Window.currentRow)
 BEFORE: Frame = (Window.unboundedPreceding, -1)
 WHOLE_KEY: Frame = (Window.unboundedPreceding, Window.unboundedFollowing)
 
-# Slices land on tasks by hash; several small ones per task even out better than one large one.
-_SLICES_PER_TASK = 4
-
 
 @dataclass(frozen=True)
 class Running:
@@ -57,17 +54,18 @@ def running(
 ) -> DataFrame:
     """Add running aggregates. ``order`` is ascending and must tell a key's rows apart.
 
-    The input is read more than once, so materialize it first if it is costly to compute.
+    The input is read up to three times, so materialize it first if it is costly to compute.
     """
-    if not hot_keys(rows, keys):
+    cuts = hot_pieces(rows, keys, order)
+    if not cuts.num_rows:
         return _windowed(rows, keys, order, columns)
-    slices = shuffle_tasks(rows.sparkSession) * _SLICES_PER_TASK
-    # Range bounds come from a sample, so the cut is written once for both of its readers.
-    ranged = rows.repartitionByRange(slices, *keys, *order)
-    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
 
-    local = _windowed(sliced, [*keys, "_slice"], order, columns).withColumn("_key", F.struct(*keys))
-    joined = local.join(F.broadcast(_carried(sliced, keys, columns)), ["_slice", "_key"], "left")
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    is_hot = key_hash.isin(cuts["_key_hash"].unique().to_pylist())
+    point = F.when(is_hot, F.struct(key_hash, *order))
+    local = _windowed(_sliced(rows, point, cuts), [*keys, "_slice"], order, columns)
+    carried = F.broadcast(_carried(_sliced(rows.where(is_hot), point, cuts), keys, columns))
+    joined = local.withColumn("_key", F.struct(*keys)).join(carried, ["_slice", "_key"], "left")
     finished = []
     for name, column in columns.items():
         combine = F.coalesce if column.frame == WHOLE_KEY else column.combine
@@ -103,8 +101,9 @@ def as_of(
 def _windowed(
     rows: DataFrame, groups: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
-    window = Window.partitionBy(*groups).orderBy(*order)
-    return rows.withColumns(
+    # Spark sorts fastest when the first eight bytes of the first column tell groups apart.
+    window = Window.partitionBy(F.xxhash64(*groups), *groups).orderBy(*order)
+    return rows.repartition(*groups).withColumns(
         {
             name: column.aggregate(column.value).over(window.rowsBetween(*column.frame))
             for name, column in columns.items()
@@ -112,18 +111,25 @@ def _windowed(
     )
 
 
-def _carried(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
-    """What a key takes over from other slices.
+def _sliced(rows: DataFrame, point: Column, cuts: pa.Table) -> DataFrame:
+    """Add ``_slice``: the number of cuts up to a row's point, or null if it has none."""
+    as_list = pa.ListArray.from_arrays([0, cuts.num_rows], cuts.to_struct_array().combine_chunks())
+    cut_list = rows.sparkSession.createDataFrame(pa.table({"cuts": as_list})).scalar()
+    searched = rows.withColumn("_point", point)
+    searched = searched.withColumn("_slice", F.when(F.isnotnull("_point"), 0))
+    # A binary search with one projection per bit, which keeps it inside generated code.
+    passed = F.col("_slice")
+    for bit in reversed(range(cuts.num_rows.bit_length())):
+        further = passed + (1 << bit)
+        is_passed = F.try_element_at(cut_list, further) <= F.col("_point")
+        searched = searched.withColumn("_slice", F.when(is_passed, further).otherwise(passed))
+    return searched.drop("_point")
 
-    Only a slice's first and last key can cross a cut, so there are at most two rows per slice.
-    """
-    keyed = sliced.withColumn("_key", F.struct(*keys))
-    ends = keyed.groupBy("_slice").agg(F.array(F.min("_key"), F.max("_key")).alias("_ends"))
-    ends = ends.select("_slice", F.explode("_ends").alias("_key"))
-    partial = (
-        keyed.join(F.broadcast(ends), ["_slice", "_key"], "semi")
-        .groupBy("_slice", "_key")
-        .agg(*(column.aggregate(column.value).alias(name) for name, column in columns.items()))
+
+def _carried(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+    """What each slice takes over from the others of its key: a row per cut and per hot key."""
+    partial = sliced.groupBy("_slice", F.struct(*keys).alias("_key")).agg(
+        *(column.aggregate(column.value).alias(name) for name, column in columns.items())
     )
     by_slice = Window.partitionBy("_key").orderBy("_slice")
     carried = [

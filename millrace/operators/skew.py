@@ -3,16 +3,21 @@
 from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.sources.scratch import cached
+
 # Session setting: a key with fewer rows than this is never worth splitting.
 MIN_HOT_ROWS_SETTING = "spark.millrace.skew.minHotRows"
 _MIN_HOT_ROWS = 20_000
-# The sample is as thin as it can be while the smallest hot key still shows up this often.
+
+# Samples are as thin as they can be while the smallest hot key still shows up this often.
 _SIGHTINGS = 100
+_MAX_SAMPLE_ROWS = 1_000_000
 # Pieces land on tasks by hash; several small ones per task even out better than one large one.
-_PIECES_PER_TASK = 8
+_PIECES_PER_TASK = 16
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -20,21 +25,32 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of the keys that exceed half a task's share, and how many pieces each needs.
+def hot_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> pa.Table:
+    """Plan how to cut the keys that exceed half a task's share of the rows; empty if none does.
 
-    There cannot be more of them than twice the number of tasks. The answer comes from a sample and
-    only steers how work is spread, never what is computed.
+    Returns one row per piece, in ascending order: the ``_key_hash``, and the values of ``order`` at
+    which the piece starts. It comes from a sample whose size depends only on the number of tasks,
+    and it steers how work is spread, never what is computed.
     """
     spark = rows.sparkSession
     tasks = shuffle_tasks(spark)
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
     fraction = min(1.0, _SIGHTINGS / min_rows)
-    sample = rows.select(*keys).sample(fraction, seed=0)
-    seen = sample.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(F.count("*").alias("n"))
-    task_loads = F.col("n") * tasks / seen.agg(F.sum("n")).scalar()
-    hot = seen.where((F.col("n") >= min_rows * fraction) & (task_loads > 0.5))
-    return dict(hot.select("key_hash", F.ceil(task_loads * _PIECES_PER_TASK)).collect())
+    points = rows.select(*keys, *order).sample(fraction, seed=0)
+    with cached(points.select(F.xxhash64(*keys).alias("_key_hash"), *order)) as drawn:
+        n_drawn = drawn.count()
+        if n_drawn < min_rows * fraction:
+            return pa.table({})
+        thinning = min(1.0, min(2 * _SIGHTINGS * tasks, _MAX_SAMPLE_ROWS) / n_drawn)
+        sample = drawn.sample(thinning, seed=1).toArrow()
+
+    task_share = sample.num_rows / tasks
+    seen = sample.group_by("_key_hash").aggregate([([], "count_all")])
+    hot = seen.filter(pc.field("count_all") >= max(task_share / 2, min_rows * fraction * thinning))
+    crowded = sample.filter(pc.field("_key_hash").isin(hot["_key_hash"].combine_chunks()))
+    ascending = [(name, "ascending") for name in sample.column_names]
+    in_order = crowded.sort_by(ascending, null_placement="at_start")
+    return in_order[:: max(1, int(task_share / _PIECES_PER_TASK))]
 
 
 def lookup(
@@ -44,24 +60,24 @@ def lookup(
     spread_by: Sequence[str],
     how: str = "left",
 ) -> DataFrame:
-    """Join many rows to a table with one row per key, however the rows crowd on some keys.
+    """Join many rows to a table with few rows per key, however the rows crowd on some keys.
 
     The rows of a hot key are salted by a hash of ``spread_by``, which should tell them apart, and
-    only that key's table row is repeated for the salts. Keys must have the same types on both
+    only that key's table rows are repeated for the salts. Keys must have the same types on both
     sides. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
-    hot = hot_keys(rows, keys)
-    if not hot:
+    pieces = hot_pieces(rows, keys)
+    if not pieces.num_rows:
         return rows.join(table, list(keys), how)
-    pieces = pa.table({"_key_hash": list(hot), "_pieces": list(hot.values())})
-    pieces = F.broadcast(rows.sparkSession.createDataFrame(pieces))
+    per_key = pieces.group_by("_key_hash").aggregate([([], "count_all")])
+    per_key = rows.sparkSession.createDataFrame(per_key.rename_columns({"count_all": "_salts"}))
 
-    def with_pieces(side: DataFrame) -> DataFrame:
+    def with_salts(side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
-        return hashed.join(pieces, "_key_hash", "left").fillna({"_pieces": 1})
+        return hashed.join(F.broadcast(per_key), "_key_hash", "left").fillna({"_salts": 1})
 
-    one_salt = F.pmod(F.xxhash64(*spread_by), F.col("_pieces"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
-    salted = with_pieces(rows).select(*rows.columns, one_salt.alias("_salt"))
-    repeated = with_pieces(table).select(*table.columns, every_salt.alias("_salt"))
+    one_salt = F.pmod(F.xxhash64(*spread_by), F.col("_salts"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+    salted = with_salts(rows).select(*rows.columns, one_salt.alias("_salt"))
+    repeated = with_salts(table).select(*table.columns, every_salt.alias("_salt"))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

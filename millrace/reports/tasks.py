@@ -14,6 +14,7 @@ from millrace.operators.running import with_previous
 from millrace.operators.tasks import quorum_state, read_replies, read_statuses, submissions
 from millrace.protocol import INITIAL, OK, PENDING, QUORUM
 from millrace.schemas import LOG_ORDER, STATUS, TASK
+from millrace.sources.scratch import materialize
 
 
 def flatten_statuses(statuses: DataFrame) -> DataFrame:
@@ -149,7 +150,7 @@ def orphan_replies(replies: DataFrame, statuses: DataFrame) -> DataFrame:
 def state_transitions(statuses: DataFrame) -> DataFrame:
     """How often, and by how many tasks, each state is followed by each other on the topic."""
     stated = read_statuses(statuses).where(F.isnotnull("state")).drop("ts")
-    steps = with_previous(stated, ["id"], LOG_ORDER, "state", "from_state")
+    steps = with_previous(materialize(stated), ["id"], LOG_ORDER, "state", "from_state")
     return (
         steps.where(F.isnotnull("from_state"))
         .groupBy("from_state", F.col("state").alias("to_state"))

@@ -41,7 +41,7 @@ def replay_bursts(
     that task. A pause longer than ``gap`` ends a burst.
     """
     named = read_replies(replies, "worker").where(F.isnotnull("worker"))
-    aged = running(named, ["id", "worker"], SENT_ORDER, first_at=Running.min("ts"))
+    aged = running(materialize(named), ["id", "worker"], SENT_ORDER, first_at=Running.min("ts"))
     replays = aged.where(F.col("ts") > shift("first_at", replay_after))
     replays = materialize(replays.withColumn("slot", floor_time("ts", gap)).drop("first_at"))
 

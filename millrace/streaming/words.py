@@ -35,6 +35,8 @@ ENRICHED_LINES = (
 HEAVY_SHARE = 0.001
 # A frequent word's updates are spelled out by many tasks, in runs of this length.
 _UPDATES_PER_RUN = 10_000
+# What a word and its count take in a broadcast table, beyond the word's own bytes.
+_ROW_OVERHEAD_BYTES = 64
 
 
 def publish_word_counts(
@@ -119,20 +121,31 @@ def heavy_words(summary: Table, share: float = HEAVY_SHARE) -> DataFrame:
 
 
 def enrich_lines(
-    lines: DataFrame, counts: DataFrame, output: BatchFolder, reader: Reader
+    lines: DataFrame,
+    counts: DataFrame,
+    output: BatchFolder,
+    reader: Reader,
+    max_broadcast_bytes: int = 64 << 20,
 ) -> StreamingQuery:
     """Tell for each line how many of its words a count table knows, and which is the rarest.
 
-    The table is fixed as it is when the stream starts.
+    The table is fixed as it is when the stream starts. One that measures small is sent to every
+    executor, so that no word is shuffled; a larger one is joined with frequent words salted.
     """
     table = materialize(counts.select("word", "cnt"))
-    line = ("partition_no", "offset_no")
+    table_bytes = table.agg(F.sum(F.octet_length("word") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    line = ("offset_no", "partition_no")
+
+    def with_counts(split: DataFrame) -> DataFrame:
+        if table_bytes <= max_broadcast_bytes:
+            return split.join(F.broadcast(table), "word", "left")
+        return lookup(split, table, ["word"], spread_by=line)
 
     def write(batch: DataFrame, token: str) -> None:
         split = batch.select(*line, F.explode_outer(words(utf8("msg_value"))).alias("word"))
         rarest = F.min(F.when(F.isnotnull("cnt"), F.struct("cnt", "word")))
         enriched = (
-            lookup(split, table, ["word"], spread_by=line)
+            with_counts(split)
             .groupBy(*line)
             .agg(
                 F.count("word").cast("int").alias("n_words"),
