@@ -12,7 +12,7 @@ from millrace.operators.commits import PARTITION, as_commits, unread_records
 from millrace.operators.handlers import Handler, reply_records
 from millrace.operators.skew import lookup
 from millrace.schemas import POSITION
-from millrace.sources.folders import BATCH_NO, BatchFolder
+from millrace.sources.folders import NO_BATCH, BatchFolder
 from millrace.sources.scratch import materialize
 from millrace.sources.topics import TopicLog
 
@@ -27,8 +27,7 @@ def resume(
     Commits that earlier runs left in ``commit_log`` count as well.
     """
     unread = unread_records(records, commits.unionByName(commit_log.read()))
-    batch = output.append(unread.withColumn("value_text", utf8("msg_value")))
-    stored = output.read_batches([batch]).drop(BATCH_NO)
+    stored = output.append(unread.withColumn("value_text", utf8("msg_value")))
     ends = stored.groupBy(*PARTITION).agg((F.max("offset_no") + 1).alias("next_offset"))
     commit_log.append(as_commits(ends))
     return stored
@@ -43,7 +42,7 @@ def work_until_failure(
     all requests in parallel, and what it made of those behind a failure is thrown away, so it
     should be free of side effects. Requests that ``commit_log`` already covers are passed over.
     """
-    if commit_log.newest() >= 0:
+    if commit_log.newest() != NO_BATCH:
         requests = unread_records(requests, commit_log.read())
     outcome = attempt(F.col("msg_value")).alias("outcome")
     attempts = materialize(

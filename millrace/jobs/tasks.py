@@ -22,6 +22,7 @@ from millrace.operators.tasks import (
 from millrace.protocol import DEFAULT_ACTION, INITIAL, OK, QUORUM, STATUS_TOPIC, WORKERS
 from millrace.schemas import ENVELOPE, LOG_ORDER, SENT_ORDER, STATUS, strings
 from millrace.sources.rejects import Rejects
+from millrace.sources.scratch import materialize
 from millrace.sources.tables import Table, TableSpec
 from millrace.sources.topics import FolderLog, TopicLog
 
@@ -48,6 +49,7 @@ def scatter_gather(
     orders: DataFrame,
     statuses: FolderLog,
     replies: FolderLog,
+    pages: Table,
     token: str,
     workers: Sequence[str] = WORKERS,
     quorum: int = QUORUM,
@@ -60,10 +62,8 @@ def scatter_gather(
     submissions = _submitted(orders, F.col("order_id").cast("string"), STATUS_TOPIC)
     submitted = statuses.append(submissions, f"{token}/submit")
     answers = replies.append(_answers(submitted, workers), f"{token}/answer")
-    earlier = replies.read_before(f"{token}/answer")
-    counted = None if earlier is None else _whole_replies(earlier)
-    rollups = RollUp.every_reply(quorum=quorum).records(_whole_replies(answers), counted)
-    statuses.append(rollups, f"{token}/roll-up")
+    gathered = materialize(_whole_replies(answers))
+    RollUp.every_reply(quorum=quorum).publish(gathered, pages, statuses, f"{token}/roll-up")
 
 
 def replay_task_loop(
@@ -71,28 +71,27 @@ def replay_task_loop(
     old_replies: DataFrame,
     statuses: FolderLog,
     replies: FolderLog,
+    pages: Table,
     workers: Sequence[str] = WORKERS,
     quorum: int = QUORUM,
 ) -> DataFrame:
     """Start workers and roll-up afresh on existing topics and let them feed each other.
 
-    New records go to the two logs, which start out empty. The loop ends when a pass writes no
-    status. Returns each task's old and new replies and the state that they add up to.
+    New records go to the two logs, and ``pages`` is the roll-up's state, which starts out empty.
+    The loop ends when a pass writes no record. Returns each task's old and new replies and the
+    state that they add up to.
     """
 
     def stored(records: DataFrame, is_old: bool) -> DataFrame:
         return materialize(_whole_replies(records)).withColumn("is_old", F.lit(is_old))
 
-    rollup = RollUp(quorum=quorum)
-    unanswered, uncounted, counted = old_statuses, stored(old_replies, is_old=True), None
-    while True:
-        answers = replies.append(_answers(unanswered, workers))
-        fresh = uncounted.unionByName(stored(answers, is_old=False))
-        everything = fresh if counted is None else counted.unionByName(fresh)
-        if fresh.isEmpty():
-            break
-        unanswered = statuses.append(rollup.records(fresh, counted))
-        uncounted, counted = fresh.limit(0), everything
+    def answer(status_records: DataFrame) -> DataFrame:
+        return stored(replies.append(_answers(status_records, workers)), is_old=False)
+
+    everything = uncounted = stored(old_replies, is_old=True).unionByName(answer(old_statuses))
+    while not uncounted.isEmpty():
+        uncounted = answer(RollUp(quorum=quorum).publish(uncounted, pages, statuses))
+        everything = everything.unionByName(uncounted)
 
     return (
         everything.groupBy("id")

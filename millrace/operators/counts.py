@@ -1,7 +1,5 @@
 """Count changelogs: topics keyed by word whose values are 8-byte counts, or null for a delete."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +29,10 @@ FOLDED_COUNTS = TableSpec(
 )
 
 
-def count_records(
-    counts: DataFrame, topic: str = COUNT_TOPIC, sequence: Sequence[str] = ()
-) -> DataFrame:
-    """Encode ``word`` and ``cnt`` as changelog records."""
+def count_records(counts: DataFrame, topic: str = COUNT_TOPIC, **order) -> DataFrame:
+    """Encode ``word`` and ``cnt`` as changelog records; ``order`` is as for ``new_records``."""
     value = long_to_bytes(F.col("cnt"))
-    return new_records(
-        counts, topic=F.lit(topic), key=F.col("word"), value=value, sequence=sequence
-    )
+    return new_records(counts, topic=F.lit(topic), key=F.col("word"), value=value, **order)
 
 
 def decode_counts(records: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.skew import lookup
-from millrace.sources.folders import BATCH_NO, BatchFolder
+from millrace.sources.folders import BatchFolder
 from millrace.sources.scratch import scratch_path
 
 
@@ -16,15 +16,11 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     """
     direct = links.select("source", "target").distinct().withColumn("hops", F.lit(1))
     found = BatchFolder(scratch_path(links.sparkSession), direct.schema)
-
-    def keep(pairs: DataFrame) -> DataFrame:
-        return found.read_batches([found.append(pairs)]).drop(BATCH_NO)
-
-    frontier = keep(direct)
+    frontier = found.append(direct)
     onward = frontier.select(F.col("source").alias("via"), "target")
     while not frontier.isEmpty():
         arrived = frontier.withColumnRenamed("target", "via")
         extended = lookup(arrived, onward, ["via"], spread_by=["source"], how="inner")
         longer = extended.select("source", "target", (F.col("hops") + 1).alias("hops")).distinct()
-        frontier = keep(longer.join(found.read(), ["source", "target"], "anti"))
+        frontier = found.append(longer.join(found.read(), ["source", "target"], "anti"))
     return found.read()

@@ -26,10 +26,19 @@ from millrace.operators.tasks import quorum_state
 from millrace.protocol import QUORUM, STATUS_TOPIC
 from millrace.schemas import LOG_ORDER, SENT_ORDER, STATUS, TASK
 from millrace.sources.scratch import materialize
-from millrace.sources.topics import new_records
+from millrace.sources.tables import Table, TableSpec
+from millrace.sources.topics import TopicLog, new_records
 
 TASKS_BEFORE_HEADER = "tasks_before"
 
+# A roll-up's state. ``changed`` marks the entries whose status the page's last write affected.
+PAGES = TableSpec(
+    "id string, tasks_before bigint, entries array<struct<"
+    f"ts: timestamp, partition_no: int, offset_no: bigint, task: {TASK.simpleString()}, "
+    "changed: boolean>>",
+    keys=("id", "tasks_before"),
+)
+
 # About a megabyte of JSON, which is as much as brokers take by default.
 _FULL_PAGE = 10_000
 # A feed repeats a page's replies in every update, so its pages are short.
@@ -41,6 +50,7 @@ class RollUp:
     """Which statuses to publish. By default, only the latest one of each task.
 
     Attributes:
+        page_size: The replies per page. It must stay the same for one table of pages.
         merges: Given the times of two neighbouring replies, whether the update for the first is
             merged into that for the second.
     """
@@ -64,52 +74,76 @@ class RollUp:
 
         return cls(page_size=page_size, merges=same_interval, **settings)
 
-    def records(self, replies: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-        """The status records that new replies cause, given those that were rolled up earlier.
+    def publish(
+        self, replies: DataFrame, pages: Table, log: TopicLog, token: str | None = None
+    ) -> DataFrame | None:
+        """Add replies to a table of :data:`PAGES` and append the statuses that change to a log.
 
         A late reply changes every status after its place in the order; those are published again.
-        Both inputs are read more than once, so they should be stored rows.
+        The replies are read more than once, so they should be cached or stored.
         """
-        rows = replies.withColumn("is_new", F.lit(True))
-        if earlier is not None:
-            touched = replies.select("id").distinct()
-            known = lookup(earlier, touched, ["id"], spread_by=SENT_ORDER, how="semi")
-            rows = rows.unionByName(materialize(known).withColumn("is_new", F.lit(False)))
-        updates = self._updates(self._pages(rows))
-        state = quorum_state(F.col("n_tasks"), self.quorum).alias("state")
-        continues = F.nullif(F.col("tasks_before"), F.lit(0)).cast("string")
-        return new_records(
-            updates,
-            topic=F.lit(self.topic),
-            key=F.col("id"),
-            value=json_bytes(F.struct("id", state, "tasks")),
-            headers=header_list({TASKS_BEFORE_HEADER: continues}),
-            ts=F.col("ts"),
-            sequence=["n_tasks"],
+        rows = replies.select(
+            "id", *SENT_ORDER, F.struct(*TASK.names).alias("task"), F.lit(True).alias("changed")
+        ).withColumn("n_replies", F.lit(1))
+        if pages.exists():
+            earlier = materialize(self._earlier(replies, pages.lookup(replies)))
+            rows = rows.unionByName(earlier)
+        return log.append(self._records(pages.upsert(self._paged(rows), token)), token)
+
+    def _earlier(self, replies: DataFrame, stored: DataFrame) -> DataFrame:
+        """The replies of the pages that must be laid out again, and a stand-in for each other one.
+
+        A page stays as it is if it is full and ends before its task's first new reply.
+        """
+        first_new = replies.groupBy("id").agg(F.min(F.struct(*SENT_ORDER)).alias("first_new"))
+        last = F.element_at("entries", -1)
+        ends_before = F.struct(*(last[name].alias(name) for name in SENT_ORDER)) < F.col("first_new")
+        is_settled = (F.array_size("entries") == self.page_size) & ends_before
+        entries = lookup(stored, first_new, ["id"], spread_by=["tasks_before"], how="inner").select(
+            "id",
+            F.when(is_settled, self.page_size).otherwise(1).alias("n_replies"),
+            is_settled.alias("is_settled"),
+            F.inline(F.when(is_settled, F.array(last)).otherwise(F.col("entries"))),
         )
+        task = F.when(~F.col("is_settled"), F.col("task"))
+        return entries.withColumns({"task": task, "changed": F.lit(False)}).drop("is_settled")
 
-    def _pages(self, replies: DataFrame) -> DataFrame:
-        """One row per task and page, with its ``entries`` in order."""
+    def _paged(self, rows: DataFrame) -> DataFrame:
         numbered = running(
-            replies, ["id"], SENT_ORDER, n_tasks=Running.count(), changed=Running.max("is_new")
-        )
+            rows, ["id"], SENT_ORDER, n_tasks=Running.sum("n_replies"), stale=Running.max("changed")
+        ).where(F.isnotnull("task"))
         place = F.col("n_tasks") - 1
-        entry = F.struct("n_tasks", "ts", "changed", F.struct(*TASK.names).alias("task"))
+        entry = F.struct(*SENT_ORDER, "task", F.col("stale").alias("changed"))
         paged = numbered.groupBy("id", (place - place % self.page_size).alias("tasks_before"))
         return paged.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
 
-    def _updates(self, pages: DataFrame) -> DataFrame:
-        """One row per status to publish. The end of a page is never merged away."""
-        entries = F.col("entries")
+    def _records(self, pages: DataFrame) -> DataFrame:
+        """A record for each status to publish. The end of a page is never merged away."""
+        entries, length = F.col("entries"), F.col("length")
 
-        def is_published(entry: Column, index: Column) -> Column:
+        def length_if_published(entry: Column, index: Column) -> Column:
             following = F.get(entries, index + 1)
-            return entry.changed & (following.isNull() | ~self.merges(entry.ts, following.ts))
-
-        updates = pages.select("*", F.explode(F.filter(entries, is_published)).alias("last"))
-        length = (F.col("last.n_tasks") - F.col("tasks_before")).cast("int")
-        tasks = F.slice(F.col("entries.task"), F.lit(1), length).alias("tasks")
-        return updates.select("id", "tasks_before", "last.n_tasks", "last.ts", tasks)
+            is_merged = following.isNotNull() & self.merges(entry.ts, following.ts)
+            return F.when(entry.changed & ~is_merged, index + 1)
+
+        lengths = F.array_compact(F.transform(entries, length_if_published))
+        updates = pages.withColumn("length", F.explode(lengths))
+        updates = updates.withColumn("n_tasks", F.col("tasks_before") + length)
+        status = F.struct(
+            "id",
+            quorum_state(F.col("n_tasks"), self.quorum).alias("state"),
+            F.slice(entries["task"], F.lit(1), length).alias("tasks"),
+        )
+        continues = F.nullif(F.col("tasks_before"), F.lit(0)).cast("string")
+        return new_records(
+            updates,
+            topic=F.lit(self.topic),
+            key=F.col("id"),
+            value=json_bytes(status),
+            headers=header_list({TASKS_BEFORE_HEADER: continues}),
+            ts=F.element_at(entries, length).ts,
+            sequence=["n_tasks"],
+        )
 
 
 def status_history(replies: DataFrame, quorum: int = QUORUM) -> DataFrame:

@@ -105,8 +105,7 @@ def reply_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the request and reply streams, with a timeout after a minute."""
     data, work = Dataset(spark, data_dir), Workspace.temporary(spark)
     matcher = CallMatcher(work.folder("outcomes", OUTCOMES), work.reader("matcher"))
-    matcher.start(data.stream("rpc_requests"), data.stream("rpc_replies")).awaitTermination()
-    matcher.finish()
+    matcher.watch(data.stream("rpc_requests"), data.stream("rpc_replies")).run_to_end()
     return matcher.outcomes.read()
 
 

@@ -14,7 +14,13 @@ from millrace.jobs import typed
 from millrace.operators.handlers import REPLY_ORIGIN
 from millrace.operators.keyed import last_per_key
 from millrace.operators.payloads import NULL_PAYLOAD, decode_json
-from millrace.operators.rollup import RollUp, latest_rollups, published_statuses, status_history
+from millrace.operators.rollup import (
+    PAGES,
+    RollUp,
+    latest_rollups,
+    published_statuses,
+    status_history,
+)
 from millrace.operators.tasks import read_replies
 from millrace.protocol import OK, STATUS_TOPIC, TASK_OUTPUT_TOPIC, TASK_REPLY_TOPIC
 from millrace.reports import tasks as reports
@@ -163,7 +169,8 @@ def scatter_gather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole task flow on the task orders, and list the status topic's history."""
     work = Workspace.temporary(spark)
     statuses, replies = work.log(STATUS_TOPIC), work.log(TASK_REPLY_TOPIC)
-    jobs.scatter_gather(Dataset(spark, data_dir).table("task_orders"), statuses, replies, "orders")
+    orders = Dataset(spark, data_dir).table("task_orders")
+    jobs.scatter_gather(orders, statuses, replies, work.table("pages", PAGES), token="orders")
     return published_statuses(statuses.read()).select("id", "state", "action", "n_tasks")
 
 
@@ -176,6 +183,7 @@ def task_loop_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         replies,
         work.log(STATUS_TOPIC, follows=statuses),
         work.log(TASK_REPLY_TOPIC, follows=replies),
+        work.table("pages", PAGES),
     )
 
 
@@ -221,10 +229,10 @@ def task_state_board_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def task_timeout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each task that doesn't reach its quorum within a minute."""
     data, work = Dataset(spark, data_dir), Workspace.temporary(spark)
-    monitor = TimeoutMonitor(work.log(ALERT_TOPIC), work.reader("monitor"))
-    monitor.start(data.stream("task_statuses"), data.stream("task_replies")).awaitTermination()
-    monitor.finish()
-    return standing_alerts(monitor.alerts.read())
+    alerts = work.log(ALERT_TOPIC)
+    statuses, replies = data.stream("task_statuses"), data.stream("task_replies")
+    TimeoutMonitor(alerts, work.reader("monitor")).watch(statuses, replies).run_to_end()
+    return standing_alerts(alerts.read())
 
 
 def status_json_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

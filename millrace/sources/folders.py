@@ -34,11 +34,15 @@ class BatchFolder:
     schema: Schema
     partition_by: Sequence[str] = ()
 
-    def append(self, rows: DataFrame, token: str | None = None) -> int:
-        """Add rows as the next batch and return its number."""
-        if (done := self.written_by(token)) is not None:
-            return done
-        return self.publish(rows.select(as_struct(self.schema).names), self.newest() + 1, token)
+    def append(
+        self, rows: DataFrame, token: str | None = None, marks: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add rows as the next batch and read them back; for a repeated token, the first write's."""
+        number = self.written_by(token)
+        if number is None:
+            stored = rows.select(as_struct(self.schema).names)
+            number = self.publish(stored, self.newest() + 1, token, marks)
+        return self.read_batches([number]).drop(BATCH_NO)
 
     def read(self) -> DataFrame:
         """All rows published so far."""

@@ -37,20 +37,26 @@ class Table:
     spec: TableSpec
     fold_after: int = 32
 
-    def replace(self, rows: DataFrame, token: str | None = None) -> None:
-        """Make these rows, one per key, the whole table."""
-        if self._folder.written_by(token) is None:
-            stored = rows.select(as_struct(self.spec.schema).names)
-            self._folder.publish(stored, self.version() + 1, token, [_FULL_MARK])
-
-    def upsert(self, rows: DataFrame, token: str | None = None) -> None:
-        """Insert or update these rows, one per key."""
-        if self.version() == NO_BATCH:
-            self.replace(rows, token)
-            return
-        self._folder.append(rows, token)
+    def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+        """Make these rows, one per key, the whole table. Returns them as stored."""
+        return self._folder.append(rows, token, [_FULL_MARK])
+
+    def upsert(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+        """Insert or update these rows, one per key. Returns them as stored.
+
+        For a repeated token that is what the first write stored, so a redone micro-batch can go on
+        from there even though the table has already changed under it.
+        """
+        if not self.exists():
+            return self.replace(rows, token)
+        stored = self._folder.append(rows, token)
         if len(self._current_batches()) > self.fold_after:
             self.replace(self.read())
+        return stored
+
+    def exists(self) -> bool:
+        """Whether anything has been written yet."""
+        return self.version() != NO_BATCH
 
     def version(self) -> int:
         """A number that rises with every write; negative before the first."""
@@ -66,9 +72,12 @@ class Table:
         return batches.stop - 1, self._folded(self._folder.read_batches(batches), batches)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys in ``wanted``; the rows of other keys are not merged."""
+        """The current rows that match ``wanted`` in the key columns which that has.
+
+        The table is scanned, but only the matching rows are merged.
+        """
         batches = self._current_batches()
-        keys = list(self.spec.keys)
+        keys = [name for name in self.spec.keys if name in wanted.columns]
         rows = self._folder.read_batches(batches).join(wanted.select(keys).distinct(), keys, "semi")
         return self._folded(rows, batches)
 
@@ -82,8 +91,10 @@ class Table:
         return BatchFolder(self.path, self.spec.schema)
 
     def _current_batches(self) -> range:
+        # Looking in this order, a full copy that appears meanwhile is never taken for an upsert.
+        version = self.version()
         full = self._folder.newest_marked(_FULL_MARK)
-        return range(full[0], self.version() + 1) if full else range(0)
+        return range(full[0], max(full[0], version) + 1) if full else range(0)
 
     def _folded(self, rows: DataFrame, batches: range) -> DataFrame:
         if len(batches) > 1:

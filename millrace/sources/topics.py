@@ -15,6 +15,7 @@ from millrace.sources.folders import BatchFolder, ConcurrentWrite
 ORIGIN = "origin"
 SEQUENCE = "sequence"
 
+_PRESORTED = "presorted"
 _FIRST_OFFSET_MARK = "first-offset-"
 
 
@@ -27,6 +28,7 @@ def new_records(
     headers: Column | None = None,
     ts: Column | None = None,
     sequence: Sequence[str] = (),
+    presorted: bool = False,
     origin: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Turn rows into records that are ready to append; the log gives them their positions.
@@ -36,6 +38,8 @@ def new_records(
         ts: The sending time; now by default.
         sequence: Columns that order the records of one key. Without them no order is kept within
             one append, and no shuffle is needed.
+        presorted: Whether each key's rows already come in that order, within and across Spark's
+            partitions, which spares a folder log its sort.
         origin: Columns that say where a record came from. A folder log keeps them beside the
             envelope, where consumers don't see them, so that output can be traced to its input.
     """
@@ -47,8 +51,11 @@ def new_records(
         value.cast("binary").alias("msg_value"),
         (absent if headers is None else headers).cast(HEADERS).alias("headers"),
     ]
-    extras = {SEQUENCE: sequence, ORIGIN: origin}
-    return rows.select(*columns, *(F.struct(*of).alias(name) for name, of in extras.items() if of))
+    if sequence:
+        columns.append(F.struct(*sequence).alias(SEQUENCE, metadata={_PRESORTED: presorted}))
+    if origin:
+        columns.append(F.struct(*origin).alias(ORIGIN))
+    return rows.select(columns)
 
 
 def require_envelope(schema: StructType) -> None:
@@ -107,20 +114,16 @@ class FolderLog:
         reader = spark.read.schema(StructType([*ENVELOPE, *traced]))
         return reader.parquet(str(self.path), recursiveFileLookup=True)
 
-    def read_before(self, token: str) -> DataFrame | None:
-        """The records written ahead of the write with this token; None if that was the first."""
-        number = self._folder.written_by(token)
-        return self._folder.read_batches(range(number)).select(ENVELOPE.names) if number else None
-
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
         """The records of some topics. A topic without records is no error."""
         self.check()
         return self.read().where(F.col("topic").isin(list(topics)))
 
     def check(self) -> None:
-        """Fail unless the stored files have the envelope schema."""
-        stored = self.path.spark.read.parquet(str(self.path), recursiveFileLookup=True)
-        require_envelope(stored.schema)
+        """Fail unless the stored files, if there are any yet, have the envelope schema."""
+        if self._has_files():
+            stored = self.path.spark.read.parquet(str(self.path), recursiveFileLookup=True)
+            require_envelope(stored.schema)
 
     def stream(self) -> DataFrame:
         """Every record from the earliest on, including those that are appended later."""
@@ -144,9 +147,9 @@ class FolderLog:
         while number is None:
             wanted = self._folder.newest() + 1
             first = self._next_offset()
+            marks = [f"{_FIRST_OFFSET_MARK}{first}"]
             try:
-                placed = self._placed(records, first)
-                number = self._folder.publish(placed, wanted, token, [f"{_FIRST_OFFSET_MARK}{first}"])
+                number = self._folder.publish(self._placed(records, first), wanted, token, marks)
             except ConcurrentWrite:
                 if self._folder.newest() < wanted:
                     raise
@@ -164,13 +167,16 @@ class FolderLog:
     def _folder(self) -> BatchFolder:
         return BatchFolder(self.path, ENVELOPE)
 
+    def _has_files(self) -> bool:
+        return self.path.is_file() or self.path.last_match("[^_.]*") is not None
+
     def _placed(self, records: DataFrame, first_offset: int) -> DataFrame:
         """Each write task numbers its rows within a range of its own, so offsets have gaps.
 
         That needs no pass over a whole partition, and the sort may cut a busy key across tasks.
         Sorting by topic first also lets readers of one topic skip the files of the others.
         """
-        if SEQUENCE in records.columns:
+        if SEQUENCE in records.columns and not records.schema[SEQUENCE].metadata.get(_PRESORTED):
             records = records.orderBy("topic", "msg_key", SEQUENCE)
         numbered = records.withColumn("offset_no", F.monotonically_increasing_id() + first_offset)
         route = F.when(F.isnull("msg_key"), F.col("offset_no")).otherwise(F.xxhash64("msg_key"))
@@ -183,7 +189,7 @@ class FolderLog:
             number, first = latest
             recent = self._folder.read_batches(range(number, self._folder.newest() + 1))
             return max(int(first), _end_offset(recent))
-        own = _end_offset(self.read()) if self.path.last_match("[^_.]*") else 0
+        own = _end_offset(self.read()) if self._has_files() else 0
         return own if self.follows is None else max(own, _end_offset(self.follows))
 
     def _read_back(self, number: int, records: DataFrame) -> DataFrame:

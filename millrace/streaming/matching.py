@@ -5,16 +5,15 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.text import utf8
 from millrace.functions.times import MINUTE, micros, shift
 from millrace.operators.calls import ROUTE, calls, routed_replies
 from millrace.operators.running import Running, as_of
 from millrace.schemas import POSITION, SENT_ORDER
-from millrace.sources.folders import BATCH_NO, BatchFolder
-from millrace.streaming.clock import BEGINNING, Clock, instant, newest_time
+from millrace.sources.folders import BatchFolder
 from millrace.streaming.reader import Reader
+from millrace.streaming.waiting import BEGINNING, Advance, WaitingStream, instant
 
 OUTCOMES = (
     "topic string, partition_no int, offset_no bigint, correlation_id string, "
@@ -32,12 +31,12 @@ class CallMatcher:
 
     A stream-stream join would drop whatever arrives behind its watermark, and would pair every call
     on a reused route with every reply on it. Here both sides are kept as rows, and each call looks
-    up its reply when it is *settled*. A call that arrives late is settled at once.
+    up its reply when it becomes due. A call that is already due on arrival is settled at once.
 
     Attributes:
-        grace: How long after its window a call is settled, in sending time. An outcome is final,
+        grace: How long after its window a call becomes due, in sending time. An outcome is final,
             so this must cover the longest delay with which replies arrive. Without it, calls wait
-            for :meth:`finish`, and no delay is too long.
+            for a flush, and no delay is too long.
     """
 
     outcomes: BatchFolder
@@ -45,61 +44,46 @@ class CallMatcher:
     window: timedelta = MINUTE
     grace: timedelta | None = None
 
-    def start(self, requests: DataFrame, replies: DataFrame) -> StreamingQuery:
-        """Take in a request stream and a reply stream."""
+    def watch(self, requests: DataFrame, replies: DataFrame) -> WaitingStream:
+        """The job over a request stream and a reply stream, ready to start."""
         asked = calls(requests).select(*ROUTE, *POSITION, "ts", F.lit(True).alias("is_call"))
         answered = routed_replies(replies).select(
-            *ROUTE, *SENT_ORDER, utf8("msg_value").alias("reply_text"), F.lit(False).alias("is_call")
+            *ROUTE,
+            *SENT_ORDER,
+            utf8("msg_value").alias("reply_text"),
+            F.lit(False).alias("is_call"),
         )
-        return self.reader.start(asked.unionByName(answered, allowMissingColumns=True), self._take)
+        events = asked.unionByName(answered, allowMissingColumns=True)
+        delay = None if self.grace is None else self.window + self.grace
+        return WaitingStream(events, self._settle, self.reader, delay)
 
-    def finish(self) -> None:
-        """After the stream has ended, settle the calls that still wait."""
-        clock = Clock.of(self.reader)
-        before = clock.read()
-        waiting = self._events.read().where(F.col("is_call") & (F.col("ts") > instant(before)))
-        now = newest_time(waiting)
-        if now > before:
-            token = f"{self.reader.path}/finish/{self._events.newest()}"
-            self.outcomes.append(self._settle(waiting, now), token)
-            clock.set(now, token)
-
-    @property
-    def _events(self) -> BatchFolder:
-        return self.reader.folder("events", _EVENTS)
-
-    def _take(self, batch: DataFrame, token: str) -> None:
-        """The clock stands at the sending time up to which calls are settled."""
-        clock = Clock.of(self.reader)
-        number = self._events.append(batch, token)
-        now = before = clock.read()
-        if self.grace is not None:
-            newest = newest_time(self._events.read_batches([number]))
-            now = max(before, newest - micros(self.window + self.grace))
-        if now == BEGINNING:
+    def _settle(self, events: DataFrame, advance: Advance, token: str) -> None:
+        kept = self.reader.folder("events", _EVENTS)
+        arrived = kept.append(events, token)
+        if advance.after == BEGINNING:
             return
-        ts = F.col("ts")
-        waited = self._events.read_batches(range(number)).where(ts > instant(before))
-        unsettled = waited.unionByName(self._events.read_batches([number])).drop(BATCH_NO)
-        due = unsettled.where(F.col("is_call") & (ts <= instant(now)))
-        self.outcomes.append(self._settle(due, now), token)
-        clock.set(now, token)
+        ts, everything = F.col("ts"), kept.read()
+        ripe = everything.where(advance.is_due(ts) & ~advance.was_due(ts))
+        due = ripe.unionByName(arrived.where(advance.was_due(ts))).where("is_call")
+        since = due.agg(F.unix_micros(F.min(ts))).first()[0]
+        if since is not None:
+            reach = micros(self.window)
+            nearby = ts.between(instant(since - reach), instant(advance.after + reach))
+            replies = everything.where(~F.col("is_call") & nearby)
+            self.outcomes.append(self._match(due, replies), token)
 
-    def _settle(self, due: DataFrame, until: int) -> DataFrame:
+    def _match(self, due: DataFrame, replies: DataFrame) -> DataFrame:
         """Walking back in time, the last reply passed at a window's start is the first after it."""
-        ts, span = F.col("ts"), micros(self.window)
-        since = due.agg(F.coalesce(F.unix_micros(F.min(ts)), F.lit(until))).first()[0]
-        nearby = ts.between(instant(since - span), instant(until + span))
-        replies = self._events.read().where(~F.col("is_call") & nearby)
+        back = -F.unix_micros("ts")
         reply = F.struct(*SENT_ORDER, "reply_text").alias("reply")
         found = as_of(
-            due.select(*ROUTE, *POSITION, ts, (span - F.unix_micros(ts)).alias("back")),
-            replies.select(*ROUTE, reply, (-F.unix_micros(ts)).alias("back")),
+            due.select(*ROUTE, *POSITION, "ts", (back + micros(self.window)).alias("back")),
+            replies.select(*ROUTE, reply, back.alias("back")),
             ROUTE,
             "back",
             first=Running.min("reply"),
         )
-        in_time = F.col("first.ts") <= shift(ts, self.window)
+        in_time = F.col("first.ts") <= shift("ts", self.window)
         return found.withColumns(
             {
                 "outcome": F.when(in_time, "answered").otherwise("timed_out"),

@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from millrace.operators.payloads import json_objects
-from millrace.operators.rollup import RollUp
+from millrace.operators.rollup import PAGES, RollUp
 from millrace.operators.tasks import identified, set_state, worker_replies
 from millrace.protocol import CHANGED, TASK_OUTPUT_TOPIC, WORKERS
-from millrace.schemas import ENVELOPE, SENT_ORDER, STATUS, TASK, Schema, strings
-from millrace.sources.folders import BATCH_NO, BatchFolder
+from millrace.schemas import ENVELOPE, STATUS, TASK, Schema, strings
+from millrace.sources.folders import BatchFolder
 from millrace.sources.rejects import Rejects
 from millrace.sources.topics import TopicLog
 from millrace.streaming.consumers import consume_json, measure
@@ -20,7 +19,6 @@ from millrace.streaming.reader import Reader
 
 LISTED_STATES = "partition_no int, offset_no bigint, id string, state string"
 
-_KEPT_REPLIES = StructType([*TASK, *(ENVELOPE[name] for name in SENT_ORDER)])
 # Over how many groups the repeats of one reply are spread before they meet.
 _REPEAT_SALTS = 1_024
 
@@ -74,16 +72,13 @@ def roll_up(
 ) -> StreamingQuery:
     """Publish the statuses that each micro-batch of replies changes.
 
-    The replies are kept as plain rows rather than as one list per task in Spark's state, where a
-    reused id would outgrow a task's memory. The price is one scan of them per micro-batch.
+    The replies are kept in a table of bounded pages rather than as one list per task in Spark's
+    state, where a reused id would outgrow memory. The price is a scan of that table per batch.
     """
-    kept = reader.folder("replies", _KEPT_REPLIES)
+    pages = reader.table("pages", PAGES)
 
     def write(decoded: DataFrame, token: str) -> None:
-        number = kept.append(identified(decoded), token)
-        new = kept.read_batches([number]).drop(BATCH_NO)
-        earlier = kept.read_batches(range(number)).drop(BATCH_NO) if number else None
-        statuses.append(rollup.records(new, earlier), token)
+        rollup.publish(identified(decoded), pages, statuses, token)
 
     return consume_json(replies, TASK, rejects, reader, write)
 

@@ -5,27 +5,29 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.codecs import json_bytes
-from millrace.functions.times import MINUTE, micros, shift
+from millrace.functions.times import MINUTE, shift
 from millrace.operators.keyed import last_per_key, top_per_key
 from millrace.operators.payloads import json_objects
 from millrace.operators.tasks import read_replies, read_statuses
 from millrace.protocol import INITIAL, QUORUM
 from millrace.schemas import LOG_ORDER
 from millrace.sources.scratch import materialize
-from millrace.sources.tables import Table, TableSpec
+from millrace.sources.tables import TableSpec
 from millrace.sources.topics import TopicLog, new_records
-from millrace.streaming.clock import Clock, instant, newest_time
 from millrace.streaming.reader import Reader
+from millrace.streaming.waiting import Advance, WaitingStream
 
 ALERT_TOPIC = "task-timeouts"
-ALERT = "id string, submitted_at timestamp, deadline_at timestamp, n_in_time int"
+ALERT = "struct<id: string, submitted_at: timestamp, deadline_at: timestamp, n_in_time: int>"
 
-# All that decides a task's alert: its first submission and its first replies, up to the quorum.
+# All that decides a task's alert is its first submission and its first replies, up to the quorum.
+# ``is_news`` says whether the row's last write changed the alert.
 _PROGRESS = TableSpec(
-    "id string, task struct<submitted_at: timestamp, reply_times: array<timestamp>>", keys=("id",)
+    "id string, submitted_at timestamp, reply_times array<timestamp>, "
+    f"alert {ALERT}, is_news boolean",
+    keys=("id",),
 )
 
 
@@ -33,8 +35,8 @@ _PROGRESS = TableSpec(
 class TimeoutMonitor:
     """Publishes alerts as a changelog keyed by task id.
 
-    An alert goes out once the newest record seen is past the task's deadline. A record that arrives
-    after that still counts: it corrects the alert, or withdraws it with a null value.
+    An alert goes out once the newest record seen has reached the task's deadline. A record that
+    arrives after that still counts: it corrects the alert, or withdraws it with a null value.
     """
 
     alerts: TopicLog
@@ -43,84 +45,56 @@ class TimeoutMonitor:
     quorum: int = QUORUM
     topic: str = ALERT_TOPIC
 
-    def start(self, statuses: DataFrame, replies: DataFrame) -> StreamingQuery:
-        """Watch a status stream and a reply stream."""
+    def watch(self, statuses: DataFrame, replies: DataFrame) -> WaitingStream:
+        """The job over a status stream and a reply stream, ready to start."""
         submitted = read_statuses(statuses).where(F.col("state") == INITIAL)
         events = submitted.select("id", "ts", F.lit(False).alias("is_reply")).unionByName(
             read_replies(replies).select("id", "ts", F.lit(True).alias("is_reply"))
         )
-        return self.reader.start(events, self._take)
-
-    def finish(self) -> None:
-        """After the stream has ended, let the deadlines of the tasks that still wait pass."""
-        clock = Clock.of(self.reader)
-        before = clock.read()
-        waiting = self._due_between(before, before + micros(self.timeout))
-        tasks = materialize(self._progress.lookup(waiting))
-        now = newest_time(tasks.select(F.col("task.submitted_at").alias("ts"))) + micros(self.timeout)
-        if now > before:
-            token = f"{self.reader.path}/finish/{self._progress.version()}"
-            self._publish(tasks.withColumn("old", F.col("task")), before, now, token)
-            clock.set(now, token)
-
-    @property
-    def _progress(self) -> Table:
-        return self.reader.table("progress", _PROGRESS)
-
-    def _take(self, batch: DataFrame, token: str) -> None:
-        clock = Clock.of(self.reader)
-        events = materialize(batch)
-        before = clock.read()
-        now = max(before, newest_time(events))
-        affected = events.select("id").union(self._due_between(before, now))
-        stored = materialize(self._progress.lookup(affected))
-        tasks = materialize(self._merged(events, stored))
-        # Alerts go first: until the rest is stored too, a redone batch finds the same changes.
-        compared = tasks.join(stored.withColumnRenamed("task", "old"), "id", "left")
-        self._publish(compared, before, now, token)
-        self._progress.upsert(tasks, token)
-        clock.set(now, token)
-
-    def _due_between(self, before: int, now: int) -> DataFrame:
-        submitted_at, wait = F.col("task.submitted_at"), micros(self.timeout)
-        return self._progress.candidate_keys(
-            (submitted_at > instant(before - wait)) & (submitted_at <= instant(now - wait))
+        return WaitingStream(events, self._settle, self.reader, self.timeout)
+
+    def _settle(self, events: DataFrame, advance: Advance, token: str) -> None:
+        """Judge the tasks that have new events or have just become due."""
+        progress = self.reader.table("progress", _PROGRESS)
+        stored = progress.read()
+        if progress.exists():
+            submitted_at = F.col("submitted_at")
+            due = progress.candidate_keys(advance.is_due(submitted_at) & ~advance.was_due(submitted_at))
+            stored = materialize(progress.lookup(materialize(events.select("id").union(due))))
+        tasks = self._earliest(events, stored).withColumn("alert", self._alert(advance))
+        compared = tasks.join(stored.select("id", F.col("alert").alias("old")), "id", "left")
+        is_news = ~F.col("alert").eqNullSafe(F.col("old"))
+        news = progress.upsert(compared.withColumn("is_news", is_news), token).where("is_news")
+        value = json_bytes(F.col("alert"))
+        self.alerts.append(
+            new_records(news, topic=F.lit(self.topic), key=F.col("id"), value=value), token
         )
 
-    def _merged(self, events: DataFrame, stored: DataFrame) -> DataFrame:
-        """Each task's progress, from its new events and from those that its stored row keeps."""
-        times = F.array_prepend("task.reply_times", F.col("task.submitted_at"))
+    def _earliest(self, events: DataFrame, stored: DataFrame) -> DataFrame:
+        """Each task's deciding times, from its new events and from those that were stored."""
+        times = F.array_prepend("reply_times", F.col("submitted_at"))
         kept = stored.select("id", F.posexplode(times).alias("at", "ts")).where(F.isnotnull("ts"))
         known = events.unionByName(kept.select("id", "ts", (F.col("at") > 0).alias("is_reply")))
-        earliest = top_per_key(known, ["id", "is_reply"], ["ts"], self.quorum)
         is_reply, ts = F.col("is_reply"), F.col("ts")
-        task = F.struct(
-            F.min(F.when(~is_reply, ts)).alias("submitted_at"),
-            F.collect_list(F.when(is_reply, ts)).alias("reply_times"),
+        return (
+            top_per_key(known, ["id", "is_reply"], ["ts"], self.quorum)
+            .groupBy("id")
+            .agg(
+                F.min(F.when(~is_reply, ts)).alias("submitted_at"),
+                F.collect_list(F.when(is_reply, ts)).alias("reply_times"),
+            )
         )
-        return earliest.groupBy("id").agg(task.alias("task"))
-
-    def _publish(self, tasks: DataFrame, before: int, now: int, token: str) -> None:
-        """Publish the alerts that differ between the ``old`` rows then and the new ones now."""
-        judged = tasks.withColumn("alert", self._alert(F.col("task"), now))
-        changed = judged.where(~F.col("alert").eqNullSafe(self._alert(F.col("old"), before)))
-        value = json_bytes(F.col("alert"))
-        records = new_records(changed, topic=F.lit(self.topic), key=F.col("id"), value=value)
-        self.alerts.append(records, token)
 
-    def _alert(self, task: Column, at: int) -> Column:
-        deadline = shift(task.submitted_at, self.timeout)
-        in_time = F.array_size(F.filter(task.reply_times, lambda ts: ts <= deadline))
-        alert = F.struct(
-            "id",
-            task.submitted_at.alias("submitted_at"),
-            deadline.alias("deadline_at"),
-            in_time.alias("n_in_time"),
+    def _alert(self, advance: Advance) -> Column:
+        deadline = shift("submitted_at", self.timeout)
+        in_time = F.array_size(F.filter("reply_times", lambda ts: ts <= deadline))
+        return F.when(
+            advance.is_due(F.col("submitted_at")) & (in_time < self.quorum),
+            F.struct("id", "submitted_at", deadline, in_time).cast(ALERT),
         )
-        return F.when((deadline <= instant(at)) & (in_time < self.quorum), alert)
 
 
 def standing_alerts(records: DataFrame) -> DataFrame:
     """The alerts of an alert topic that haven't been withdrawn."""
-    latest = last_per_key(records.select("msg_key", "msg_value", *LOG_ORDER), ["msg_key"], LOG_ORDER)
-    return json_objects(latest, ALERT).select("payload.*")
+    changes = records.select("msg_key", "msg_value", *LOG_ORDER)
+    return json_objects(last_per_key(changes, ["msg_key"], LOG_ORDER), ALERT).select("payload.*")

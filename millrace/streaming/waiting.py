@@ -1,0 +1,106 @@
+"""Streams that wait for something, and settle what waits as sending time moves on."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime, timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from millrace.functions.times import micros
+from millrace.sources.scratch import cached
+from millrace.sources.tables import Table, TableSpec
+from millrace.sources.topics import FolderLog, new_records
+from millrace.streaming.reader import Reader
+
+# The start of the year 1 in epoch microseconds, which is before any record.
+BEGINNING = micros(datetime.min - datetime(1970, 1, 1))
+
+# One row: the newest sending time seen, and the time up to which things are settled.
+_CLOCK = TableSpec("newest bigint, settled bigint", keys=())
+
+
+@dataclass(frozen=True)
+class Advance:
+    """Up to which sending time things were settled before a micro-batch, and are after it."""
+
+    before: int
+    after: int
+
+    def was_due(self, ts: Column) -> Column:
+        return ts <= instant(self.before)
+
+    def is_due(self, ts: Column) -> Column:
+        return ts <= instant(self.after)
+
+
+@dataclass(frozen=True)
+class WaitingStream:
+    """Runs ``settle(events, advance, token)`` on each micro-batch of events with a ``ts``.
+
+    Something becomes due once an event has been seen that was sent ``delay`` after it, or at a
+    :meth:`flush`; without a delay, only at a flush. Unlike a watermark, this never makes an event
+    too late to count, and it can reach the newest events although no newer one follows.
+    """
+
+    events: DataFrame
+    settle: Callable[[DataFrame, Advance, str], None]
+    reader: Reader
+    delay: timedelta | None
+
+    def start(self) -> StreamingQuery:
+        """Start the stream, or continue it."""
+        self._flushes.path.make_folder()
+        flushes = self._flushes.stream().select(F.lit(True).alias("is_flush"))
+        return self.reader.start(
+            self.events.unionByName(flushes, allowMissingColumns=True), self._take
+        )
+
+    def flush(self) -> None:
+        """Ask for everything seen so far to be settled.
+
+        The request is one more input of the stream, so it takes effect exactly once, whether the
+        stream is running now or is started later.
+        """
+        self._flushes.append(new_records(self._one_row(), topic=F.lit("flush"), value=F.lit(None)))
+
+    def run_to_end(self) -> None:
+        """Handle an input that is complete: take in all of it, then settle what still waits."""
+        self.start().awaitTermination()
+        newest, settled = self._read_clock()
+        if settled < newest:
+            self.flush()
+            self.start().awaitTermination()
+
+    @property
+    def _flushes(self) -> FolderLog:
+        return FolderLog(self.reader.path / "flushes")
+
+    @property
+    def _clock(self) -> Table:
+        return self.reader.table("clock", _CLOCK)
+
+    def _read_clock(self) -> tuple[int, int]:
+        return self._clock.read().first() if self._clock.exists() else (BEGINNING, BEGINNING)
+
+    def _take(self, batch: DataFrame, token: str) -> None:
+        newest, before = self._read_clock()
+        with cached(batch) as rows:
+            latest = F.greatest(F.unix_micros(F.max("ts")), F.lit(newest))
+            newest, n_flushes = rows.agg(latest, F.count("is_flush")).first()
+            delay = timedelta(0) if n_flushes else self.delay
+            after = before if delay is None else max(before, newest - micros(delay))
+            events = rows.where(F.isnull("is_flush")).drop("is_flush")
+            self.settle(events, Advance(before, after), token)
+        # The clock moves last, so a micro-batch that is redone advances just as it did before.
+        reading = {"newest": F.lit(newest).cast("long"), "settled": F.lit(after).cast("long")}
+        self._clock.replace(self._one_row().withColumns(reading), token)
+
+    def _one_row(self) -> DataFrame:
+        return self.events.sparkSession.range(1, numPartitions=1)
+
+
+def instant(epoch_micros: int) -> Column:
+    """A timestamp literal, which filters can take down to the files."""
+    return F.timestamp_micros(F.lit(epoch_micros))

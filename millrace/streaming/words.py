@@ -6,13 +6,13 @@ within each task before the shuffle, so a frequent word reaches its state as one
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.text import utf8, words
 from millrace.functions.times import HOUR, floor_time
-from millrace.operators.counts import WORD_COUNTS, count_records
+from millrace.operators.counts import count_records
 from millrace.operators.skew import lookup, shuffle_tasks
 from millrace.operators.words import count_tokens, count_words
 from millrace.protocol import COUNT_TOPIC
@@ -33,10 +33,12 @@ ENRICHED_LINES = (
 )
 
 HEAVY_SHARE = 0.001
-# A frequent word's updates are spelled out by many tasks, in runs of this length.
-_UPDATES_PER_RUN = 10_000
+
+# Each word's count, and how much of it the last micro-batch with that word added.
+_TOTALS = TableSpec("word string, added bigint, total bigint", keys=("word",))
 # What a word and its count take in a broadcast table, beyond the word's own bytes.
 _ROW_OVERHEAD_BYTES = 64
+_LONGEST_LIST = 1 << 20
 
 
 def publish_word_counts(
@@ -56,16 +58,15 @@ def publish_every_count(
     The updates follow from a word's total before and after a micro-batch, so the occurrences
     themselves never have to be numbered.
     """
-    totals = reader.table("totals", WORD_COUNTS)
+    totals = reader.table("totals", _TOTALS)
 
     def write(batch: DataFrame, token: str) -> None:
         added = materialize(count_tokens(batch).withColumnRenamed("cnt", "added"))
-        before = F.coalesce("cnt", F.lit(0))
-        spans = added.join(totals.lookup(added), "word", "left").select(
-            "word", (before + 1).alias("first"), (before + F.col("added")).alias("last")
-        )
-        log.append(count_records(_spell_out(spans), topic, sequence=["cnt"]), token)
-        totals.upsert(spans.withColumnRenamed("last", "cnt"), token)
+        before = totals.lookup(added).select("word", "total")
+        total = F.coalesce("total", F.lit(0)) + F.col("added")
+        raised = totals.upsert(added.join(before, "word", "left").withColumn("total", total), token)
+        updates = count_records(_spell_out(raised), topic, sequence=["cnt"], presorted=True)
+        log.append(updates, token)
 
     return reader.start(lines, write)
 
@@ -159,10 +160,23 @@ def enrich_lines(
     return reader.start(lines, write)
 
 
-def _spell_out(spans: DataFrame) -> DataFrame:
-    """One row for every ``cnt`` from a word's ``first`` to its ``last``."""
-    starts = F.explode(F.sequence("first", "last", F.lit(_UPDATES_PER_RUN))).alias("start")
-    runs = spans.select("word", "last", starts)
-    spread = runs.repartition(shuffle_tasks(spans.sparkSession), "word", "start")
-    end = F.least("last", F.col("start") + (_UPDATES_PER_RUN - 1))
-    return spread.select("word", F.explode(F.sequence("start", end)).alias("cnt"))
+def _spell_out(raised: DataFrame) -> DataFrame:
+    """One row for each ``cnt`` on the way to a word's new total, sorted by word and count.
+
+    Only runs of counts are sorted. Cutting them at the average word's length at most doubles their
+    number, and leaves no task more than twice its share of the updates.
+    """
+    length = math.ceil(raised.agg(F.avg("added")).first()[0] or 1)
+    first = F.col("total") - F.col("added") + 1
+    runs = _count_up(raised, "start", first, F.col("total"), length)
+    spread = runs.repartitionByRange(shuffle_tasks(raised.sparkSession), "word", "start")
+    end = F.least("total", F.col("start") + (length - 1))
+    return _count_up(spread.sortWithinPartitions("word", "start"), "cnt", F.col("start"), end, 1)
+
+
+def _count_up(rows: DataFrame, name: str, first: Column, last: Column, step: int) -> DataFrame:
+    """Repeat each row for a range of numbers, in two stages so that no list gets very long."""
+    stride = step * _LONGEST_LIST
+    coarse = rows.withColumn("_from", F.explode(F.sequence(first, last, F.lit(stride))))
+    until = F.least(last, F.col("_from") + (stride - 1))
+    return coarse.withColumn(name, F.explode(F.sequence("_from", until, F.lit(step)))).drop("_from")

@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,7 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from millrace.plans.catalog import Plan
 from millrace.schemas import ENVELOPE, Schema, as_struct
 
 START = datetime(2025, 3, 10, tzinfo=UTC)
@@ -104,6 +106,11 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
         assert (list(surplus)[:5], list(missing)[:5]) == ([], [])
 
 
+def sql_of(plan: Plan) -> str | None:
+    """The SQL that states a run's result, if that result is fixed."""
+    return getattr(import_module(f"{plan.__module__}_sql"), plan.__name__.upper(), None)
+
+
 def run_sql(statement: str, folder: Path) -> pa.Table:
     """Run DuckDB over a folder of tables."""
     with duckdb.connect() as connection:

@@ -1,20 +1,13 @@
 """Every run with a fixed result returns what its SQL says."""
 
-from importlib import import_module
-
 import pytest
 
 from millrace.plans.catalog import all_plans
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, run_sql, sql_of
 
-PLANS = all_plans()
-STATEMENTS = {
-    name: statement
-    for name, plan in PLANS.items()
-    if (statement := getattr(import_module(f"{plan.__module__}_sql"), name.upper(), None))
-}
+FIXED = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_result_matches_sql(spark, name, data_dir):
-    assert_same(PLANS[name](spark, str(data_dir)), run_sql(STATEMENTS[name], data_dir))
+@pytest.mark.parametrize("plan", FIXED.values(), ids=FIXED)
+def test_result_matches_sql(spark, plan, data_dir):
+    assert_same(plan(spark, str(data_dir)), run_sql(sql_of(plan), data_dir))
