@@ -26,10 +26,11 @@ def resume(
 
     Commits that earlier runs left in ``commit_log`` count as well.
     """
-    unread = unread_records(records, commits.unionByName(commit_log.read()))
+    known = commits.unionByName(commit_log.read())
+    unread = unread_records(records, known)
     stored = output.append(unread.withColumn("value_text", utf8("msg_value")))
     ends = stored.groupBy(*PARTITION).agg((F.max("offset_no") + 1).alias("next_offset"))
-    commit_log.append(as_commits(ends))
+    commit_log.append(as_commits(ends, known))
     return stored
 
 
@@ -65,5 +66,5 @@ def work_until_failure(
     )
 
     replies.append(reply_records(judged.where(is_handled)))
-    commit_log.append(as_commits(report))
+    commit_log.append(as_commits(report, commit_log.read()))
     return report

@@ -1,5 +1,6 @@
 """Runs over the request topics ``rpc_requests`` and the reply topics ``rpc_replies``."""
 
+import unicodedata
 import uuid
 from datetime import UTC, datetime
 
@@ -13,7 +14,7 @@ from millrace.jobs import loss_model, messages
 from millrace.jobs.retries import RETRIED_ORIGIN, retry_calls
 from millrace.jobs.takeover import work_until_failure
 from millrace.operators.calls import match_replies
-from millrace.operators.handlers import REPLY_ORIGIN
+from millrace.operators.handlers import REPLY_ORIGIN, Handler, python_handler
 from millrace.protocol import RETURN_TOPIC_HEADER
 from millrace.reports import calls as reports
 from millrace.schemas import COMMITS, POSITION
@@ -50,16 +51,16 @@ def request_send(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_worker_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve the request stream with a handler that upper-cases text."""
-    work = Workspace.temporary(spark)
-    log = work.log("replies")
-    requests = Dataset(spark, data_dir).stream("rpc_requests")
-    serve_requests(requests, ascii_upper, log, work.reader("service")).awaitTermination()
-    return log.read(REPLY_ORIGIN).select(
-        "origin.*",
-        F.col("topic").alias("reply_topic"),
-        utf8("msg_value").alias("reply_text"),
-        correlation_id().alias("correlation_id"),
-    )
+    return _serve(Dataset(spark, data_dir).stream("rpc_requests"), ascii_upper)
+
+
+def process_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the request stream with a plain Python function: Unicode normalisation to NFC."""
+
+    def normalise(text: str | None) -> str | None:
+        return text and unicodedata.normalize("NFC", text)
+
+    return _serve(Dataset(spark, data_dir).stream("rpc_requests"), python_handler(normalise))
 
 
 def request_reply(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +129,11 @@ def reply_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.audit_replies(*_traffic(spark, data_dir))
 
 
+def correlation_id_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the correlation ids under which different requests wait on the same return topic."""
+    return reports.reused_routes(Dataset(spark, data_dir).records("rpc_requests"))
+
+
 def service_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each service's daily calls, answers and exact latency percentiles."""
     return reports.daily_latency(*_traffic(spark, data_dir))
@@ -162,6 +168,18 @@ def request_timeout_model(
     return scores.drop("baseline")
 
 
+def _serve(requests: DataFrame, handler: Handler) -> DataFrame:
+    work = Workspace.temporary(requests.sparkSession)
+    log = work.log("replies")
+    serve_requests(requests, handler, log, work.reader("service")).awaitTermination()
+    return log.read(REPLY_ORIGIN).select(
+        "origin.*",
+        F.col("topic").alias("reply_topic"),
+        utf8("msg_value").alias("reply_text"),
+        correlation_id().alias("correlation_id"),
+    )
+
+
 def _traffic(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     data = Dataset(spark, data_dir)
     return data.records("rpc_requests"), data.records("rpc_replies")

@@ -9,11 +9,18 @@ SELECT DISTINCT message_id, topic, NULL::VARCHAR AS key_text, body AS value_text
     coalesce(return_topic, 'NO') AS return_topic, 1 AS n_headers
 FROM outbox_messages WHERE topic IS NOT NULL AND wants_reply IS NOT TRUE"""
 
-REQUEST_WORKER_SERVICE = f"""
-WITH {REQUESTS}
-SELECT topic, partition_no, offset_no, destination AS reply_topic,
-    translate(value_text, '{ascii_lowercase}', '{ascii_uppercase}') AS reply_text, correlation_id
-FROM requests WHERE destination IS NOT NULL AND msg_value IS NOT NULL"""
+
+def _served(reply_text: str) -> str:
+    return f"""
+    WITH {REQUESTS}
+    SELECT topic, partition_no, offset_no, destination AS reply_topic, {reply_text} AS reply_text,
+        correlation_id
+    FROM requests WHERE destination IS NOT NULL AND msg_value IS NOT NULL"""
+
+
+REQUEST_WORKER_SERVICE = _served(f"translate(value_text, '{ascii_lowercase}', '{ascii_uppercase}')")
+
+PROCESS_STRINGS = _served("nfc_normalize(value_text)")
 
 HANDLER_FAILURE_STOP = f"""
 WITH {REQUESTS},
@@ -69,6 +76,12 @@ SELECT return_topic AS topic, partition_no, offset_no, correlation_id, CASE
     ELSE 'duplicate' END AS verdict
 FROM answers a"""
 
+CORRELATION_ID_REUSE = f"""
+WITH {CALLS}
+SELECT correlation_id, return_topic, count(*) AS n_calls,
+    count(DISTINCT (topic, ts, msg_value)) AS n_requests, min(ts) AS first_at, max(ts) AS last_at
+FROM calls GROUP BY correlation_id, return_topic HAVING n_requests > 1"""
+
 SERVICE_LATENCY_REPORT = f"""
 WITH {MATCHED}
 SELECT topic, {day("ts")} AS day, count(*) AS n_calls, count(latency) AS n_answered,

@@ -11,7 +11,7 @@ from millrace.functions.text import utf8
 from millrace.functions.times import SECOND, floor_time
 from millrace.jobs import tasks as jobs
 from millrace.jobs import typed
-from millrace.operators.handlers import REPLY_ORIGIN
+from millrace.operators.handlers import REPLY_ORIGIN, python_handler
 from millrace.operators.keyed import last_per_key
 from millrace.operators.payloads import NULL_PAYLOAD, decode_json
 from millrace.operators.rollup import (
@@ -26,10 +26,10 @@ from millrace.protocol import OK, STATUS_TOPIC, TASK_OUTPUT_TOPIC, TASK_REPLY_TO
 from millrace.reports import tasks as reports
 from millrace.reports import workers
 from millrace.reports.topics import profile_fields
-from millrace.schemas import LOG_ORDER, SENT_ORDER, STATUS, TASK, Schema
+from millrace.schemas import LOG_ORDER, SENT_ORDER, STATUS, TASK, Schema, strings
 from millrace.sources.dataset import Dataset
 from millrace.streaming import tasks as streams
-from millrace.streaming.consumers import TAP_FIGURES
+from millrace.streaming.consumers import TAP_FIGURES, serve_typed
 from millrace.streaming.tables import STATE_BOARD, keep_state_board
 from millrace.streaming.timeouts import ALERT_TOPIC, TimeoutMonitor, standing_alerts
 from millrace.workspace import Workspace
@@ -133,6 +133,22 @@ def typed_handler_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def process_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the input tasks with a plain Python function that names an incomplete task's gaps."""
+
+    def find_gaps(task: dict) -> dict | None:
+        missing = [name for name in ("id", "action", "state") if task[name] is None]
+        return {"id": task["id"], "missing": ",".join(missing)} if missing else None
+
+    work, gaps = Workspace.temporary(spark), strings("id", "missing")
+    log, handler = work.log("gaps"), python_handler(find_gaps, gaps)
+    tasks, rejects = Dataset(spark, data_dir).stream("task_inputs"), work.rejects("tasks")
+    serve_typed(tasks, handler, TASK, gaps, log, rejects, work.reader("checker")).awaitTermination()
+    return decode_json(log.read(REPLY_ORIGIN), gaps).select(
+        "origin.partition_no", "origin.offset_no", F.col("topic").alias("reply_topic"), "payload.*"
+    )
+
+
 def status_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the reply stream up into statuses, and show each task's last one."""
     return latest_rollups(_roll_up(Dataset(spark, data_dir).stream("task_replies"), RollUp()))

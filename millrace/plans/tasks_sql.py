@@ -59,6 +59,12 @@ SELECT partition_no, offset_no, topic || '_return' AS reply_topic, id,
     {header("correlation_id")} AS correlation_id
 FROM {_STATUS_RECORDS} WHERE len(tasks) > 0"""
 
+PROCESS_TYPED = f"""
+SELECT partition_no, offset_no, topic || '_return' AS reply_topic, id, concat_ws(',',
+    if(id IS NULL, 'id', NULL), if(action IS NULL, 'action', NULL), if(state IS NULL, 'state', NULL)
+) AS missing
+FROM {_INPUTS} WHERE verdict = 'ok' AND missing <> ''"""
+
 STATUS_ROLLUP_STREAM = f"""
 WITH {REPLIES}
 SELECT id, NULL::VARCHAR AS action, if(count(*) >= 2, 'OK', 'PENDING') AS state,

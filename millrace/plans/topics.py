@@ -11,6 +11,7 @@ from millrace.jobs import messages, takeover, typed
 from millrace.jobs import topics as jobs
 from millrace.operators.running import Running, running
 from millrace.protocol import MESSAGE_TOPIC
+from millrace.reports import readers
 from millrace.reports import topics as reports
 from millrace.schemas import COMMITS, POSITION
 from millrace.sources.dataset import Dataset
@@ -154,7 +155,19 @@ def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how far each reader group is behind in each partition of its request topics."""
     data = Dataset(spark, data_dir)
-    return reports.consumer_lag(data.records("rpc_requests"), data.table("reader_commits"))
+    return readers.consumer_lag(data.records("rpc_requests"), data.table("reader_commits"))
+
+
+def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the commits that moved a group backwards, and count the requests handled again."""
+    data = Dataset(spark, data_dir)
+    return readers.commit_rewinds(data.records("rpc_requests"), data.table("reader_commits"))
+
+
+def key_partition_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the changelog keys that moved between partitions, and may fold to a stale value."""
+    data = Dataset(spark, data_dir)
+    return reports.drifting_keys(data.records("count_updates").union(data.records("task_statuses")))
 
 
 def topic_flow_reach(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,6 +77,28 @@ SELECT group_name, topic, partition_no, next_offset AS committed_offset,
     min(ts) FILTER (waits) AS oldest_waiting_at
 FROM seen GROUP BY group_name, topic, partition_no, next_offset"""
 
+COMMIT_REWINDS = """
+WITH rewinds AS (
+    SELECT group_name, topic, partition_no, committed_at,
+        lag(next_offset) OVER in_order AS from_offset, next_offset AS to_offset
+    FROM reader_commits
+    WINDOW in_order AS (
+        PARTITION BY group_name, topic, partition_no ORDER BY committed_at, next_offset)
+    QUALIFY to_offset < from_offset)
+SELECT w.*, count(r.offset_no) AS n_redelivered
+FROM rewinds w LEFT JOIN rpc_requests r ON r.topic = w.topic AND r.partition_no = w.partition_no
+    AND r.offset_no >= to_offset AND r.offset_no < from_offset
+GROUP BY ALL"""
+
+KEY_PARTITION_DRIFT = f"""
+SELECT topic, key_text, count(DISTINCT partition_no) AS n_partitions, count(*) AS n_records,
+    last(partition_no ORDER BY offset_no, partition_no) AS winning_partition,
+    last(partition_no ORDER BY ts, partition_no) AS newest_partition,
+    winning_partition <> newest_partition AS misleads
+FROM (
+    SELECT *, {text("msg_key")} AS key_text FROM (FROM count_updates UNION ALL FROM task_statuses))
+WHERE key_text IS NOT NULL GROUP BY topic, key_text HAVING n_partitions > 1"""
+
 TOPIC_FLOW_REACH = f"""
 WITH RECURSIVE {REQUESTS},
 links AS (
