@@ -50,10 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
         own.add_argument("--show", type=int, default=20, help="how many result rows to print")
         own.add_argument("--save", metavar="FOLDER", help="write the whole result here instead")
         for setting in (*_settings(command), *_settings(Site)):
-            is_switch = setting.annotation is bool
-            kind = {"action": argparse.BooleanOptionalAction} if is_switch else {"type": setting.annotation}
-            hint = "required" if setting.default is setting.empty else f"default: {setting.default!r}"
-            own.add_argument(_flag(setting.name), default=argparse.SUPPRESS, help=hint, **kind)
+            _add_flag(own, setting)
     return parser
 
 
@@ -78,6 +75,15 @@ def resolve_settings(command: Callable, given: dict[str, Any]) -> tuple[dict, di
     return of_site, {name: value for name, value in given.items() if name not in of_site}
 
 
+def _add_flag(parser: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
+    hint = "required" if setting.default is setting.empty else f"default: {setting.default!r}"
+    if setting.annotation is bool:
+        kind = {"action": argparse.BooleanOptionalAction}
+    else:
+        kind = {"type": setting.annotation}
+    parser.add_argument(_flag(setting.name), default=argparse.SUPPRESS, help=hint, **kind)
+
+
 def _settings(target: Callable) -> list[inspect.Parameter]:
     parameters = inspect.signature(target).parameters.values()
     return [parameter for parameter in parameters if parameter.kind is parameter.KEYWORD_ONLY]

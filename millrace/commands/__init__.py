@@ -5,11 +5,17 @@ from millrace.commands import calls, counts, tasks, topics
 COMMANDS = {
     "publish": topics.publish,
     "consume": topics.consume,
-    "run": topics.run,
+    "route": topics.route,
+    "tap": topics.tap,
+    "rekey": topics.rekey,
+    "compact": topics.compact,
+    "remove-resends": topics.remove_resends,
+    "fan-out": topics.fan_out,
     "word-count": counts.word_count,
     "word-count-stream": counts.word_count_stream,
     "word-count-store": counts.word_count_store,
     "count-table": counts.count_table,
+    "follow-count-table": counts.follow_count_table,
     "query-store": counts.query_store,
     "rewrite-states": tasks.rewrite_states,
     "list-tasks": tasks.list_tasks,
@@ -19,9 +25,15 @@ COMMANDS = {
     "list-statuses": tasks.list_statuses,
     "watch-timeouts": tasks.watch_timeouts,
     "scatter-gather": tasks.scatter_gather,
+    "status-table": tasks.status_table,
+    "redispatch": tasks.redispatch,
     "send-requests": calls.send_requests,
     "serve-requests": calls.serve_requests,
     "serve-typed": calls.serve_typed,
     "match-calls": calls.match_calls,
     "call": calls.call,
+    "retry-calls": calls.retry_calls,
+    "resume": calls.resume,
+    "work-until-failure": calls.work_until_failure,
+    "run": topics.run,
 }

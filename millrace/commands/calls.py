@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 
 from millrace.commands.site import Site, or_fresh
 from millrace.functions.times import HOUR, SECOND
-from millrace.jobs import messages
-from millrace.operators.handlers import python_handler
-from millrace.schemas import OUTBOX, as_struct
+from millrace.jobs import messages, retries, takeover
+from millrace.operators.handlers import python_attempt, python_handler
+from millrace.protocol import REPLY_LOG, REQUEST_LOG
+from millrace.schemas import COMMITS, OUTBOX, as_struct
 from millrace.streaming import consumers
 from millrace.streaming.matching import OUTCOMES, CallMatcher
 
-REQUEST_LOG = "requests"
-REPLY_LOG = "replies"
-
 
 def send_requests(site: Site, *, outbox: str, sink: str = REQUEST_LOG, run_id: str = "") -> None:
     """Send an outbox to its topics: as calls where the sender waits, else as one-way requests."""
@@ -90,3 +88,38 @@ def call(site: Site, *, outbox: str, handler: str, run_id: str = "") -> DataFram
         site.work.unsendable(),
         or_fresh(run_id),
     )
+
+
+def retry_calls(
+    site: Site,
+    *,
+    requests: str = REQUEST_LOG,
+    replies: str = REPLY_LOG,
+    sink: str = REQUEST_LOG,
+    patience_seconds: int = 300,
+) -> None:
+    """Send each call once more that has waited too long for any reply."""
+    sent, answered = site.source(requests).read(), site.source(replies).read()
+    retries.retry_calls(sent, answered, site.log(sink), patience_seconds * SECOND)
+
+
+def resume(site: Site, *, commits: str, source: str = REQUEST_LOG) -> DataFrame:
+    """Store and commit the requests that lie behind a table of worker groups' commits."""
+    return takeover.resume(
+        site.source(source).read(),
+        site.table(commits, COMMITS),
+        site.work.folder("resumed", takeover.RESUMED),
+        site.work.folder("commits", COMMITS),
+    )
+
+
+def work_until_failure(
+    site: Site, *, handler: str, source: str = REQUEST_LOG, sink: str = REPLY_LOG
+) -> DataFrame:
+    """Answer and commit each partition up to the first request on which the handler raises."""
+    return takeover.work_until_failure(
+        site.source(source).read(),
+        python_attempt(resolve_name(handler)),
+        site.log(sink),
+        site.work.folder("commits", COMMITS),
+    )

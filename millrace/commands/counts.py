@@ -5,7 +5,9 @@ from pyspark.sql import DataFrame
 from millrace.commands.site import Site, topic_name
 from millrace.jobs.counts import export_word_counts, rebuild_count_table
 from millrace.operators.counts import FOLDED_COUNTS, WORD_COUNTS, get_and_list, live
+from millrace.operators.skew import use_all_cores
 from millrace.protocol import COUNT_TOPIC, DEFAULT_WORD, TEXT_TOPIC
+from millrace.streaming.tables import materialize_counts
 from millrace.streaming.words import publish_every_count, publish_word_counts, store_word_counts
 
 DEFAULT_STORE = "word-counts"
@@ -13,7 +15,8 @@ DEFAULT_STORE = "word-counts"
 
 def word_count(site: Site, *, texts: str, column: str = "text", sink: str = COUNT_TOPIC) -> None:
     """Count the words of a Parquet table's text column and export the counts as a topic."""
-    export_word_counts(site.spark.read.parquet(texts), site.log(sink), column, topic_name(sink))
+    table = use_all_cores(site.spark.read.parquet(texts))
+    export_word_counts(table, site.log(sink), column, topic_name(sink))
 
 
 def word_count_stream(
@@ -48,6 +51,19 @@ def count_table(
     return query_store(site, store=store, word=word)
 
 
+def follow_count_table(
+    site: Site, *, source: str = COUNT_TOPIC, store: str = "count-table"
+) -> None:
+    """Keep a named store in step with a count changelog."""
+    reader_id = f"{topic_name(store)}-follower"
+    materialize_counts(
+        site.source(source).stream(),
+        site.work.table(store, FOLDED_COUNTS),
+        site.rejects(reader_id),
+        site.reader(reader_id),
+    ).awaitTermination()
+
+
 def query_store(site: Site, *, store: str = DEFAULT_STORE, word: str = DEFAULT_WORD) -> DataFrame:
     """Look up a word and list a store, also while another job is writing to it."""
     table = site.work.table(store, FOLDED_COUNTS)

@@ -128,10 +128,31 @@ def scatter_gather(
         site.work.log(name, partitions=site.partitions) for name in (STATUS_TOPIC, TASK_REPLY_TOPIC)
     )
     table, pages = site.table(orders, TASK_ORDERS), site.work.table("scatter-gather", PAGES)
-    jobs.scatter_gather(table, statuses, replies, pages, or_fresh(run_id), workers.split(","), quorum)
+    token = or_fresh(run_id)
+    jobs.scatter_gather(table, statuses, replies, pages, token, workers.split(","), quorum)
     return published_statuses(statuses.read()).select("id", "state", "action", "n_tasks")
 
 
+def status_table(site: Site, *, source: str = STATUS_TOPIC, store: str = "statuses") -> DataFrame:
+    """Rebuild a named table of each task's latest status, and list it."""
+    table = site.work.table(store, jobs.CURRENT_STATUSES)
+    jobs.fold_statuses(site.source(source).read(), table, site.rejects(topic_name(store)))
+    return table.read()
+
+
+def redispatch(
+    site: Site,
+    *,
+    statuses: str = STATUS_TOPIC,
+    replies: str = TASK_REPLY_TOPIC,
+    sink: str = "task-retries",
+    workers: str = _WORKER_LIST,
+) -> None:
+    """Queue each unfinished task again for the workers that haven't answered it."""
+    submitted, answered = site.source(statuses).read(), site.source(replies).read()
+    jobs.redispatch(submitted, answered, site.log(sink), workers.split(","))
+
+
 def _list_states(site: Site, source: str, schema: Schema, reader_id: str) -> DataFrame:
     output = site.work.folder(reader_id, streams.LISTED_STATES)
     records, rejects = site.source(source).stream(), site.rejects(reader_id)

@@ -1,13 +1,14 @@
-"""Commands for plain messages, and for the ready-made runs."""
+"""Commands that write, read and copy topics, and the one that starts ready-made runs."""
 
 from pyspark.sql import DataFrame
 
 from millrace.commands.site import Site, topic_name
-from millrace.jobs.messages import publish_messages
+from millrace.jobs import topics as jobs
+from millrace.jobs.messages import publish_messages, route_messages
 from millrace.plans.catalog import all_plans
-from millrace.protocol import MESSAGE_TOPIC
-from millrace.schemas import OUTBOX
-from millrace.streaming.consumers import TEXT_RECORDS, consume_text
+from millrace.protocol import MESSAGE_TOPIC, REQUEST_LOG
+from millrace.schemas import OUTBOX, ROSTER
+from millrace.streaming import consumers
 
 
 def publish(site: Site, *, outbox: str, topic: str = MESSAGE_TOPIC, run_id: str = "") -> None:
@@ -17,11 +18,46 @@ def publish(site: Site, *, outbox: str, topic: str = MESSAGE_TOPIC, run_id: str
 
 def consume(site: Site, *, topic: str = MESSAGE_TOPIC, reader_id: str = "consume") -> DataFrame:
     """Store a topic as text, continuing where this reader id stopped."""
-    output = site.work.folder(reader_id, TEXT_RECORDS)
-    consume_text(site.source(topic).stream(), output, site.reader(reader_id)).awaitTermination()
+    output = site.work.folder(reader_id, consumers.TEXT_RECORDS)
+    records = site.source(topic).stream()
+    consumers.consume_text(records, output, site.reader(reader_id)).awaitTermination()
     return output.read()
 
 
+def route(site: Site, *, outbox: str, sink: str = REQUEST_LOG, run_id: str = "") -> None:
+    """Append an outbox's messages to the topics that they name, in order per routing key."""
+    route_messages(site.table(outbox, OUTBOX), site.log(sink), site.work.unsendable(), run_id)
+
+
+def tap(site: Site, *, source: str, sink: str, reader_id: str = "tap") -> DataFrame:
+    """Copy a topic to a folder unchanged, and report figures on what went through."""
+    figures = site.work.folder(reader_id, consumers.TAP_FIGURES)
+    records, copy = site.source(source).stream(), site.work.log(sink)
+    consumers.tap(records, copy, figures, site.reader(reader_id)).awaitTermination()
+    return consumers.tap_totals(figures)
+
+
+def rekey(site: Site, *, source: str, sink: str, field: str = "id") -> None:
+    """Copy a JSON topic to one that is keyed by a field of its values."""
+    jobs.rekey(site.source(source).read(), site.log(sink), topic_name(sink), field)
+
+
+def compact(site: Site, *, source: str, sink: str) -> None:
+    """Copy a changelog to a folder with only the last record per key and partition."""
+    jobs.compact(site.source(source).read(), site.work.log(sink))
+
+
+def remove_resends(site: Site, *, source: str, sink: str) -> None:
+    """Copy a topic to a folder without the records that its senders sent again."""
+    jobs.remove_resends(site.source(source).read(), site.work.log(sink))
+
+
+def fan_out(site: Site, *, source: str, roster: str, sink: str = "inboxes") -> None:
+    """Give every enabled worker of a roster table its own copy of a topic."""
+    deliveries = jobs.inboxes(site.work.locate("output", sink))
+    jobs.deliver_to_workers(site.source(source).read(), site.table(roster, ROSTER), deliveries)
+
+
 def run(site: Site, *, plan: str, data: str) -> DataFrame:
     """Run a ready-made plan over a folder of exported tables."""
     plans = all_plans()

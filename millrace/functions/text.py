@@ -5,6 +5,10 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_WORD = r"\w+"
+# Matches no characters, at the start of a text that is empty or has separators before a word.
+_LEADING_EMPTY_WORD = r"\A(?=\z|\W++\w)"
+
 
 def utf8(raw: Column | str) -> Column:
     """Read bytes as UTF-8, with U+FFFD for bad ones. Nothing is trimmed or normalised."""
@@ -14,7 +18,7 @@ def utf8(raw: Column | str) -> Column:
 
 def words(text: Column) -> Column:
     """The runs of ASCII letters, digits and underscores in the lower-cased text."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\w+"), 0)
+    return F.regexp_extract_all(_lower(text), F.lit(_WORD), 0)
 
 
 def tokens(text: Column) -> Column:
@@ -24,9 +28,7 @@ def tokens(text: Column) -> Column:
     before its first word. Count topics have always held that empty word, so the jobs that feed
     them count tokens; vocabulary reports count words.
     """
-    starts_empty = F.lower(text).rlike(r"\A(?:\z|\W++\w)")
-    lead = F.when(starts_empty, F.array(F.lit(""))).otherwise(F.array())
-    return F.concat(lead, words(text))
+    return F.regexp_extract_all(_lower(text), F.lit(f"{_WORD}|{_LEADING_EMPTY_WORD}"), 0)
 
 
 def ascii_upper(text: Column) -> Column:
@@ -37,3 +39,8 @@ def ascii_upper(text: Column) -> Column:
 def byte_length(raw: Column | str) -> Column:
     """The number of bytes in a value, 0 for null."""
     return F.coalesce(F.octet_length(raw), F.lit(0))
+
+
+def _lower(text: Column) -> Column:
+    """Plain ``lower`` follows the machine's locale; a Turkish one would turn I into a separator."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY")

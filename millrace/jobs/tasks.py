@@ -135,8 +135,8 @@ def redispatch(
     owed = (
         tasks.where(~F.col("finished"))
         .join(answers, "id", "left")
-        .select("id", "first.action", F.col("first.ts").alias("submitted_at"), silent.alias("silent"))
-        .withColumn("worker", F.explode("silent"))
+        .withColumn("worker", F.explode(silent))
+        .select("id", "worker", "first.action", F.col("first.ts").alias("submitted_at"))
     )
     retry_topic = F.concat(F.lit(RETRY_TOPIC_PREFIX), "worker")
     log.append(initial_statuses(owed, retry_topic, origin=["worker"]))

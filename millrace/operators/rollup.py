@@ -83,39 +83,49 @@ class RollUp:
         The replies are read more than once, so they should be cached or stored.
         """
         rows = replies.select(
-            "id", *SENT_ORDER, F.struct(*TASK.names).alias("task"), F.lit(True).alias("changed")
-        ).withColumn("n_replies", F.lit(1))
+            "id",
+            *SENT_ORDER,
+            F.struct(*TASK.names).alias("task"),
+            F.lit(True).alias("is_new"),
+            F.lit(1).alias("n_replies"),
+        )
         if pages.exists():
-            earlier = materialize(self._earlier(replies, pages.lookup(replies)))
-            rows = rows.unionByName(earlier)
+            rows = rows.unionByName(materialize(self._earlier(replies, pages.lookup(replies))))
         return log.append(self._records(pages.upsert(self._paged(rows), token)), token)
 
     def _earlier(self, replies: DataFrame, stored: DataFrame) -> DataFrame:
-        """The replies of the pages that must be laid out again, and a stand-in for each other one.
+        """What the new replies' tasks already have.
 
-        A page stays as it is if it is full and ends before its task's first new reply.
+        A page that is full and ends before its task's first new reply stays as it is, and only a
+        row without a ``task`` stands in for its size. The other pages are taken apart again.
         """
         first_new = replies.groupBy("id").agg(F.min(F.struct(*SENT_ORDER)).alias("first_new"))
+        pages = lookup(stored, first_new, ["id"], spread_by=["tasks_before"], how="inner")
         last = F.element_at("entries", -1)
-        ends_before = F.struct(*(last[name].alias(name) for name in SENT_ORDER)) < F.col("first_new")
-        is_settled = (F.array_size("entries") == self.page_size) & ends_before
-        entries = lookup(stored, first_new, ["id"], spread_by=["tasks_before"], how="inner").select(
+        is_closed = (F.array_size("entries") == self.page_size) & (
+            last.dropFields("task", "changed") < F.col("first_new")
+        )
+        entries = pages.select(
+            "id",
+            is_closed.alias("is_closed"),
+            F.when(is_closed, F.array(last)).otherwise(F.col("entries")).alias("kept"),
+        ).select("id", "is_closed", F.inline("kept"))
+        return entries.select(
             "id",
-            F.when(is_settled, self.page_size).otherwise(1).alias("n_replies"),
-            is_settled.alias("is_settled"),
-            F.inline(F.when(is_settled, F.array(last)).otherwise(F.col("entries"))),
+            *SENT_ORDER,
+            F.when(~F.col("is_closed"), F.col("task")).alias("task"),
+            F.lit(False).alias("is_new"),
+            F.when(F.col("is_closed"), self.page_size).otherwise(1).alias("n_replies"),
         )
-        task = F.when(~F.col("is_settled"), F.col("task"))
-        return entries.withColumns({"task": task, "changed": F.lit(False)}).drop("is_settled")
 
     def _paged(self, rows: DataFrame) -> DataFrame:
-        numbered = running(
-            rows, ["id"], SENT_ORDER, n_tasks=Running.sum("n_replies"), stale=Running.max("changed")
-        ).where(F.isnotnull("task"))
+        """Number each task's replies, then gather them page by page."""
+        so_far = {"n_tasks": Running.sum("n_replies"), "changed": Running.max("is_new")}
+        numbered = running(rows, ["id"], SENT_ORDER, **so_far).where(F.isnotnull("task"))
         place = F.col("n_tasks") - 1
-        entry = F.struct(*SENT_ORDER, "task", F.col("stale").alias("changed"))
+        entries = F.sort_array(F.collect_list(F.struct(*SENT_ORDER, "task", "changed")))
         paged = numbered.groupBy("id", (place - place % self.page_size).alias("tasks_before"))
-        return paged.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        return paged.agg(entries.alias("entries"))
 
     def _records(self, pages: DataFrame) -> DataFrame:
         """A record for each status to publish. The end of a page is never merged away."""

@@ -25,6 +25,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan that has fewer splits than there are cores, ahead of heavy work per row.
+
+    Any input of some size has enough splits, and is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def hot_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> pa.Table:
     """Plan how to cut the keys that exceed half a task's share of the rows; empty if none does.
 

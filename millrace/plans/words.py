@@ -8,6 +8,7 @@ from millrace.jobs.counts import export_word_counts
 from millrace.operators import words
 from millrace.operators.counts import WORD_COUNTS, current_counts, decode_counts, get_and_list
 from millrace.operators.keyed import last_per_key
+from millrace.operators.skew import use_all_cores
 from millrace.protocol import COUNT_TOPIC, DEFAULT_WORD
 from millrace.reports import words as reports
 from millrace.schemas import LOG_ORDER
@@ -22,7 +23,7 @@ _OCCURRENCE = ("partition_no", "offset_no", "word_no", "word")
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the words of ``documents`` and export the counts as a count topic."""
     log = Workspace.temporary(spark).log(COUNT_TOPIC)
-    export_word_counts(Dataset(spark, data_dir).table("documents"), log)
+    export_word_counts(use_all_cores(Dataset(spark, data_dir).table("documents")), log)
     return decode_counts(log.read()).select("word", "cnt")
 
 

@@ -8,6 +8,10 @@ TASK_INPUT_TOPIC = "json-input"
 TASK_OUTPUT_TOPIC = "json-output"
 STATUS_TOPIC = "json-status"
 
+# Default names of the logs that hold all request topics and all of their reply topics.
+REQUEST_LOG = "requests"
+REPLY_LOG = "replies"
+
 # How reply topics are named: after the input topic for typed workers, after the call for calls.
 RETURN_SUFFIX = "_return"
 TASK_REPLY_TOPIC = STATUS_TOPIC + RETURN_SUFFIX

@@ -38,12 +38,14 @@ def flatten_statuses(statuses: DataFrame) -> DataFrame:
 
 def lifecycles(statuses: DataFrame, replies: DataFrame, quorum: int = QUORUM) -> DataFrame:
     """When each task was submitted, first answered, and brought to its quorum."""
-    answers = read_replies(replies).groupBy("id")
-    answers = answers.agg(F.count("*").alias("n_replies"), F.min("ts").alias("first_reply_at"))
+    times = materialize(read_replies(replies).select("id", "ts"))
+    answers = times.groupBy("id").agg(
+        F.count("*").alias("n_replies"), F.min("ts").alias("first_reply_at")
+    )
     tasks = (
         submissions(statuses)
         .join(answers, "id", "left")
-        .join(_quorum_times(replies, quorum), "id", "left")
+        .join(_quorum_times(times, quorum), "id", "left")
         .fillna({"n_replies": 0})
     )
     n_replies = F.col("n_replies")
@@ -62,14 +64,18 @@ def hourly_backlog(statuses: DataFrame, replies: DataFrame, quorum: int = QUORUM
     each of the two topics may have expired what the other still has.
     """
     state, ts = F.col("state"), F.col("ts")
-    tasks = read_statuses(statuses).groupBy("id")
-    tasks = tasks.agg(
-        F.min(F.when(state == INITIAL, ts)).alias("submitted_at"),
-        F.min(F.when(state == OK, ts)).alias("ok_at"),
-    ).where(F.isnotnull("submitted_at"))
+    tasks = (
+        read_statuses(statuses)
+        .groupBy("id")
+        .agg(
+            F.min(F.when(state == INITIAL, ts)).alias("submitted_at"),
+            F.min(F.when(state == OK, ts)).alias("ok_at"),
+        )
+        .where(F.isnotnull("submitted_at"))
+    )
     finish = F.least("ok_at", "quorum_at")
     finished_at = F.when(finish.isNotNull(), F.greatest(finish, "submitted_at"))
-    events = tasks.join(_quorum_times(replies, quorum), "id", "left").select(
+    events = tasks.join(_quorum_times(read_replies(replies), quorum), "id", "left").select(
         F.posexplode(F.array("submitted_at", finished_at)).alias("is_finish", "at")
     )
     hours = (
@@ -115,8 +121,8 @@ def reconcile(statuses: DataFrame, replies: DataFrame, quorum: int = QUORUM) ->
         *LOG_ORDER,
     )
     published = last_per_key(rollups, ["id"], LOG_ORDER).drop(*LOG_ORDER)
-    recomputed = read_replies(replies).groupBy("id")
-    recomputed = recomputed.agg(
+    by_task = read_replies(replies).groupBy("id")
+    recomputed = by_task.agg(
         quorum_state(F.count("*"), quorum).alias("recomputed_state"),
         F.count("*").alias("recomputed_n"),
     )
@@ -134,8 +140,8 @@ def reconcile(statuses: DataFrame, replies: DataFrame, quorum: int = QUORUM) ->
 
 def orphan_replies(replies: DataFrame, statuses: DataFrame) -> DataFrame:
     """The ids that have replies but were never submitted, and so roll up into phantom statuses."""
-    answered = read_replies(replies, "worker").groupBy("id")
-    answered = answered.agg(
+    by_task = read_replies(replies, "worker").groupBy("id")
+    answered = by_task.agg(
         F.count("*").alias("n_replies"),
         F.count_distinct("worker").alias("n_workers"),
         F.min("ts").alias("first_at"),
@@ -159,5 +165,5 @@ def state_transitions(statuses: DataFrame) -> DataFrame:
 
 
 def _quorum_times(replies: DataFrame, quorum: int) -> DataFrame:
-    earliest = top_per_key(read_replies(replies), ["id"], ["ts"], quorum)
+    earliest = top_per_key(replies, ["id"], ["ts"], quorum)
     return earliest.where(F.col("place") == quorum).select("id", F.col("ts").alias("quorum_at"))

@@ -37,7 +37,7 @@ class BatchFolder:
     def append(
         self, rows: DataFrame, token: str | None = None, marks: Sequence[str] = ()
     ) -> DataFrame:
-        """Add rows as the next batch and read them back; for a repeated token, the first write's."""
+        """Add rows as the next batch, unless the token has already. Returns the stored rows."""
         number = self.written_by(token)
         if number is None:
             stored = rows.select(as_struct(self.schema).names)

@@ -156,7 +156,10 @@ class FolderLog:
         return self._read_back(number, records)
 
     def mirror(self, records: DataFrame, token: str | None = None) -> DataFrame:
-        """Store records under the positions they have, and read them back. Nothing is shuffled."""
+        """Store records under the positions they have, and read them back. Nothing is shuffled.
+
+        The positions stay unique as long as the log is filled by one reader of one other log.
+        """
         number = self._folder.written_by(token)
         if number is None:
             stored = records.select(_stored_schema(records).names)

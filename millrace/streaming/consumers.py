@@ -25,8 +25,13 @@ TAP_OBSERVATION = "tap"
 
 def consume_text(records: DataFrame, output: BatchFolder, reader: Reader) -> StreamingQuery:
     """Store every record once, with its key and value as text."""
-    decoded = records.withColumns({"key_text": utf8("msg_key"), "value_text": utf8("msg_value")})
-    return reader.start(decoded.drop("topic", "ts", "msg_key", "msg_value", "headers"), output.append)
+    decoded = records.select(
+        "partition_no",
+        "offset_no",
+        utf8("msg_key").alias("key_text"),
+        utf8("msg_value").alias("value_text"),
+    )
+    return reader.start(decoded, output.append)
 
 
 def consume_json(

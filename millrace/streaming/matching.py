@@ -63,7 +63,7 @@ class CallMatcher:
         if advance.after == BEGINNING:
             return
         ts, everything = F.col("ts"), kept.read()
-        ripe = everything.where(advance.is_due(ts) & ~advance.was_due(ts))
+        ripe = everything.where(advance.becomes_due(ts))
         due = ripe.unionByName(arrived.where(advance.was_due(ts))).where("is_call")
         since = due.agg(F.unix_micros(F.min(ts))).first()[0]
         if since is not None:

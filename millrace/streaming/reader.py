@@ -50,9 +50,16 @@ class Reader:
         self, stream: DataFrame, write: BatchWriter, mode: str = "update"
     ) -> StreamingQuery:
         """Like :meth:`start`, for a stream that aggregates or drops duplicates."""
+        may_be_redone = self._checkpoint.exists()
 
         def write_computed(changed: DataFrame, token: str) -> None:
-            # State advances as the rows are computed, also when every write is then skipped.
+            nonlocal may_be_redone
+            if not may_be_redone:
+                write(changed, token)
+                return
+            # State advances as the rows are computed, so that must happen even if the first batch
+            # after a restart finds its output written already.
+            may_be_redone = False
             with cached(changed) as rows:
                 rows.count()
                 write(rows, token)
@@ -68,6 +75,10 @@ class Reader:
         """An append-only folder that belongs to this reader's progress."""
         return BatchFolder(self.path / name, schema)
 
+    @property
+    def _checkpoint(self) -> SharedPath:
+        return self.path / "checkpoint"
+
     def _start(self, stream: DataFrame, write: BatchWriter, mode: str) -> StreamingQuery:
         def write_batch(rows: DataFrame, batch_id: int) -> None:
             # The query id is kept in the checkpoint, so a fresh checkpoint gets fresh tokens.
@@ -79,7 +90,7 @@ class Reader:
         return (
             stream.writeStream.outputMode(mode)
             .foreachBatch(write_batch)
-            .option("checkpointLocation", str(self.path / "checkpoint"))
+            .option("checkpointLocation", str(self._checkpoint))
             .trigger(**trigger)
             .start()
         )

@@ -51,11 +51,8 @@ def keep_state_board(statuses: DataFrame, board: Table, reader: Reader) -> Strea
         moves = newest.join(stored, "msg_key", "left").where(
             F.isnull("old") | (F.col("status") > F.col("old"))
         )
-        steps = moves.select(F.stack(F.lit(2), "status", F.lit(1), "old", F.lit(-1)).alias("at", "n"))
-        steps = steps.where("at.is_live").select("at.state", F.col("n").alias("n_tasks"))
-        sums = steps.unionByName(board.read()).groupBy("state").agg(F.sum("n_tasks").alias("n_tasks"))
         # The board goes first: until the keys are updated too, a redone batch finds the same moves.
-        board.replace(sums.where(F.col("n_tasks") > 0), token)
+        board.replace(_moved(board.read(), moves), token)
         current.upsert(moves, token)
 
     status = F.struct(*LOG_ORDER, F.isnotnull("payload").alias("is_live"), "payload.state")
@@ -82,3 +79,11 @@ def watch_table(
         if is_last:
             caught_up.result()
             return
+
+
+def _moved(board: DataFrame, moves: DataFrame) -> DataFrame:
+    """The board after each move has left its ``old`` status and entered its new one."""
+    enter_and_leave = F.stack(F.lit(2), "status", F.lit(1), "old", F.lit(-1))
+    steps = moves.select(enter_and_leave.alias("at", "n_tasks")).where("at.is_live")
+    states = steps.select("at.state", "n_tasks").unionByName(board).groupBy("state")
+    return states.agg(F.sum("n_tasks").alias("n_tasks")).where(F.col("n_tasks") > 0)

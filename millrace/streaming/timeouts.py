@@ -54,12 +54,11 @@ class TimeoutMonitor:
         return WaitingStream(events, self._settle, self.reader, self.timeout)
 
     def _settle(self, events: DataFrame, advance: Advance, token: str) -> None:
-        """Judge the tasks that have new events or have just become due."""
+        """Decide on the tasks that have new events or have just become due."""
         progress = self.reader.table("progress", _PROGRESS)
         stored = progress.read()
         if progress.exists():
-            submitted_at = F.col("submitted_at")
-            due = progress.candidate_keys(advance.is_due(submitted_at) & ~advance.was_due(submitted_at))
+            due = progress.candidate_keys(advance.becomes_due(F.col("submitted_at")))
             stored = materialize(progress.lookup(materialize(events.select("id").union(due))))
         tasks = self._earliest(events, stored).withColumn("alert", self._alert(advance))
         compared = tasks.join(stored.select("id", F.col("alert").alias("old")), "id", "left")

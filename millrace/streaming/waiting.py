@@ -34,6 +34,9 @@ class Advance:
     def is_due(self, ts: Column) -> Column:
         return ts <= instant(self.after)
 
+    def becomes_due(self, ts: Column) -> Column:
+        return self.is_due(ts) & ~self.was_due(ts)
+
 
 @dataclass(frozen=True)
 class WaitingStream:

@@ -25,6 +25,7 @@ WORDS = [*["hot"] * 5, "world", "hello", "hi", "", "Hot", " hot", "é", "absent"
 COUNTS = [0, 1, 1, 2, 2, 3, 5, -1, 2**63 - 1, 2**63 - 2, -(2**63), -(2**63) + 1]
 BROKEN_JSON = [None, "", "null", " null ", "{", '{"id":"t1"', "[]", '[{"id":"t1"}]', "<p>", "7"]
 ACTIONS = ["TEST", "", None, 'say "hi" \\ <b>&', "PRÜFEN 😀", "it's"]
+WORKERS = [("01", True), ("", True), ("a/=%", True), ("4", False), ("5", None)]
 SERVICES = [*["svc-quote"] * 3, "svc-ledger", "svc-Quote", "svc-a", "svc-b"]
 
 
@@ -51,13 +52,7 @@ class Tables:
             "task_orders": self.export(self.order, TASK_ORDERS),
             "word_lookups": self.export(self.word_lookup, WORD_LOOKUPS),
             "reader_commits": self.commits(requests),
-            "worker_roster": arrow(
-                [
-                    {"worker": worker, "enabled": enabled}
-                    for worker, enabled in {"01": True, "": True, "a/=%": True, "4": False, "5": None}.items()
-                ],
-                ROSTER,
-            ),
+            "worker_roster": arrow([{"worker": w, "enabled": e} for w, e in WORKERS], ROSTER),
         }
 
     def second(self, anchor: object = None) -> float:
@@ -107,7 +102,7 @@ class Tables:
             "state": self.pick([*states, *states, "ok", " OK", None]),
             "worker": self.pick(["1", "1", "2", 2, "3", "", None]),
         }
-        return {name: value for name, value in fields.items() if value is not None or self.chance(0.5)}
+        return {name: v for name, v in fields.items() if v is not None or self.chance(0.5)}
 
     def spell(self, fields: dict) -> str | None:
         """JSON as different senders write it."""
@@ -116,7 +111,8 @@ class Tables:
         pairs = list(fields.items())
         self.random.shuffle(pairs)
         extras = [("STATE", "OK"), ("n", 1.5), ("n", "1"), ("on", True), ("meta", {"id": "x"})]
-        extras += [("tags", ["a"]), ("", None), ("=", "{"), ("state", "overridden"), ("state", False)]
+        extras += [("tags", ["a"]), ("", None), ("=", "{")]
+        extras += [("state", "overridden"), ("state", False)]
         pairs = self.random.sample(extras, self.pick([0, 0, 0, 1, 2])) + pairs
         quote = self.pick(['"', '"', '"', "'", ""])
 
@@ -164,8 +160,8 @@ class Tables:
         if self.chance(0.08):
             return_topic = self.pick(["NO", "no", "", *SERVICES])
         headers = self.headers([("correlation_id", call_id), ("return_topic", return_topic)])
-        value = self.pick([*LINES, "x" * 4096])
-        return record(value, topic=self.pick(SERVICES), second=self.second(call_id), headers=headers)
+        value, service = self.pick([*LINES, "x" * 4096]), self.pick(SERVICES)
+        return record(value, topic=service, second=self.second(call_id), headers=headers)
 
     def service_reply(self) -> dict:
         call_id, return_topic = self.route()

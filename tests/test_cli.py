@@ -1,11 +1,11 @@
 """The entry points, chained as a user would chain them."""
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from millrace.cli import main
-from millrace.schemas import OUTBOX, TASK_ORDERS
+from millrace.jobs.topics import inboxes, read_inbox
+from millrace.schemas import COMMITS, OUTBOX, ROSTER, TASK_ORDERS
 from tests.support import add_file, arrow, at, numbered, record, rows
 
 
@@ -56,6 +56,9 @@ def test_counts_flow_from_text_to_changelog_to_store(cli, outbox):
     assert cli("word-count-store", "--word", "x", columns=columns) == [*listing, ("get", "x", None)]
     assert cli("query-store", "--word", "hello", columns=columns) == [*listing, ("get", "hello", 2)]
 
+    cli("follow-count-table", "--store", "followed")
+    assert cli("query-store", "--store", "followed", columns=columns)[:-1] == listing
+
     cli("word-count", "--texts", outbox, "--column", "topic", "--sink", "other")
     assert cli("count-table", "--source", "other", columns=columns)[:-1] == [("all", "svc", 2)]
 
@@ -88,10 +91,13 @@ def test_the_task_services_feed_each_other_and_come_to_rest(cli, orders, work):
     cli("submit-tasks", "--orders", orders)
     cli("watch-timeouts", "--final")
     assert rows(work.log("task-timeouts").read(), "msg_key") == [(b"t1",)]
+    cli("redispatch", "--workers", "9")
+    assert rows(work.log("task-retries").read(), "topic") == [("json-status_retry-9",)]
     for _ in range(2):
         cli("serve-tasks")
         cli("roll-up")
     assert cli("list-statuses", columns=["id", "state"]) == [("t1", "INITIAL"), ("t1", "OK")]
+    assert cli("status-table", columns=["id", "state"]) == [("t1", "OK")]
 
 
 def test_workers_and_quorum_are_settings(cli, orders):
@@ -109,8 +115,8 @@ def test_calls_are_sent_served_and_matched(cli, outbox, work):
 
 
 def test_a_call_is_answered_in_one_command(cli, outbox):
-    answers = cli("call", "--outbox", outbox, "--handler", "string:capwords", columns=["reply_text"])
-    assert answers == [("Hello World",)]
+    settings = ["--outbox", outbox, "--handler", "string:capwords"]
+    assert cli("call", *settings, columns=["reply_text"]) == [("Hello World",)]
 
 
 def test_a_typed_python_handler_serves_a_topic(cli, tmp_path, work):
@@ -120,5 +126,29 @@ def test_a_typed_python_handler_serves_a_topic(cli, tmp_path, work):
     assert rows(work.log("replies").read(), "topic", "msg_value") == [("t_return", b'{"a":1}')]
 
 
+def test_topics_are_copied_from_step_to_step(cli, tmp_path, work):
+    values = ['{"id":"a","n":1}', '{"id":"a","n":2}', '{"id":"a","n":1}']
+    add_file(tmp_path / "in", arrow(numbered(map(record, values))))
+    add_file(tmp_path / "roster", arrow([{"worker": "w", "enabled": True}], ROSTER))
+    assert cli("tap", "--source", tmp_path / "in", "--sink", "a", columns=["n_records"]) == [(3,)]
+    cli("remove-resends", "--source", "a", "--sink", "b")
+    cli("rekey", "--source", "b", "--sink", "c")
+    cli("compact", "--source", "c", "--sink", "d")
+    cli("fan-out", "--source", "d", "--roster", tmp_path / "roster")
+    delivered = read_inbox(inboxes(work.locate("output", "inboxes")), "w")
+    assert rows(delivered, "msg_key", "msg_value") == [(b"a", values[1].encode())]
+
+
+def test_unanswered_requests_are_retried_and_taken_over(cli, outbox, tmp_path):
+    cli("send-requests", "--outbox", outbox, "--partitions", 1)
+    cli("route", "--outbox", outbox, "--partitions", 1)
+    cli("retry-calls", "--patience-seconds", 0, "--partitions", 1)
+    failing = ["--handler", "json:loads"]
+    assert cli("work-until-failure", *failing, columns=["n_handled", "n_waiting"]) == [(0, 5)]
+    add_file(tmp_path / "commits", arrow([], COMMITS))
+    assert cli("resume", "--commits", tmp_path / "commits", columns=["topic"]) == [("svc",)] * 5
+
+
 def test_any_plan_runs_by_name(cli, hostile_dir):
-    assert ("feed",) in cli("run", "--plan", "count_by_key", "--data", hostile_dir, columns=["key_text"])
+    keys = cli("run", "--plan", "count_by_key", "--data", hostile_dir, columns=["key_text"])
+    assert ("feed",) in keys

@@ -47,6 +47,16 @@ def test_tokens(spark):
     check(spark, "string", tokens, cases)
 
 
+def test_words_ignore_the_machine_locale(spark):
+    locales = spark._jvm.java.util.Locale
+    original = locales.getDefault()
+    locales.setDefault(locales.forLanguageTag("tr-TR"))
+    try:
+        check(spark, "string", words, {"INDIA é": ["india"]})
+    finally:
+        locales.setDefault(original)
+
+
 def test_words_are_never_empty(spark):
     check(spark, "string", words, {" hi!": ["hi"], "": [], "élan": ["lan"], None: None})
 
@@ -126,6 +136,7 @@ def test_milliseconds_take_the_floor(spark):
 
 def test_json_dialect(spark):
     # The broken payloads are made up for this test.
+    broken = ['{"id":"t"', "[]", '[{"id":"t"}]', "NULL", "7"]
     cases = {
         '{"id":"t","action":"A","state":"S","worker":"1"}': ("ok", "t", "A", "S", "1"),
         "{id: 't', 'state': \"S\"}": ("ok", "t", None, "S", None),
@@ -134,7 +145,7 @@ def test_json_dialect(spark):
         '{"id":12,"state":true,"action":"\\u003c\\n"}': ("ok", "12", "<\n", "true", None),
         b'{"id":"\xff"}': ("ok", "�", None, None, None),
         **dict.fromkeys([None, "", " ", "null", " null\n"], ("null", *[None] * 4)),
-        **dict.fromkeys(['{"id":"t"', "[]", '[{"id":"t"}]', "NULL", "7"], ("malformed", *[None] * 4)),
+        **dict.fromkeys(broken, ("malformed", *[None] * 4)),
     }
     decoded = decode_json(topic(spark, *map(record, cases)), TASK)
     found = rows(decoded, "offset_no", "verdict", "payload.*")

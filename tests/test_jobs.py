@@ -90,8 +90,8 @@ def test_a_typed_handler_error_publishes_nothing(spark, work):
 
 
 def test_work_stops_at_a_failure_and_goes_on_from_there(spark, work):
-    values = ["1", "2", "oops", "4"]
-    requests = topic(spark, *(call("c", value=v) for v in values), call("c", value="5", partition=1))
+    troubled = [call("c", value=value) for value in ("1", "2", "oops", "4")]
+    requests = topic(spark, *troubled, call("c", value="5", partition=1))
     replies, commits = work.log("replies"), work.folder("commits", COMMITS)
     strict = python_attempt(lambda text: str(int(text)))
     report = takeover.work_until_failure(requests, strict, replies, commits)
@@ -161,7 +161,9 @@ def test_loading_json_sets_malformed_records_aside_or_stops(spark, work):
     assert rows(work.rejects("tasks").read(), "offset_no", "msg_value") == [(2, b"[]")]
 
 
-@pytest.mark.parametrize(("job", "kept"), [(topics.compact, [2, 3]), (topics.remove_resends, [0, 2, 3, 4])])
+@pytest.mark.parametrize(
+    ("job", "kept"), [(topics.compact, [2, 3]), (topics.remove_resends, [0, 2, 3, 4])]
+)
 def test_thinned_topics_keep_records_unchanged_and_are_stable(spark, work, job, kept):
     records = topic(
         spark,

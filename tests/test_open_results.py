@@ -59,7 +59,7 @@ def test_task_submit(run, ask):
     submitted = rows(run(tasks.task_submit))
     new_ids = {row[0]: row[1] for row in submitted if row[3]}
     assert_distinct_uuids(list(new_ids.values()))
-    orders = ask("SELECT DISTINCT order_id, task_id, coalesce(task_action, 'TEST') FROM task_orders")
+    orders = ask("SELECT DISTINCT order_id, task_id, ifnull(task_action, 'TEST') FROM task_orders")
     assert submitted == [
         (number, *[new_ids.get(number, given)] * 2, given is None, action, "INITIAL", 0)
         for number, given, action in orders

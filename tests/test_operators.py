@@ -56,7 +56,7 @@ def by_key(items):
 
 
 def largest_task_share(result):
-    sizes = [row.n for row in result.groupBy(F.spark_partition_id()).agg(F.count("n").alias("n")).collect()]
+    sizes = [n for _, n in result.groupBy(F.spark_partition_id()).agg(F.count("n")).collect()]
     return max(sizes) / sum(sizes)
 
 
@@ -77,7 +77,8 @@ def test_running_aggregates(session, keyed_rows):
         return function(values) if values else None
 
     assert Counter(rows(result)) == Counter(
-        (*item, n, over(sum, group[:n]), over(min, group[:n]), over(max, group[: n - 1]), over(sum, group))
+        (*item, n, over(sum, group[:n]), over(min, group[:n]))
+        + (over(max, group[: n - 1]), over(sum, group))
         for group in by_key(keyed_rows).values()
         for n, item in enumerate(group, 1)
     )

@@ -86,7 +86,8 @@ def test_repeated_replies_stay_suppressed(spark, hostile_tables, tmp_path, same_
 
 def test_heavy_words_count_every_line_once(spark, hostile_tables, tmp_path, same_workspace):
     result = in_two_parts(spark, "heavy_words_approx", hostile_tables, ["text_lines"], tmp_path)
-    total = run_sql(f"SELECT count(*) FROM ({sql_of(PLANS['tokenize'])}) WHERE word <> ''", tmp_path)
+    tokens = sql_of(PLANS["tokenize"])
+    total = run_sql(f"SELECT count(*) FROM ({tokens}) WHERE word <> ''", tmp_path)
     assert set(rows(result, "n_words")) == set(rows(total))
 
 

@@ -57,7 +57,8 @@ def task(task_id, state, second):
 
 
 @pytest.mark.parametrize(
-    ("job", "expected"), [(words.publish_word_counts, [2, 5]), (words.publish_every_count, [1, 2, 3, 4, 5])]
+    ("job", "expected"),
+    [(words.publish_word_counts, [2, 5]), (words.publish_every_count, [1, 2, 3, 4, 5])],
 )
 def test_published_counts_rise_with_their_offsets(work, feed, job, expected):
     log = work.log("counts")
@@ -99,12 +100,12 @@ def test_heavy_words_are_found_with_bounded_state(work, feed):
         assert total == sent.total() and 0 < sent[word] - estimate <= share / 4 * total
 
 
-@pytest.mark.parametrize("max_broadcast_bytes", [0, 1 << 20])
-def test_enriching_works_with_a_table_of_any_size(hostile_session, work, feed, max_broadcast_bytes):
+@pytest.mark.parametrize("broadcast_limit", [0, 1 << 20])
+def test_enriching_works_with_a_table_of_any_size(hostile_session, work, feed, broadcast_limit):
     counts = frame(hostile_session, WORD_COUNTS.schema, ("a", 9), ("b", 2), ("c", 2), ("", 1))
     feed.send(record("c a a B x"), record(" x"), record(None))
     output, reader = work.folder("enriched", words.ENRICHED_LINES), work.reader("r")
-    words.enrich_lines(feed.stream(), counts, output, reader, max_broadcast_bytes).awaitTermination()
+    words.enrich_lines(feed.stream(), counts, output, reader, broadcast_limit).awaitTermination()
     assert [row[2:] for row in rows(output.read())] == [
         (5, 4, "b", 2),
         (1, 0, None, None),
