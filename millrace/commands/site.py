@@ -8,18 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.schemas import Schema
 from millrace.sources.broker import BrokerLog
 from millrace.sources.rejects import Rejects
+from millrace.sources.scratch import is_local
 from millrace.sources.topics import TopicLog
 from millrace.streaming.reader import Reader
 from millrace.streaming.waiting import WaitingStream
 from millrace.workspace import Workspace
 
+LOCAL_ROOT = "millrace-data"
+
 
 @dataclass(frozen=True)
 class Site:
     """Where a command's data lives and how its streams run.
 
     Attributes:
-        root: The workspace, in a folder that every executor can reach.
+        root: The workspace, in a folder that every executor can reach. Only a session on one
+            machine may leave it out, and then works below the current folder.
         brokers: The servers of a broker that keeps the topics; without them, topics are folders.
         follow: How often a stream looks for new records, such as ``1 second``. Without it, the
             stream handles what is there and ends.
@@ -29,7 +33,7 @@ class Site:
 
     spark: SparkSession
     _: KW_ONLY
-    root: str = "millrace-data"
+    root: str = ""
     brokers: str = ""
     follow: str = ""
     strict: bool = False
@@ -37,7 +41,9 @@ class Site:
 
     @property
     def work(self) -> Workspace:
-        return Workspace.at(self.spark, self.root)
+        if not (self.root or is_local(self.spark)):
+            raise ValueError("on a cluster, --root must name a folder that all executors can reach")
+        return Workspace.at(self.spark, self.root or LOCAL_ROOT)
 
     def log(self, name: str) -> TopicLog:
         """A log to write to. On a broker, the name may list several topics with commas."""

@@ -10,7 +10,7 @@ from millrace.functions.headers import destination
 from millrace.functions.text import utf8
 from millrace.operators.commits import PARTITION, as_commits, unread_records
 from millrace.operators.handlers import Handler, reply_records
-from millrace.operators.skew import lookup
+from millrace.operators.joins import SideTable
 from millrace.schemas import POSITION
 from millrace.sources.folders import NO_BATCH, BatchFolder
 from millrace.sources.scratch import materialize
@@ -52,7 +52,7 @@ def work_until_failure(
 
     failed = attempts.where(F.isnotnull("error"))
     failures = failed.groupBy(*PARTITION).agg(F.min("offset_no").alias("failed_offset"))
-    judged = lookup(attempts, failures, PARTITION, spread_by=["offset_no"])
+    judged = SideTable.of(failures, PARTITION).join(attempts, spread_by=["offset_no"])
     is_handled = F.coalesce(F.col("offset_no") < F.col("failed_offset"), F.lit(True))
     is_answered = is_handled & F.isnotnull("result") & F.isnotnull("reply_topic")
     report = materialize(

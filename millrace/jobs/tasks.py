@@ -12,6 +12,7 @@ from millrace.operators.keyed import last_per_key
 from millrace.operators.payloads import MALFORMED, decode_json
 from millrace.operators.rollup import RollUp
 from millrace.operators.tasks import (
+    ASSIGNMENT,
     initial_statuses,
     quorum_state,
     read_replies,
@@ -154,7 +155,7 @@ def _submitted(orders: DataFrame, new_id: Column, topic: str) -> DataFrame:
 
 
 def _answers(status_records: DataFrame, workers: Sequence[str]) -> DataFrame:
-    decoded = decode_json(status_records, STATUS)
+    decoded = decode_json(status_records, ASSIGNMENT)
     return worker_replies(decoded.where(F.isnotnull("payload.id")), workers)
 
 

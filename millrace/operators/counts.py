@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.codecs import COUNT_BYTES, bytes_to_long, long_to_bytes
 from millrace.functions.text import utf8
+from millrace.operators.joins import lookup
 from millrace.operators.keyed import last_per_key
 from millrace.operators.running import Running, as_of
-from millrace.operators.skew import lookup
 from millrace.protocol import COUNT_TOPIC
 from millrace.schemas import LOG_ORDER
 from millrace.sources.tables import TableSpec
@@ -20,12 +20,13 @@ NO_KEY = "no_key"
 BAD_LENGTH = "bad_length"
 
 # Counts that a job computes itself.
-WORD_COUNTS = TableSpec("word string, cnt bigint", keys=("word",))
+WORD_COUNTS = TableSpec("word string, cnt bigint", keys=("word",), is_sorted=True)
 # A folded changelog. It keeps deletes, so that an older record can't bring a word back.
 FOLDED_COUNTS = TableSpec(
     "word string, cnt bigint, partition_no int, offset_no bigint",
     keys=("word",),
     newest_by=LOG_ORDER,
+    is_sorted=True,
 )
 
 
@@ -49,13 +50,15 @@ def decode_counts(records: DataFrame) -> DataFrame:
 
 def count_changes(records: DataFrame) -> DataFrame:
     """The usable records of a changelog. A null ``cnt`` is a delete."""
-    usable = decode_counts(records).where(F.col("verdict").isin(COUNTED, DELETE))
-    return usable.select("word", "cnt", "ts", "partition_no", "offset_no")
+    return _usable(records).select("word", "cnt", "ts", "partition_no", "offset_no")
 
 
 def fold_counts(records: DataFrame) -> DataFrame:
-    """Each word's last change, deletes included."""
-    return last_per_key(count_changes(records).drop("ts"), ["word"], LOG_ORDER)
+    """Each word's last change, deletes included. Only the winning values are decoded."""
+    changes = _usable(records).select("word", "msg_value", *LOG_ORDER)
+    return last_per_key(changes, ["word"], LOG_ORDER).select(
+        "word", bytes_to_long(F.col("msg_value")).alias("cnt"), "partition_no", "offset_no"
+    )
 
 
 def live(folded: DataFrame) -> DataFrame:
@@ -96,3 +99,7 @@ def answer_lookups_as_of(lookups: DataFrame, records: DataFrame) -> DataFrame:
     return answered.select(
         "lookup_id", "word", "winner.cnt", F.col("winner.ts").alias("updated_at")
     )
+
+
+def _usable(records: DataFrame) -> DataFrame:
+    return decode_counts(records).where(F.col("verdict").isin(COUNTED, DELETE))

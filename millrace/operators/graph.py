@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import lookup
+from millrace.operators.joins import SideTable
 from millrace.sources.folders import BatchFolder
 from millrace.sources.scratch import scratch_path
 
@@ -17,10 +17,10 @@ def shortest_paths(links: DataFrame) -> DataFrame:
     direct = links.select("source", "target").distinct().withColumn("hops", F.lit(1))
     found = BatchFolder(scratch_path(links.sparkSession), direct.schema)
     frontier = found.append(direct)
-    onward = frontier.select(F.col("source").alias("via"), "target")
+    onward = SideTable.of(frontier.select(F.col("source").alias("via"), "target"), ["via"])
     while not frontier.isEmpty():
         arrived = frontier.withColumnRenamed("target", "via")
-        extended = lookup(arrived, onward, ["via"], spread_by=["source"], how="inner")
+        extended = onward.join(arrived, spread_by=["source"], how="inner")
         longer = extended.select("source", "target", (F.col("hops") + 1).alias("hops")).distinct()
         frontier = found.append(longer.join(found.read(), ["source", "target"], "anti"))
     return found.read()

@@ -18,10 +18,10 @@ from millrace.functions.arrays import list_length
 from millrace.functions.codecs import json_bytes
 from millrace.functions.headers import header_list, last_header
 from millrace.functions.times import floor_time
+from millrace.operators.joins import lookup
 from millrace.operators.keyed import last_per_key
 from millrace.operators.payloads import json_objects
 from millrace.operators.running import Running, running
-from millrace.operators.skew import lookup
 from millrace.operators.tasks import quorum_state
 from millrace.protocol import QUORUM, STATUS_TOPIC
 from millrace.schemas import LOG_ORDER, SENT_ORDER, STATUS, TASK
@@ -137,7 +137,7 @@ class RollUp:
             return F.when(entry.changed & ~is_merged, index + 1)
 
         lengths = F.array_compact(F.transform(entries, length_if_published))
-        updates = pages.withColumn("length", F.explode(lengths))
+        updates = _in_order(pages).withColumn("length", F.explode(lengths))
         updates = updates.withColumn("n_tasks", F.col("tasks_before") + length)
         status = F.struct(
             "id",
@@ -153,6 +153,7 @@ class RollUp:
             headers=header_list({TASKS_BEFORE_HEADER: continues}),
             ts=F.element_at(entries, length).ts,
             sequence=["n_tasks"],
+            presorted=True,
         )
 
 
@@ -189,3 +190,9 @@ def latest_rollups(records: DataFrame) -> DataFrame:
         F.max("n_tasks").alias("n_tasks"),
         F.array_join(in_order["replies"], ",").alias("replies"),
     )
+
+
+def _in_order(pages: DataFrame) -> DataFrame:
+    """Each task's pages in order. First pages, which are nearly all, go ahead without a shuffle."""
+    is_first = F.col("tasks_before") == 0
+    return pages.where(is_first).union(pages.where(~is_first).orderBy("id", "tasks_before"))

@@ -1,4 +1,4 @@
-"""Finding the keys that are too large for one task, and joining in spite of them."""
+"""Spreading work over tasks, and finding the keys that are too large for one."""
 
 from collections.abc import Sequence
 
@@ -22,7 +22,8 @@ _PIECES_PER_TASK = 16
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle spreads its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -60,33 +61,3 @@ def hot_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     ascending = [(name, "ascending") for name in sample.column_names]
     in_order = crowded.sort_by(ascending, null_placement="at_start")
     return in_order[:: max(1, int(task_share / _PIECES_PER_TASK))]
-
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str = "left",
-) -> DataFrame:
-    """Join many rows to a table with few rows per key, however the rows crowd on some keys.
-
-    The rows of a hot key are salted by a hash of ``spread_by``, which should tell them apart, and
-    only that key's table rows are repeated for the salts. Keys must have the same types on both
-    sides. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
-    """
-    pieces = hot_pieces(rows, keys)
-    if not pieces.num_rows:
-        return rows.join(table, list(keys), how)
-    per_key = pieces.group_by("_key_hash").aggregate([([], "count_all")])
-    per_key = rows.sparkSession.createDataFrame(per_key.rename_columns({"count_all": "_salts"}))
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key_hash", F.xxhash64(*keys))
-        return hashed.join(F.broadcast(per_key), "_key_hash", "left").fillna({"_salts": 1})
-
-    one_salt = F.pmod(F.xxhash64(*spread_by), F.col("_salts"))
-    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    salted = with_salts(rows).select(*rows.columns, one_salt.alias("_salt"))
-    repeated = with_salts(table).select(*table.columns, every_salt.alias("_salt"))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -4,15 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from millrace.functions.codecs import json_bytes
 from millrace.operators.handlers import typed_replies
 from millrace.operators.payloads import MALFORMED, decode_json
 from millrace.protocol import CHANGED, INITIAL, OK, PENDING, QUORUM, TASK_OUTPUT_TOPIC, WORKERS
-from millrace.schemas import LOG_ORDER, SENT_ORDER, STATUS, TASK
+from millrace.schemas import LOG_ORDER, SENT_ORDER, STATUS, TASK, narrowed
 from millrace.sources.topics import new_records
 
+# All that a worker reads of a status.
+ASSIGNMENT = narrowed(STATUS, "id", "action", "state")
+
 
 def identified(decoded: DataFrame) -> DataFrame:
     """The fields of the payloads that name a task, with their record's time and position."""
@@ -21,12 +23,12 @@ def identified(decoded: DataFrame) -> DataFrame:
 
 def read_replies(records: DataFrame, *fields: str) -> DataFrame:
     """The worker replies that name a task. Only ``id`` and the given fields are decoded."""
-    return identified(decode_json(records, _narrowed(TASK, fields)))
+    return identified(decode_json(records, narrowed(TASK, "id", *fields)))
 
 
 def read_statuses(records: DataFrame, *fields: str) -> DataFrame:
     """The statuses that name a task. Only ``id``, ``state`` and the given fields are decoded."""
-    return identified(decode_json(records, _narrowed(STATUS, ("state", *fields))))
+    return identified(decode_json(records, narrowed(STATUS, "id", "state", *fields)))
 
 
 def status_changes(decoded: DataFrame) -> DataFrame:
@@ -90,7 +92,3 @@ def worker_replies(decoded: DataFrame, workers: Sequence[str] = WORKERS) -> Data
 
     submitted = decoded.where(F.col("payload.state") == INITIAL)
     return typed_replies(fan_out(submitted, workers), confirm, TASK)
-
-
-def _narrowed(schema: StructType, fields: Sequence[str]) -> StructType:
-    return StructType([schema[name] for name in ("id", *fields)])

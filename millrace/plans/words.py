@@ -75,7 +75,7 @@ def count_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the running count after every single word, traced to its line."""
-    lines = Dataset(spark, data_dir).records("text_lines")
+    lines = use_all_cores(Dataset(spark, data_dir).records("text_lines"))
     return words.token_changelog(lines).select(*_OCCURRENCE, "cnt")
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import MINUTE, floor_time, millis_between, shift, utc_day
+from millrace.operators.joins import SideTable, lookup
 from millrace.operators.keyed import first_per_key
 from millrace.operators.percentiles import exact_percentiles
 from millrace.operators.running import Running, running
-from millrace.operators.skew import lookup
 from millrace.operators.tasks import read_replies, submissions
 from millrace.protocol import OK
 from millrace.schemas import SENT_ORDER
@@ -55,7 +55,8 @@ def replay_bursts(
     bursts = starts.select("worker", "slot", F.max("start").over(in_time).alias("started_at"))
 
     return (
-        lookup(replays, bursts, ["worker", "slot"], spread_by=SENT_ORDER, how="inner")
+        SideTable.of(bursts, ["worker", "slot"])
+        .join(replays, spread_by=SENT_ORDER, how="inner")
         .groupBy("worker", "started_at")
         .agg(
             F.max("ts").alias("ended_at"),

@@ -24,6 +24,12 @@ def strings(*names: str) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def narrowed(schema: Schema, *names: str) -> StructType:
+    """Only some fields of a schema. A JSON parser skips the others without building them."""
+    whole = as_struct(schema)
+    return StructType([whole[name] for name in names])
+
+
 HEADERS = ArrayType(StructType().add("hdr_key", StringType()).add("hdr_value", BinaryType()))
 
 ENVELOPE = (

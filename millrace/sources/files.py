@@ -36,15 +36,20 @@ class SharedPath:
         return self._fs.isFile(self._path)
 
     def last_match(self, pattern: str) -> str | None:
-        """The alphabetically last path below this one that matches a glob pattern."""
+        """The alphabetically last name in this folder that matches a glob pattern."""
         found = self._fs.globStatus(self._hadoop_path(f"{glob_literal(self.uri)}/{pattern}"))
-        return found[len(found) - 1].getPath().toString() if found else None
+        return found[len(found) - 1].getPath().getName() if found else None
+
+    def last_suffix(self, prefix: str) -> str | None:
+        """What follows ``prefix`` in the alphabetically last name that starts with it."""
+        name = self.last_match(f"{glob_literal(prefix)}*")
+        return name and name.removeprefix(prefix)
 
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
     def touch(self) -> None:
-        self._fs.create(self._path, False).close()
+        self._fs.create(self._path, True).close()
 
     def move_to(self, target: "SharedPath") -> None:
         self._fs.rename(self._path, target._path)

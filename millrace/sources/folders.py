@@ -1,9 +1,8 @@
 """An append-only Parquet folder whose appends are atomic and safe to repeat."""
 
 import hashlib
-import re
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -27,7 +26,7 @@ class BatchFolder:
     A batch is written under a hidden name and then renamed, so readers see all of it or nothing.
     A write may carry a *token* that names the piece of work, such as a stream's micro-batch. A
     second write with the same token does nothing, which is what makes redone work harmless.
-    Published batches are never changed or removed.
+    Published batches are never changed or removed, and a write doesn't look into the old ones.
     """
 
     path: SharedPath
@@ -38,66 +37,89 @@ class BatchFolder:
         self, rows: DataFrame, token: str | None = None, marks: Sequence[str] = ()
     ) -> DataFrame:
         """Add rows as the next batch, unless the token has already. Returns the stored rows."""
-        number = self.written_by(token)
-        if number is None:
-            stored = rows.select(as_struct(self.schema).names)
-            number = self.publish(stored, self.newest() + 1, token, marks)
+        stored = rows.select(as_struct(self.schema).names)
+        number = self.once(token, lambda free: self.publish(stored, free, token, marks))
         return self.read_batches([number]).drop(BATCH_NO)
 
     def read(self) -> DataFrame:
         """All rows published so far."""
-        return self.read_batches(range(self.newest() + 1)).drop(BATCH_NO)
+        return self._read([self.path] if self.path.exists() else []).drop(BATCH_NO)
 
     def read_batches(self, numbers: Iterable[int]) -> DataFrame:
         """The rows of some batches, each with its ``batch_no``."""
-        spark = self.path.spark
-        schema = StructType([*as_struct(self.schema), StructField(BATCH_NO, LongType())])
-        paths = [str(self.batch_path(number)) for number in numbers]
-        if not paths:
-            return spark.createDataFrame([], schema).limit(0)
-        return spark.read.schema(schema).option("basePath", str(self.path)).parquet(*paths)
+        return self._read([self.batch_path(number) for number in numbers])
 
     def batch_path(self, number: int) -> SharedPath:
-        return self.path / f"{BATCH_NO}={number:012d}"
+        """The folder of one batch."""
+        return self.path / f"{BATCH_NO}={_sortable(number)}"
 
     def newest(self) -> int:
         """The number of the last batch, or ``NO_BATCH``."""
-        found = self.path.last_match(f"{BATCH_NO}=*")
-        return int(found.rpartition("=")[2]) if found else NO_BATCH
-
-    def newest_marked(self, prefix: str) -> tuple[int, str] | None:
-        """The last batch with a mark that starts with ``prefix``, and the rest of that mark."""
-        found = self.path.last_match(f"{BATCH_NO}=*/_{prefix}*")
-        if found is None:
-            return None
-        number, rest = re.search(rf"=(\d+)/_{prefix}([^/]*)$", found).groups()
-        return int(number), rest
-
-    def written_by(self, token: str | None) -> int | None:
-        """The batch that a write with this token has published, if there is one."""
-        found = self.newest_marked(_token_mark(token)) if token else None
-        return found[0] if found else None
+        return int(self.path.last_suffix(f"{BATCH_NO}=") or NO_BATCH)
+
+    def mark(self, number: int, prefix: str) -> str | None:
+        """The rest of a batch's mark that starts with ``prefix``; None if it has no such mark."""
+        return self.batch_path(number).last_suffix(f"_{prefix}")
+
+    def once(self, token: str | None, write: Callable[[int], object]) -> int:
+        """The batch that a token has published; if there is none, ``write`` the next free one.
+
+        Several jobs may share a folder: whoever comes second is asked to write again.
+        """
+        while True:
+            # Asking in this order, a twin's write is either found or takes the free number.
+            free = self.newest() + 1
+            if (done := self._written_by(token)) is not None:
+                return done
+            try:
+                write(free)
+                return free
+            except ConcurrentWrite:
+                if self.newest() < free:
+                    raise
 
     def publish(
         self, rows: DataFrame, number: int, token: str | None, marks: Sequence[str] = ()
-    ) -> int:
+    ) -> None:
         """Write rows as exactly this batch, with empty marker files that describe it."""
         staging = self.path / f"_staging-{uuid.uuid4().hex}"
         target = self.batch_path(number)
-        signature = _token_mark(token or staging.name)
+        signature = _signature(token or staging.name)
         try:
             rows.write.parquet(str(staging), partitionBy=list(self.partition_by))
             for mark in (signature, *marks):
                 (staging / f"_{mark}").touch()
+            if token:
+                (self._attempts(token) / _sortable(number)).touch()
             staging.move_to(target)
         finally:
             staging.remove()
-        if not (target / f"_{signature}").exists():
-            # Renaming onto an existing folder puts ours inside it, still under its hidden name.
-            (target / staging.name).remove()
+        # Renaming onto an existing folder puts ours inside it, still under its hidden name.
+        (target / staging.name).remove()
+        if self.mark(number, signature) is None:
             raise ConcurrentWrite(f"{target} was taken by another writer")
-        return number
+
+    def _written_by(self, token: str | None) -> int | None:
+        tried = token and self._attempts(token).last_suffix("")
+        succeeded = tried and self.mark(int(tried), _signature(token)) is not None
+        return int(tried) if succeeded else None
+
+    def _attempts(self, token: str) -> SharedPath:
+        """Holds an empty file for each batch number that a write with this token has tried."""
+        return self.path / "_attempts" / _signature(token)
+
+    def _read(self, paths: Sequence[SharedPath]) -> DataFrame:
+        spark = self.path.spark
+        schema = StructType([*as_struct(self.schema), StructField(BATCH_NO, LongType())])
+        if not paths:
+            return spark.createDataFrame([], schema).limit(0)
+        reader = spark.read.schema(schema).option("basePath", str(self.path))
+        return reader.parquet(*map(str, paths))
+
+
+def _sortable(number: int) -> str:
+    return f"{number:012d}"
 
 
-def _token_mark(token: str) -> str:
+def _signature(token: str) -> str:
     return "write-" + hashlib.sha256(token.encode()).hexdigest()[:32]

@@ -56,6 +56,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process, so that any folder of this machine is shared."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def _application_folder(spark: SparkSession) -> SharedPath:
     application = spark.sparkContext.applicationId
     if application not in _application_folders:
@@ -70,7 +75,7 @@ def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if root := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return root
-    if context.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="millrace-"))
     return context.getCheckpointDir()

@@ -3,11 +3,14 @@
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from millrace.operators.joins import fits_broadcast
 from millrace.operators.keyed import last_per_key
 from millrace.schemas import Schema, as_struct
 from millrace.sources.files import SharedPath
 from millrace.sources.folders import BATCH_NO, NO_BATCH, BatchFolder
+from millrace.sources.scratch import materialize
 
 _FULL_MARK = "full"
 
@@ -16,12 +19,16 @@ _FULL_MARK = "full"
 class TableSpec:
     """A table's columns, its key, and which of two rows with the same key wins.
 
-    The row that is highest in ``newest_by`` wins; without such columns, the one written last.
+    Attributes:
+        newest_by: The row that is highest in these columns wins; without any, the one written last.
+        is_sorted: Whether files are sorted by key, so that asking for one key reads a single page
+            of each. It pays for tables that people query.
     """
 
     schema: Schema
     keys: tuple[str, ...]
     newest_by: tuple[str, ...] = ()
+    is_sorted: bool = False
 
 
 @dataclass(frozen=True)
@@ -39,7 +46,7 @@ class Table:
 
     def replace(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Make these rows, one per key, the whole table. Returns them as stored."""
-        return self._folder.append(rows, token, [_FULL_MARK])
+        return self._folder.append(self._arranged(rows), token, [_FULL_MARK])
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> DataFrame:
         """Insert or update these rows, one per key. Returns them as stored.
@@ -49,7 +56,7 @@ class Table:
         """
         if not self.exists():
             return self.replace(rows, token)
-        stored = self._folder.append(rows, token)
+        stored = self._folder.append(self._arranged(rows), token)
         if len(self._current_batches()) > self.fold_after:
             self.replace(self.read())
         return stored
@@ -74,12 +81,24 @@ class Table:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that match ``wanted`` in the key columns which that has.
 
-        The table is scanned, but only the matching rows are merged.
+        The table is scanned, but only the matching rows are merged. As long as the wanted keys
+        measure small, only those rows are shuffled, too. ``wanted`` is read twice.
         """
         batches = self._current_batches()
         keys = [name for name in self.spec.keys if name in wanted.columns]
-        rows = self._folder.read_batches(batches).join(wanted.select(keys).distinct(), keys, "semi")
-        return self._folded(rows, batches)
+        asked = wanted.select(keys).distinct()
+        if fits_broadcast(asked):
+            asked = F.broadcast(asked)
+        return self._folded(self._folder.read_batches(batches).join(asked, keys, "semi"), batches)
+
+    def with_stored(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Give rows, one per key, the value that ``column`` now has in the table, or null."""
+        if not self.exists():
+            kind = as_struct(self.spec.schema)[column].dataType
+            return rows.withColumn(name, F.lit(None).cast(kind))
+        keys, wanted = list(self.spec.keys), materialize(rows)
+        stored = self.lookup(wanted).select(*keys, F.col(column).alias(name))
+        return wanted.join(stored, keys, "left")
 
     def candidate_keys(self, condition: Column) -> DataFrame:
         """Keys whose current row may meet a condition, found by a filtered scan alone."""
@@ -91,10 +110,15 @@ class Table:
         return BatchFolder(self.path, self.spec.schema)
 
     def _current_batches(self) -> range:
-        # Looking in this order, a full copy that appears meanwhile is never taken for an upsert.
+        """The last full copy and the upserts behind it."""
         version = self.version()
-        full = self._folder.newest_marked(_FULL_MARK)
-        return range(full[0], max(full[0], version) + 1) if full else range(0)
+        for number in range(version, NO_BATCH, -1):
+            if self._folder.mark(number, _FULL_MARK) is not None:
+                return range(number, version + 1)
+        return range(version + 1)
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(*self.spec.keys) if self.spec.is_sorted else rows
 
     def _folded(self, rows: DataFrame, batches: range) -> DataFrame:
         if len(batches) > 1:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from millrace.schemas import ENVELOPE, HEADERS, Schema, as_struct
 from millrace.sources.files import SharedPath, glob_literal
-from millrace.sources.folders import BatchFolder, ConcurrentWrite
+from millrace.sources.folders import NO_BATCH, BatchFolder
 
 ORIGIN = "origin"
 SEQUENCE = "sequence"
@@ -143,28 +143,20 @@ class FolderLog:
 
         Several jobs may append to one log: whoever comes second places its records again.
         """
-        number = self._folder.written_by(token)
-        while number is None:
-            wanted = self._folder.newest() + 1
-            first = self._next_offset()
+
+        def write(number: int) -> None:
+            first = self._first_offset(number)
             marks = [f"{_FIRST_OFFSET_MARK}{first}"]
-            try:
-                number = self._folder.publish(self._placed(records, first), wanted, token, marks)
-            except ConcurrentWrite:
-                if self._folder.newest() < wanted:
-                    raise
-        return self._read_back(number, records)
+            self._folder.publish(self._placed(records, first), number, token, marks)
+
+        return self._read_back(self._folder.once(token, write), records)
 
     def mirror(self, records: DataFrame, token: str | None = None) -> DataFrame:
         """Store records under the positions they have, and read them back. Nothing is shuffled.
 
         The positions stay unique as long as the log is filled by one reader of one other log.
         """
-        number = self._folder.written_by(token)
-        if number is None:
-            stored = records.select(_stored_schema(records).names)
-            number = self._folder.publish(stored, self._folder.newest() + 1, token)
-        return self._read_back(number, records)
+        return BatchFolder(self.path, _stored_schema(records)).append(records, token)
 
     @property
     def _folder(self) -> BatchFolder:
@@ -186,12 +178,12 @@ class FolderLog:
         partition = F.pmod(route, F.lit(self.partitions)).cast("int")
         return numbered.withColumn("partition_no", partition).select(_stored_schema(records).names)
 
-    def _next_offset(self) -> int:
+    def _first_offset(self, batch: int) -> int:
         """An offset above all in use. Each append notes where it began, so older ones go unread."""
-        if latest := self._folder.newest_marked(_FIRST_OFFSET_MARK):
-            number, first = latest
-            recent = self._folder.read_batches(range(number, self._folder.newest() + 1))
-            return max(int(first), _end_offset(recent))
+        for earlier in range(batch - 1, NO_BATCH, -1):
+            if began := self._folder.mark(earlier, _FIRST_OFFSET_MARK):
+                recent = self._folder.read_batches(range(earlier, batch))
+                return max(int(began), _end_offset(recent))
         own = _end_offset(self.read()) if self._has_files() else 0
         return own if self.follows is None else max(own, _end_offset(self.follows))
 

@@ -46,11 +46,9 @@ def keep_state_board(statuses: DataFrame, board: Table, reader: Reader) -> Strea
     current = reader.table("current", _CURRENT_STATES)
 
     def write(changes: DataFrame, token: str) -> None:
-        newest = materialize(last_per_key(changes, ["msg_key"], ["status"]))
-        stored = current.lookup(newest).withColumnRenamed("status", "old")
-        moves = newest.join(stored, "msg_key", "left").where(
-            F.isnull("old") | (F.col("status") > F.col("old"))
-        )
+        newest = last_per_key(changes, ["msg_key"], ["status"])
+        compared = current.with_stored(newest, "status", "old")
+        moves = materialize(compared.where(F.isnull("old") | (F.col("status") > F.col("old"))))
         # The board goes first: until the keys are updated too, a redone batch finds the same moves.
         board.replace(_moved(board.read(), moves), token)
         current.upsert(moves, token)

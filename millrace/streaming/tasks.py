@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.operators.payloads import json_objects
 from millrace.operators.rollup import PAGES, RollUp
-from millrace.operators.tasks import identified, set_state, worker_replies
+from millrace.operators.tasks import ASSIGNMENT, identified, set_state, worker_replies
 from millrace.protocol import CHANGED, TASK_OUTPUT_TOPIC, WORKERS
-from millrace.schemas import ENVELOPE, STATUS, TASK, Schema, strings
+from millrace.schemas import ENVELOPE, TASK, Schema, narrowed, strings
 from millrace.sources.folders import BatchFolder
 from millrace.sources.rejects import Rejects
 from millrace.sources.topics import TopicLog
@@ -49,7 +49,7 @@ def list_states(
     def write(decoded: DataFrame, token: str) -> None:
         output.append(decoded.select("partition_no", "offset_no", "payload.*"), token)
 
-    return consume_json(records, schema, rejects, reader, write)
+    return consume_json(records, narrowed(schema, "id", "state"), rejects, reader, write)
 
 
 def serve_tasks(
@@ -64,7 +64,7 @@ def serve_tasks(
     def write(decoded: DataFrame, token: str) -> None:
         replies.append(worker_replies(decoded, workers), token)
 
-    return consume_json(statuses, STATUS, rejects, reader, write)
+    return consume_json(statuses, ASSIGNMENT, rejects, reader, write)
 
 
 def roll_up(

@@ -13,11 +13,11 @@ from pyspark.sql.streaming import StreamingQuery
 from millrace.functions.text import utf8, words
 from millrace.functions.times import HOUR, floor_time
 from millrace.operators.counts import count_records
-from millrace.operators.skew import lookup, shuffle_tasks
+from millrace.operators.joins import SideTable
+from millrace.operators.skew import shuffle_tasks
 from millrace.operators.words import count_tokens, count_words
 from millrace.protocol import COUNT_TOPIC
 from millrace.sources.folders import BatchFolder
-from millrace.sources.scratch import materialize
 from millrace.sources.tables import Table, TableSpec
 from millrace.sources.topics import TopicLog
 from millrace.streaming.reader import Reader
@@ -36,8 +36,6 @@ HEAVY_SHARE = 0.001
 
 # Each word's count, and how much of it the last micro-batch with that word added.
 _TOTALS = TableSpec("word string, added bigint, total bigint", keys=("word",))
-# What a word and its count take in a broadcast table, beyond the word's own bytes.
-_ROW_OVERHEAD_BYTES = 64
 _LONGEST_LIST = 1 << 20
 
 
@@ -61,10 +59,10 @@ def publish_every_count(
     totals = reader.table("totals", _TOTALS)
 
     def write(batch: DataFrame, token: str) -> None:
-        added = materialize(count_tokens(batch).withColumnRenamed("cnt", "added"))
-        before = totals.lookup(added).select("word", "total")
-        total = F.coalesce("total", F.lit(0)) + F.col("added")
-        raised = totals.upsert(added.join(before, "word", "left").withColumn("total", total), token)
+        added = count_tokens(batch).withColumnRenamed("cnt", "added")
+        counted = totals.with_stored(added, "total", "before")
+        total = F.coalesce("before", F.lit(0)) + F.col("added")
+        raised = totals.upsert(counted.withColumn("total", total), token)
         updates = count_records(_spell_out(raised), topic, sequence=["cnt"], presorted=True)
         log.append(updates, token)
 
@@ -93,18 +91,9 @@ def track_heavy_words(
     counters = math.ceil(4 / share)
 
     def write(batch: DataFrame, token: str) -> None:
-        also_in_total = F.explode(F.array("word", F.lit(None))).alias("word")
-        added = count_words(batch).select(also_in_total, "cnt")
-        merged = added.unionByName(summary.read()).groupBy("word").agg(F.sum("cnt").alias("cnt"))
-        by_count = (F.desc("cnt"), F.asc_nulls_first("word"))
-        everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-        overflow = F.nth_value("cnt", counters + 2).over(
-            Window.orderBy(*by_count).rowsBetween(*everything)
-        )
-        cut = F.coalesce(F.when(F.isnotnull("word"), overflow), F.lit(0))
-        largest = merged.orderBy(*by_count).limit(counters + 2)
-        lowered = largest.withColumn("cnt", F.col("cnt") - cut)
-        summary.replace(lowered.where(F.col("cnt") > 0), token)
+        both = _words_and_total(batch).unionByName(summary.read())
+        merged = both.groupBy("word").agg(F.sum("cnt").alias("cnt"))
+        summary.replace(_shrunk(merged, counters), token)
 
     return reader.start(lines, write)
 
@@ -122,31 +111,21 @@ def heavy_words(summary: Table, share: float = HEAVY_SHARE) -> DataFrame:
 
 
 def enrich_lines(
-    lines: DataFrame,
-    counts: DataFrame,
-    output: BatchFolder,
-    reader: Reader,
-    max_broadcast_bytes: int = 64 << 20,
+    lines: DataFrame, counts: DataFrame, output: BatchFolder, reader: Reader
 ) -> StreamingQuery:
     """Tell for each line how many of its words a count table knows, and which is the rarest.
 
     The table is fixed as it is when the stream starts. One that measures small is sent to every
     executor, so that no word is shuffled; a larger one is joined with frequent words salted.
     """
-    table = materialize(counts.select("word", "cnt"))
-    table_bytes = table.agg(F.sum(F.octet_length("word") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
+    table = SideTable.of(counts.select("word", "cnt"), ["word"])
     line = ("offset_no", "partition_no")
 
-    def with_counts(split: DataFrame) -> DataFrame:
-        if table_bytes <= max_broadcast_bytes:
-            return split.join(F.broadcast(table), "word", "left")
-        return lookup(split, table, ["word"], spread_by=line)
-
     def write(batch: DataFrame, token: str) -> None:
         split = batch.select(*line, F.explode_outer(words(utf8("msg_value"))).alias("word"))
         rarest = F.min(F.when(F.isnotnull("cnt"), F.struct("cnt", "word")))
         enriched = (
-            with_counts(split)
+            table.join(split, spread_by=line)
             .groupBy(*line)
             .agg(
                 F.count("word").cast("int").alias("n_words"),
@@ -160,6 +139,25 @@ def enrich_lines(
     return reader.start(lines, write)
 
 
+def _words_and_total(lines: DataFrame) -> DataFrame:
+    """A ``cnt`` of 1 for every word, and for every line a row without a word that counts them."""
+    split = lines.select(words(utf8("msg_value")).alias("words"))
+    with_total = F.explode(F.array_append("words", F.lit(None).cast("string")))
+    spread = split.withColumn("n_words", F.array_size("words")).withColumn("word", with_total)
+    return spread.select("word", F.nvl2("word", F.lit(1), "n_words").alias("cnt"))
+
+
+def _shrunk(counts: DataFrame, counters: int) -> DataFrame:
+    """Keep the total and that many words, each lowered by the first count that has no room."""
+    first_out = counters + 2
+    by_count = (F.desc("cnt"), F.asc_nulls_first("word"))
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    overflow = F.nth_value("cnt", first_out).over(Window.orderBy(*by_count).rowsBetween(*whole))
+    cut = F.coalesce(F.when(F.isnotnull("word"), overflow), F.lit(0))
+    largest = counts.orderBy(*by_count).limit(first_out)
+    return largest.withColumn("cnt", F.col("cnt") - cut).where(F.col("cnt") > 0)
+
+
 def _spell_out(raised: DataFrame) -> DataFrame:
     """One row for each ``cnt`` on the way to a word's new total, sorted by word and count.
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from millrace.operators.joins import MAX_BROADCAST_SETTING
 from millrace.operators.skew import MIN_HOT_ROWS_SETTING
 from millrace.session import open_session
 from millrace.workspace import Workspace
@@ -13,9 +14,10 @@ from tests.support import session_settings
 
 DEFAULT_TABLE_SETS = ["sf0.001", "hostile"]
 
-# Every crowded key is split, nothing is broadcast unasked, and local days are not UTC days.
+# Every crowded key is split, no table counts as small, and local days are not UTC days.
 HOSTILE_SETTINGS = {
     MIN_HOT_ROWS_SETTING: "1",
+    MAX_BROADCAST_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.session.timeZone": "Asia/Kathmandu",
 }

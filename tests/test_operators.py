@@ -10,10 +10,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from millrace.operators.graph import shortest_paths
+from millrace.operators.joins import MAX_BROADCAST_SETTING, SideTable, lookup
 from millrace.operators.keyed import first_per_key, last_per_key, top_per_key
 from millrace.operators.percentiles import exact_percentiles
 from millrace.operators.running import BEFORE, WHOLE_KEY, Running, as_of, running, with_previous
-from millrace.operators.skew import MIN_HOT_ROWS_SETTING, hot_pieces, lookup
+from millrace.operators.skew import MIN_HOT_ROWS_SETTING, hot_pieces
 from tests.support import frame, physical_plan, rows, session_settings
 
 KEYED = "key string, at int, value bigint"
@@ -127,6 +128,16 @@ def test_salted_lookup_equals_a_plain_join(hostile_session, keyed_rows, how):
     assert rows(lookup(many, table, ["key"], ["at"], how)) == rows(many.join(table, "key", how))
 
 
+@pytest.mark.parametrize("width", [10, 1000])
+def test_a_side_table_is_broadcast_only_while_it_measures_small(hostile_session, keyed_rows, width):
+    hostile_session.conf.set(MAX_BROADCAST_SETTING, 1000)
+    many = frame(hostile_session, KEYED, *keyed_rows)
+    table = frame(hostile_session, "key string, x string", ("hot", "x" * width), ("k1", None))
+    joined = SideTable.of(table, ["key"]).join(many, spread_by=["at"])
+    assert ("Exchange hashpartitioning" in physical_plan(joined)) == (width == 1000)
+    assert rows(joined) == rows(many.join(table, "key", "left"))
+
+
 def test_only_crowded_keys_are_cut(crowded):
     pieces = hot_pieces(crowded, ["key"], ["at", "id"])
     assert len(pieces["_key_hash"].unique()) == 1

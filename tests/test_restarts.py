@@ -41,10 +41,9 @@ def crashing_after_every_write(run):
     publish = BatchFolder.publish
 
     def publish_and_die(folder, *arguments):
-        number = publish(folder, *arguments)
+        publish(folder, *arguments)
         if folder.path.name != "flushes":
             raise RuntimeError("staged crash")
-        return number
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(BatchFolder, "publish", publish_and_die)

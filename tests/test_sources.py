@@ -1,14 +1,18 @@
 """Folders, logs and tables: atomic, repeatable, and careful with what isn't theirs."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from millrace.operators.joins import MAX_BROADCAST_SETTING
 from millrace.schemas import ENVELOPE, POSITION
 from millrace.sources.broker import BrokerLog, from_connector
+from millrace.sources.files import SharedPath
 from millrace.sources.folders import ConcurrentWrite
 from millrace.sources.scratch import materialize, scratch_scope
 from millrace.sources.tables import TableSpec
@@ -32,10 +36,50 @@ def keyed_records(spark, *pairs):
 def test_a_repeated_token_writes_nothing(spark, work):
     folder = work.folder("numbers", "id bigint")
     assert rows(folder.read()) == []
-    assert [folder.append(spark.range(1), token) for token in ("a", "b", "a", None)] == [0, 1, 0, 2]
+    tokens = enumerate(("a", "b", "a", None))
+    stored = [rows(folder.append(spark.range(n, n + 1), token)) for n, token in tokens]
+    assert stored == [[(0,)], [(1,)], [(0,)], [(3,)]]
+    assert rows(folder.read_batches(range(3)), "batch_no", "id") == [(0, 0), (1, 1), (2, 3)]
     assert folder.read().count() == 3
 
 
+def test_a_write_that_died_before_its_rename_is_done_again(spark, work, monkeypatch):
+    def die(*_):
+        raise OSError("staged crash")
+
+    folder = work.folder("numbers", "id bigint")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(SharedPath, "move_to", die)
+        folder.append(spark.range(1), "first")
+    folder.append(spark.range(5, 6), "second")
+    for _ in range(2):
+        assert rows(folder.append(spark.range(1), "first")) == [(0,)]
+    assert rows(folder.read()) == [(0,), (5,)]
+
+
+def test_twins_that_race_with_one_token_write_once(spark, work):
+    folder = work.folder("numbers", "id bigint")
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(folder.append, [spark.range(2)] * 3, ["same"] * 3))
+    assert rows(folder.read()) == [(0,), (1,)]
+    assert not list(Path(str(folder.path)).rglob("_staging*"))
+
+
+def test_an_append_looks_into_no_batch_but_the_last(spark, work, monkeypatch):
+    log, searched = work.log("t"), []
+    for n in range(3):
+        log.append(keyed_records(spark, ("a", n)), f"token {n}")
+    search = SharedPath.last_match
+
+    def noting_search(folder, pattern):
+        searched.append(f"{folder}/{pattern}")
+        return search(folder, pattern)
+
+    monkeypatch.setattr(SharedPath, "last_match", noting_search)
+    log.append(keyed_records(spark, ("a", 3)), "token 3")
+    assert set(re.findall(r"batch_no=0*([^/\n]+)/", "\n".join(searched))) == {"2", "3"}
+
+
 def test_a_failed_write_leaves_nothing_behind(spark, work):
     folder = work.folder("numbers", "id bigint")
     failing = spark.range(100).where(F.assert_true(F.col("id") < 99).isNull())
@@ -113,6 +157,25 @@ def test_table_versions_stay_readable_while_writes_go_on(spark, work):
     assert rows(first) == [("a", 5), ("b", 1)]
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1000, "Broadcast"), (100, "SortMerge")])
+def test_a_table_is_shuffled_only_for_many_wanted_keys(hostile_session, work, limit, join):
+    hostile_session.conf.set(MAX_BROADCAST_SETTING, limit)
+    table = work.table("t", TableSpec(PAIRS, ("key",)))
+    wanted = frame(hostile_session, "key string", ("a",), ("z",))
+    assert rows(table.with_stored(wanted, "n", "old")) == [("a", None), ("z", None)]
+    table.upsert(frame(hostile_session, PAIRS, ("a", 5), ("b", 1)))
+    assert rows(table.with_stored(wanted, "n", "old")) == [("a", 5), ("z", None)]
+    assert join in physical_plan(table.lookup(wanted))
+
+
+def test_a_sorted_table_has_its_keys_in_order_in_every_file(spark, work):
+    table = work.table("t", TableSpec(PAIRS, ("key",), is_sorted=True))
+    table.replace(frame(spark, PAIRS, *((str(n * 7 % 50), n) for n in range(50))).coalesce(2))
+    for name in table.read().inputFiles():
+        keys = pq.read_table(name, partitioning=None)["key"].to_pylist()
+        assert keys == sorted(keys)
+
+
 def test_a_table_can_let_a_column_decide(spark, work):
     table = work.table("t", TableSpec(PAIRS, ("key",), newest_by=("n",)))
     for n in (2, 9, 4):

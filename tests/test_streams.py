@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import MINUTE
 from millrace.jobs.tasks import submit_tasks
 from millrace.operators.counts import WORD_COUNTS, decode_counts
+from millrace.operators.joins import MAX_BROADCAST_SETTING
 from millrace.operators.rollup import RollUp, published_statuses
 from millrace.schemas import TASK_ORDERS
 from millrace.streaming import consumers, tasks, words
@@ -105,7 +106,8 @@ def test_enriching_works_with_a_table_of_any_size(hostile_session, work, feed, b
     counts = frame(hostile_session, WORD_COUNTS.schema, ("a", 9), ("b", 2), ("c", 2), ("", 1))
     feed.send(record("c a a B x"), record(" x"), record(None))
     output, reader = work.folder("enriched", words.ENRICHED_LINES), work.reader("r")
-    words.enrich_lines(feed.stream(), counts, output, reader, broadcast_limit).awaitTermination()
+    hostile_session.conf.set(MAX_BROADCAST_SETTING, broadcast_limit)
+    words.enrich_lines(feed.stream(), counts, output, reader).awaitTermination()
     assert [row[2:] for row in rows(output.read())] == [
         (5, 4, "b", 2),
         (1, 0, None, None),
