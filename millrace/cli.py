@@ -9,6 +9,7 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 from typing import Any
 
@@ -68,6 +69,8 @@ def resolve_settings(command: Callable, given: dict[str, Any]) -> tuple[dict, di
             raise ValueError(f"unknown setting {_flag(name)}")
         if not isinstance(value, known[name].annotation):
             raise ValueError(f"{_flag(name)} must be of type {known[name].annotation.__name__}")
+        if isinstance(value, datetime) and value.tzinfo is None:
+            raise ValueError(f"{_flag(name)} needs a time zone, as in 2025-03-12T00:00:00Z")
     for name, setting in known.items():
         if setting.default is setting.empty and name not in given:
             raise ValueError(f"{_flag(name)} is required")
@@ -79,6 +82,8 @@ def _add_flag(parser: argparse.ArgumentParser, setting: inspect.Parameter) -> No
     hint = "required" if setting.default is setting.empty else f"default: {setting.default!r}"
     if setting.annotation is bool:
         kind = {"action": argparse.BooleanOptionalAction}
+    elif setting.annotation is datetime:
+        kind = {"type": datetime.fromisoformat}
     else:
         kind = {"type": setting.annotation}
     parser.add_argument(_flag(setting.name), default=argparse.SUPPRESS, help=hint, **kind)

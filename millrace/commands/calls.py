@@ -1,12 +1,13 @@
 """Commands for request and reply. A handler is a Python function, named ``module:function``."""
 
+from datetime import datetime
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
 from millrace.commands.site import Site, or_fresh
 from millrace.functions.times import HOUR, SECOND
-from millrace.jobs import messages, retries, takeover
+from millrace.jobs import loss_model, messages, retries, takeover
 from millrace.operators.handlers import python_attempt, python_handler
 from millrace.protocol import REPLY_LOG, REQUEST_LOG
 from millrace.schemas import COMMITS, OUTBOX, as_struct
@@ -27,15 +28,21 @@ def serve_requests(
     handler: str,
     source: str = REQUEST_LOG,
     sink: str = REPLY_LOG,
+    dead_letters: str = "",
     reader_id: str = "serve-requests",
 ) -> None:
-    """Run a text handler on every request and route its results by the request's headers."""
-    consumers.serve_requests(
-        site.source(source).stream(),
-        python_handler(resolve_name(handler)),
-        site.log(sink),
-        site.reader(reader_id),
-    ).awaitTermination()
+    """Run a text handler on every request and route its results by the request's headers.
+
+    An error in the handler stops the service, unless there is a log for dead letters.
+    """
+    function, reader = resolve_name(handler), site.reader(reader_id)
+    requests, replies = site.source(source).stream(), site.log(sink)
+    if dead_letters:
+        parked = site.log(dead_letters)
+        query = consumers.serve_or_park(requests, python_attempt(function), replies, parked, reader)
+    else:
+        query = consumers.serve_requests(requests, python_handler(function), replies, reader)
+    query.awaitTermination()
 
 
 def serve_typed(
@@ -113,6 +120,14 @@ def resume(site: Site, *, commits: str, source: str = REQUEST_LOG) -> DataFrame:
     )
 
 
+def reset_offsets(
+    site: Site, *, commits: str, since: datetime, source: str = REQUEST_LOG
+) -> DataFrame:
+    """Move the worker groups to a point in time; resume and work-until-failure go on from there."""
+    records, commit_log = site.source(source).read(), site.work.folder("commits", COMMITS)
+    return takeover.reset_offsets(records, site.table(commits, COMMITS), since, commit_log)
+
+
 def work_until_failure(
     site: Site, *, handler: str, source: str = REQUEST_LOG, sink: str = REPLY_LOG
 ) -> DataFrame:
@@ -123,3 +138,21 @@ def work_until_failure(
         site.log(sink),
         site.work.folder("commits", COMMITS),
     )
+
+
+def train_loss_model(
+    site: Site,
+    *,
+    until: datetime,
+    requests: str = REQUEST_LOG,
+    replies: str = REPLY_LOG,
+    store: str = "loss-model",
+) -> DataFrame:
+    """Store a model of which calls go unanswered, and score the calls after its training time."""
+    return loss_model.train_and_score(
+        site.source(requests).read(),
+        site.source(replies).read(),
+        until,
+        site.work.table(store, loss_model.LOSS_MODEL),
+        site.work.folder(f"{store}-errors", loss_model.LOSS_ERRORS),
+    )

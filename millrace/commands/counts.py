@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame
 
 from millrace.commands.site import Site, topic_name
-from millrace.jobs.counts import export_word_counts, rebuild_count_table
+from millrace.jobs import counts as jobs
+from millrace.jobs import sketches
 from millrace.operators.counts import FOLDED_COUNTS, WORD_COUNTS, get_and_list, live
 from millrace.operators.skew import use_all_cores
 from millrace.protocol import COUNT_TOPIC, DEFAULT_WORD, TEXT_TOPIC
+from millrace.schemas import WORD_LOOKUPS
+from millrace.streaming import words as streams
 from millrace.streaming.tables import materialize_counts
-from millrace.streaming.words import publish_every_count, publish_word_counts, store_word_counts
 
 DEFAULT_STORE = "word-counts"
+FOLDED_STORE = "count-table"
 
 
 def word_count(site: Site, *, texts: str, column: str = "text", sink: str = COUNT_TOPIC) -> None:
     """Count the words of a Parquet table's text column and export the counts as a topic."""
     table = use_all_cores(site.spark.read.parquet(texts))
-    export_word_counts(table, site.log(sink), column, topic_name(sink))
+    jobs.export_word_counts(table, site.log(sink), column, topic_name(sink))
 
 
 def word_count_stream(
@@ -28,7 +31,7 @@ def word_count_stream(
     every_update: bool = False,
 ) -> None:
     """Publish running word counts as a changelog, merged per micro-batch unless told otherwise."""
-    publish = publish_every_count if every_update else publish_word_counts
+    publish = streams.publish_every_count if every_update else streams.publish_word_counts
     lines = site.source(source).stream()
     publish(lines, site.log(sink), site.reader(reader_id), topic_name(sink)).awaitTermination()
 
@@ -38,22 +41,61 @@ def word_count_store(
 ) -> DataFrame:
     """Count a text topic into a named store, then look up a word and list the store."""
     table, reader = site.work.table(store, WORD_COUNTS), site.reader(f"{store}-counter")
-    store_word_counts(site.source(source).stream(), table, reader).awaitTermination()
+    streams.store_word_counts(site.source(source).stream(), table, reader).awaitTermination()
     return get_and_list(table.read(), word)
 
 
+def word_count_hourly(site: Site, *, source: str = TEXT_TOPIC, store: str = "hourly") -> DataFrame:
+    """Count a text topic into a named store per hour of sending time, and list the store."""
+    table, reader = site.work.table(store, streams.HOURLY_COUNTS), site.reader(f"{store}-counter")
+    streams.store_hourly_counts(site.source(source).stream(), table, reader).awaitTermination()
+    return table.read()
+
+
+def heavy_words(
+    site: Site,
+    *,
+    source: str = TEXT_TOPIC,
+    store: str = "heavy-words",
+    share: float = streams.HEAVY_SHARE,
+) -> DataFrame:
+    """Track the words above a share of a text topic, in a store of fixed size."""
+    table, reader = site.work.table(store, streams.HEAVY_WORDS), site.reader(f"{store}-counter")
+    streams.track_heavy_words(site.source(source).stream(), table, reader, share).awaitTermination()
+    return streams.heavy_words(table, share)
+
+
+def estimate_vocabulary(
+    site: Site, *, source: str = TEXT_TOPIC, store: str = "vocabulary"
+) -> DataFrame:
+    """Store a sketch of each day's words, and estimate how many different ones there are."""
+    summaries = site.work.table(store, sketches.DAILY_VOCABULARY)
+    sketches.summarise_vocabulary(site.source(source).read(), summaries)
+    return sketches.vocabulary_estimates(summaries)
+
+
+def estimate_counts(
+    site: Site, *, lookups: str, source: str = "", store: str = "frequencies"
+) -> DataFrame:
+    """Answer a table of lookups from a small stored summary; with --source, rebuild that first."""
+    summary = sketches.FrequencySummary(site.work.table(store, sketches.FREQUENCY_CELLS))
+    if source:
+        summary.build(site.source(source).read())
+    summary.cells.require()
+    asked = site.table(lookups, WORD_LOOKUPS).select("lookup_id", "word").distinct()
+    return summary.estimate(asked)
+
+
 def count_table(
-    site: Site, *, source: str = COUNT_TOPIC, store: str = "count-table", word: str = DEFAULT_WORD
+    site: Site, *, source: str = COUNT_TOPIC, store: str = FOLDED_STORE, word: str = DEFAULT_WORD
 ) -> DataFrame:
     """Rebuild a named store from a count changelog, then look up a word and list the store."""
     table = site.work.table(store, FOLDED_COUNTS)
-    rebuild_count_table(site.source(source).read(), table, site.rejects(topic_name(store)))
+    jobs.rebuild_count_table(site.source(source).read(), table, site.rejects(topic_name(store)))
     return query_store(site, store=store, word=word)
 
 
-def follow_count_table(
-    site: Site, *, source: str = COUNT_TOPIC, store: str = "count-table"
-) -> None:
+def follow_count_table(site: Site, *, source: str = COUNT_TOPIC, store: str = FOLDED_STORE) -> None:
     """Keep a named store in step with a count changelog."""
     reader_id = f"{topic_name(store)}-follower"
     materialize_counts(
@@ -64,10 +106,43 @@ def follow_count_table(
     ).awaitTermination()
 
 
+def merge_counts(site: Site, *, source: str, store: str = FOLDED_STORE) -> DataFrame:
+    """Merge a slice of a count changelog into a named store, and report what changed."""
+    return jobs.merge_counts(site.source(source).read(), site.work.table(store, FOLDED_COUNTS))
+
+
+def import_counts(site: Site, *, source: str = COUNT_TOPIC, store: str = "count-history") -> None:
+    """Store a count changelog as typed rows, without folding it."""
+    history = site.work.table(store, jobs.COUNT_HISTORY)
+    jobs.import_counts(site.source(source).read(), history, site.rejects(topic_name(store)))
+
+
+def restore_counts(
+    site: Site, *, source: str, changelog: str = COUNT_TOPIC, store: str = "restored-counts"
+) -> None:
+    """Recover counts from their changelog, add a topic of uncounted lines, and publish the sums."""
+    known, lines = site.source(changelog).read(), site.source(source).read()
+    table = site.work.table(store, jobs.RESTORED_COUNTS)
+    jobs.restore_counts(known, lines, table, site.log(changelog), topic_name(changelog))
+
+
+def enrich_lines(
+    site: Site, *, source: str = TEXT_TOPIC, store: str = FOLDED_STORE, reader_id: str = "enrich"
+) -> DataFrame:
+    """Tell for each line how many of its words a store knows, and which of them is the rarest."""
+    lines, counts = site.source(source).stream(), _stored_counts(site, store)
+    output = site.work.folder(reader_id, streams.ENRICHED_LINES)
+    streams.enrich_lines(lines, counts, output, site.reader(reader_id)).awaitTermination()
+    return output.read()
+
+
 def query_store(site: Site, *, store: str = DEFAULT_STORE, word: str = DEFAULT_WORD) -> DataFrame:
     """Look up a word and list a store, also while another job is writing to it."""
-    table = site.work.table(store, FOLDED_COUNTS)
-    if not table.exists():
-        raise ValueError(f"there is no store at {table.path}")
+    return get_and_list(_stored_counts(site, store), word)
+
+
+def _stored_counts(site: Site, store: str) -> DataFrame:
     # A store that a stream counted into has no positions, so its last write decides.
-    return get_and_list(live(table.read()), word)
+    table = site.work.table(store, FOLDED_COUNTS)
+    table.require()
+    return live(table.read())

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from millrace.commands.site import Site, or_fresh, topic_name
-from millrace.functions.times import SECOND
+from millrace.functions.times import DAY, SECOND
 from millrace.jobs import tasks as jobs
 from millrace.operators.rollup import PAGES, RollUp, published_statuses
 from millrace.protocol import (
@@ -18,6 +18,7 @@ from millrace.protocol import (
 from millrace.schemas import STATUS, TASK, TASK_ORDERS, Schema
 from millrace.streaming import tasks as streams
 from millrace.streaming.consumers import TAP_FIGURES, tap_totals
+from millrace.streaming.tables import STATE_BOARD, keep_state_board
 from millrace.streaming.timeouts import ALERT_TOPIC, TimeoutMonitor
 
 _WORKER_LIST = ",".join(WORKERS)
@@ -79,6 +80,14 @@ def serve_tasks(
     ).awaitTermination()
 
 
+def reply_once(
+    site: Site, *, sink: str, source: str = TASK_REPLY_TOPIC, reader_id: str = "reply-once"
+) -> None:
+    """Copy one reply per task and worker to a folder, for the roll-up to read."""
+    replies, copy = site.source(source).stream(), site.work.log(sink)
+    streams.pass_replies_once(replies, copy, site.reader(reader_id)).awaitTermination()
+
+
 def roll_up(
     site: Site,
     *,
@@ -140,6 +149,18 @@ def status_table(site: Site, *, source: str = STATUS_TOPIC, store: str = "status
     return table.read()
 
 
+def state_board(site: Site, *, source: str = STATUS_TOPIC, store: str = "state-board") -> DataFrame:
+    """Keep a named table of the number of tasks per current state, and list it."""
+    board, reader = site.work.table(store, STATE_BOARD), site.reader(f"{store}-keeper")
+    keep_state_board(site.source(source).stream(), board, reader).awaitTermination()
+    return board.read()
+
+
+def expire_statuses(site: Site, *, topic: str = STATUS_TOPIC, retention_days: int = 7) -> None:
+    """Publish a delete for every finished task whose status has been idle for so long."""
+    jobs.expire_statuses(site.source(topic).read(), site.log(topic), retention_days * DAY)
+
+
 def redispatch(
     site: Site,
     *,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 
 from millrace.commands.site import Site, topic_name
 from millrace.jobs import topics as jobs
+from millrace.jobs import typed
 from millrace.jobs.messages import publish_messages, route_messages
 from millrace.plans.catalog import all_plans
 from millrace.protocol import MESSAGE_TOPIC, REQUEST_LOG
@@ -58,6 +59,19 @@ def fan_out(site: Site, *, source: str, roster: str, sink: str = "inboxes") -> N
     jobs.deliver_to_workers(site.source(source).read(), site.table(roster, ROSTER), deliveries)
 
 
+def export_json(site: Site, *, table: str, key_schema: str, value_schema: str, sink: str) -> None:
+    """Publish a Parquet table's rows as JSON records. Both schemas name columns, as DDL."""
+    rows = site.spark.read.parquet(table)
+    typed.export_json(rows, site.log(sink), topic_name(sink), key_schema, value_schema)
+
+
+def load_json(site: Site, *, source: str, schema: str, store: str) -> DataFrame:
+    """Load a topic's JSON values into a named table with a schema given as DDL, and list it."""
+    table = site.work.table(store, typed.typed_table(schema))
+    typed.load_json(site.source(source).read(), schema, table, site.rejects(topic_name(store)))
+    return table.read()
+
+
 def run(site: Site, *, plan: str, data: str) -> DataFrame:
     """Run a ready-made plan over a folder of exported tables."""
     plans = all_plans()

@@ -3,12 +3,14 @@
 Output is always stored before the commits that cover it, so a stop in between loses nothing.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.headers import destination
 from millrace.functions.text import utf8
-from millrace.operators.commits import PARTITION, as_commits, unread_records
+from millrace.operators.commits import PARTITION, as_commits, unread_records, worker_offsets
 from millrace.operators.handlers import Handler, reply_records
 from millrace.operators.joins import SideTable
 from millrace.schemas import POSITION
@@ -34,6 +36,34 @@ def resume(
     return stored
 
 
+def reset_offsets(
+    records: DataFrame, commits: DataFrame, since: datetime, commit_log: BatchFolder
+) -> DataFrame:
+    """Move every worker group to the first record sent at or after ``since``, and report the moves.
+
+    A partition without such a record moves to its end. Clocks aren't in offset order, so older
+    records may follow the new place, but no newer one is left before it.
+    """
+    known, offset = commits.unionByName(commit_log.read()), F.col("offset_no")
+    first_since = F.min(F.when(F.col("ts") >= since, offset))
+    targets = records.groupBy(*PARTITION).agg(
+        F.coalesce(first_since, F.max(offset) + 1).alias("next_offset")
+    )
+    moves = SideTable.of(targets.join(worker_offsets(known), list(PARTITION), "left"), PARTITION)
+    was_read = F.coalesce(offset < F.col("committed_offset"), F.lit(False))
+    is_passed = offset < F.col("next_offset")
+    report = materialize(
+        moves.join(records, spread_by=["offset_no"])
+        .groupBy(*PARTITION, "committed_offset", "next_offset")
+        .agg(
+            F.count_if(was_read & ~is_passed).alias("n_redelivered"),
+            F.count_if(is_passed & ~was_read).alias("n_skipped"),
+        )
+    )
+    commit_log.append(as_commits(report, known))
+    return report
+
+
 def work_until_failure(
     requests: DataFrame, attempt: Handler, replies: TopicLog, commit_log: BatchFolder
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The task flow in batch: submit, answer, roll up, and repair."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.ids import stable_uuid
 from millrace.functions.text import utf8
+from millrace.functions.times import DAY, shift
 from millrace.operators.keyed import last_per_key
 from millrace.operators.payloads import MALFORMED, decode_json
 from millrace.operators.rollup import RollUp
@@ -25,10 +27,11 @@ from millrace.schemas import ENVELOPE, LOG_ORDER, SENT_ORDER, STATUS, strings
 from millrace.sources.rejects import Rejects
 from millrace.sources.scratch import materialize
 from millrace.sources.tables import Table, TableSpec
-from millrace.sources.topics import FolderLog, TopicLog
+from millrace.sources.topics import FolderLog, TopicLog, new_records
 
 ORDER_ORIGIN = "order_id bigint, id_is_new boolean"
 RETRY_ORIGIN = "worker string"
+EXPIRED_ORIGIN = "n_records bigint, last_status_at timestamp"
 RETRY_TOPIC_PREFIX = f"{STATUS_TOPIC}_retry-"
 
 CURRENT_STATUSES = TableSpec(
@@ -114,6 +117,34 @@ def fold_statuses(records: DataFrame, table: Table, rejects: Rejects) -> None:
     table.replace(statuses.withColumn("tasks", F.coalesce("tasks", F.array())))
 
 
+def expire_statuses(records: DataFrame, log: TopicLog, retention: timedelta = 7 * DAY) -> None:
+    """Publish a delete for each key that is OK and has had no status for ``retention`` or longer.
+
+    Tasks never close by themselves, so every table made from the topic would grow forever. Age is
+    measured against the topic's newest record. ``log`` must continue the offsets of ``records``.
+    """
+    changes = status_changes(decode_json(records, strings("state")))
+    keys = last_per_key(
+        changes.select("topic", "msg_key", "payload.state", "ts", *LOG_ORDER),
+        ["topic", "msg_key"],
+        LOG_ORDER,
+        n_records=F.count("*"),
+        last_status_at=F.max("ts"),
+    )
+    is_idle = shift("last_status_at", retention) <= records.agg(F.max("ts")).scalar()
+    log.append(
+        new_records(
+            keys.where((F.col("state") == OK) & is_idle),
+            topic=F.col("topic"),
+            key=F.col("msg_key"),
+            value=F.lit(None),
+            # Stamped with the present, a delete would make everything in an archive look idle.
+            ts=shift("last_status_at", retention),
+            origin=["n_records", "last_status_at"],
+        )
+    )
+
+
 def redispatch(
     statuses: DataFrame, replies: DataFrame, log: TopicLog, workers: Sequence[str] = WORKERS
 ) -> None:

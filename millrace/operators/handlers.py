@@ -18,7 +18,7 @@ from millrace.functions.codecs import json_bytes
 from millrace.functions.headers import correlation_id, destination, header_list
 from millrace.functions.text import utf8
 from millrace.operators.payloads import evaluate_once
-from millrace.protocol import CORRELATION_HEADER, RETURN_SUFFIX
+from millrace.protocol import CORRELATION_HEADER, DEAD_LETTER_SUFFIX, ERROR_HEADER, RETURN_SUFFIX
 from millrace.schemas import POSITION, Schema, as_struct, strings
 from millrace.sources.topics import new_records
 
@@ -79,6 +79,20 @@ def reply_records(handled: DataFrame) -> DataFrame:
     return _as_replies(handled.where(F.isnotnull("result") & F.isnotnull("reply_topic")))
 
 
+def dead_letter_records(attempted: DataFrame) -> DataFrame:
+    """A copy of each request that has an ``error``, addressed to ``<its topic>_dead``."""
+    reason = header_list({ERROR_HEADER: F.col("error")})
+    return new_records(
+        attempted.where(F.isnotnull("error")),
+        topic=F.concat("topic", F.lit(DEAD_LETTER_SUFFIX)),
+        key=F.col("msg_key"),
+        value=F.col("msg_value"),
+        headers=F.concat(F.coalesce("headers", F.array()), reason),
+        ts=F.col("ts"),
+        origin=POSITION,
+    )
+
+
 def _as_replies(addressed: DataFrame) -> DataFrame:
     """Replies have no key, and of the request's headers only the correlation id."""
     return new_records(

@@ -34,7 +34,7 @@ def read_statuses(records: DataFrame, *fields: str) -> DataFrame:
 def status_changes(decoded: DataFrame) -> DataFrame:
     """A decoded status topic as a changelog by record key. A null ``payload`` is a delete."""
     usable = F.isnotnull("msg_key") & (F.col("verdict") != MALFORMED)
-    return decoded.where(usable).select("msg_key", "payload", *LOG_ORDER)
+    return decoded.where(usable).select("topic", "msg_key", "payload", "ts", *LOG_ORDER)
 
 
 def submissions(status_records: DataFrame) -> DataFrame:

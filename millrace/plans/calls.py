@@ -15,11 +15,11 @@ from millrace.jobs.retries import RETRIED_ORIGIN, retry_calls
 from millrace.jobs.takeover import work_until_failure
 from millrace.operators.calls import match_replies
 from millrace.operators.handlers import REPLY_ORIGIN, Handler, python_handler
-from millrace.protocol import RETURN_TOPIC_HEADER
+from millrace.protocol import ERROR_HEADER, RETURN_TOPIC_HEADER
 from millrace.reports import calls as reports
 from millrace.schemas import COMMITS, POSITION
 from millrace.sources.dataset import Dataset
-from millrace.streaming.consumers import serve_requests
+from millrace.streaming.consumers import serve_or_park, serve_requests
 from millrace.streaming.matching import OUTCOMES, CallMatcher
 from millrace.workspace import Workspace
 
@@ -84,6 +84,22 @@ def handler_failure_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return work_until_failure(requests, echo_small, work.log("replies"), commit_log)
 
 
+def request_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the request stream with :func:`echo_small`, parking the requests on which it fails."""
+    work = Workspace.temporary(spark)
+    replies, parked = work.log("replies"), work.log("dead-letters")
+    requests = Dataset(spark, data_dir).stream("rpc_requests")
+    serve_or_park(requests, echo_small, replies, parked, work.reader("service")).awaitTermination()
+    sent = replies.read(REPLY_ORIGIN).union(parked.read(REPLY_ORIGIN))
+    return sent.select(
+        "origin.*",
+        F.col("topic").alias("sent_to"),
+        F.octet_length("msg_value").alias("n_bytes"),
+        correlation_id().alias("correlation_id"),
+        last_header(ERROR_HEADER).alias("error"),
+    )
+
+
 def header_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each request's routing headers and work out where its reply would go."""
     requests = Dataset(spark, data_dir).records("rpc_requests")

@@ -34,6 +34,12 @@ SELECT topic, partition_no, count(*) FILTER (handled) AS n_handled,
     max(offset_no) FILTER (handled) + 1 AS next_offset, count(*) FILTER (NOT handled) AS n_waiting
 FROM walked GROUP BY topic, partition_no"""
 
+REQUEST_DEAD_LETTERS = f"""
+WITH {REQUESTS}, sized AS (SELECT *, octet_length(msg_value)::INTEGER AS n_bytes FROM requests)
+SELECT topic, partition_no, offset_no, if(n_bytes > 4096, topic || '_dead', destination) AS sent_to,
+    n_bytes, correlation_id, if(n_bytes > 4096, 'request too long', NULL) AS error
+FROM sized WHERE n_bytes IS NOT NULL AND sent_to IS NOT NULL"""
+
 HEADER_LAST = f"""
 WITH {REQUESTS}
 SELECT topic, partition_no, offset_no, return_topic, correlation_id, destination FROM requests"""

@@ -213,6 +213,14 @@ def task_current_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select("key_text", "id", "action", "state", n_tasks, "offset_no")
 
 
+def status_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a delete for every finished task whose status has been idle for a week."""
+    statuses = Dataset(spark, data_dir).records("task_statuses")
+    log = Workspace.temporary(spark).log(STATUS_TOPIC, follows=statuses)
+    jobs.expire_statuses(statuses, log)
+    return log.read(jobs.EXPIRED_ORIGIN).select(utf8("msg_key").alias("key_text"), "origin.*")
+
+
 def task_redispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queue each unfinished task again for every worker that still owes it an answer."""
     data = Dataset(spark, data_dir)

@@ -117,6 +117,13 @@ standing AS (
     QUALIFY row_number() OVER (PARTITION BY msg_key {NEWEST_FIRST}) = 1 AND verdict = 'ok')
 SELECT state, count(*) AS n_tasks FROM standing GROUP BY state"""
 
+STATUS_EXPIRY = f"""
+WITH {_KEYED}
+SELECT key_text, count(*) AS n_records, max(ts) AS last_status_at
+FROM keyed GROUP BY topic, msg_key, key_text
+HAVING first(state {NEWEST_FIRST}) = 'OK'
+    AND last_status_at + INTERVAL 168 HOURS <= (SELECT max(ts) FROM task_statuses)"""
+
 TASK_REDISPATCH = f"""
 WITH {STATUSES}, {REPLIES},
 unfinished AS (

@@ -1,6 +1,7 @@
 """Runs that write, read, copy and inspect topics, whatever their records mean."""
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from millrace.streaming import consumers
 from millrace.workspace import Workspace
 
 SUBSCRIPTION = ("svc-quote", "svc-ledger", "svc-absent")
+RESET_TIME = datetime(2025, 3, 12, tzinfo=UTC)
 PROFILED_TABLES = (
     "text_lines",
     "count_updates",
@@ -64,6 +66,16 @@ def topic_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def reader_offset_reset(
+    spark: SparkSession, data_dir: str, since: datetime = RESET_TIME
+) -> DataFrame:
+    """Move each worker group to a point in time, and count the requests it repeats or skips."""
+    data = Dataset(spark, data_dir)
+    requests, commits = data.records("rpc_requests"), data.table("reader_commits")
+    commit_log = Workspace.temporary(spark).folder("commits", COMMITS)
+    return takeover.reset_offsets(requests, commits, since, commit_log)
+
+
 def topic_write_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the outbox to the request topics, behind their records and in order per key."""
     data, work = Dataset(spark, data_dir), Workspace.temporary(spark)

@@ -24,6 +24,23 @@ SELECT topic, partition_no, offset_no, {text("msg_value")} AS value_text,
 FROM rpc_requests LEFT JOIN own USING (topic, partition_no)
 WHERE next_offset IS NULL OR offset_no >= next_offset"""
 
+READER_OFFSET_RESET = f"""
+WITH {PLACES},
+own AS (
+    SELECT topic, partition_no, next_offset AS committed_offset
+    FROM places WHERE group_name = topic || '_group'),
+placed AS (
+    SELECT *, coalesce(
+        min(offset_no) FILTER (ts >= TIMESTAMPTZ '2025-03-12 00:00:00+00') OVER whole,
+        max(offset_no) OVER whole + 1) AS next_offset
+    FROM rpc_requests LEFT JOIN own USING (topic, partition_no)
+    WINDOW whole AS (PARTITION BY topic, partition_no))
+SELECT topic, partition_no, committed_offset, next_offset,
+    count(*) FILTER (offset_no >= next_offset AND offset_no < committed_offset) AS n_redelivered,
+    count(*) FILTER (offset_no < next_offset AND (offset_no < committed_offset) IS NOT TRUE)
+        AS n_skipped
+FROM placed GROUP BY ALL"""
+
 TAP_METRICS = """
 SELECT count(*) AS n_records, count(*) - count(msg_value) AS n_null_values,
     count(*) FILTER (len(headers) > 0) AS n_with_headers,

@@ -22,6 +22,10 @@ RETURN_TOPIC_HEADER = "return_topic"
 CORRELATION_HEADER = "correlation_id"
 NO_REPLY = "NO"
 
+# Where requests go on which a handler has failed, and the header that says why.
+DEAD_LETTER_SUFFIX = "_dead"
+ERROR_HEADER = "error"
+
 # Task states.
 INITIAL = "INITIAL"
 PENDING = "PENDING"

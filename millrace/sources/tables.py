@@ -65,6 +65,11 @@ class Table:
         """Whether anything has been written yet."""
         return self.version() != NO_BATCH
 
+    def require(self) -> None:
+        """Fail unless the table exists; a mistyped name would otherwise read as empty."""
+        if not self.exists():
+            raise ValueError(f"there is no table at {self.path}")
+
     def version(self) -> int:
         """A number that rises with every write; negative before the first."""
         return self._folder.newest()

@@ -3,12 +3,20 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from millrace.functions.arrays import list_length
+from millrace.functions.headers import destination
 from millrace.functions.text import byte_length, utf8
-from millrace.operators.handlers import Handler, text_replies, typed_replies
-from millrace.operators.payloads import DECODED, MALFORMED, decode_json
-from millrace.schemas import Schema
+from millrace.operators.handlers import (
+    Handler,
+    dead_letter_records,
+    reply_records,
+    text_replies,
+    typed_replies,
+)
+from millrace.operators.payloads import DECODED, MALFORMED, decode_json, evaluate_once
+from millrace.schemas import ENVELOPE, Schema
 from millrace.sources.folders import BatchFolder
 from millrace.sources.rejects import Rejects
 from millrace.sources.scratch import cached
@@ -22,6 +30,8 @@ TAP_FIGURES = (
 )
 TAP_OBSERVATION = "tap"
 
+_ATTEMPTED = StructType([*ENVELOPE]).add("result", "binary").add("error", "string")
+
 
 def consume_text(records: DataFrame, output: BatchFolder, reader: Reader) -> StreamingQuery:
     """Store every record once, with its key and value as text."""
@@ -56,6 +66,28 @@ def serve_requests(
     return reader.start(text_replies(requests, handler), replies.append)
 
 
+def serve_or_park(
+    requests: DataFrame, attempt: Handler, replies: TopicLog, dead_letters: TopicLog, reader: Reader
+) -> StreamingQuery:
+    """Serve requests, but park those on which the handler fails instead of stopping at them.
+
+    ``attempt`` gets a request's bytes and returns a struct of ``result`` and ``error``. A parked
+    request keeps its headers, so serving the dead letters later still answers their callers.
+    """
+    # A handler needn't fail the same way twice, so both writes follow from one stored outcome.
+    outcomes = reader.folder("outcomes", _ATTEMPTED)
+
+    def write(batch: DataFrame, token: str) -> None:
+        tried = evaluate_once(batch, outcome=attempt(F.col("msg_value"))).withColumns(
+            {"result": F.col("outcome.result").cast("binary"), "error": F.col("outcome.error")}
+        )
+        attempted = outcomes.append(tried, token).withColumn("reply_topic", destination())
+        dead_letters.append(dead_letter_records(attempted), token)
+        replies.append(reply_records(attempted.where(F.isnull("error"))), token)
+
+    return reader.start(requests, write)
+
+
 def serve_typed(
     records: DataFrame,
     handler: Handler,

@@ -38,18 +38,37 @@ class Reader:
     path: SharedPath
     interval: str | None = None
 
-    def start(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
-        """Call ``write(rows, token)`` for each micro-batch of a stream without Spark-held state.
+    def start(self, stream: DataFrame, write: BatchWriter, mode: str = "append") -> StreamingQuery:
+        """Call ``write(rows, token)`` for each micro-batch.
 
         Progress is saved only after ``write`` returns. A micro-batch that is redone has the same
         rows and the same token, so writes that are given the token happen once.
         """
-        return self._start(stream, write, "append")
+
+        def write_batch(rows: DataFrame, batch_id: int) -> None:
+            # The query id is kept in the checkpoint, so a fresh checkpoint gets fresh tokens.
+            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with scratch_scope():
+                write(rows, f"{self.path.name}/{query_id}/{batch_id}")
+
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with _state_defaults(stream.sparkSession):
+            return (
+                stream.writeStream.outputMode(mode)
+                .foreachBatch(write_batch)
+                .option("checkpointLocation", str(self._checkpoint))
+                .trigger(**trigger)
+                .start()
+            )
 
     def start_stateful(
         self, stream: DataFrame, write: BatchWriter, mode: str = "update"
     ) -> StreamingQuery:
-        """Like :meth:`start`, for a stream that aggregates or drops duplicates."""
+        """Like :meth:`start`, for a stream with state whose ``write`` may skip redone rows.
+
+        State advances as the rows are computed, so that must happen even if the first batch after a
+        restart finds its output written already.
+        """
         may_be_redone = self._checkpoint.exists()
 
         def write_computed(changed: DataFrame, token: str) -> None:
@@ -57,15 +76,12 @@ class Reader:
             if not may_be_redone:
                 write(changed, token)
                 return
-            # State advances as the rows are computed, so that must happen even if the first batch
-            # after a restart finds its output written already.
             may_be_redone = False
             with cached(changed) as rows:
                 rows.count()
                 write(rows, token)
 
-        with _state_defaults(stream.sparkSession):
-            return self._start(stream, write_computed, mode)
+        return self.start(stream, write_computed, mode)
 
     def table(self, name: str, spec: TableSpec) -> Table:
         """A table that belongs to this reader's progress."""
@@ -79,22 +95,6 @@ class Reader:
     def _checkpoint(self) -> SharedPath:
         return self.path / "checkpoint"
 
-    def _start(self, stream: DataFrame, write: BatchWriter, mode: str) -> StreamingQuery:
-        def write_batch(rows: DataFrame, batch_id: int) -> None:
-            # The query id is kept in the checkpoint, so a fresh checkpoint gets fresh tokens.
-            query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch_scope():
-                write(rows, f"{self.path.name}/{query_id}/{batch_id}")
-
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(write_batch)
-            .option("checkpointLocation", str(self._checkpoint))
-            .trigger(**trigger)
-            .start()
-        )
-
 
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:

@@ -15,9 +15,10 @@ from millrace.functions.times import HOUR, floor_time
 from millrace.operators.counts import count_records
 from millrace.operators.joins import SideTable
 from millrace.operators.skew import shuffle_tasks
-from millrace.operators.words import count_tokens, count_words
+from millrace.operators.words import count_tokens, count_words, tokenize
 from millrace.protocol import COUNT_TOPIC
 from millrace.sources.folders import BatchFolder
+from millrace.sources.scratch import materialize
 from millrace.sources.tables import Table, TableSpec
 from millrace.sources.topics import TopicLog
 from millrace.streaming.reader import Reader
@@ -34,8 +35,6 @@ ENRICHED_LINES = (
 
 HEAVY_SHARE = 0.001
 
-# Each word's count, and how much of it the last micro-batch with that word added.
-_TOTALS = TableSpec("word string, added bigint, total bigint", keys=("word",))
 _LONGEST_LIST = 1 << 20
 
 
@@ -53,20 +52,20 @@ def publish_every_count(
 ) -> StreamingQuery:
     """Publish the counts 1, 2, 3 and so on for each word: one update per occurrence, in order.
 
-    The updates follow from a word's total before and after a micro-batch, so the occurrences
-    themselves never have to be numbered.
+    The updates follow from a word's new total and from how much of it the micro-batch added, so the
+    occurrences themselves are neither numbered nor shuffled.
     """
-    totals = reader.table("totals", _TOTALS)
+    totals = count_tokens(lines).withColumnRenamed("cnt", "total")
+    occurrences = tokenize(lines).select("word")
 
     def write(batch: DataFrame, token: str) -> None:
-        added = count_tokens(batch).withColumnRenamed("cnt", "added")
-        counted = totals.with_stored(added, "total", "before")
-        total = F.coalesce("before", F.lit(0)) + F.col("added")
-        raised = totals.upsert(counted.withColumn("total", total), token)
-        updates = count_records(_spell_out(raised), topic, sequence=["cnt"], presorted=True)
-        log.append(updates, token)
+        raised = batch.groupBy("word").agg(
+            F.max("total").alias("total"), F.count_if(F.isnull("total")).alias("added")
+        )
+        updates = _spell_out(materialize(raised))
+        log.append(count_records(updates, topic, sequence=["cnt"], presorted=True), token)
 
-    return reader.start(lines, write)
+    return reader.start(totals.unionByName(occurrences, allowMissingColumns=True), write, "update")
 
 
 def store_word_counts(lines: DataFrame, store: Table, reader: Reader) -> StreamingQuery:

@@ -5,7 +5,7 @@ import pytest
 
 from millrace.cli import main
 from millrace.jobs.topics import inboxes, read_inbox
-from millrace.schemas import COMMITS, OUTBOX, ROSTER, TASK_ORDERS
+from millrace.schemas import COMMITS, OUTBOX, ROSTER, TASK_ORDERS, WORD_LOOKUPS
 from tests.support import add_file, arrow, at, numbered, record, rows
 
 
@@ -63,6 +63,51 @@ def test_counts_flow_from_text_to_changelog_to_store(cli, outbox):
     assert cli("count-table", "--source", "other", columns=columns)[:-1] == [("all", "svc", 2)]
 
 
+def test_a_text_topic_is_summarised(cli, outbox, tmp_path):
+    cli("publish", "--outbox", outbox, "--topic", "streams-plaintext-input")
+    assert (at(0), "hello", 2) in cli("word-count-hourly", columns=["hour_start", "word", "cnt"])
+    assert cli("heavy-words", "--share", 0.5, columns=["word", "n_words"]) == [("hello", 4)]
+    assert cli("estimate-vocabulary", columns=["est_distinct"]) == [(3,)]
+
+    add_file(tmp_path / "asked", arrow([{"lookup_id": 1, "word": "hello"}], WORD_LOOKUPS))
+    estimate = ["estimate-counts", "--lookups", tmp_path / "asked"]
+    with pytest.raises(ValueError, match="there is no table"):
+        cli(*estimate)
+    cli(*estimate, "--source", "streams-plaintext-input")
+    assert cli(*estimate, columns=["est_cnt"]) == [(2,)]
+
+
+def test_restored_counts_continue_their_changelog(cli, outbox):
+    cli("publish", "--outbox", outbox, "--topic", "lines")
+    cli("word-count", "--texts", outbox, "--column", "body")
+    cli("count-table")
+    cli("restore-counts", "--source", "lines")
+    merge = ["merge-counts", "--source", "streams-wordcount-output"]
+    assert cli(*merge, columns=["old_cnt", "new_cnt"]) == [(1, 2), (1, 2), (2, 4)]
+    rarest = cli("enrich-lines", "--source", "lines", columns=["rarest_word", "rarest_cnt"])
+    assert rarest == [("again", 2), ("world", 2)]
+    cli("import-counts", "--strict")
+
+
+def test_typed_rows_go_through_a_json_topic(cli, orders):
+    schemas = ["--key-schema", "order_id int", "--value-schema", "task_id string"]
+    cli("export-json", "--table", orders, "--sink", "orders", *schemas)
+    load = ["load-json", "--source", "orders", "--schema", "task_id string", "--store", "loaded"]
+    assert cli(*load, columns=["task_id"]) == [("t1",)]
+
+
+def test_a_cluster_needs_a_shared_workspace(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(ValueError, match="--root must name a folder"):
+        main(["consume"])
+
+
+def test_a_time_without_a_zone_is_refused(capsys):
+    with pytest.raises(SystemExit):
+        main(["train-loss-model", "--until", "2025-03-10"])
+    assert "needs a time zone" in capsys.readouterr().err
+
+
 def test_flags_win_over_the_file_and_the_file_over_defaults(cli, tmp_path):
     add_file(tmp_path / "tasks", arrow(numbered([record('{"id":"t"}'), record("{")])))
     config = tmp_path / "job.toml"
@@ -98,6 +143,18 @@ def test_the_task_services_feed_each_other_and_come_to_rest(cli, orders, work):
         cli("roll-up")
     assert cli("list-statuses", columns=["id", "state"]) == [("t1", "INITIAL"), ("t1", "OK")]
     assert cli("status-table", columns=["id", "state"]) == [("t1", "OK")]
+    assert cli("state-board", columns=["state", "n_tasks"]) == [("OK", 1)]
+    cli("expire-statuses", "--retention-days", 0)
+    assert cli("status-table", columns=["id"]) == cli("state-board", columns=["state"]) == []
+
+
+def test_answers_of_restarted_workers_are_passed_on_once(cli, orders, work):
+    cli("submit-tasks", "--orders", orders)
+    for reader_id in ("first", "restarted"):
+        cli("serve-tasks", "--reader-id", reader_id)
+        cli("reply-once", "--sink", "once")
+    assert work.log("json-status_return").read().count() == 4
+    assert work.log("once").read().count() == 2
 
 
 def test_workers_and_quorum_are_settings(cli, orders):
@@ -112,6 +169,17 @@ def test_calls_are_sent_served_and_matched(cli, outbox, work):
     assert rows(work.log("replies").read(), "msg_value") == [(b"Hello Again",), (b"Hello World",)]
     outcomes = cli("match-calls", "--final", "--window-seconds", 10**10, columns=["reply_text"])
     assert outcomes == [("Hello World",)]
+    assert cli("train-loss-model", "--until", "2025-03-10T00:00Z", columns=["lost"]) == [(False,)]
+
+
+def test_parked_requests_still_reach_their_callers(cli, outbox, work):
+    cli("send-requests", "--outbox", outbox)
+    cli("serve-requests", "--handler", "json:loads", "--dead-letters", "parked")
+    assert rows(work.log("replies").read()) == []
+    assert rows(work.log("parked").read(), "topic") == [("svc_dead",)] * 2
+    repair = ["--source", "parked", "--reader-id", "repair"]
+    cli("serve-requests", "--handler", "string:capwords", *repair)
+    assert ("inbox", b"Hello Again") in rows(work.log("replies").read(), "topic", "msg_value")
 
 
 def test_a_call_is_answered_in_one_command(cli, outbox):
@@ -147,6 +215,9 @@ def test_unanswered_requests_are_retried_and_taken_over(cli, outbox, tmp_path):
     assert cli("work-until-failure", *failing, columns=["n_handled", "n_waiting"]) == [(0, 5)]
     add_file(tmp_path / "commits", arrow([], COMMITS))
     assert cli("resume", "--commits", tmp_path / "commits", columns=["topic"]) == [("svc",)] * 5
+    reset = ["reset-offsets", "--commits", tmp_path / "commits", "--since", "2025-03-11T00:00Z"]
+    assert cli(*reset, columns=["n_redelivered", "n_skipped"]) == [(1, 0)]
+    assert cli("resume", "--commits", tmp_path / "commits", columns=["topic"]) == [("svc",)]
 
 
 def test_any_plan_runs_by_name(cli, hostile_dir):

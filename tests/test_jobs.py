@@ -208,6 +208,16 @@ def test_submitted_and_redispatched_statuses_look_alike(spark, work):
     assert rows(retries.read(), *columns) == [("json-status_retry-2", *written)]
 
 
+def test_only_finished_and_idle_tasks_expire_and_only_once(spark, work):
+    week = 7 * 86_400
+    history = [("done", "OK", 0), ("open", "PENDING", 0), ("recent", "OK", 1), ("new", "OK", week)]
+    statuses = topic(spark, *(record(f"{{state: '{s}'}}", key, second=t) for key, s, t in history))
+    log = work.log("statuses", follows=statuses)
+    tasks.expire_statuses(statuses, log)
+    tasks.expire_statuses(statuses.union(log.read()), log)
+    assert rows(log.read(), "msg_key", "msg_value") == [(b"done", None)]
+
+
 def test_a_status_is_one_record_with_its_whole_list(spark, work):
     written = RollUp().publish(replies_at(spark, 2, 1), work.table("p", PAGES), work.log("s"))
     value = b'{"id":"t","state":"OK","tasks":[{"id":"t","worker":"1"},{"id":"t","worker":"2"}]}'

@@ -26,6 +26,7 @@ STREAMED_TABLES = {
     "task_state_board_stream": ["task_statuses"],
     "task_timeout_stream": ["task_statuses", "task_replies"],
     "request_worker_service": ["rpc_requests"],
+    "request_dead_letters": ["rpc_requests"],
 }
 
 
