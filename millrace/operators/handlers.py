@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType
 from millrace.functions.codecs import json_bytes
 from millrace.functions.headers import correlation_id, destination, header_list
 from millrace.functions.text import utf8
-from millrace.operators.payloads import evaluate_once
+from millrace.operators.projection import evaluate_once
 from millrace.protocol import CORRELATION_HEADER, DEAD_LETTER_SUFFIX, ERROR_HEADER, RETURN_SUFFIX
 from millrace.schemas import POSITION, Schema, as_struct, strings
 from millrace.sources.topics import new_records

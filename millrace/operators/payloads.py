@@ -1,11 +1,12 @@
 """Decoding JSON keys and values against a schema that the caller gives."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.codecs import LENIENT_JSON
 from millrace.functions.text import utf8
+from millrace.operators.projection import evaluate_once
 from millrace.schemas import Schema, as_struct, strings
 
 # Verdicts on a JSON payload.
@@ -16,16 +17,6 @@ MALFORMED = "malformed"
 _UNPARSED = "_unparsed"
 
 
-def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that are computed exactly once for every row.
-
-    With a plain projection, the optimizer copies an expression into each later filter on it and
-    moves other filters ahead of it. It does neither across a one-row generator.
-    """
-    computed = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(computed)))
-
-
 def decode_json(
     records: DataFrame, schema: Schema, source: str = "msg_value", into: str = "payload"
 ) -> DataFrame:

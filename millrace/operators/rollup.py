@@ -18,7 +18,7 @@ from millrace.functions.arrays import list_length
 from millrace.functions.codecs import json_bytes
 from millrace.functions.headers import header_list, last_header
 from millrace.functions.times import floor_time
-from millrace.operators.joins import lookup
+from millrace.operators.joins import SideTable
 from millrace.operators.keyed import last_per_key
 from millrace.operators.payloads import json_objects
 from millrace.operators.running import Running, running
@@ -90,32 +90,34 @@ class RollUp:
             F.lit(1).alias("n_replies"),
         )
         if pages.exists():
-            rows = rows.unionByName(materialize(self._earlier(replies, pages.lookup(replies))))
+            rows = rows.unionByName(materialize(self._earlier(replies, pages)))
         return log.append(self._records(pages.upsert(self._paged(rows), token)), token)
 
-    def _earlier(self, replies: DataFrame, stored: DataFrame) -> DataFrame:
+    def _earlier(self, replies: DataFrame, pages: Table) -> DataFrame:
         """What the new replies' tasks already have.
 
-        A page that is full and ends before its task's first new reply stays as it is, and only a
-        row without a ``task`` stands in for its size. The other pages are taken apart again.
+        A page that is full and ends before its task's first new reply stays as it is, and only an
+        entry without a ``task`` stands in for its size. The other pages are taken apart again.
         """
         first_new = replies.groupBy("id").agg(F.min(F.struct(*SENT_ORDER)).alias("first_new"))
-        pages = lookup(stored, first_new, ["id"], spread_by=["tasks_before"], how="inner")
+        touched = SideTable.of(first_new, ["id"])
         last = F.element_at("entries", -1)
-        is_closed = (F.array_size("entries") == self.page_size) & (
-            last.dropFields("task", "changed") < F.col("first_new")
-        )
-        entries = pages.select(
-            "id",
-            is_closed.alias("is_closed"),
-            F.when(is_closed, F.array(last)).otherwise(F.col("entries")).alias("kept"),
-        ).select("id", "is_closed", F.inline("kept"))
+        is_full = F.array_size("entries") == self.page_size
+        is_closed = is_full & (last.dropFields("task", "changed") < F.col("first_new"))
+        stand_in = F.array(last.withField("task", F.lit(None).cast(TASK)))
+
+        def reduce(stored: DataFrame) -> DataFrame:
+            own = touched.join(stored, spread_by=["tasks_before"], how="inner")
+            needed = F.when(is_closed, stand_in).otherwise(F.col("entries"))
+            return own.withColumn("entries", needed).drop("first_new")
+
+        entries = pages.read_reduced(reduce).select("id", F.inline("entries"))
         return entries.select(
             "id",
             *SENT_ORDER,
-            F.when(~F.col("is_closed"), F.col("task")).alias("task"),
+            "task",
             F.lit(False).alias("is_new"),
-            F.when(F.col("is_closed"), self.page_size).otherwise(1).alias("n_replies"),
+            F.when(F.isnull("task"), self.page_size).otherwise(1).alias("n_replies"),
         )
 
     def _paged(self, rows: DataFrame) -> DataFrame:

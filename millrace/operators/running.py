@@ -1,11 +1,12 @@
 """Running aggregates per key that don't need a key's rows in one task.
 
 ``Window.partitionBy(key)`` sorts all rows of a key in a single task, which stalls when one word or
-task id holds a third of a topic. When a sample shows such keys, their rows are cut into *slices* of
-about equal size along the order. Each slice runs the window on its own and takes over the aggregate
-of its key's earlier slices. Either way the rows are shuffled once.
+task id holds a third of a topic. When a sample shows such keys, their rows are cut along the order
+into one *slice* per task, all of about equal size. Each slice runs the window on its own and takes
+over the aggregate of its key's earlier slices. Either way the rows are shuffled once.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import hot_pieces
+from millrace.operators.projection import evaluate_once
+from millrace.operators.skew import hot_pieces, shuffle_tasks
 
 Frame = tuple[int, int]
 
@@ -33,14 +35,17 @@ class Running:
 
     @classmethod
     def sum(cls, value: Column | str, frame: Frame = SO_FAR) -> "Running":
+        """The sum of the non-null values; null if there are none."""
         return cls(value, F.sum, lambda a, b: F.coalesce(a + b, a, b), frame)
 
     @classmethod
     def min(cls, value: Column | str, frame: Frame = SO_FAR) -> "Running":
+        """The lowest value. That of a struct picks a whole row."""
         return cls(value, F.min, F.least, frame)
 
     @classmethod
     def max(cls, value: Column | str, frame: Frame = SO_FAR) -> "Running":
+        """The highest value. That of a struct picks a whole row."""
         return cls(value, F.max, F.greatest, frame)
 
     @classmethod
@@ -56,14 +61,19 @@ def running(
 
     The input is read up to three times, so materialize it first if it is costly to compute.
     """
-    cuts = hot_pieces(rows, keys, order)
-    if not cuts.num_rows:
-        return _windowed(rows, keys, order, columns)
+    pieces = hot_pieces(rows, keys, order)
+    if not pieces.num_rows:
+        return _windowed(rows.repartition(*keys), keys, order, columns)
 
+    tasks = shuffle_tasks(rows.sparkSession)
+    cuts = pieces[:: math.ceil(pieces.num_rows / tasks)]
     key_hash = F.xxhash64(*keys).alias("_key_hash")
-    is_hot = key_hash.isin(cuts["_key_hash"].unique().to_pylist())
+    is_hot = key_hash.isin(pieces["_key_hash"].unique().to_pylist())
     point = F.when(is_hot, F.struct(key_hash, *order))
-    local = _windowed(_sliced(rows, point, cuts), [*keys, "_slice"], order, columns)
+
+    task = F.pmod(F.coalesce("_slice", F.hash(*keys)), F.lit(tasks))
+    placed = _sliced(rows, point, cuts).withColumn("_task", task).repartitionById(tasks, "_task")
+    local = _windowed(placed, [*keys, "_slice", "_task"], order, columns)
     carried = F.broadcast(_carried(_sliced(rows.where(is_hot), point, cuts), keys, columns))
     joined = local.withColumn("_key", F.struct(*keys)).join(carried, ["_slice", "_key"], "left")
     finished = []
@@ -103,7 +113,7 @@ def _windowed(
 ) -> DataFrame:
     # Spark sorts fastest when the first eight bytes of the first column tell groups apart.
     window = Window.partitionBy(F.xxhash64(*groups), *groups).orderBy(*order)
-    return rows.repartition(*groups).withColumns(
+    return rows.withColumns(
         {
             name: column.aggregate(column.value).over(window.rowsBetween(*column.frame))
             for name, column in columns.items()
@@ -116,14 +126,15 @@ def _sliced(rows: DataFrame, point: Column, cuts: pa.Table) -> DataFrame:
     as_list = pa.ListArray.from_arrays([0, cuts.num_rows], cuts.to_struct_array().combine_chunks())
     cut_list = rows.sparkSession.createDataFrame(pa.table({"cuts": as_list})).scalar()
     searched = rows.withColumn("_point", point)
-    searched = searched.withColumn("_slice", F.when(F.isnotnull("_point"), 0))
+    searched = searched.withColumn("_passed", F.when(F.isnotnull("_point"), 0))
     # A binary search with one projection per bit, which keeps it inside generated code.
-    passed = F.col("_slice")
+    passed = F.col("_passed")
     for bit in reversed(range(cuts.num_rows.bit_length())):
         further = passed + (1 << bit)
         is_passed = F.try_element_at(cut_list, further) <= F.col("_point")
-        searched = searched.withColumn("_slice", F.when(is_passed, further).otherwise(passed))
-    return searched.drop("_point")
+        searched = searched.withColumn("_passed", F.when(is_passed, further).otherwise(passed))
+    # The optimizer must not trace the result back through those steps: each would triple its work.
+    return evaluate_once(searched.drop("_point"), _slice=passed).drop("_passed")
 
 
 def _carried(sliced: DataFrame, keys: Sequence[str], columns: dict[str, Running]) -> DataFrame:

@@ -1,5 +1,7 @@
 """Runs over the text topic ``text_lines`` and the text table ``documents``."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from millrace.streaming.tables import watch_table
 from millrace.workspace import Workspace
 
 _OCCURRENCE = ("partition_no", "offset_no", "word_no", "word")
+# In about how many micro-batches a watched stream takes its input, if that has enough files.
+_WATCHED_BATCHES = 3
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +52,12 @@ def word_count_store_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def store_query_while_running(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query the count store at each ``store_version`` seen while its stream keeps running."""
+    """Query the count store at each ``store_version``, while its stream keeps running."""
     work = Workspace.temporary(spark)
     store = work.table("word-counts", WORD_COUNTS)
     answers = work.folder("answers", "store_version int, kind string, word string, cnt bigint")
-    lines = Dataset(spark, data_dir).stream("text_lines")
+    source = Dataset(spark, data_dir).log("text_lines")
+    lines = replace(source, max_batch_bytes=source.path.size() // _WATCHED_BATCHES + 1).stream()
     counter = streams.store_word_counts(lines, store, work.reader("counter", "100 milliseconds"))
     try:
         for version, counts in watch_table(store, counter):

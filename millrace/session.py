@@ -10,14 +10,19 @@ _DEFAULTS = {
     # Unlike the legacy default, this type has statistics, so time filters can skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+# These can only be set before a session starts.
+_STARTUP = {
+    # Recording the call site of every column expression costs more than many a micro-batch.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A micro-batch of several steps needs more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 
 def open_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Given settings and the cluster's own win over the defaults."""
-    builder = SparkSession.builder.appName(name)
-    # Recording the call site of every column expression costs more than many a micro-batch.
-    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map={**_STARTUP, **(settings or {})})
+    spark = builder.getOrCreate()
     for key, value in _DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

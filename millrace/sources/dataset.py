@@ -30,7 +30,7 @@ class Dataset:
         return self.spark.read.schema(_TABLE_SCHEMAS[name]).parquet(str(self._path(name)))
 
     def log(self, name: str) -> FolderLog:
-        """A table of topic records."""
+        """A table of topic records, as a log."""
         return FolderLog(self._path(name))
 
     def records(self, name: str) -> DataFrame:

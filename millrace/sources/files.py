@@ -27,14 +27,21 @@ class SharedPath:
 
     @property
     def name(self) -> str:
+        """The last part of the path."""
         return self._path.getName()
 
     def exists(self) -> bool:
+        """Whether there is a file or a folder here."""
         return self._fs.exists(self._path)
 
     def is_file(self) -> bool:
+        """Whether this is a single file."""
         return self._fs.isFile(self._path)
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def last_match(self, pattern: str) -> str | None:
         """The alphabetically last name in this folder that matches a glob pattern."""
         found = self._fs.globStatus(self._hadoop_path(f"{glob_literal(self.uri)}/{pattern}"))
@@ -46,12 +53,15 @@ class SharedPath:
         return name and name.removeprefix(prefix)
 
     def make_folder(self) -> None:
+        """Make this folder and those above it, unless they exist."""
         self._fs.mkdirs(self._path)
 
     def touch(self) -> None:
+        """Write an empty marker file here."""
         self._fs.create(self._path, True).close()
 
     def move_to(self, target: "SharedPath") -> None:
+        """Rename this folder, which takes one step on a file system with real directories."""
         self._fs.rename(self._path, target._path)
 
     def remove(self) -> None:

@@ -1,5 +1,6 @@
 """Keyed tables that one job keeps up to date while others query them."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -57,7 +58,7 @@ class Table:
         if not self.exists():
             return self.replace(rows, token)
         stored = self._folder.append(self._arranged(rows), token)
-        if len(self._current_batches()) > self.fold_after:
+        if len(self._batches()) > self.fold_after:
             self.replace(self.read())
         return stored
 
@@ -74,27 +75,33 @@ class Table:
         """A number that rises with every write; negative before the first."""
         return self._folder.newest()
 
-    def read(self) -> DataFrame:
-        """The current rows. A filter on the key reaches the files."""
-        return self.snapshot()[1]
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows as they are now, or were at a version. A filter on the key reaches the files."""
+        return self.read_reduced(lambda rows: rows, version)
 
-    def snapshot(self) -> tuple[int, DataFrame]:
-        """The current version together with its rows."""
-        batches = self._current_batches()
-        return batches.stop - 1, self._folded(self._folder.read_batches(batches), batches)
+    def read_reduced(
+        self, reduce: Callable[[DataFrame], DataFrame], version: int | None = None
+    ) -> DataFrame:
+        """Like :meth:`read`, but ``reduce`` gets the stored rows before they are merged by key.
+
+        It may drop whole keys and shorten values, so that less is shuffled.
+        """
+        batches = self._batches(version)
+        rows = reduce(self._folder.read_batches(batches))
+        if len(batches) > 1:
+            rows = last_per_key(rows, self.spec.keys, (*self.spec.newest_by, BATCH_NO))
+        return rows.select(as_struct(self.spec.schema).names)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match ``wanted`` in the key columns which that has.
+        """The current rows of the keys that ``wanted`` has, which is read twice.
 
-        The table is scanned, but only the matching rows are merged. As long as the wanted keys
-        measure small, only those rows are shuffled, too. ``wanted`` is read twice.
+        The table is scanned, but as long as those keys measure small, only their rows are shuffled.
         """
-        batches = self._current_batches()
-        keys = [name for name in self.spec.keys if name in wanted.columns]
+        keys = list(self.spec.keys)
         asked = wanted.select(keys).distinct()
         if fits_broadcast(asked):
             asked = F.broadcast(asked)
-        return self._folded(self._folder.read_batches(batches).join(asked, keys, "semi"), batches)
+        return self.read_reduced(lambda rows: rows.join(asked, keys, "semi"))
 
     def with_stored(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Give rows, one per key, the value that ``column`` now has in the table, or null."""
@@ -107,25 +114,20 @@ class Table:
 
     def candidate_keys(self, condition: Column) -> DataFrame:
         """Keys whose current row may meet a condition, found by a filtered scan alone."""
-        stored = self._folder.read_batches(self._current_batches())
+        stored = self._folder.read_batches(self._batches())
         return stored.where(condition).select(*self.spec.keys)
 
     @property
     def _folder(self) -> BatchFolder:
         return BatchFolder(self.path, self.spec.schema)
 
-    def _current_batches(self) -> range:
-        """The last full copy and the upserts behind it."""
-        version = self.version()
-        for number in range(version, NO_BATCH, -1):
+    def _batches(self, version: int | None = None) -> range:
+        """What makes up a version: the last full copy and the upserts behind it."""
+        last = self.version() if version is None else version
+        for number in range(last, NO_BATCH, -1):
             if self._folder.mark(number, _FULL_MARK) is not None:
-                return range(number, version + 1)
-        return range(version + 1)
+                return range(number, last + 1)
+        return range(last + 1)
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.spec.keys) if self.spec.is_sorted else rows
-
-    def _folded(self, rows: DataFrame, batches: range) -> DataFrame:
-        if len(batches) > 1:
-            rows = last_per_key(rows, self.spec.keys, (*self.spec.newest_by, BATCH_NO))
-        return rows.select(as_struct(self.spec.schema).names)

@@ -15,7 +15,8 @@ from millrace.operators.handlers import (
     text_replies,
     typed_replies,
 )
-from millrace.operators.payloads import DECODED, MALFORMED, decode_json, evaluate_once
+from millrace.operators.payloads import DECODED, MALFORMED, decode_json
+from millrace.operators.projection import evaluate_once
 from millrace.schemas import ENVELOPE, Schema
 from millrace.sources.folders import BatchFolder
 from millrace.sources.rejects import Rejects
@@ -79,7 +80,11 @@ def serve_or_park(
 
     def write(batch: DataFrame, token: str) -> None:
         tried = evaluate_once(batch, outcome=attempt(F.col("msg_value"))).withColumns(
-            {"result": F.col("outcome.result").cast("binary"), "error": F.col("outcome.error")}
+            {
+                "result": F.col("outcome.result").cast("binary"),
+                "error": F.col("outcome.error"),
+                "msg_value": F.when(F.isnotnull("outcome.error"), F.col("msg_value")),
+            }
         )
         attempted = outcomes.append(tried, token).withColumn("reply_topic", destination())
         dead_letters.append(dead_letter_records(attempted), token)

@@ -61,9 +61,9 @@ def keep_state_board(statuses: DataFrame, board: Table, reader: Reader) -> Strea
 def watch_table(
     table: Table, query: StreamingQuery, poll_seconds: float = 0.2
 ) -> Iterator[tuple[int, DataFrame]]:
-    """Yield a table's version and rows whenever they have changed, until its stream has caught up.
+    """Yield each version of a table with its rows as it appears, until the stream has caught up.
 
-    The stream is neither paused nor stopped. Every snapshot holds whole micro-batches only.
+    The stream is neither paused nor stopped. Every version holds whole micro-batches only.
     """
     pool = ThreadPoolExecutor(max_workers=1)
     caught_up = pool.submit(query.processAllAvailable)
@@ -71,9 +71,9 @@ def watch_table(
     seen = NO_BATCH
     while True:
         is_last = bool(wait([caught_up], timeout=poll_seconds).done)
-        if table.version() > seen:
-            seen, rows = table.snapshot()
-            yield seen, rows
+        while seen < table.version():
+            seen += 1
+            yield seen, table.read(seen)
         if is_last:
             caught_up.result()
             return

@@ -29,12 +29,15 @@ class Advance:
     after: int
 
     def was_due(self, ts: Column) -> Column:
+        """Whether a sending time was settled before this micro-batch."""
         return ts <= instant(self.before)
 
     def is_due(self, ts: Column) -> Column:
+        """Whether a sending time is settled after this micro-batch."""
         return ts <= instant(self.after)
 
     def becomes_due(self, ts: Column) -> Column:
+        """Whether it is this micro-batch that settles a sending time."""
         return self.is_due(ts) & ~self.was_due(ts)
 
 

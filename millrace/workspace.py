@@ -34,15 +34,19 @@ class Workspace:
         return cls(scratch_path(spark))
 
     def log(self, name: str, **options) -> FolderLog:
+        """A log of one or many topics; the options are those of :class:`FolderLog`."""
         return FolderLog(self.locate("topics", name), **options)
 
     def table(self, name: str, spec: TableSpec) -> Table:
+        """A keyed table."""
         return Table(self.locate("tables", name), spec)
 
     def folder(self, name: str, schema: Schema) -> BatchFolder:
+        """An append-only folder of output rows."""
         return BatchFolder(self.locate("output", name), schema)
 
     def rejects(self, name: str, strict: bool = False) -> Rejects:
+        """Where a job sets aside the records that it cannot use."""
         return Rejects(self.locate("rejects", name), strict)
 
     def unsendable(self) -> BatchFolder:
@@ -50,6 +54,7 @@ class Workspace:
         return BatchFolder(self.locate("rejects", "unsendable"), OUTBOX)
 
     def reader(self, reader_id: str, interval: str | None = None) -> Reader:
+        """A stream's saved progress."""
         return Reader(self.locate("readers", reader_id), interval)
 
     def locate(self, area: str, name: str) -> SharedPath:

@@ -4,13 +4,14 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from millrace.operators.joins import MAX_BROADCAST_SETTING
 from millrace.operators.skew import MIN_HOT_ROWS_SETTING
 from millrace.session import open_session
 from millrace.workspace import Workspace
 from tests.hostile import Tables, write_tables
-from tests.support import session_settings
+from tests.support import physical_plan, session_settings
 
 DEFAULT_TABLE_SETS = ["sf0.001", "hostile"]
 
@@ -55,6 +56,19 @@ def work(spark, tmp_path):
     return Workspace.at(spark, str(tmp_path / "work"))
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The physical plan of everything that the test writes, final or not."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting_write)
+    return plans
+
+
 @pytest.fixture
 def hostile_session(spark):
     with session_settings(spark, HOSTILE_SETTINGS):

@@ -152,6 +152,15 @@ def test_no_task_gets_a_whole_hot_key_in_a_window(spark, crowded):
         assert numbered.where("key = -1 AND n != id / 3 + 1").isEmpty()
 
 
+def test_a_window_shuffles_once_and_plans_quickly_for_thousands_of_tasks(spark, crowded):
+    as_on_a_cluster = {"spark.sql.shuffle.partitions": "20000", MIN_HOT_ROWS_SETTING: "100"}
+    with session_settings(spark, as_on_a_cluster):
+        plan = physical_plan(running(crowded, ["key"], ["at", "id"], n=Running.count()))
+    of_all_rows, _ = plan.split("BroadcastExchange")
+    assert of_all_rows.count("Exchange") == 1
+    assert plan.count("element_at") <= 2 * (20_000).bit_length()
+
+
 def test_no_task_gets_a_whole_hot_key_in_a_join(spark, crowded):
     table = spark.range(-1, 5000).select(F.col("id").alias("key"), F.col("id").alias("n"))
     with session_settings(spark, NO_SHORTCUTS):

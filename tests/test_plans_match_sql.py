@@ -1,13 +1,19 @@
-"""Every run with a fixed result returns what its SQL says."""
+"""Every run with a fixed result returns what its SQL says, by means that hold at any size."""
+
+import re
 
 import pytest
 
 from millrace.plans.catalog import all_plans
-from tests.support import assert_same, run_sql, sql_of
+from tests.support import assert_same, physical_plan, run_sql, sql_of
 
 FIXED = {name: plan for name, plan in all_plans().items() if sql_of(plan)}
+# Operators that pair every row with every other, or that send single rows through Python.
+COSTLY_OPERATORS = re.compile("CartesianProduct|NestedLoopJoin|BatchEvalPython")
 
 
 @pytest.mark.parametrize("plan", FIXED.values(), ids=FIXED)
-def test_result_matches_sql(spark, plan, data_dir):
-    assert_same(plan(spark, str(data_dir)), run_sql(sql_of(plan), data_dir))
+def test_result_matches_sql(spark, plan, data_dir, written_plans):
+    result = plan(spark, str(data_dir))
+    assert_same(result, run_sql(sql_of(plan), data_dir))
+    assert COSTLY_OPERATORS.findall("".join([*written_plans, physical_plan(result)])) == []

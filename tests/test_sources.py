@@ -154,7 +154,7 @@ def test_table_versions_stay_readable_while_writes_go_on(spark, work):
 
     table.replace(frame(spark, PAIRS, ("only", 1)))
     assert rows(table.read()) == [("only", 1)]
-    assert rows(first) == [("a", 5), ("b", 1)]
+    assert rows(first) == rows(table.read(version=0)) == [("a", 5), ("b", 1)]
 
 
 @pytest.mark.parametrize(("limit", "join"), [(1000, "Broadcast"), (100, "SortMerge")])

@@ -82,7 +82,7 @@ def test_a_running_store_shows_whole_batches_only(work):
         feed.send(record("a b"), record("b"))
     query = words.store_word_counts(feed.stream(), store, work.reader("r", "10 milliseconds"))
     seen = {version: rows(counts) for version, counts in watch_table(store, query, 0.05)}
-    assert query.isActive and max(seen) == 2
+    assert query.isActive and list(seen) == [0, 1, 2]
     assert seen == {version: [("a", version + 1), ("b", 2 * version + 2)] for version in seen}
 
 
