@@ -1,5 +1,6 @@
 """The settings that every command shares."""
 
+import logging
 import uuid
 from dataclasses import KW_ONLY, dataclass
 
@@ -16,6 +17,8 @@ from millrace.workspace import Workspace
 
 LOCAL_ROOT = "millrace-data"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Site:
@@ -88,4 +91,7 @@ def topic_name(log_name: str) -> str:
 
 def or_fresh(name: str) -> str:
     """The given id, or a new one for a run that continues no earlier run."""
-    return name or uuid.uuid4().hex
+    if not name:
+        name = uuid.uuid4().hex
+        _log.info("this run has the id %s; give that id to continue it after a stop", name)
+    return name

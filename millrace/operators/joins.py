@@ -66,6 +66,7 @@ def lookup(
     pieces = hot_pieces(rows, keys)
     if not pieces.num_rows:
         return rows.join(table, list(keys), how)
+    # A hot key has at least half a task's share, so there are at most two of them per task.
     per_key = pieces.group_by("_key_hash").aggregate([([], "count_all")])
     per_key = rows.sparkSession.createDataFrame(per_key.rename_columns({"count_all": "_salts"}))
 

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from millrace.sources.scratch import cached
 
-# Session setting: a key with fewer rows than this is never worth splitting.
+# Session setting: a key with fewer rows than this is never worth splitting. By default it rises
+# with the number of tasks, which keeps the samples of large jobs thin.
 MIN_HOT_ROWS_SETTING = "spark.millrace.skew.minHotRows"
 _MIN_HOT_ROWS = 20_000
+_MIN_HOT_ROWS_PER_TASK = 100
 
 # Samples are as thin as they can be while the smallest hot key still shows up this often.
 _SIGHTINGS = 100
@@ -44,7 +46,8 @@ def hot_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ())
     """
     spark = rows.sparkSession
     tasks = shuffle_tasks(spark)
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(_MIN_HOT_ROWS)))
+    by_default = max(_MIN_HOT_ROWS, _MIN_HOT_ROWS_PER_TASK * tasks)
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(by_default)))
     fraction = min(1.0, _SIGHTINGS / min_rows)
     points = rows.select(*keys, *order).sample(fraction, seed=0)
     with cached(points.select(F.xxhash64(*keys).alias("_key_hash"), *order)) as drawn:
