@@ -24,7 +24,7 @@ from millrace.operators.payloads import json_objects
 from millrace.operators.running import Running, running
 from millrace.operators.tasks import quorum_state
 from millrace.protocol import QUORUM, STATUS_TOPIC
-from millrace.schemas import LOG_ORDER, SENT_ORDER, STATUS, TASK
+from millrace.schemas import LOG_ORDER, SENT_ORDER, STATUS_OUTLINE, TASK
 from millrace.sources.scratch import materialize
 from millrace.sources.tables import Table, TableSpec
 from millrace.sources.topics import TopicLog, new_records
@@ -166,9 +166,9 @@ def status_history(replies: DataFrame, quorum: int = QUORUM) -> DataFrame:
 
 
 def published_statuses(records: DataFrame) -> DataFrame:
-    """Decode a status topic. ``n_tasks`` includes the replies on a status's earlier pages."""
+    """Outline a status topic. ``n_tasks`` includes the replies on a status's earlier pages."""
     before = F.coalesce(last_header(TASKS_BEFORE_HEADER).try_cast("long"), F.lit(0))
-    statuses = json_objects(records, STATUS).select(
+    statuses = json_objects(records, STATUS_OUTLINE).select(
         "payload.*", before.alias("tasks_before"), *SENT_ORDER
     )
     return statuses.withColumn("n_tasks", F.col("tasks_before") + list_length("tasks"))

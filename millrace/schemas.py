@@ -45,6 +45,10 @@ ENVELOPE = (
 
 TASK = strings("id", "action", "state", "worker")
 STATUS = strings("id", "action", "state").add("tasks", ArrayType(TASK))
+# A status for readers that only count its replies or ask who said what.
+STATUS_OUTLINE = strings("id", "action", "state").add(
+    "tasks", ArrayType(narrowed(TASK, "state", "worker"))
+)
 
 OUTBOX = (
     "message_id bigint, created_at timestamp, topic string, routing_key string, body string, "

@@ -1,6 +1,7 @@
-"""Keyed tables that one job keeps up to date while others query them."""
+"""Keyed tables that jobs keep up to date while others query them."""
 
 from collections.abc import Callable
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from millrace.operators.joins import fits_broadcast
 from millrace.operators.keyed import last_per_key
 from millrace.schemas import Schema, as_struct
 from millrace.sources.files import SharedPath
-from millrace.sources.folders import BATCH_NO, NO_BATCH, BatchFolder
+from millrace.sources.folders import BATCH_NO, NO_BATCH, BatchFolder, ConcurrentWrite
 from millrace.sources.scratch import materialize
 
 _FULL_MARK = "full"
@@ -55,11 +56,13 @@ class Table:
         For a repeated token that is what the first write stored, so a redone micro-batch can go on
         from there even though the table has already changed under it.
         """
-        if not self.exists():
-            return self.replace(rows, token)
         stored = self._folder.append(self._arranged(rows), token)
-        if len(self._batches()) > self.fold_after:
-            self.replace(self.read())
+        batches = self._batches()
+        if len(batches) > self.fold_after:
+            # The copy must come right behind what it sums up, or it would hide another's upsert.
+            whole = self._arranged(self.read(batches[-1]))
+            with suppress(ConcurrentWrite):
+                self._folder.publish(whole, batches.stop, None, [_FULL_MARK])
         return stored
 
     def exists(self) -> bool:

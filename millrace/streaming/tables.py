@@ -59,16 +59,17 @@ def keep_state_board(statuses: DataFrame, board: Table, reader: Reader) -> Strea
 
 
 def watch_table(
-    table: Table, query: StreamingQuery, poll_seconds: float = 0.2
+    table: Table, query: StreamingQuery, poll_seconds: float = 0.2, after: int = NO_BATCH
 ) -> Iterator[tuple[int, DataFrame]]:
     """Yield each version of a table with its rows as it appears, until the stream has caught up.
 
-    The stream is neither paused nor stopped. Every version holds whole micro-batches only.
+    The stream is neither paused nor stopped. Every version holds whole micro-batches only. Those up
+    to ``after`` are passed over.
     """
     pool = ThreadPoolExecutor(max_workers=1)
     caught_up = pool.submit(query.processAllAvailable)
     pool.shutdown(wait=False)
-    seen = NO_BATCH
+    seen = after
     while True:
         is_last = bool(wait([caught_up], timeout=poll_seconds).done)
         while seen < table.version():

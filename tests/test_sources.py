@@ -13,7 +13,7 @@ from millrace.operators.joins import MAX_BROADCAST_SETTING
 from millrace.schemas import ENVELOPE, POSITION
 from millrace.sources.broker import BrokerLog, from_connector
 from millrace.sources.files import SharedPath
-from millrace.sources.folders import ConcurrentWrite
+from millrace.sources.folders import BatchFolder, ConcurrentWrite
 from millrace.sources.scratch import materialize, scratch_scope
 from millrace.sources.tables import TableSpec
 from millrace.sources.topics import new_records, require_envelope
@@ -168,6 +168,20 @@ def test_a_table_is_shuffled_only_for_many_wanted_keys(hostile_session, work, li
     assert join in physical_plan(table.lookup(wanted))
 
 
+def test_a_full_copy_never_hides_an_upsert_that_overtook_it(spark, work, monkeypatch):
+    table, publish = work.table("t", TableSpec(PAIRS, ("key",))), BatchFolder.publish
+
+    def overtaken(folder, written, number, token, marks=()):
+        if marks:
+            table.upsert(frame(spark, PAIRS, ("between", 3)))
+        publish(folder, written, number, token, marks)
+
+    monkeypatch.setattr(BatchFolder, "publish", overtaken)
+    for pair in (("a", 1), ("b", 2)):
+        replace(table, fold_after=1).upsert(frame(spark, PAIRS, pair))
+    assert rows(table.read()) == [("a", 1), ("b", 2), ("between", 3)]
+
+
 def test_a_sorted_table_has_its_keys_in_order_in_every_file(spark, work):
     table = work.table("t", TableSpec(PAIRS, ("key",), is_sorted=True))
     table.replace(frame(spark, PAIRS, *((str(n * 7 % 50), n) for n in range(50))).coalesce(2))
