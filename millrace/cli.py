@@ -6,6 +6,7 @@ which wins over the defaults.
 
 import argparse
 import inspect
+import json
 import logging
 import tomllib
 from collections.abc import Callable, Sequence
@@ -17,6 +18,13 @@ from millrace.commands import COMMANDS
 from millrace.commands.site import Site
 from millrace.session import open_session
 
+# How flags are read whose type can't simply be called on their text.
+_FLAG_KINDS = {
+    bool: {"action": argparse.BooleanOptionalAction},
+    datetime: {"type": datetime.fromisoformat},
+    dict: {"type": json.loads, "help": "a JSON object; default: empty"},
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and show or save the rows that it returns."""
@@ -80,13 +88,8 @@ def resolve_settings(command: Callable, given: dict[str, Any]) -> tuple[dict, di
 
 def _add_flag(parser: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
     hint = "required" if setting.default is setting.empty else f"default: {setting.default!r}"
-    if setting.annotation is bool:
-        kind = {"action": argparse.BooleanOptionalAction}
-    elif setting.annotation is datetime:
-        kind = {"type": datetime.fromisoformat}
-    else:
-        kind = {"type": setting.annotation}
-    parser.add_argument(_flag(setting.name), default=argparse.SUPPRESS, help=hint, **kind)
+    kind = {"help": hint} | _FLAG_KINDS.get(setting.annotation, {"type": setting.annotation})
+    parser.add_argument(_flag(setting.name), default=argparse.SUPPRESS, **kind)
 
 
 def _settings(target: Callable) -> list[inspect.Parameter]:

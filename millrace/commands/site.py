@@ -2,7 +2,7 @@
 
 import logging
 import uuid
-from dataclasses import KW_ONLY, dataclass
+from dataclasses import KW_ONLY, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +28,7 @@ class Site:
         root: The workspace, in a folder that every executor can reach. Only a session on one
             machine may leave it out, and then works below the current folder.
         brokers: The servers of a broker that keeps the topics; without them, topics are folders.
+        broker_options: Further options for Spark's connector, such as a limit per micro-batch.
         follow: How often a stream looks for new records, such as ``1 second``. Without it, the
             stream handles what is there and ends.
         strict: Whether an unusable record stops the job instead of being set aside.
@@ -38,6 +39,7 @@ class Site:
     _: KW_ONLY
     root: str = ""
     brokers: str = ""
+    broker_options: dict = field(default_factory=dict)
     follow: str = ""
     strict: bool = False
     partitions: int = 8
@@ -51,7 +53,7 @@ class Site:
     def log(self, name: str) -> TopicLog:
         """A log to write to. On a broker, the name may list several topics with commas."""
         if self.brokers and "/" not in name:
-            return BrokerLog(self.spark, self.brokers, name.split(","))
+            return BrokerLog(self.spark, self.brokers, name.split(","), self.broker_options)
         return self.work.log(name, partitions=self.partitions)
 
     def source(self, name: str) -> TopicLog:

@@ -24,17 +24,19 @@ from millrace.operators.payloads import json_objects
 from millrace.operators.running import Running, running
 from millrace.operators.tasks import quorum_state
 from millrace.protocol import QUORUM, STATUS_TOPIC
-from millrace.schemas import LOG_ORDER, SENT_ORDER, STATUS_OUTLINE, TASK
+from millrace.schemas import LOG_ORDER, SENT_ORDER, STATUS_OUTLINE, TASK, narrowed
 from millrace.sources.scratch import materialize
 from millrace.sources.tables import Table, TableSpec
 from millrace.sources.topics import TopicLog, new_records
 
 TASKS_BEFORE_HEADER = "tasks_before"
 
+# What a page keeps of a reply; the id is the page's own.
+_KEPT = narrowed(TASK, "action", "state", "worker")
 # A roll-up's state. ``changed`` marks the entries whose status the page's last write affected.
 PAGES = TableSpec(
     "id string, tasks_before bigint, entries array<struct<"
-    f"ts: timestamp, partition_no: int, offset_no: bigint, task: {TASK.simpleString()}, "
+    f"ts: timestamp, partition_no: int, offset_no: bigint, task: {_KEPT.simpleString()}, "
     "changed: boolean>>",
     keys=("id", "tasks_before"),
 )
@@ -85,7 +87,7 @@ class RollUp:
         rows = replies.select(
             "id",
             *SENT_ORDER,
-            F.struct(*TASK.names).alias("task"),
+            F.struct(*_KEPT.names).alias("task"),
             F.lit(True).alias("is_new"),
             F.lit(1).alias("n_replies"),
         )
@@ -104,7 +106,7 @@ class RollUp:
         last = F.element_at("entries", -1)
         is_full = F.array_size("entries") == self.page_size
         is_closed = is_full & (last.dropFields("task", "changed") < F.col("first_new"))
-        stand_in = F.array(last.withField("task", F.lit(None).cast(TASK)))
+        stand_in = F.array(last.withField("task", F.lit(None).cast(_KEPT)))
 
         def reduce(stored: DataFrame) -> DataFrame:
             own = touched.join(stored, spread_by=["tasks_before"], how="inner")
@@ -138,13 +140,16 @@ class RollUp:
             is_merged = following.isNotNull() & self.merges(entry.ts, following.ts)
             return F.when(entry.changed & ~is_merged, index + 1)
 
+        def whole_reply(entry: Column) -> Column:
+            return F.struct("id", *(entry.task[name].alias(name) for name in _KEPT.names))
+
         lengths = F.array_compact(F.transform(entries, length_if_published))
         updates = _in_order(pages).withColumn("length", F.explode(lengths))
         updates = updates.withColumn("n_tasks", F.col("tasks_before") + length)
         status = F.struct(
             "id",
             quorum_state(F.col("n_tasks"), self.quorum).alias("state"),
-            F.slice(entries["task"], F.lit(1), length).alias("tasks"),
+            F.transform(F.slice(entries, F.lit(1), length), whole_reply).alias("tasks"),
         )
         continues = F.nullif(F.col("tasks_before"), F.lit(0)).cast("string")
         return new_records(

@@ -14,7 +14,7 @@ from millrace.functions.text import utf8, words
 from millrace.functions.times import HOUR, floor_time
 from millrace.operators.counts import count_records
 from millrace.operators.joins import SideTable
-from millrace.operators.skew import shuffle_tasks
+from millrace.operators.skew import shuffle_tasks, use_all_cores
 from millrace.operators.words import count_tokens, count_words, tokenize
 from millrace.protocol import COUNT_TOPIC
 from millrace.sources.folders import BatchFolder
@@ -121,7 +121,8 @@ def enrich_lines(
     line = ("offset_no", "partition_no")
 
     def write(batch: DataFrame, token: str) -> None:
-        split = batch.select(*line, F.explode_outer(words(utf8("msg_value"))).alias("word"))
+        word = F.explode_outer(words(utf8("msg_value"))).alias("word")
+        split = use_all_cores(batch).select(*line, word)
         rarest = F.min(F.when(F.isnotnull("cnt"), F.struct("cnt", "word")))
         enriched = (
             table.join(split, spread_by=line)

@@ -6,6 +6,7 @@ import pytest
 from millrace.cli import main
 from millrace.jobs.topics import inboxes, read_inbox
 from millrace.schemas import COMMITS, OUTBOX, ROSTER, TASK_ORDERS, WORD_LOOKUPS
+from millrace.sources.broker import BrokerLog
 from tests.support import add_file, arrow, at, numbered, record, rows
 
 
@@ -102,6 +103,16 @@ def test_a_cluster_needs_a_shared_workspace(spark, monkeypatch):
         main(["consume"])
 
 
+def test_broker_settings_reach_the_connector(cli, outbox, monkeypatch):
+    # The broker's address is made up for this test, and nothing is sent to it.
+    used = []
+    monkeypatch.setattr(BrokerLog, "send", lambda log, _: used.append(log))
+    broker = ["--brokers", "broker.invalid:1", "--broker-options", '{"kafka.acks": "all"}']
+    cli("publish", "--outbox", outbox, *broker)
+    [log] = used
+    assert (log.servers, log.options) == ("broker.invalid:1", {"kafka.acks": "all"})
+
+
 def test_a_time_without_a_zone_is_refused(capsys):
     with pytest.raises(SystemExit):
         main(["train-loss-model", "--until", "2025-03-10"])
