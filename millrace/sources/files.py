@@ -1,6 +1,7 @@
 """The few file operations that jobs need, on whichever file system a path names."""
 
 import re
+from contextlib import closing
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,6 +31,10 @@ class SharedPath:
         """The last part of the path."""
         return self._path.getName()
 
+    def qualified(self) -> str:
+        """The full URI, which means the same to a process that lacks the session's defaults."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether there is a file or a folder here."""
         return self._fs.exists(self._path)
@@ -60,6 +65,16 @@ class SharedPath:
         """Write an empty marker file here."""
         self._fs.create(self._path, True).close()
 
+    def write_bytes(self, content: bytes) -> None:
+        """Write a small new file here."""
+        with closing(self._fs.create(self._path, False)) as stream:
+            stream.write(content)
+
+    def read_bytes(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._fs.open(self._path)) as stream:
+            return bytes(stream.readAllBytes())
+
     def move_to(self, target: "SharedPath") -> None:
         """Rename this folder, which takes one step on a file system with real directories."""
         self._fs.rename(self._path, target._path)
