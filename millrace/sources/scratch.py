@@ -18,10 +18,10 @@ _application_folders: dict[str, str] = {}
 _scoped_paths: ContextVar[list[SharedPath] | None] = ContextVar("scoped_paths", default=None)
 
 
-def scratch_path(spark: SparkSession) -> SharedPath:
-    """A path that nothing else uses."""
+def scratch_path(spark: SparkSession, lasting: bool = False) -> SharedPath:
+    """A path that nothing else uses. A lasting one outlives the current :func:`scratch_scope`."""
     path = _application_folder(spark) / uuid.uuid4().hex
-    if (scope := _scoped_paths.get()) is not None:
+    if (scope := _scoped_paths.get()) is not None and not lasting:
         scope.append(path)
     return path
 
