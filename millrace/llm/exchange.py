@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from millrace.llm.arrays import binaries, bytes_of, hash_order, offsets_of, runs
 from millrace.llm.corpus import Corpus
 
-_KEYED_VALUES = "receiver int, sender int, key_tops binary, key_rests binary, values binary"
+KEYED_VALUES = "receiver int, sender int, key_tops binary, key_rests binary, values binary"
 
 
 def pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -41,6 +41,8 @@ def pack_numbers(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def unpack_numbers(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The integers of all given binaries, end to end."""
     data = np.append(bytes_of(packed)[0], np.uint8(0))
+    if data.max() < 0x80:
+        return data[:-1].astype(np.int64)
     places = np.flatnonzero(data < 0x80)[:-1]
     numbers = data[places].astype(np.int64)
     wider, byte = np.flatnonzero(data[1:][places] > 0x7F), 1
@@ -85,10 +87,10 @@ def with_corpus_totals(
 
     def report(bucket: tuple, docs: pa.Table) -> pa.Table:
         own = summarise(docs)
-        return _send(own, (own.keys >> 32) * np.uint64(n_buckets) >> 32, bucket[0].as_py())
+        return send(own, (own.keys >> 32) * np.uint64(n_buckets) >> 32, bucket[0].as_py())
 
     def answer(shard: tuple, reports: pa.Table) -> pa.Table:
-        reported = _receive(reports)
+        reported = receive(reports)
         counts = pc.binary_length(reports["key_tops"]).to_numpy() // 2
         order = hash_order(reported.keys)
         first, lengths = runs(reported.keys[order])
@@ -97,18 +99,18 @@ def with_corpus_totals(
         changed = totals != reported.values
         senders = np.repeat(reports["sender"].to_numpy(), counts)[changed]
         changes = KeyedValues(reported.keys[changed], totals[changed])
-        return _send(changes, senders, shard[0].as_py())
+        return send(changes, senders, shard[0].as_py())
 
     def resume(docs: pa.Table, answers: pa.Table) -> pa.Table:
-        return finish(docs, _receive(answers))
+        return finish(docs, receive(answers))
 
     buckets = corpus.buckets(n_buckets)
-    reports = buckets.applyInArrow(report, _KEYED_VALUES)
-    answers = reports.groupBy("receiver").applyInArrow(answer, _KEYED_VALUES)
+    reports = buckets.applyInArrow(report, KEYED_VALUES)
+    answers = reports.groupBy("receiver").applyInArrow(answer, KEYED_VALUES)
     return buckets.cogroup(answers.groupBy("receiver")).applyInArrow(resume, schema)
 
 
-def _send(records: KeyedValues, receivers: np.ndarray, sender: int) -> pa.Table:
+def send(records: KeyedValues, receivers: np.ndarray, sender: int) -> pa.Table:
     """One row per run of records with the same receiver."""
     first, lengths = runs(receivers)
     offsets = offsets_of(lengths)
@@ -125,7 +127,8 @@ def _send(records: KeyedValues, receivers: np.ndarray, sender: int) -> pa.Table:
     )
 
 
-def _receive(rows: pa.Table) -> KeyedValues:
+def receive(rows: pa.Table) -> KeyedValues:
+    """The records of rows that :func:`send` made, end to end."""
     rests = bytes_of(rows["key_rests"])[0].view("<u2").reshape(-1, 3)
     tops = bytes_of(rows["key_tops"])[0].view("<u2")
     keys = np.column_stack([rests, tops]).ravel().view("<u8")
