@@ -102,6 +102,23 @@ def find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndar
     return found, places[found]
 
 
+def merge_intervals(
+    starts: np.ndarray, stops: np.ndarray, *groups: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Unite the intervals of each group that overlap or touch.
+
+    Returns, for each union in order, the index of the interval that it starts with, and its stop.
+    """
+    order = np.lexsort((starts, *reversed(groups)))
+    # Lifting each group above the one before lets a single running maximum serve them all.
+    lift = np.zeros(len(order), np.int64)
+    if groups:
+        lift = owners(runs(*(group[order] for group in groups))[1]) * (stops.max(initial=0) + 1)
+    reach = np.maximum.accumulate(stops[order] + lift)
+    heads = np.flatnonzero(starts[order] + lift > np.append(-1, reach)[:-1])
+    return order[heads], np.maximum.reduceat(stops[order], heads)
+
+
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each run of rows between two offsets; zero for an empty run."""
     sums = np.zeros((len(offsets) - 1, *values.shape[1:]), values.dtype)

@@ -10,8 +10,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.llm.jaccard_join import near_duplicate_components
 from millrace.llm.language import identify_languages, train_language_model
 from millrace.llm.packing import pack_documents
+from millrace.llm.passages import remove_repeated_passages
 from millrace.llm.quality import score_quality, train_quality_model
 from millrace.llm.token_files import read_documents, write_token_files
 from millrace.llm.token_ids import DocumentEncoder
@@ -61,6 +63,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
+def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cluster of texts that share 75% of their five-word shingles."""
+    return near_duplicate_components(read_table(spark, data_dir))
+
+
+def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text without the passages of 50 words or more that an earlier document has."""
+    return remove_repeated_passages(read_table(spark, data_dir).select("doc_id", "text"))
+
+
 def token_file_contents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
