@@ -1,6 +1,7 @@
 """Vector primitives that the operators use inside their tasks."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,11 @@ def chain(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return chained
 
 
+def hash_rows(columns: Iterable[np.ndarray]) -> np.ndarray:
+    """One hash per row of some columns of 64-bit integers."""
+    return reduce(chain, (mix(column.view(np.uint64) + GOLDEN) for column in columns))
+
+
 def sliding(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
     """Combine every stretch of ``width`` values, by doubling; the last two halves may overlap."""
     covered = 1

@@ -88,13 +88,16 @@ def text_batches(
 
 
 def text_function(
-    docs: DataFrame, function: Callable[[pa.Array], pa.Array], result_type: str
+    docs: DataFrame,
+    function: Callable[[pa.Array], pa.Array],
+    result_type: str,
+    max_bytes: int = _BATCH_BYTES,
 ) -> Column:
     """A column that applies a function of a batch of texts to the ``text`` of ``docs``."""
     ship_package(docs.sparkSession)
 
     def in_batches(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts)])
+        return pa.concat_arrays([function(texts[rows]) for rows in text_slices(texts, max_bytes)])
 
     # Otherwise the optimizer may copy the call into a filter, and score every text twice.
     return F.arrow_udf(in_batches, result_type).asNondeterministic()(valid_text())

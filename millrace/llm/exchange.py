@@ -110,7 +110,7 @@ def with_corpus_totals(
     return buckets.cogroup(answers.groupBy("receiver")).applyInArrow(resume, schema)
 
 
-def send(records: KeyedValues, receivers: np.ndarray, sender: int) -> pa.Table:
+def send(records: KeyedValues, receivers: np.ndarray, sender: int = 0) -> pa.Table:
     """One row per run of records with the same receiver."""
     first, lengths = runs(receivers)
     offsets = offsets_of(lengths)
