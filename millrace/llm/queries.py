@@ -11,16 +11,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.jaccard_join import near_duplicate_components
+from millrace.llm.kneser_ney import score_documents, train_ngram_model
 from millrace.llm.language import identify_languages, train_language_model
 from millrace.llm.packing import pack_documents
 from millrace.llm.passages import remove_repeated_passages
+from millrace.llm.piece_lattice import PieceVocabulary
 from millrace.llm.quality import score_quality, train_quality_model
+from millrace.llm.search import build_index, search
+from millrace.llm.segmentation import decode_segmentations, sample_segmentations
 from millrace.llm.token_files import read_documents, write_token_files
 from millrace.llm.token_ids import DocumentEncoder
 from millrace.operators.joins import SideTable
+from millrace.operators.skew import use_all_cores
 from millrace.sources.scratch import scratch_path
 
 _BYTE_BPE = "byte_bpe_50k.json"
+_SENTENCE_PIECES = "piece_bpe_32k.model"
 # The ids that end a document in packed sequences and in token files.
 PACKED_END_ID = 1
 STORED_END_ID = 2
@@ -73,6 +79,39 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated_passages(read_table(spark, data_dir).select("doc_id", "text"))
 
 
+def sampled_segmentations(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Three different segmentations of every text, each with the checksum of what it decodes to."""
+    vocabulary = PieceVocabulary.from_file(_vocabulary(_SENTENCE_PIECES, tokenizer_dir))
+    docs = use_all_cores(read_table(spark, data_dir).select("doc_id", "text"))
+    decoded = decode_segmentations(sample_segmentations(docs, vocabulary), vocabulary)
+    return decoded.withColumn("text_crc32", F.crc32(F.col("text").cast("binary"))).drop("text")
+
+
+def most_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches in the corpus for the whole text of every twentieth document."""
+    docs = read_table(spark, data_dir)
+    queries = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search(build_index(docs), queries)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text's probability under a trigram model that never saw the ``held_out`` seventh."""
+    docs, held_out = read_table(spark, data_dir).select("doc_id", "text"), in_fold(2, 7)
+    model = train_ngram_model(docs.where(~held_out), str(scratch_path(spark)))
+    return score_documents(use_all_cores(docs), model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
 def token_file_contents(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
