@@ -1,5 +1,7 @@
 """Array helpers."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,3 +9,8 @@ from pyspark.sql import functions as F
 def list_length(items: Column | str) -> Column:
     """The number of entries, with a missing list counting as an empty one."""
     return F.coalesce(F.array_size(items), F.lit(0))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Compute a costly value once per row, however often and in whichever lambdas it is used."""
+    return F.transform(F.array(value), body)[0]

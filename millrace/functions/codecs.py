@@ -25,6 +25,11 @@ def bytes_to_long(raw: Column) -> Column:
     return F.when(F.octet_length(raw) == COUNT_BYTES, F.conv(F.hex(raw), 16, -10).cast("long"))
 
 
+def json_text(value: Column) -> Column:
+    """Write a struct, list or map as JSON, without the null fields of structs. Null stays null."""
+    return F.to_json(value, _WRITTEN_JSON)
+
+
 def json_bytes(value: Column) -> Column:
-    """Write a struct as UTF-8 JSON without its null fields. A null struct stays null."""
-    return F.to_json(value, _WRITTEN_JSON).cast("binary")
+    """:func:`json_text` in UTF-8."""
+    return json_text(value).cast("binary")

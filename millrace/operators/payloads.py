@@ -1,13 +1,14 @@
 """Decoding JSON keys and values against a schema that the caller gives."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from millrace.functions.arrays import let
 from millrace.functions.codecs import LENIENT_JSON
 from millrace.functions.text import utf8
 from millrace.operators.projection import evaluate_once
-from millrace.schemas import Schema, as_struct, strings
+from millrace.schemas import strings
 
 # Verdicts on a JSON payload.
 DECODED = "ok"
@@ -15,30 +16,65 @@ NULL_PAYLOAD = "null"
 MALFORMED = "malformed"
 
 _UNPARSED = "_unparsed"
+_JSON_NULL = r"\A[ \t\r\n]*null[ \t\r\n]*\z"
 
 
 def decode_json(
-    records: DataFrame, schema: Schema, source: str = "msg_value", into: str = "payload"
+    records: DataFrame, schema: DataType | str, source: str = "msg_value", into: str = "payload"
 ) -> DataFrame:
-    """Add the decoded struct and a ``verdict``. Works on batches and streams.
+    """Add the decoded value and a ``verdict``. Works on batches and streams.
 
-    Null or blank bytes and the text ``null`` are a null payload. Anything else that isn't a JSON
-    object of the schema is malformed. In both cases the struct is null. Names are case-sensitive,
+    Null, zero bytes and the JSON text ``null`` are a null payload. Anything else that isn't JSON of
+    the schema's kind is malformed. In both cases the value is null. Names are case-sensitive,
     unknown ones are ignored, and of a repeated name the last value counts.
+
+    For a struct, any JSON object will do, so readers agree on it whichever fields they ask for; a
+    field that doesn't fit its type is null. A list or a map must fit throughout, except that a lone
+    object counts as a list of one.
     """
-    with_marker = StructType([*as_struct(schema), *strings(_UNPARSED)])
-    options = {**LENIENT_JSON, "columnNameOfCorruptRecord": _UNPARSED}
-    parsed = evaluate_once(records, _parsed=F.from_json(utf8(source), with_marker, options))
-    unparsed = F.col("_parsed")[_UNPARSED]
+    kind = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    parse, text = _parse_object if isinstance(kind, StructType) else _parse_value, utf8(source)
     verdict = (
-        F.when(F.isnull("_parsed") | unparsed.rlike(r"\A\s*null\s*\z"), NULL_PAYLOAD)
-        .when(unparsed.isNull(), DECODED)
+        F.when(F.isnotnull("_value"), DECODED)
+        .when(text.isNull() | (text == "") | text.rlike(_JSON_NULL), NULL_PAYLOAD)
         .otherwise(MALFORMED)
     )
-    payload = F.when(unparsed.isNull(), F.col("_parsed").dropFields(_UNPARSED))
-    return parsed.withColumns({into: payload, "verdict": verdict}).drop("_parsed")
+    parsed = evaluate_once(records, _value=parse(text, kind))
+    return parsed.withColumns({into: F.col("_value"), "verdict": verdict}).drop("_value")
+
+
+def json_objects(records: DataFrame, schema: DataType | str) -> DataFrame:
+    """The records whose value is JSON of the schema's kind, with that value as ``payload``."""
+    return decode_json(records, schema).where(F.isnotnull("payload")).drop("verdict")
+
+
+def is_json_list(raw: Column | str) -> Column:
+    """Whether a value is written as a list."""
+    return utf8(raw).rlike(r"\A\s*\[")
 
 
-def json_objects(records: DataFrame, schema: Schema) -> DataFrame:
-    """The records whose value is a JSON object, with that object as ``payload``."""
-    return decode_json(records, schema).where(F.col("verdict") == DECODED).drop("verdict")
+def _parse_object(text: Column, schema: StructType) -> Column:
+    whole = _parse_fields(text, *schema)
+    # Any value fits a text field.
+    if all(isinstance(field.dataType, StringType) for field in schema):
+        return whole
+    # Only the few texts that fail as a whole are parsed again, one field at a time.
+    fields = [_parse_fields(text, field)[field.name].alias(field.name) for field in schema]
+    is_object = _parse_fields(text, *strings("_any")).isNotNull()
+    return F.coalesce(whole, F.when(is_object, F.struct(*fields)))
+
+
+def _parse_value(text: Column, kind: DataType) -> Column:
+    """Spark reports misfits only within an object, so the value is made a field of one."""
+    if isinstance(kind, ArrayType):
+        listed = F.concat(F.lit("["), text, F.lit("]"))
+        text = F.when(text.rlike(r"\A\s*\{"), listed).otherwise(text)
+    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
+    return _parse_fields(wrapped, StructField("value", kind))["value"]
+
+
+def _parse_fields(text: Column, *fields: StructField) -> Column:
+    """These fields of a JSON object; null unless the text is one and they all fit."""
+    options = {**LENIENT_JSON, "columnNameOfCorruptRecord": _UNPARSED}
+    parsed = F.from_json(text, StructType([*fields, *strings(_UNPARSED)]), options)
+    return let(parsed, lambda found: F.when(found[_UNPARSED].isNull(), found.dropFields(_UNPARSED)))

@@ -55,7 +55,10 @@ def percentile(value: str, percent: int) -> str:
 
 
 def decoded(table: str) -> str:
-    """A JSON topic with each record's ``verdict``, strict JSON ``document`` and task fields."""
+    """A JSON topic with each record's ``verdict``, strict JSON ``document`` and task fields.
+
+    Only an object is a ``document``; ``repair`` is the strict form of any value.
+    """
     strict = f"""array_to_string(list_transform(regexp_extract_all(body, '{_JSON_TOKEN}'),
         lambda t: CASE
             WHEN length(t) > 1 AND t[1] = '''' THEN '"' || replace(t[2:-2], '"', '\\"') || '"'
@@ -68,9 +71,9 @@ def decoded(table: str) -> str:
         objects AS (
             SELECT *, if(try(json_type(repair)) = 'OBJECT', repair, NULL) AS document FROM repaired)
         SELECT *, {fields},
-            coalesce(json_extract({field("document", "tasks")}, '$[*]'), []) AS tasks,
+            coalesce(try(json_extract({field("document", "tasks")}, '$[*]')), []) AS tasks,
             CASE WHEN document IS NOT NULL THEN 'ok'
-                WHEN body IS NULL OR regexp_full_match(body, '\\s*(null)?\\s*') THEN 'null_task'
+                WHEN body IS NULL OR regexp_full_match(body, '(\\s*null\\s*)?') THEN 'null_task'
                 ELSE 'malformed' END AS verdict
         FROM objects)"""
 

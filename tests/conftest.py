@@ -8,10 +8,10 @@ from pyspark.sql import DataFrameWriter
 
 from millrace.operators.joins import MAX_BROADCAST_SETTING
 from millrace.operators.skew import MIN_HOT_ROWS_SETTING
-from millrace.session import open_session
+from millrace.session import open_session, session_settings
 from millrace.workspace import Workspace
 from tests.hostile import Tables, write_tables
-from tests.support import physical_plan, session_settings
+from tests.support import physical_plan
 
 DEFAULT_TABLE_SETS = ["sf0.001", "hostile"]
 
@@ -42,6 +42,7 @@ def pytest_generate_tests(metafunc):
 def spark():
     settings = {
         "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
@@ -93,6 +94,8 @@ def empty_dir(hostile_tables, tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -23,7 +23,10 @@ LINES = [
 ]
 WORDS = [*["hot"] * 5, "world", "hello", "hi", "", "Hot", " hot", "é", "absent", None]
 COUNTS = [0, 1, 1, 2, 2, 3, 5, -1, 2**63 - 1, 2**63 - 2, -(2**63), -(2**63) + 1]
-BROKEN_JSON = [None, "", "null", " null ", "{", '{"id":"t1"', "[]", '[{"id":"t1"}]', "<p>", "7"]
+BROKEN_JSON = [
+    *[None, "", " ", "null", " null ", "{", '{"id":"t1"', "<p>", "7"],
+    *["[]", '[{"id":"t1"}]', " [null, {id: 2}, {}]", '[{"id":"t1"}, 7]', '[{"id":"t1"}', "[[]]"],
+]
 ACTIONS = ["TEST", "", None, 'say "hi" \\ <b>&', "PRÜFEN 😀", "it's"]
 WORKERS = [("01", True), ("", True), ("a/=%", True), ("4", False), ("5", None)]
 SERVICES = [*["svc-quote"] * 3, "svc-ledger", "svc-Quote", "svc-a", "svc-b"]
@@ -133,7 +136,7 @@ class Tables:
         fields = self.task(task_id, ["INITIAL", "INITIAL", "INITIAL", "PENDING", "OK"])
         if self.chance(0.9):
             replies = [self.task(task_id, ["OK"]) for _ in range(self.pick([0, 0, 1, 2, 3]))]
-            fields["tasks"] = self.pick([*[replies] * 6, [*replies, None], None])
+            fields["tasks"] = self.pick([*[replies] * 6, [*replies, None], None, "x", {"id": "x"}])
         key = self.pick([*[task_id] * 12, self.task_id(), b"\xff", b"\xfe"])
         headers = self.headers([("correlation_id", "c")] if self.chance(0.3) else [])
         value, second = self.spell(fields), self.second(task_id)

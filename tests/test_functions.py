@@ -4,6 +4,7 @@ import re
 import uuid
 from datetime import UTC, date, datetime
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from millrace.functions.ids import stable_uuid
 from millrace.functions.text import ascii_upper, tokens, utf8, words
 from millrace.functions.times import DAY, HOUR, floor_time, millis_between, shift, utc_day
 from millrace.operators.payloads import decode_json
-from millrace.schemas import TASK
-from tests.support import at, count_bytes, frame, record, rows, session_settings, topic
+from millrace.schemas import STATUS, STATUS_OUTLINE, TASK
+from millrace.session import session_settings
+from tests.support import at, count_bytes, frame, record, rows, topic
 
 few_examples = settings(max_examples=10, deadline=None, database=None)
 
@@ -136,7 +138,7 @@ def test_milliseconds_take_the_floor(spark):
 
 def test_json_dialect(spark):
     # The broken payloads are made up for this test.
-    broken = ['{"id":"t"', "[]", '[{"id":"t"}]', "NULL", "7"]
+    broken = ['{"id":"t"', "[]", '[{"id":"t"}]', "NULL", "7", " ", "\n"]
     cases = {
         '{"id":"t","action":"A","state":"S","worker":"1"}': ("ok", "t", "A", "S", "1"),
         "{id: 't', 'state': \"S\"}": ("ok", "t", None, "S", None),
@@ -144,7 +146,7 @@ def test_json_dialect(spark):
         '{"id":"a","id":"b","state":"S","state":null}': ("ok", "b", None, None, None),
         '{"id":12,"state":true,"action":"\\u003c\\n"}': ("ok", "12", "<\n", "true", None),
         b'{"id":"\xff"}': ("ok", "�", None, None, None),
-        **dict.fromkeys([None, "", " ", "null", " null\n"], ("null", *[None] * 4)),
+        **dict.fromkeys([None, "", "null", " null\n"], ("null", *[None] * 4)),
         **dict.fromkeys(broken, ("malformed", *[None] * 4)),
     }
     decoded = decode_json(topic(spark, *map(record, cases)), TASK)
@@ -152,6 +154,36 @@ def test_json_dialect(spark):
     assert [row[1:] for row in found] == list(cases.values())
 
 
+@pytest.mark.parametrize("schema", [STATUS, STATUS_OUTLINE, "id string, state string"])
+def test_readers_agree_on_what_is_an_object(spark, schema):
+    misfits = ['"x"', "7", '{"id":"inner"}', '[7, {"id":"inner","state":"inner"}]']
+    objects = [f'{{"id":"b","tasks":{tasks},"state":"OK"}}' for tasks in misfits]
+    decoded = decode_json(topic(spark, *map(record, [*objects, '{"tasks":"x"', " "])), schema)
+    found = rows(decoded, "offset_no", "verdict", "payload.id", "payload.state")
+    assert [row[1:] for row in found] == [("ok", "b", "OK")] * 4 + [("malformed", None, None)] * 2
+
+
+@pytest.mark.parametrize(
+    ("schema", "cases"),
+    [
+        (
+            "array<struct<id: string>>",
+            {"[]": [], "[{id: 1}, null]": [{"id": "1"}, None], " {'id': 'a'}": [{"id": "a"}]},
+        ),
+        ("map<string, array<int>>", {"{}": [], '{"": [1, null]}': [("", [1, None])]}),
+        ("array<int>", {"[1, 2]": [1, 2]}),
+    ],
+)
+def test_lists_and_maps_are_decoded_whole_or_not_at_all(spark, schema, cases):
+    # The broken payloads are made up for this test.
+    expected = {text: ("ok", value) for text, value in cases.items()}
+    expected |= dict.fromkeys([None, "", "null"], ("null", None))
+    expected |= dict.fromkeys([" ", "[{}, 7]", "[[]]", "[{}", '{"a":[1]', "x"], ("malformed", None))
+    decoded = decode_json(topic(spark, *map(record, expected)), schema)
+    found = rows(decoded, "offset_no", "verdict", "payload")
+    assert [row[1:] for row in found] == list(expected.values())
+
+
 def test_written_json_has_no_null_fields(spark):
     values = [{"a": "", "b": None}, {"a": None, "b": None}, None]
     written = evaluate(spark, "struct<a: string, b: string>", json_bytes, values)

@@ -15,7 +15,8 @@ from millrace.operators.keyed import first_per_key, last_per_key, top_per_key
 from millrace.operators.percentiles import exact_percentiles
 from millrace.operators.running import BEFORE, WHOLE_KEY, Running, as_of, running, with_previous
 from millrace.operators.skew import MIN_HOT_ROWS_SETTING, hot_pieces
-from tests.support import frame, physical_plan, rows, session_settings
+from millrace.session import session_settings
+from tests.support import frame, physical_plan, rows
 
 KEYED = "key string, at int, value bigint"
 NO_SHORTCUTS = {
