@@ -7,14 +7,16 @@ from millrace.operators.counts import (
     BAD_LENGTH,
     NO_KEY,
     count_records,
-    current_counts,
     decode_counts,
     fold_counts,
     live,
 )
+from millrace.operators.keyed import last_per_key
 from millrace.operators.words import count_tokens
 from millrace.protocol import COUNT_TOPIC
+from millrace.schemas import LOG_ORDER
 from millrace.sources.rejects import Rejects
+from millrace.sources.scratch import cached
 from millrace.sources.tables import Table, TableSpec
 from millrace.sources.topics import TopicLog
 
@@ -70,11 +72,17 @@ def restore_counts(
     """Recover counts from their changelog, add new lines, and publish the counts that changed.
 
     A sum beyond 64 bits is null in the table. It is not published, since null would be a delete.
+    A word that the changelog knows stays in the partition of its winning record.
     """
-    restored = current_counts(changelog).withColumnRenamed("cnt", "restored_cnt")
+    records = decode_counts(changelog).where(F.col("verdict") != NO_KEY)
+    is_usable = (F.col("verdict") != BAD_LENGTH).alias("is_usable")
+    changes = records.select("word", is_usable, *LOG_ORDER, F.col("cnt").alias("restored_cnt"))
+    restored = last_per_key(changes, ["word"], ["is_usable", *LOG_ORDER])
     added = count_tokens(lines).withColumnRenamed("cnt", "added_cnt")
     both = restored.join(added, "word", "full").fillna({"added_cnt": 0})
-    table.replace(
-        both.withColumn("cnt", F.try_add(F.coalesce("restored_cnt", F.lit(0)), "added_cnt"))
-    )
-    log.append(count_records(live(table.read()).where(F.col("added_cnt") > 0), topic))
+    both = both.where(F.isnotnull("restored_cnt") | (F.col("added_cnt") > 0))
+    total = F.try_add(F.coalesce("restored_cnt", F.lit(0)), "added_cnt")
+    with cached(both.withColumn("cnt", total)) as summed:
+        table.replace(summed)
+        changed = live(summed).where(F.col("added_cnt") > 0)
+        log.append(count_records(changed, topic, partition=F.col("partition_no")))

@@ -30,10 +30,10 @@ FOLDED_COUNTS = TableSpec(
 )
 
 
-def count_records(counts: DataFrame, topic: str = COUNT_TOPIC, **order) -> DataFrame:
-    """Encode ``word`` and ``cnt`` as changelog records; ``order`` is as for ``new_records``."""
+def count_records(counts: DataFrame, topic: str = COUNT_TOPIC, **placing) -> DataFrame:
+    """Encode ``word`` and ``cnt`` as changelog records; ``placing`` is as for ``new_records``."""
     value = long_to_bytes(F.col("cnt"))
-    return new_records(counts, topic=F.lit(topic), key=F.col("word"), value=value, **order)
+    return new_records(counts, topic=F.lit(topic), key=F.col("word"), value=value, **placing)
 
 
 def decode_counts(records: DataFrame) -> DataFrame:

@@ -16,6 +16,10 @@ REPLY_LOG = "replies"
 RETURN_SUFFIX = "_return"
 TASK_REPLY_TOPIC = STATUS_TOPIC + RETURN_SUFFIX
 PRIVATE_TOPIC_PREFIX = "rpc-replies-"
+PRIVATE_TOPIC_PATTERN = PRIVATE_TOPIC_PREFIX + ".*"
+# Default names of the reply topic that callers share, and of the one that gathers private topics.
+SHARED_REPLY_TOPIC = "inbox-batch"
+COLLECTED_REPLY_TOPIC = "inbox-collected"
 
 # Routing headers, and the return topic that asks for no reply.
 RETURN_TOPIC_HEADER = "return_topic"

@@ -43,8 +43,9 @@ class BrokerLog:
     def read(self) -> DataFrame:
         return from_connector(self.spark.read.load(format=_FORMAT, **self._read_options()))
 
-    def stream(self) -> DataFrame:
-        return from_connector(self.spark.readStream.load(format=_FORMAT, **self._read_options()))
+    def stream(self, pattern: str | None = None) -> DataFrame:
+        options = self._read_options(pattern)
+        return from_connector(self.spark.readStream.load(format=_FORMAT, **options))
 
     def append(self, records: DataFrame, token: str | None = None) -> None:
         if SEQUENCE in records.columns:
@@ -55,7 +56,7 @@ class BrokerLog:
 
     def mirror(self, records: DataFrame, token: str | None = None) -> None:
         in_order = records.repartition("topic", "partition_no").sortWithinPartitions(*POSITION)
-        self.send(to_connector(in_order))
+        self.send(to_connector(in_order.drop("partition_no")))
 
     def send(self, rows: DataFrame) -> None:
         """Hand rows in the connector's columns to the broker."""
@@ -64,9 +65,9 @@ class BrokerLog:
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
-    def _read_options(self) -> dict[str, str]:
+    def _read_options(self, pattern: str | None = None) -> dict[str, str]:
         return {
-            "subscribe": ",".join(self.topics),
+            **({"subscribePattern": pattern} if pattern else {"subscribe": ",".join(self.topics)}),
             "startingOffsets": "earliest",
             "includeHeaders": "true",
             **self._connection(),
@@ -82,8 +83,10 @@ def from_connector(rows: DataFrame) -> DataFrame:
 
 def to_connector(records: DataFrame) -> DataFrame:
     """Keep what a sender may set, under the connector's names."""
+    chosen = [F.col("partition_no").alias("partition")] if "partition_no" in records.columns else []
     return records.select(
         "topic",
+        *chosen,
         F.col("msg_key").alias("key"),
         F.col("msg_value").alias("value"),
         F.col("headers").cast("array<struct<key:string,value:binary>>"),

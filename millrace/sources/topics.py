@@ -27,6 +27,7 @@ def new_records(
     key: Column | None = None,
     headers: Column | None = None,
     ts: Column | None = None,
+    partition: Column | None = None,
     sequence: Sequence[str] = (),
     presorted: bool = False,
     origin: Sequence[str | Column] = (),
@@ -36,6 +37,8 @@ def new_records(
     Args:
         topic, value, key, headers: The record's content. Text is written as UTF-8.
         ts: The sending time; now by default.
+        partition: Where a key already lives. Other senders place keys by rules of their own, and
+            only a record in the same partition replaces theirs. Where it is null, the log chooses.
         sequence: Columns that order the records of one key. Without them no order is kept within
             one append, and no shuffle is needed.
         presorted: Whether each key's rows already come in that order, within and across Spark's
@@ -51,6 +54,8 @@ def new_records(
         value.cast("binary").alias("msg_value"),
         (absent if headers is None else headers).cast(HEADERS).alias("headers"),
     ]
+    if partition is not None:
+        columns.append(partition.cast("int").alias("partition_no"))
     if sequence:
         columns.append(F.struct(*sequence).alias(SEQUENCE, metadata={_PRESORTED: presorted}))
     if origin:
@@ -77,8 +82,12 @@ class TopicLog(Protocol):
     def read(self) -> DataFrame:
         """Every record, as a batch."""
 
-    def stream(self) -> DataFrame:
-        """Every record from the earliest on, as a stream."""
+    def stream(self, pattern: str | None = None) -> DataFrame:
+        """Every record from the earliest on, as a stream.
+
+        With a regular expression, those of all topics whose whole name matches it, including topics
+        that are made later.
+        """
 
     def append(self, records: DataFrame, token: str | None = None) -> DataFrame | None:
         """Add the result of :func:`new_records`; return only when all of it is stored."""
@@ -114,6 +123,10 @@ class FolderLog:
         reader = spark.read.schema(StructType([*ENVELOPE, *traced]))
         return reader.parquet(str(self.path), recursiveFileLookup=True)
 
+    def history(self) -> DataFrame:
+        """Every record, with the earlier ones that this log follows."""
+        return self.read() if self.follows is None else self.follows.unionByName(self.read())
+
     def subscribe(self, topics: Sequence[str]) -> DataFrame:
         """The records of some topics. A topic without records is no error."""
         self.check()
@@ -125,8 +138,8 @@ class FolderLog:
             stored = self.path.spark.read.parquet(str(self.path), recursiveFileLookup=True)
             require_envelope(stored.schema)
 
-    def stream(self) -> DataFrame:
-        """Every record from the earliest on, including those that are appended later."""
+    def stream(self, pattern: str | None = None) -> DataFrame:
+        """Every record from the earliest on, including later ones; or those of matching topics."""
         location = str(self.path)
         if self.path.is_file():
             # A file stream refuses the path of a single file, but takes a glob that matches one.
@@ -136,7 +149,10 @@ class FolderLog:
         reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
         # By default, files much older than the newest one seen would be passed over.
         reader = reader.option("maxFileAge", "36500d")
-        return reader.parquet(location, recursiveFileLookup=True)
+        records = reader.parquet(location, recursiveFileLookup=True)
+        if pattern:
+            return records.where(F.col("topic").rlike(rf"(?s)\A(?:{pattern})\z"))
+        return records
 
     def append(self, records: DataFrame, token: str | None = None) -> DataFrame:
         """Give new records positions behind all earlier ones, store them, and read them back.
@@ -176,6 +192,8 @@ class FolderLog:
         numbered = records.withColumn("offset_no", F.monotonically_increasing_id() + first_offset)
         route = F.when(F.isnull("msg_key"), F.col("offset_no")).otherwise(F.xxhash64("msg_key"))
         partition = F.pmod(route, F.lit(self.partitions)).cast("int")
+        if "partition_no" in records.columns:
+            partition = F.coalesce("partition_no", partition)
         return numbered.withColumn("partition_no", partition).select(_stored_schema(records).names)
 
     def _first_offset(self, batch: int) -> int:
