@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.times import utc_day
-from millrace.operators.words import count_words, word_occurrences
+from millrace.operators.words import word_occurrences
 from millrace.sources.tables import Table, TableSpec
 
 DAILY_VOCABULARY = TableSpec("day date, n_words bigint, sketch binary", keys=("day",))
@@ -61,9 +61,9 @@ class FrequencySummary:
     width: int = 1 << 16
 
     def build(self, lines: DataFrame) -> None:
-        """Replace the summary with one of these lines."""
-        spread = count_words(lines).select(F.explode(F.array(self._cells())).alias("cell"), "cnt")
-        self.cells.replace(spread.groupBy("cell").agg(F.sum("cnt").alias("cnt")))
+        """Replace the summary with one of these lines. Only each task's counters are shuffled."""
+        spread = word_occurrences(lines).select(F.explode(F.array(self._cells())).alias("cell"))
+        self.cells.replace(spread.groupBy("cell").agg(F.count("*").alias("cnt")))
 
     def estimate(self, asked: DataFrame) -> DataFrame:
         """Add ``est_cnt`` for each row's ``word``; null for a null word."""

@@ -1,7 +1,5 @@
 """Making new topics from existing ones: re-keying, compacting, de-duplicating and fanning out."""
 
-from itertools import batched
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,8 +17,6 @@ REKEYED_ORIGIN = "partition_no int, offset_no bigint"
 # A record that stands for several has their number as its origin.
 MERGED_ORIGIN = "n_records bigint"
 
-_WORKERS_PER_PASS = 1_000
-
 
 def rekey(records: DataFrame, log: TopicLog, topic: str, field: str = "id") -> None:
     """Copy JSON records to a topic keyed by one of their fields, in sending order per key.
@@ -67,13 +63,12 @@ def inboxes(path: SharedPath) -> BatchFolder:
 def deliver_to_workers(records: DataFrame, roster: DataFrame, deliveries: BatchFolder) -> None:
     """Give every enabled worker its own copy of every record.
 
-    Worker names go into the plan as literals, so the records are neither joined nor shuffled. A
-    roster too long for one plan is served in several passes.
+    Worker names go into the plan as one literal, so the records are neither joined nor shuffled,
+    and all deliveries appear in one atomic write.
     """
-    enabled = roster.where("enabled").select("worker").toLocalIterator()
-    for workers in batched((row.worker for row in enabled), _WORKERS_PER_PASS):
-        copies = fan_out(records, workers)
-        deliveries.append(copies.withColumn("inbox", F.concat(F.lit("worker-"), "worker")))
+    workers = [row.worker for row in roster.where("enabled").select("worker").collect()]
+    copies = fan_out(records, workers)
+    deliveries.append(copies.withColumn("inbox", F.concat(F.lit("worker-"), "worker")))
 
 
 def read_inbox(deliveries: BatchFolder, worker: str) -> DataFrame:

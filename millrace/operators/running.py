@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.operators.projection import evaluate_once
-from millrace.operators.skew import hot_pieces, shuffle_tasks
+from millrace.operators.skew import Sampler, hot_pieces, shuffle_tasks
 
 Frame = tuple[int, int]
 
@@ -55,13 +55,18 @@ class Running:
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    draw: Sampler | None = None,
+    **columns: Running,
 ) -> DataFrame:
     """Add running aggregates. ``order`` is ascending and must tell a key's rows apart.
 
     The input is read up to three times, so materialize it first if it is costly to compute.
+    ``draw`` is as for :func:`~millrace.operators.skew.hot_pieces`.
     """
-    pieces = hot_pieces(rows, keys, order)
+    pieces = hot_pieces(rows, keys, order, draw)
     if not pieces.num_rows:
         return _windowed(rows.repartition(*keys), keys, order, columns)
 

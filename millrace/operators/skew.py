@@ -1,6 +1,6 @@
 """Spreading work over tasks, and finding the keys that are too large for one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from millrace.sources.scratch import cached
 
+Sampler = Callable[[float], DataFrame]
+
 # Session setting: a key with fewer rows than this is never worth splitting. By default it rises
 # with the number of tasks, which keeps the samples of large jobs thin.
 MIN_HOT_ROWS_SETTING = "spark.millrace.skew.minHotRows"
@@ -37,19 +39,22 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def hot_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> pa.Table:
+def hot_pieces(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), draw: Sampler | None = None
+) -> pa.Table:
     """Plan how to cut the keys that exceed half a task's share of the rows; empty if none does.
 
     Returns one row per piece, in ascending order: the ``_key_hash``, and the values of ``order`` at
     which the piece starts. It comes from a sample whose size depends only on the number of tasks,
-    and it steers how work is spread, never what is computed.
+    and it steers how work is spread, never what is computed. ``draw`` may offer a cheaper way to
+    a given fraction of the rows than computing them all.
     """
     spark = rows.sparkSession
     tasks = shuffle_tasks(spark)
     by_default = max(_MIN_HOT_ROWS, _MIN_HOT_ROWS_PER_TASK * tasks)
     min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(by_default)))
     fraction = min(1.0, _SIGHTINGS / min_rows)
-    points = rows.select(*keys, *order).sample(fraction, seed=0)
+    points = draw(fraction) if draw else rows.select(*keys, *order).sample(fraction, seed=0)
     with cached(points.select(F.xxhash64(*keys).alias("_key_hash"), *order)) as drawn:
         n_drawn = drawn.count()
         if n_drawn < min_rows * fraction:

@@ -34,4 +34,8 @@ def count_words(lines: DataFrame, **labels: Column) -> DataFrame:
 
 def token_changelog(lines: DataFrame) -> DataFrame:
     """Every token with ``cnt``, how often it has been sent up to and including here."""
-    return running(tokenize(lines), ["word"], [*SENT_ORDER, "word_no"], cnt=Running.count())
+
+    def draw(fraction: float) -> DataFrame:
+        return tokenize(lines.select(*SENT_ORDER, "msg_value").sample(fraction, seed=0))
+
+    return running(tokenize(lines), ["word"], [*SENT_ORDER, "word_no"], draw, cnt=Running.count())

@@ -21,6 +21,7 @@ from millrace.sources.folders import BatchFolder
 from millrace.sources.scratch import materialize
 from millrace.sources.tables import Table, TableSpec
 from millrace.sources.topics import TopicLog
+from millrace.streaming.keyed_state import count_per_batch
 from millrace.streaming.reader import Reader
 
 HOURLY_COUNTS = TableSpec(
@@ -55,17 +56,15 @@ def publish_every_count(
     The updates follow from a word's new total and from how much of it the micro-batch added, so the
     occurrences themselves are neither numbered nor shuffled.
     """
-    totals = count_tokens(lines).withColumnRenamed("cnt", "total")
-    occurrences = tokenize(lines).select("word")
+    # A word has one row per micro-batch, and Spark merges that after its stored state.
+    counted = count_per_batch(tokenize(lines), "word").groupBy("word")
+    raised = counted.agg(F.sum("count").alias("total"), F.last("count").alias("added"))
 
-    def write(batch: DataFrame, token: str) -> None:
-        raised = batch.groupBy("word").agg(
-            F.max("total").alias("total"), F.count_if(F.isnull("total")).alias("added")
-        )
-        updates = _spell_out(materialize(raised))
+    def write(changed: DataFrame, token: str) -> None:
+        updates = _spell_out(materialize(changed))
         log.append(count_records(updates, topic, sequence=["cnt"], presorted=True), token)
 
-    return reader.start(totals.unionByName(occurrences, allowMissingColumns=True), write, "update")
+    return reader.start(raised, write, "update")
 
 
 def store_word_counts(lines: DataFrame, store: Table, reader: Reader) -> StreamingQuery:
