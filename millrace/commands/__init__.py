@@ -28,11 +28,14 @@ COMMANDS = {
     "enrich-lines": counts.enrich_lines,
     "query-store": counts.query_store,
     "rewrite-states": tasks.rewrite_states,
+    "unpack-lists": tasks.unpack_lists,
     "list-tasks": tasks.list_tasks,
     "submit-tasks": tasks.submit_tasks,
     "serve-tasks": tasks.serve_tasks,
     "reply-once": tasks.reply_once,
     "roll-up": tasks.roll_up,
+    "restore-roll-up": tasks.restore_roll_up,
+    "publish-answers": tasks.publish_answers,
     "list-statuses": tasks.list_statuses,
     "watch-timeouts": tasks.watch_timeouts,
     "scatter-gather": tasks.scatter_gather,
@@ -44,10 +47,12 @@ COMMANDS = {
     "serve-requests": calls.serve_requests,
     "serve-typed": calls.serve_typed,
     "match-calls": calls.match_calls,
+    "collect-replies": calls.collect_replies,
     "call": calls.call,
     "retry-calls": calls.retry_calls,
     "resume": calls.resume,
     "reset-offsets": calls.reset_offsets,
+    "migrate": calls.migrate,
     "work-until-failure": calls.work_until_failure,
     "train-loss-model": calls.train_loss_model,
     "run": topics.run,

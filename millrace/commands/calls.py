@@ -5,21 +5,26 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame
 
-from millrace.commands.site import Site, or_fresh
-from millrace.functions.times import HOUR, SECOND
-from millrace.jobs import loss_model, messages, retries, takeover
+from millrace.commands.site import Site, or_fresh, topic_name
+from millrace.functions.times import SECOND
+from millrace.jobs import loss_model, messages, migration, retries, takeover
 from millrace.operators.handlers import python_attempt, python_handler
-from millrace.protocol import REPLY_LOG, REQUEST_LOG
+from millrace.protocol import COLLECTED_REPLY_TOPIC, PRIVATE_TOPIC_PATTERN, REPLY_LOG, REQUEST_LOG
 from millrace.schemas import COMMITS, OUTBOX, as_struct
 from millrace.streaming import consumers
-from millrace.streaming.matching import OUTCOMES, CallMatcher
+from millrace.streaming.matching import OUTCOMES, CallMatcher, current_outcomes
 
 
-def send_requests(site: Site, *, outbox: str, sink: str = REQUEST_LOG, run_id: str = "") -> None:
-    """Send an outbox to its topics: as calls where the sender waits, else as one-way requests."""
+def send_requests(
+    site: Site, *, outbox: str, sink: str = REQUEST_LOG, reply_topic: str = "", run_id: str = ""
+) -> None:
+    """Send an outbox to its topics: as calls where the sender waits, else as one-way requests.
+
+    Calls share the reply topic if one is given, and otherwise get one each.
+    """
     table, log, token = site.table(outbox, OUTBOX), site.log(sink), or_fresh(run_id)
     messages.send_requests(table, log, site.work.unsendable(), f"{token}/one-way")
-    messages.send_calls(table, log, site.work.unsendable(), token)
+    messages.send_calls(table, log, site.work.unsendable(), token, reply_topic)
 
 
 def serve_requests(
@@ -72,20 +77,43 @@ def match_calls(
     *,
     requests: str = REQUEST_LOG,
     replies: str = REPLY_LOG,
+    reply_pattern: str = "",
     window_seconds: int = 60,
-    grace_hours: int = 96,
+    lag_seconds: int = 60,
+    spread: int = 1,
     final: bool = False,
     reader_id: str = "match-calls",
 ) -> DataFrame:
-    """Store each call's reply or timeout once its grace is over; with --final, all at the end."""
-    outcomes = site.work.folder(reader_id, OUTCOMES)
-    grace = None if final else grace_hours * HOUR
-    matcher = CallMatcher(outcomes, site.reader(reader_id), window_seconds * SECOND, grace)
-    site.run(matcher.watch(site.source(requests).stream(), site.source(replies).stream()), final)
-    return outcomes.read()
+    """Store each call's reply as it comes, or its timeout, and list the current outcomes.
+
+    A timeout waits for the window and the replies' lag on the wall clock, unless --final is given.
+    """
+    outcomes, window = site.work.folder(reader_id, OUTCOMES), window_seconds * SECOND
+    CallMatcher(window, site.patience(window + lag_seconds * SECOND, final), spread).start(
+        site.source(requests).stream(),
+        site.source(replies).stream(reply_pattern),
+        outcomes,
+        site.reader(reader_id),
+    ).awaitTermination()
+    return current_outcomes(outcomes.read())
 
 
-def call(site: Site, *, outbox: str, handler: str, run_id: str = "") -> DataFrame:
+def collect_replies(
+    site: Site,
+    *,
+    source: str = REPLY_LOG,
+    pattern: str = PRIVATE_TOPIC_PATTERN,
+    sink: str = COLLECTED_REPLY_TOPIC,
+    reader_id: str = "collect-replies",
+) -> None:
+    """Gather all topics whose name matches a pattern in one topic keyed by correlation id."""
+    replies, reader = site.source(source).stream(pattern), site.reader(reader_id)
+    consumers.collect_replies(replies, site.log(sink), reader, topic_name(sink)).awaitTermination()
+
+
+def call(
+    site: Site, *, outbox: str, handler: str, reply_topic: str = "", run_id: str = ""
+) -> DataFrame:
     """Make an outbox's calls through the workspace's folders, and return the handler's answers."""
     return messages.make_calls(
         site.table(outbox, OUTBOX),
@@ -94,6 +122,7 @@ def call(site: Site, *, outbox: str, handler: str, run_id: str = "") -> DataFram
         site.work.log(REPLY_LOG, partitions=site.partitions),
         site.work.unsendable(),
         or_fresh(run_id),
+        reply_topic,
     )
 
 
@@ -128,10 +157,22 @@ def reset_offsets(
     return takeover.reset_offsets(records, site.table(commits, COMMITS), since, commit_log)
 
 
+def migrate(site: Site, *, commits: str, sink: str, source: str = REQUEST_LOG) -> DataFrame:
+    """Move topics to an empty folder with offsets from 0, and list the translated commits."""
+    commit_log = site.work.folder(f"{topic_name(sink)}-commits", migration.MOVED_COMMITS)
+    records, old_commits = site.source(source).read(), site.table(commits, COMMITS)
+    migration.migrate_topics(records, old_commits, site.work.log(sink), commit_log)
+    return commit_log.read()
+
+
 def work_until_failure(
     site: Site, *, handler: str, source: str = REQUEST_LOG, sink: str = REPLY_LOG
 ) -> DataFrame:
-    """Answer and commit each partition up to the first request on which the handler raises."""
+    """Answer and commit each partition up to the first request on which the handler raises.
+
+    The handler must have no side effects: it runs on all requests at once, also on those behind a
+    failure. For one that has some, use serve-requests with --dead-letters.
+    """
     return takeover.work_until_failure(
         site.source(source).read(),
         python_attempt(resolve_name(handler)),

@@ -3,6 +3,7 @@
 import logging
 import uuid
 from dataclasses import KW_ONLY, dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,7 +13,6 @@ from millrace.sources.rejects import Rejects
 from millrace.sources.scratch import is_local
 from millrace.sources.topics import TopicLog
 from millrace.streaming.reader import Reader
-from millrace.streaming.waiting import WaitingStream
 from millrace.workspace import Workspace
 
 LOCAL_ROOT = "millrace-data"
@@ -76,14 +76,11 @@ class Site:
     def rejects(self, name: str) -> Rejects:
         return self.work.rejects(name, self.strict)
 
-    def run(self, job: WaitingStream, final: bool) -> None:
-        """Run a job that waits for things; ``final`` says that no more input will come."""
+    def patience(self, wait: timedelta, final: bool) -> timedelta:
+        """How long a stream waits for what is missing; ``final`` says that no more will come."""
         if final and self.follow:
             raise ValueError("a stream that is followed has no final record")
-        if final:
-            job.run_to_end()
-        else:
-            job.start().awaitTermination()
+        return timedelta(0) if final else wait
 
 
 def topic_name(log_name: str) -> str:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from millrace.commands.site import Site, or_fresh, topic_name
 from millrace.functions.times import DAY, SECOND
 from millrace.jobs import tasks as jobs
-from millrace.operators.rollup import PAGES, RollUp, published_statuses
+from millrace.operators.rollup import RollUp, published_statuses
 from millrace.protocol import (
     CHANGED,
     QUORUM,
@@ -118,15 +118,64 @@ def watch_timeouts(
     replies: str = TASK_REPLY_TOPIC,
     sink: str = ALERT_TOPIC,
     timeout_seconds: int = 60,
+    lag_seconds: int = 60,
     quorum: int = QUORUM,
     final: bool = False,
     reader_id: str = "watch-timeouts",
 ) -> None:
-    """Publish alerts for tasks that miss their quorum; with --final, for the newest ones too."""
-    monitor = TimeoutMonitor(
-        site.log(sink), site.reader(reader_id), timeout_seconds * SECOND, quorum, topic_name(sink)
-    )
-    site.run(monitor.watch(site.source(statuses).stream(), site.source(replies).stream()), final)
+    """Publish alerts for tasks that miss their quorum.
+
+    An alert waits for the timeout and the replies' lag on the wall clock, unless --final is given.
+    """
+    timeout = timeout_seconds * SECOND
+    patience = site.patience(timeout + lag_seconds * SECOND, final)
+    TimeoutMonitor(timeout, patience, quorum, topic_name(sink)).start(
+        site.source(statuses).stream(),
+        site.source(replies).stream(),
+        site.log(sink),
+        site.reader(reader_id),
+    ).awaitTermination()
+
+
+def restore_roll_up(
+    site: Site,
+    *,
+    statuses: str = STATUS_TOPIC,
+    replies: str = TASK_REPLY_TOPIC,
+    quorum: int = QUORUM,
+    store: str = "restored-roll-ups",
+) -> DataFrame:
+    """Recover each task from its last published status, add newer replies, and publish the news."""
+    table = site.work.table(store, jobs.RESTORED_ROLLUPS)
+    rollup = RollUp(quorum, topic_name(statuses))
+    published, answered = site.source(statuses).read(), site.source(replies).read()
+    jobs.restore_rollups(published, answered, table, site.log(statuses), rollup)
+    return table.read()
+
+
+def unpack_lists(
+    site: Site,
+    *,
+    sink: str,
+    source: str = TASK_INPUT_TOPIC,
+    schema: str = f"array<{TASK.simpleString()}>",
+    reader_id: str = "unpack-lists",
+) -> None:
+    """Copy a topic of JSON lists to one with a record per entry. The list's schema is DDL."""
+    streams.unpack_lists(
+        site.source(source).stream(),
+        schema,
+        site.log(sink),
+        site.rejects(reader_id),
+        site.reader(reader_id),
+        topic_name(sink),
+    ).awaitTermination()
+
+
+def publish_answers(site: Site, *, sink: str, source: str = TASK_REPLY_TOPIC) -> DataFrame:
+    """Publish each task's reply states as a JSON map by worker, and list what that topic holds."""
+    jobs.publish_answer_maps(site.source(source).read(), site.log(sink), topic_name(sink))
+    return jobs.read_answer_maps(site.source(sink).read())
 
 
 def scatter_gather(
@@ -136,9 +185,8 @@ def scatter_gather(
     statuses, replies = (
         site.work.log(name, partitions=site.partitions) for name in (STATUS_TOPIC, TASK_REPLY_TOPIC)
     )
-    table, pages = site.table(orders, TASK_ORDERS), site.work.table("scatter-gather", PAGES)
-    token = or_fresh(run_id)
-    jobs.scatter_gather(table, statuses, replies, pages, token, workers.split(","), quorum)
+    table, token = site.table(orders, TASK_ORDERS), or_fresh(run_id)
+    jobs.scatter_gather(table, statuses, replies, token, workers.split(","), quorum)
     return published_statuses(statuses.read()).select("id", "state", "action", "n_tasks")
 
 

@@ -1,7 +1,7 @@
 """Sending an outbox table: as plain messages, keyed messages, one-way requests or calls.
 
-An outbox is exported at least once, so every job here sends each ``message_id`` once. A ``token``
-names the piece of work; running a job again with the same token sends nothing twice.
+An outbox is exported at least once, so it can hold copies of a row, of which every job here sends
+one. A ``token`` names the piece of work; a job that is run again with it sends nothing twice.
 """
 
 from pyspark.sql import DataFrame
@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from millrace.functions.headers import header_list
 from millrace.functions.ids import stable_uuid
 from millrace.functions.text import utf8
-from millrace.operators.calls import match_replies
+from millrace.operators.calls import ROUTE, calls, routed_replies
 from millrace.operators.handlers import Handler, text_replies
+from millrace.operators.keyed import first_per_key
 from millrace.protocol import (
     CORRELATION_HEADER,
     MESSAGE_TOPIC,
@@ -56,18 +57,24 @@ def send_requests(
 
 
 def send_calls(
-    outbox: DataFrame, log: TopicLog, unsendable: BatchFolder, token: str
+    outbox: DataFrame,
+    log: TopicLog,
+    unsendable: BatchFolder,
+    token: str,
+    reply_topic: str | None = None,
 ) -> DataFrame | None:
-    """Send the messages whose sender waits, each with a correlation id and its own reply topic.
+    """Send the messages whose sender waits, each with a correlation id and a return topic.
 
-    The id follows from the token and the message id, so a call keeps it when work is redone.
+    That is ``reply_topic`` if one is given, and else a new topic for every call. The id follows
+    from the token and the message id, so a call keeps it when work is redone.
     """
     waiting = _addressed(outbox.where("wants_reply"), unsendable, token)
     messages = waiting.withColumn("call_id", stable_uuid(f"calls/{token}", F.col("message_id")))
+    private_topic = F.concat(F.lit(PRIVATE_TOPIC_PREFIX), "call_id")
     headers = header_list(
         {
             CORRELATION_HEADER: F.col("call_id"),
-            RETURN_TOPIC_HEADER: F.concat(F.lit(PRIVATE_TOPIC_PREFIX), "call_id"),
+            RETURN_TOPIC_HEADER: F.lit(reply_topic) if reply_topic else private_topic,
         }
     )
     return log.append(_message_records(messages, topic=F.col("topic"), headers=headers), token)
@@ -80,23 +87,42 @@ def make_calls(
     replies: FolderLog,
     unsendable: BatchFolder,
     token: str,
+    reply_topic: str | None = None,
 ) -> DataFrame:
-    """Send calls, answer them with the handler, and pair each message with its stored answer."""
-    sent = send_calls(outbox, requests, unsendable, token)
+    """Send calls, answer them with the handler, and pair each message with its stored answer.
+
+    A shared ``reply_topic`` is read from its earliest record, passing over other callers' replies.
+    Every id is new and is answered once, so the pairing is a plain join.
+    """
+    sent = send_calls(outbox, requests, unsendable, token, reply_topic)
     answers = replies.append(text_replies(sent, handler), f"{token}/replies")
-    return match_replies(sent, answers).select(
+    if reply_topic:
+        answers = replies.history().where(F.col("topic") == reply_topic)
+    found = routed_replies(answers).select(
+        *ROUTE,
+        utf8("msg_value").alias("reply_text"),
+        F.col("partition_no").alias("reply_partition_no"),
+        F.col("offset_no").alias("reply_offset_no"),
+    )
+    if reply_topic:
+        # Other callers may reuse an id without end, so their replies are thinned out in each task.
+        found = first_per_key(found, ROUTE, ["reply_offset_no", "reply_partition_no"])
+    paired = calls(sent).join(found, list(ROUTE), "left")
+    return paired.select(
         "origin.message_id",
         "topic",
         "correlation_id",
         "return_topic",
         utf8("msg_value").alias("request_text"),
-        "answered",
+        F.isnotnull("reply_offset_no").alias("answered"),
         "reply_text",
+        "reply_partition_no",
+        "reply_offset_no",
     )
 
 
 def _once(outbox: DataFrame) -> DataFrame:
-    return outbox.dropDuplicates(["message_id"])
+    return outbox.distinct()
 
 
 def _addressed(outbox: DataFrame, unsendable: BatchFolder, token: str | None) -> DataFrame:

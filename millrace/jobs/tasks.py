@@ -5,27 +5,27 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
+from millrace.functions.codecs import json_bytes, json_text
 from millrace.functions.ids import stable_uuid
 from millrace.functions.text import utf8
 from millrace.functions.times import DAY, shift
 from millrace.operators.keyed import last_per_key
-from millrace.operators.payloads import MALFORMED, decode_json
-from millrace.operators.rollup import RollUp
+from millrace.operators.payloads import MALFORMED, decode_json, json_objects
+from millrace.operators.rollup import RollUp, gather_replies
 from millrace.operators.tasks import (
     ASSIGNMENT,
     initial_statuses,
     quorum_state,
     read_replies,
     read_statuses,
-    status_changes,
     worker_replies,
 )
-from millrace.protocol import DEFAULT_ACTION, INITIAL, OK, QUORUM, STATUS_TOPIC, WORKERS
-from millrace.schemas import ENVELOPE, LOG_ORDER, SENT_ORDER, STATUS, strings
+from millrace.protocol import DEFAULT_ACTION, INITIAL, OK, PENDING, QUORUM, STATUS_TOPIC, WORKERS
+from millrace.schemas import ENVELOPE, LOG_ORDER, SENT_ORDER, STATUS, TASK, strings
 from millrace.sources.rejects import Rejects
-from millrace.sources.scratch import materialize
+from millrace.sources.scratch import cached, materialize
 from millrace.sources.tables import Table, TableSpec
 from millrace.sources.topics import FolderLog, TopicLog, new_records
 
@@ -38,6 +38,12 @@ CURRENT_STATUSES = TableSpec(
     StructType([*strings("key_text"), *STATUS, ENVELOPE["partition_no"], ENVELOPE["offset_no"]]),
     keys=("key_text",),
 )
+RESTORED_ROLLUPS = TableSpec(
+    "id string, n_restored bigint, n_added bigint, state string, "
+    f"tasks array<{TASK.simpleString()}>, last_added_at timestamp, partition_no int",
+    keys=("id",),
+)
+ANSWER_MAP = "map<string, array<string>>"
 
 
 def submit_tasks(orders: DataFrame, log: TopicLog, token: str, topic: str = STATUS_TOPIC) -> None:
@@ -53,7 +59,6 @@ def scatter_gather(
     orders: DataFrame,
     statuses: FolderLog,
     replies: FolderLog,
-    pages: Table,
     token: str,
     workers: Sequence[str] = WORKERS,
     quorum: int = QUORUM,
@@ -66,8 +71,12 @@ def scatter_gather(
     submissions = _submitted(orders, F.col("order_id").cast("string"), STATUS_TOPIC)
     submitted = statuses.append(submissions, f"{token}/submit")
     answers = replies.append(_answers(submitted, workers), f"{token}/answer")
-    gathered = materialize(_whole_replies(answers))
-    RollUp.every_reply(quorum=quorum).publish(gathered, pages, statuses, f"{token}/roll-up")
+    # Replies that earlier runs left on the topic count too, but have had their statuses.
+    first, last = answers.agg(F.min("offset_no"), F.max("offset_no")).first()
+    known = _whole_replies(replies.read().where(F.col("offset_no") <= F.lit(last)))
+    arrived = known.withColumn("arrival", F.col("offset_no") >= F.lit(first))
+    gathered = gather_replies(arrived, current=F.lit(True))
+    RollUp.every_reply(quorum=quorum).publish(gathered, statuses, f"{token}/roll-up")
 
 
 def replay_task_loop(
@@ -75,27 +84,29 @@ def replay_task_loop(
     old_replies: DataFrame,
     statuses: FolderLog,
     replies: FolderLog,
-    pages: Table,
     workers: Sequence[str] = WORKERS,
     quorum: int = QUORUM,
 ) -> DataFrame:
     """Start workers and roll-up afresh on existing topics and let them feed each other.
 
-    New records go to the two logs, and ``pages`` is the roll-up's state, which starts out empty.
-    The loop ends when a pass writes no record. Returns each task's old and new replies and the
-    state that they add up to.
+    New records go to the two logs. The loop ends when a pass writes no record. Returns each task's
+    old and new replies and the state that they add up to.
     """
 
-    def stored(records: DataFrame, is_old: bool) -> DataFrame:
-        return materialize(_whole_replies(records)).withColumn("is_old", F.lit(is_old))
+    def stored(records: DataFrame, is_old: bool, arrival: int) -> DataFrame:
+        marks = {"is_old": F.lit(is_old), "arrival": F.lit(arrival)}
+        return materialize(_whole_replies(records)).withColumns(marks)
 
-    def answer(status_records: DataFrame) -> DataFrame:
-        return stored(replies.append(_answers(status_records, workers)), is_old=False)
+    def answer(status_records: DataFrame, arrival: int) -> DataFrame:
+        return stored(replies.append(_answers(status_records, workers)), False, arrival)
 
-    everything = uncounted = stored(old_replies, is_old=True).unionByName(answer(old_statuses))
+    turn = 0
+    everything = uncounted = stored(old_replies, True, turn).union(answer(old_statuses, turn))
     while not uncounted.isEmpty():
-        uncounted = answer(RollUp(quorum=quorum).publish(uncounted, pages, statuses))
-        everything = everything.unionByName(uncounted)
+        rollups = RollUp(quorum=quorum).publish(gather_replies(everything, F.lit(turn)), statuses)
+        turn += 1
+        uncounted = answer(rollups, turn)
+        everything = everything.union(uncounted)
 
     return (
         everything.groupBy("id")
@@ -108,38 +119,99 @@ def replay_task_loop(
     )
 
 
+def restore_rollups(
+    statuses: DataFrame, replies: DataFrame, table: Table, log: TopicLog, rollup: RollUp = RollUp()
+) -> None:
+    """Recover a roll-up whose state and older replies are gone, from what it last published.
+
+    Each task continues its last roll-up with the replies sent after that. The table gets every
+    task, and the log a status for those that gained replies, in the partition of the old status.
+    """
+    rollups = read_statuses(statuses, "tasks").where(F.col("state").isin(PENDING, OK))
+    restored = last_per_key(rollups, ["id"], LOG_ORDER).select(
+        "id", F.coalesce("tasks", F.array()).alias("restored"), "ts", "partition_no"
+    )
+    entry = F.struct(*SENT_ORDER, F.struct(*TASK.names).alias("task"))
+    gathered = _whole_replies(replies).groupBy("id").agg(F.collect_list(entry).alias("entries"))
+    later = F.filter("entries", lambda reply: F.isnull("ts") | (reply.ts > F.col("ts")))
+    both = restored.join(gathered, "id", "full")
+    both = both.withColumn("added", F.coalesce(F.sort_array(later), F.array()))
+    tasks = F.concat(F.coalesce("restored", F.array()), "added.task")
+    recovered = {
+        "n_restored": F.array_size("restored").cast("long"),
+        "n_added": F.array_size("added").cast("long"),
+        "state": quorum_state(F.array_size(tasks), rollup.quorum),
+        "tasks": tasks,
+        "last_added_at": F.array_max("added.ts"),
+    }
+    changed = table.replace(both.withColumns(recovered)).where(F.col("n_added") > 0)
+    fragments, sent = F.transform("tasks", json_text), F.col("last_added_at")
+    log.append(rollup.records(changed, fragments, sent, partition=F.col("partition_no")))
+
+
+def publish_answer_maps(replies: DataFrame, log: TopicLog, topic: str) -> None:
+    """Publish, keyed by task id, a JSON map from each worker to its reply states in order."""
+    named = read_replies(replies, "state", "worker").where(F.isnotnull("worker"))
+    states = F.sort_array(F.collect_list(F.struct(*SENT_ORDER, "state")))["state"]
+    lists = named.groupBy("id", "worker").agg(states.alias("states"))
+    answers = F.map_from_entries(F.sort_array(F.collect_list(F.struct("worker", "states"))))
+    maps = lists.groupBy("id").agg(json_bytes(answers).alias("answers"))
+    log.append(new_records(maps, topic=F.lit(topic), key=F.col("id"), value=F.col("answers")))
+
+
+def read_answer_maps(records: DataFrame, schema: DataType | str = ANSWER_MAP) -> DataFrame:
+    """One row for each entry of each worker's list in a topic of answer maps."""
+    lists = json_objects(records, schema).select(
+        utf8("msg_key").alias("id"),
+        F.size("payload").alias("n_workers"),
+        F.explode("payload").alias("worker", "states"),
+    )
+    entries = lists.select("*", F.posexplode("states").alias("place", "state"))
+    entry_no = (F.col("place") + 1).alias("entry_no")
+    return entries.select("id", "worker", entry_no, "state", "n_workers")
+
+
 def fold_statuses(records: DataFrame, table: Table, rejects: Rejects) -> None:
-    """Replace a table with each record key's latest status, leaving out deleted keys."""
-    changes = status_changes(rejects.screen(decode_json(records, STATUS), MALFORMED))
-    by_text = changes.select(utf8("msg_key").alias("key_text"), "payload", *LOG_ORDER)
-    latest = last_per_key(by_text, ["key_text"], LOG_ORDER).where(F.isnotnull("payload"))
-    statuses = latest.select("key_text", "payload.*", *LOG_ORDER)
-    table.replace(statuses.withColumn("tasks", F.coalesce("tasks", F.array())))
+    """Replace a table with each record key's latest status, leaving out deleted keys.
+
+    Malformed records go through the fold as groups of one, so that the topic is parsed only once.
+    """
+    is_malformed = F.col("verdict") == MALFORMED
+    rejected = F.when(is_malformed, F.struct(*ENVELOPE.names, "verdict")).alias("rejected")
+    decoded = decode_json(records, STATUS).where(is_malformed | F.isnotnull("msg_key"))
+    changes = decoded.select(utf8("msg_key").alias("key_text"), rejected, "payload", *LOG_ORDER)
+    with cached(last_per_key(changes, ["key_text", "rejected"], LOG_ORDER)) as latest:
+        rejects.screen(latest.select("rejected.*"), MALFORMED)
+        statuses = latest.where(F.isnotnull("payload")).select("key_text", "payload.*", *LOG_ORDER)
+        table.replace(statuses.withColumn("tasks", F.coalesce("tasks", F.array())))
 
 
 def expire_statuses(records: DataFrame, log: TopicLog, retention: timedelta = 7 * DAY) -> None:
-    """Publish a delete for each key that is OK and has had no status for ``retention`` or longer.
+    """Publish deletes for each key that is OK and has had no status for ``retention`` or longer.
 
     Tasks never close by themselves, so every table made from the topic would grow forever. Age is
-    measured against the topic's newest record. ``log`` must continue the offsets of ``records``.
+    measured against the topic's newest record. Compaction works within partitions, so each one that
+    holds the key gets a delete. ``log`` must continue the offsets of ``records``.
     """
-    changes = status_changes(decode_json(records, strings("state")))
-    keys = last_per_key(
-        changes.select("topic", "msg_key", "payload.state", "ts", *LOG_ORDER),
-        ["topic", "msg_key"],
-        LOG_ORDER,
-        n_records=F.count("*"),
-        last_status_at=F.max("ts"),
+    is_usable = F.col("verdict") != MALFORMED
+    keyed = decode_json(records.where(F.isnotnull("msg_key")), strings("state"))
+    keys = keyed.groupBy("topic", "msg_key").agg(
+        F.max(F.when(is_usable, F.struct(*LOG_ORDER, "payload.state")))["state"].alias("state"),
+        F.count_if(is_usable).alias("n_records"),
+        F.max(F.when(is_usable, F.col("ts"))).alias("last_status_at"),
+        F.collect_set("partition_no").alias("partitions"),
     )
     is_idle = shift("last_status_at", retention) <= records.agg(F.max("ts")).scalar()
+    expired = keys.where((F.col("state") == OK) & is_idle)
     log.append(
         new_records(
-            keys.where((F.col("state") == OK) & is_idle),
+            expired.withColumn("holder", F.explode("partitions")),
             topic=F.col("topic"),
             key=F.col("msg_key"),
             value=F.lit(None),
             # Stamped with the present, a delete would make everything in an archive look idle.
             ts=shift("last_status_at", retention),
+            partition=F.col("holder"),
             origin=["n_records", "last_status_at"],
         )
     )

@@ -1,13 +1,11 @@
 """Rolling worker replies up into task statuses.
 
-A status lists its task's replies in sending order, and a task never closes, so a reused id can
-gather more replies than fit in one record or one Spark task. The list is therefore kept in *pages*.
-An ordinary task has one page, and its status is a single record with the whole list. Beyond that,
-a status holds its current page and says in the header ``tasks_before`` how many replies the earlier
-pages hold; each of those was published in full under the same key. No reply is left out.
+Every published status holds its task's whole list of replies, in sending order. Each reply is
+turned into JSON where it is read and gathered within its Spark task before the shuffle, so all that
+is left to do in one place, even for a reused id, is to join the fragments.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -15,154 +13,122 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.arrays import list_length
-from millrace.functions.codecs import json_bytes
-from millrace.functions.headers import header_list, last_header
+from millrace.functions.codecs import json_text
 from millrace.functions.times import floor_time
-from millrace.operators.joins import SideTable
 from millrace.operators.keyed import last_per_key
 from millrace.operators.payloads import json_objects
+from millrace.operators.projection import evaluate_once
 from millrace.operators.running import Running, running
 from millrace.operators.tasks import quorum_state
 from millrace.protocol import QUORUM, STATUS_TOPIC
-from millrace.schemas import LOG_ORDER, SENT_ORDER, STATUS_OUTLINE, TASK, narrowed
-from millrace.sources.scratch import materialize
-from millrace.sources.tables import Table, TableSpec
+from millrace.schemas import LOG_ORDER, SENT_ORDER, STATUS_OUTLINE, TASK
+from millrace.sources.scratch import cached, materialize
 from millrace.sources.topics import TopicLog, new_records
 
-TASKS_BEFORE_HEADER = "tasks_before"
-
-# What a page keeps of a reply; the id is the page's own.
-_KEPT = narrowed(TASK, "action", "state", "worker")
-# A roll-up's state. ``changed`` marks the entries whose status the page's last write affected.
-PAGES = TableSpec(
-    "id string, tasks_before bigint, entries array<struct<"
-    f"ts: timestamp, partition_no: int, offset_no: bigint, task: {_KEPT.simpleString()}, "
-    "changed: boolean>>",
-    keys=("id", "tasks_before"),
-)
-
-# About a megabyte of JSON, which is as much as brokers take by default.
-_FULL_PAGE = 10_000
-# A feed repeats a page's replies in every update, so its pages are short.
-_FEED_PAGE = 32
+# The statuses of one task are written in chunks of so many, which different Spark tasks can take.
+_UPDATES_PER_CHUNK = 32
 
 
 @dataclass(frozen=True)
 class RollUp:
-    """Which statuses to publish. By default, only the latest one of each task.
+    """Which statuses to publish for new replies. By default, only the latest one of each task.
 
     Attributes:
-        page_size: The replies per page. It must stay the same for one table of pages.
-        merges: Given the times of two neighbouring replies, whether the update for the first is
-            merged into that for the second.
+        merges: Given the times of two new replies in a row, whether the update for the first is
+            merged into that for the second. Without it, all are.
+        max_status_bytes: A status that would be larger stops the job, naming its task. Set it to
+            the record size that the topic takes.
     """
 
     quorum: int = QUORUM
     topic: str = STATUS_TOPIC
-    page_size: int = _FULL_PAGE
-    merges: Callable[[Column, Column], Column] = lambda first, second: F.lit(True)
+    merges: Callable[[Column, Column], Column] | None = None
+    max_status_bytes: int = 1 << 30
 
     @classmethod
-    def every_reply(cls, page_size: int = _FEED_PAGE, **settings) -> "RollUp":
+    def every_reply(cls, **settings) -> "RollUp":
         """One status after each reply."""
-        return cls(page_size=page_size, merges=lambda first, second: F.lit(False), **settings)
+        return cls(merges=lambda first, second: F.lit(False), **settings)
 
     @classmethod
-    def every(cls, interval: timedelta, page_size: int = _FEED_PAGE, **settings) -> "RollUp":
-        """One status for each interval of sending time in which a task got replies."""
+    def every(cls, interval: timedelta, **settings) -> "RollUp":
+        """One status for each interval of sending time for which a task has new replies."""
 
         def same_interval(first: Column, second: Column) -> Column:
             return floor_time(first, interval) == floor_time(second, interval)
 
-        return cls(page_size=page_size, merges=same_interval, **settings)
+        return cls(merges=same_interval, **settings)
 
     def publish(
-        self, replies: DataFrame, pages: Table, log: TopicLog, token: str | None = None
+        self, tasks: DataFrame, log: TopicLog, token: str | None = None
     ) -> DataFrame | None:
-        """Add replies to a table of :data:`PAGES` and append the statuses that change to a log.
-
-        A late reply changes every status after its place in the order; those are published again.
-        The replies are read more than once, so they should be cached or stored.
-        """
-        rows = replies.select(
-            "id",
-            *SENT_ORDER,
-            F.struct(*_KEPT.names).alias("task"),
-            F.lit(True).alias("is_new"),
-            F.lit(1).alias("n_replies"),
-        )
-        if pages.exists():
-            rows = rows.unionByName(materialize(self._earlier(replies, pages)))
-        return log.append(self._records(pages.upsert(self._paged(rows), token)), token)
+        """Append the statuses for tasks from :func:`gather_replies`.
 
-    def _earlier(self, replies: DataFrame, pages: Table) -> DataFrame:
-        """What the new replies' tasks already have.
-
-        A page that is full and ends before its task's first new reply stays as it is, and only an
-        entry without a ``task`` stands in for its size. The other pages are taken apart again.
+        Each builds on all replies that were counted before, however old the new ones are, so a
+        task's statuses only ever grow.
         """
-        first_new = replies.groupBy("id").agg(F.min(F.struct(*SENT_ORDER)).alias("first_new"))
-        touched = SideTable.of(first_new, ["id"])
-        last = F.element_at("entries", -1)
-        is_full = F.array_size("entries") == self.page_size
-        is_closed = is_full & (last.dropFields("task", "changed") < F.col("first_new"))
-        stand_in = F.array(last.withField("task", F.lit(None).cast(_KEPT)))
-
-        def reduce(stored: DataFrame) -> DataFrame:
-            own = touched.join(stored, spread_by=["tasks_before"], how="inner")
-            needed = F.when(is_closed, stand_in).otherwise(F.col("entries"))
-            return own.withColumn("entries", needed).drop("first_new")
-
-        entries = pages.read_reduced(reduce).select("id", F.inline("entries"))
-        return entries.select(
-            "id",
-            *SENT_ORDER,
-            "task",
-            F.lit(False).alias("is_new"),
-            F.when(F.isnull("task"), self.page_size).otherwise(1).alias("n_replies"),
-        )
-
-    def _paged(self, rows: DataFrame) -> DataFrame:
-        """Number each task's replies, then gather them page by page."""
-        so_far = {"n_tasks": Running.sum("n_replies"), "changed": Running.max("is_new")}
-        numbered = running(rows, ["id"], SENT_ORDER, **so_far).where(F.isnotnull("task"))
-        place = F.col("n_tasks") - 1
-        entries = F.sort_array(F.collect_list(F.struct(*SENT_ORDER, "task", "changed")))
-        paged = numbered.groupBy("id", (place - place % self.page_size).alias("tasks_before"))
-        return paged.agg(entries.alias("entries"))
-
-    def _records(self, pages: DataFrame) -> DataFrame:
-        """A record for each status to publish. The end of a page is never merged away."""
-        entries, length = F.col("entries"), F.col("length")
-
-        def length_if_published(entry: Column, index: Column) -> Column:
-            following = F.get(entries, index + 1)
-            is_merged = following.isNotNull() & self.merges(entry.ts, following.ts)
-            return F.when(entry.changed & ~is_merged, index + 1)
-
-        def whole_reply(entry: Column) -> Column:
-            return F.struct("id", *(entry.task[name].alias(name) for name in _KEPT.names))
-
-        lengths = F.array_compact(F.transform(entries, length_if_published))
-        updates = _in_order(pages).withColumn("length", F.explode(lengths))
-        updates = updates.withColumn("n_tasks", F.col("tasks_before") + length)
-        status = F.struct(
-            "id",
-            quorum_state(F.col("n_tasks"), self.quorum).alias("state"),
-            F.transform(F.slice(entries, F.lit(1), length), whole_reply).alias("tasks"),
-        )
-        continues = F.nullif(F.col("tasks_before"), F.lit(0)).cast("string")
+        if self.merges is None:
+            changed = tasks.where(F.exists("entries", lambda entry: entry.is_new))
+            sent = F.element_at("entries", -1).ts
+            return log.append(self.records(changed, F.col("entries.json"), sent), token)
+        with cached(self._chunks(tasks)) as chunks:
+            updates = chunks.orderBy("id", "chunk").withColumn("last", F.explode("lasts"))
+            so_far = F.filter("entries", lambda entry, at: ~entry.is_new | (at <= F.col("last")))
+            sent = F.get("entries", F.col("last")).ts
+            order = {"sequence": ["last"], "presorted": True}
+            return log.append(self.records(updates, so_far["json"], sent, **order), token)
+
+    def records(self, tasks: DataFrame, replies: Column, ts: Column, **placing) -> DataFrame:
+        """A status record for each ``id``, from a list of its replies as JSON texts."""
+        state = quorum_state(F.array_size(replies), self.quorum).alias("state")
+        opening = F.regexp_replace(json_text(F.struct("id", state)), r"\}\z", ',"tasks":[')
+        whole = F.concat(opening, F.array_join(replies, ",", "null"), F.lit("]}"))
+        complaint = F.format_string("the status of task %s is too large for one record", "id")
+        fits = F.octet_length("status") <= self.max_status_bytes
         return new_records(
-            updates,
+            evaluate_once(tasks, status=whole),
             topic=F.lit(self.topic),
             key=F.col("id"),
-            value=json_bytes(status),
-            headers=header_list({TASKS_BEFORE_HEADER: continues}),
-            ts=F.element_at(entries, length).ts,
-            sequence=["n_tasks"],
-            presorted=True,
+            value=F.when(fits, F.col("status")).otherwise(F.raise_error(complaint)),
+            ts=ts,
+            **placing,
         )
 
+    def _chunks(self, tasks: DataFrame) -> DataFrame:
+        """Each task with the ``lasts`` of a chunk: the places of the replies that get a status."""
+        placed = F.transform("entries", lambda e, at: e.withField("at", at).dropFields("json"))
+        new = F.col("new")
+
+        def place_if_published(entry: Column, index: Column) -> Column:
+            following = F.get(new, index + 1)
+            return F.when(following.isNull() | ~self.merges(entry.ts, following.ts), entry.at)
+
+        rows = evaluate_once(tasks, new=F.filter(placed, lambda entry: entry.is_new))
+        rows = evaluate_once(rows, lasts=F.array_compact(F.transform(new, place_if_published)))
+        first, size = F.lit(1), F.lit(_UPDATES_PER_CHUNK)
+        chunk = F.explode(F.sequence(first, F.greatest(first, F.array_size("lasts")), size))
+        chunks = rows.select("id", "entries", "lasts", chunk.alias("chunk"))
+        return chunks.withColumn("lasts", F.slice("lasts", F.col("chunk"), size))
+
+
+def gather_replies(
+    replies: DataFrame, current: Column | None = None, also_by: Sequence[str] = ()
+) -> DataFrame:
+    """Each ``id`` with the ``entries`` of its replies in sending order. Works on streams too.
+
+    An entry has the reply's time, position and ``json``. It ``is_new`` if the reply's ``arrival``
+    column equals ``current``; without ``current``, all are.
+    """
+    if current is None:
+        replies, current = replies.withColumn("arrival", F.lit(0)), F.lit(0)
+    entry = F.struct(*SENT_ORDER, json_text(F.struct(*TASK.names)).alias("json"), "arrival")
+    tasks = replies.groupBy("id", *also_by).agg(F.sort_array(F.collect_list(entry)).alias("all"))
+
+    def marked(item: Column) -> Column:
+        return item.withField("is_new", item.arrival == current).dropFields("arrival")
+
+    return evaluate_once(tasks, entries=F.transform("all", marked)).drop("all")
+
 
 def status_history(replies: DataFrame, quorum: int = QUORUM) -> DataFrame:
     """Add the ``n_tasks`` and ``task_state`` that each reply brings its task to, without lists."""
@@ -171,35 +137,22 @@ def status_history(replies: DataFrame, quorum: int = QUORUM) -> DataFrame:
 
 
 def published_statuses(records: DataFrame) -> DataFrame:
-    """Outline a status topic. ``n_tasks`` includes the replies on a status's earlier pages."""
-    before = F.coalesce(last_header(TASKS_BEFORE_HEADER).try_cast("long"), F.lit(0))
-    statuses = json_objects(records, STATUS_OUTLINE).select(
-        "payload.*", before.alias("tasks_before"), *SENT_ORDER
-    )
-    return statuses.withColumn("n_tasks", F.col("tasks_before") + list_length("tasks"))
+    """Outline a status topic, with ``n_tasks`` as the number of replies that each status holds."""
+    statuses = json_objects(records, STATUS_OUTLINE).select("payload.*", *SENT_ORDER)
+    return statuses.withColumn("n_tasks", list_length("tasks").cast("long"))
 
 
 def latest_rollups(records: DataFrame) -> DataFrame:
-    """Each task's last status, with all of its ``replies`` spelled out as ``worker:state,...``."""
+    """Each key's last status, with its ``replies`` spelled out."""
+    changes = records.select("msg_key", "msg_value", *SENT_ORDER)
+    latest = last_per_key(changes, ["msg_key"], LOG_ORDER)
+    return published_statuses(latest).select("id", "action", "state", "n_tasks", spelled_replies())
+
+
+def spelled_replies() -> Column:
+    """The column ``replies``: a ``tasks`` list as ``worker:state,...``, with nulls left empty."""
 
     def spelled(task: Column) -> Column:
         return F.concat_ws(":", F.ifnull(task.worker, F.lit("")), F.ifnull(task.state, F.lit("")))
 
-    replies = F.array_join(F.transform("tasks", spelled), ",").alias("replies")
-    pages = published_statuses(records).select(
-        "id", "tasks_before", "action", "state", "n_tasks", replies, *LOG_ORDER
-    )
-    current = last_per_key(pages, ["id", "tasks_before"], LOG_ORDER)
-    in_order = F.sort_array(F.collect_list(F.struct("tasks_before", "replies")))
-    return current.groupBy("id").agg(
-        F.max_by("action", "n_tasks").alias("action"),
-        F.max_by("state", "n_tasks").alias("state"),
-        F.max("n_tasks").alias("n_tasks"),
-        F.array_join(in_order["replies"], ",").alias("replies"),
-    )
-
-
-def _in_order(pages: DataFrame) -> DataFrame:
-    """Each task's pages in order. First pages, which are nearly all, go ahead without a shuffle."""
-    is_first = F.col("tasks_before") == 0
-    return pages.where(is_first).union(pages.where(~is_first).orderBy("id", "tasks_before"))
+    return F.array_join(F.transform("tasks", spelled), ",").alias("replies")

@@ -2,7 +2,7 @@
 
 import unicodedata
 import uuid
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,12 +15,18 @@ from millrace.jobs.retries import RETRIED_ORIGIN, retry_calls
 from millrace.jobs.takeover import work_until_failure
 from millrace.operators.calls import match_replies
 from millrace.operators.handlers import REPLY_ORIGIN, Handler, python_handler
-from millrace.protocol import ERROR_HEADER, RETURN_TOPIC_HEADER
+from millrace.protocol import (
+    ERROR_HEADER,
+    PRIVATE_TOPIC_PATTERN,
+    RETURN_TOPIC_HEADER,
+    SHARED_REPLY_TOPIC,
+)
 from millrace.reports import calls as reports
+from millrace.reports.readers import audit_deliveries
 from millrace.schemas import COMMITS, POSITION
 from millrace.sources.dataset import Dataset
-from millrace.streaming.consumers import serve_or_park, serve_requests
-from millrace.streaming.matching import OUTCOMES, CallMatcher
+from millrace.streaming.consumers import collect_replies, serve_or_park, serve_requests
+from millrace.streaming.matching import OUTCOMES, CallMatcher, current_outcomes
 from millrace.workspace import Workspace
 
 MAX_REQUEST_BYTES = 4096
@@ -73,9 +79,49 @@ def request_reply(spark: SparkSession, data_dir: str) -> DataFrame:
         work.log("replies"),
         work.unsendable(),
         token=uuid.uuid4().hex,
+    ).drop("reply_partition_no", "reply_offset_no")
+
+
+def shared_inbox_calls(
+    spark: SparkSession, data_dir: str, inbox: str = SHARED_REPLY_TOPIC
+) -> DataFrame:
+    """Make the outbox's calls through one reply topic that holds other callers' replies too."""
+    data, work = Dataset(spark, data_dir), Workspace.temporary(spark)
+    earlier = data.log("rpc_replies").subscribe([inbox])
+    return messages.make_calls(
+        data.table("outbox_messages"),
+        ascii_upper,
+        work.log("requests"),
+        work.log("replies", follows=earlier),
+        work.unsendable(),
+        token=uuid.uuid4().hex,
+        reply_topic=inbox,
+    ).drop("request_text")
+
+
+def reply_topics_collect(
+    spark: SparkSession, data_dir: str, pattern: str = PRIVATE_TOPIC_PATTERN
+) -> DataFrame:
+    """Gather all one-call reply topics in one topic, and show where each record went."""
+    work = Workspace.temporary(spark)
+    log, replies = work.log("collected"), Dataset(spark, data_dir).log("rpc_replies")
+    collect_replies(replies.stream(pattern), log, work.reader("collector")).awaitTermination()
+    return log.read(REPLY_ORIGIN).select(
+        "origin.*",
+        "ts",
+        utf8("msg_key").alias("key_text"),
+        utf8("msg_value").alias("value_text"),
+        F.col("partition_no").alias("new_partition_no"),
+        F.col("offset_no").alias("new_offset_no"),
     )
 
 
+def request_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find calls committed without a reply, and answered ones that a restart would answer again."""
+    commits = Dataset(spark, data_dir).table("reader_commits")
+    return audit_deliveries(*_traffic(spark, data_dir), commits)
+
+
 def handler_failure_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work through each request partition with :func:`echo_small` until it fails."""
     work = Workspace.temporary(spark)
@@ -121,9 +167,10 @@ def reply_match(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_match_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the request and reply streams, with a timeout after a minute."""
     data, work = Dataset(spark, data_dir), Workspace.temporary(spark)
-    matcher = CallMatcher(work.folder("outcomes", OUTCOMES), work.reader("matcher"))
-    matcher.watch(data.stream("rpc_requests"), data.stream("rpc_replies")).run_to_end()
-    return matcher.outcomes.read()
+    outcomes, matcher = work.folder("outcomes", OUTCOMES), CallMatcher(patience=timedelta(0))
+    requests, replies = data.stream("rpc_requests"), data.stream("rpc_replies")
+    matcher.start(requests, replies, outcomes, work.reader("matcher")).awaitTermination()
+    return current_outcomes(outcomes.read())
 
 
 def request_retry(spark: SparkSession, data_dir: str) -> DataFrame:

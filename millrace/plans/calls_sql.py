@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from millrace.plans.shared_sql import AS_SENT, CALLS, MATCHED, REQUESTS, day, percentile
+from millrace.plans.shared_sql import AS_SENT, CALLS, MATCHED, PLACES, REQUESTS, day, percentile
 
 REQUEST_SEND = """
 SELECT DISTINCT message_id, topic, NULL::VARCHAR AS key_text, body AS value_text,
@@ -61,6 +61,24 @@ QUALIFY row_number() OVER (
     PARTITION BY c.topic, c.partition_no, c.offset_no
     ORDER BY a.ts, a.partition_no, a.offset_no) = 1"""
 
+REQUEST_DELIVERY_AUDIT = f"""
+WITH {CALLS}, {PLACES},
+judged AS (
+    SELECT topic, partition_no, offset_no,
+        (SELECT min(committed_at) FROM reader_commits m
+            WHERE (m.group_name, m.topic, m.partition_no) = own AND next_offset > offset_no
+        ) AS first_committed_at,
+        EXISTS (FROM places p
+            WHERE (p.group_name, p.topic, p.partition_no) = own AND next_offset > offset_no
+        ) AS covered,
+        EXISTS (FROM answers a
+            WHERE a.return_topic = c.return_topic AND a.correlation_id = c.correlation_id
+        ) AS answered
+    FROM (SELECT *, (topic || '_group', topic, partition_no) AS own FROM calls) c)
+SELECT * EXCLUDE (covered, answered),
+    if(covered, if(answered, 'done', 'no_reply'), if(answered, 'will_repeat', 'waiting')) AS verdict
+FROM judged"""
+
 REQUEST_RETRY = f"""
 WITH {CALLS}
 SELECT topic, return_topic, correlation_id, count(*) OVER attempts AS n_attempts,

@@ -1,9 +1,11 @@
 """Runs over the task topics ``task_inputs``, ``task_statuses`` and ``task_replies``."""
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from millrace.functions.arrays import list_length
 from millrace.functions.headers import correlation_id
@@ -12,13 +14,12 @@ from millrace.functions.times import SECOND, floor_time
 from millrace.jobs import tasks as jobs
 from millrace.jobs import typed
 from millrace.operators.handlers import REPLY_ORIGIN, python_handler
-from millrace.operators.keyed import last_per_key
 from millrace.operators.payloads import NULL_PAYLOAD, decode_json
 from millrace.operators.rollup import (
-    PAGES,
     RollUp,
     latest_rollups,
     published_statuses,
+    spelled_replies,
     status_history,
 )
 from millrace.operators.tasks import read_replies
@@ -26,7 +27,7 @@ from millrace.protocol import OK, STATUS_TOPIC, TASK_OUTPUT_TOPIC, TASK_REPLY_TO
 from millrace.reports import tasks as reports
 from millrace.reports import workers
 from millrace.reports.topics import profile_fields
-from millrace.schemas import LOG_ORDER, SENT_ORDER, STATUS, TASK, Schema, strings
+from millrace.schemas import SENT_ORDER, STATUS, TASK, Schema, strings
 from millrace.sources.dataset import Dataset
 from millrace.streaming import tasks as streams
 from millrace.streaming.consumers import TAP_FIGURES, serve_typed
@@ -157,15 +158,39 @@ def status_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def status_updates_merged_by_second(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a feed with one status per task and second of sending time, and show it."""
     feed = _roll_up(Dataset(spark, data_dir).stream("task_replies"), RollUp.every(SECOND))
-    updates = published_statuses(feed).select(
+    return published_statuses(feed).select(
         "id",
         floor_time("ts", SECOND).alias("interval_start"),
         "state",
         "n_tasks",
         F.col("ts").alias("last_reply_at"),
-        *LOG_ORDER,
     )
-    return last_per_key(updates, ["id", "interval_start"], LOG_ORDER).drop(*LOG_ORDER)
+
+
+def status_rollup_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the roll-up from its last published statuses and the replies sent since."""
+    data, work = Dataset(spark, data_dir), Workspace.temporary(spark)
+    statuses, table = data.records("task_statuses"), work.table("roll-ups", jobs.RESTORED_ROLLUPS)
+    log = work.log(STATUS_TOPIC, follows=statuses)
+    jobs.restore_rollups(statuses, data.records("task_replies"), table, log)
+    return table.read().select("id", "n_restored", "n_added", "state", spelled_replies())
+
+
+def task_list_unpack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the input stream's lists of tasks and single tasks into one record per task."""
+    work, topic = Workspace.temporary(spark), "single-tasks"
+    log, rejects, reader = work.log(topic), work.rejects("lists"), work.reader("unpacker")
+    inputs = Dataset(spark, data_dir).stream("task_inputs")
+    streams.unpack_lists(inputs, ArrayType(TASK), log, rejects, reader, topic).awaitTermination()
+    return decode_json(log.read(streams.UNPACKED_ORIGIN), TASK).select("origin.*", "payload.*")
+
+
+def worker_answer_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each task's answers as a JSON map by worker, and load them back as rows."""
+    topic = "task-answers"
+    log = Workspace.temporary(spark).log(topic)
+    jobs.publish_answer_maps(Dataset(spark, data_dir).records("task_replies"), log, topic)
+    return jobs.read_answer_maps(log.read())
 
 
 def status_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +211,7 @@ def scatter_gather(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace.temporary(spark)
     statuses, replies = work.log(STATUS_TOPIC), work.log(TASK_REPLY_TOPIC)
     orders = Dataset(spark, data_dir).table("task_orders")
-    jobs.scatter_gather(orders, statuses, replies, work.table("pages", PAGES), token="orders")
+    jobs.scatter_gather(orders, statuses, replies, token="orders")
     return published_statuses(statuses.read()).select("id", "state", "action", "n_tasks")
 
 
@@ -199,7 +224,6 @@ def task_loop_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         replies,
         work.log(STATUS_TOPIC, follows=statuses),
         work.log(TASK_REPLY_TOPIC, follows=replies),
-        work.table("pages", PAGES),
     )
 
 
@@ -218,7 +242,8 @@ def status_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     statuses = Dataset(spark, data_dir).records("task_statuses")
     log = Workspace.temporary(spark).log(STATUS_TOPIC, follows=statuses)
     jobs.expire_statuses(statuses, log)
-    return log.read(jobs.EXPIRED_ORIGIN).select(utf8("msg_key").alias("key_text"), "origin.*")
+    keys = log.read(jobs.EXPIRED_ORIGIN).select("topic", "msg_key", "origin").distinct()
+    return keys.select(utf8("msg_key").alias("key_text"), "origin.*")
 
 
 def task_redispatch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,7 +280,8 @@ def task_timeout_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data, work = Dataset(spark, data_dir), Workspace.temporary(spark)
     alerts = work.log(ALERT_TOPIC)
     statuses, replies = data.stream("task_statuses"), data.stream("task_replies")
-    TimeoutMonitor(alerts, work.reader("monitor")).watch(statuses, replies).run_to_end()
+    monitor = TimeoutMonitor(patience=timedelta(0))
+    monitor.start(statuses, replies, alerts, work.reader("monitor")).awaitTermination()
     return standing_alerts(alerts.read())
 
 

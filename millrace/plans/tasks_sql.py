@@ -71,6 +71,43 @@ SELECT id, NULL::VARCHAR AS action, if(count(*) >= 2, 'OK', 'PENDING') AS state,
     count(*) AS n_tasks, string_agg(concat(worker, ':', r.state), ',' {AS_SENT}) AS replies
 FROM replies r GROUP BY id"""
 
+_SPELLED_TASK = f"concat({field('task', 'worker')}, ':', {field('task', 'state')})"
+
+STATUS_ROLLUP_RESTORE = f"""
+WITH {STATUSES}, {REPLIES},
+restored AS (
+    SELECT id, ts AS restored_at, list_transform(tasks, lambda task: {_SPELLED_TASK}) AS entries
+    FROM statuses WHERE state IN ('PENDING', 'OK')
+    QUALIFY row_number() OVER (PARTITION BY id {NEWEST_FIRST}) = 1),
+added AS (
+    SELECT id, list(concat(worker, ':', state) {AS_SENT}) AS more
+    FROM replies LEFT JOIN restored USING (id)
+    WHERE restored_at IS NULL OR ts > restored_at GROUP BY id)
+SELECT id, len(entries) AS n_restored, coalesce(len(more), 0) AS n_added,
+    if(coalesce(n_restored, 0) + n_added >= 2, 'OK', 'PENDING') AS state,
+    coalesce(array_to_string(list_concat(entries, more), ','), '') AS replies
+FROM restored FULL JOIN added USING (id)"""
+
+TASK_LIST_UNPACK = f"""
+WITH lists AS (
+    SELECT partition_no, offset_no, document IS NULL AS from_list, if(from_list,
+        json_extract(if(try(json_type(repair)) = 'ARRAY', repair, NULL), '$[*]'), [document::JSON]
+    ) AS entries FROM {_INPUTS}),
+unpacked AS (
+    SELECT partition_no, offset_no, generate_subscripts(entries, 1)::INTEGER AS entry_no, from_list,
+        unnest(entries) AS task
+    FROM lists WHERE list_has_all(['OBJECT', 'NULL'], [json_type(entry) FOR entry IN entries]))
+SELECT * EXCLUDE (task), {field("task", "id")} AS id, {field("task", "action")} AS action,
+    {field("task", "state")} AS state, {field("task", "worker")} AS worker
+FROM unpacked WHERE json_type(task) = 'OBJECT'"""
+
+WORKER_ANSWER_MAPS = f"""
+WITH {REPLIES}
+SELECT id, worker, row_number() OVER (PARTITION BY id, worker {AS_SENT}) AS entry_no, state,
+    (count(DISTINCT worker) OVER (PARTITION BY id))::INTEGER AS n_workers
+FROM replies WHERE worker IS NOT NULL"""
+
+# This is the feed when all replies are there at once. Later arrivals get updates of their own.
 STATUS_UPDATES_MERGED_BY_SECOND = f"""
 WITH {REPLIES},
 seconds AS (

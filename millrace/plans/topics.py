@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.arrays import list_length
 from millrace.functions.text import utf8
-from millrace.jobs import messages, takeover, typed
+from millrace.jobs import messages, migration, takeover, typed
 from millrace.jobs import topics as jobs
 from millrace.operators.running import Running, running
 from millrace.protocol import MESSAGE_TOPIC
@@ -76,6 +76,22 @@ def reader_offset_reset(
     return takeover.reset_offsets(requests, commits, since, commit_log)
 
 
+def topic_migrate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the request topics to a new store, and list every record's and every group's places."""
+    data, work = Dataset(spark, data_dir), Workspace.temporary(spark)
+    store, commit_log = work.log("requests"), work.folder("commits", migration.MOVED_COMMITS)
+    requests, commits = data.records("rpc_requests"), data.table("reader_commits")
+    migration.migrate_topics(requests, commits, store, commit_log)
+    copies = store.read(migration.MOVED_ORIGIN).select(
+        F.lit("record"), F.lit(None), "topic", "partition_no", "origin.old_offset", "offset_no"
+    )
+    places = commit_log.read().select(
+        F.lit("commit"), "group_name", "topic", "partition_no", "old_offset", "next_offset"
+    )
+    columns = ("kind", "group_name", "topic", "partition_no", "old_offset", "new_offset")
+    return copies.union(places).toDF(*columns)
+
+
 def topic_write_routed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the outbox to the request topics, behind their records and in order per key."""
     data, work = Dataset(spark, data_dir), Workspace.temporary(spark)

@@ -24,6 +24,17 @@ SELECT topic, partition_no, offset_no, {text("msg_value")} AS value_text,
 FROM rpc_requests LEFT JOIN own USING (topic, partition_no)
 WHERE next_offset IS NULL OR offset_no >= next_offset"""
 
+TOPIC_MIGRATE = f"""
+WITH {PLACES}
+SELECT 'record' AS kind, NULL::VARCHAR AS group_name, topic, partition_no, offset_no AS old_offset,
+    row_number() OVER (PARTITION BY topic, partition_no ORDER BY offset_no) - 1 AS new_offset
+FROM rpc_requests
+UNION ALL
+SELECT 'commit', group_name, topic, partition_no, next_offset, (
+    SELECT count(*) FROM rpc_requests r
+    WHERE r.topic = p.topic AND r.partition_no = p.partition_no AND offset_no < next_offset)
+FROM places p"""
+
 READER_OFFSET_RESET = f"""
 WITH {PLACES},
 own AS (

@@ -1,7 +1,5 @@
 """Runs over the text topic ``text_lines`` and the text table ``documents``."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +14,9 @@ from millrace.reports import words as reports
 from millrace.schemas import LOG_ORDER
 from millrace.sources.dataset import Dataset
 from millrace.streaming import words as streams
-from millrace.streaming.tables import watch_table
 from millrace.workspace import Workspace
 
 _OCCURRENCE = ("partition_no", "offset_no", "word_no", "word")
-# In about how many micro-batches a watched stream takes its input, if that has enough files.
-_WATCHED_BATCHES = 3
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,23 +46,6 @@ def word_count_store_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return get_and_list(store.read(), DEFAULT_WORD)
 
 
-def store_query_while_running(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query the count store at each ``store_version``, while its stream keeps running."""
-    work = Workspace.temporary(spark)
-    store = work.table("word-counts", WORD_COUNTS)
-    answers = work.folder("answers", "store_version int, kind string, word string, cnt bigint")
-    source = Dataset(spark, data_dir).log("text_lines")
-    lines = replace(source, max_batch_bytes=source.path.size() // _WATCHED_BATCHES + 1).stream()
-    counter = streams.store_word_counts(lines, store, work.reader("counter", "100 milliseconds"))
-    try:
-        for version, counts in watch_table(store, counter):
-            answer = get_and_list(counts, DEFAULT_WORD)
-            answers.append(answer.withColumn("store_version", F.lit(version)))
-    finally:
-        counter.stop()
-    return answers.read()
-
-
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split every line into its words, one row per occurrence."""
     return words.tokenize(Dataset(spark, data_dir).records("text_lines")).select(*_OCCURRENCE)

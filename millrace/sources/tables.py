@@ -1,18 +1,14 @@
 """Keyed tables that jobs keep up to date while others query them."""
 
-from collections.abc import Callable
 from contextlib import suppress
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from millrace.operators.joins import fits_broadcast
 from millrace.operators.keyed import last_per_key
 from millrace.schemas import Schema, as_struct
 from millrace.sources.files import SharedPath
 from millrace.sources.folders import BATCH_NO, NO_BATCH, BatchFolder, ConcurrentWrite
-from millrace.sources.scratch import materialize
 
 _FULL_MARK = "full"
 
@@ -80,46 +76,12 @@ class Table:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows as they are now, or were at a version. A filter on the key reaches the files."""
-        return self.read_reduced(lambda rows: rows, version)
-
-    def read_reduced(
-        self, reduce: Callable[[DataFrame], DataFrame], version: int | None = None
-    ) -> DataFrame:
-        """Like :meth:`read`, but ``reduce`` gets the stored rows before they are merged by key.
-
-        It may drop whole keys and shorten values, so that less is shuffled.
-        """
         batches = self._batches(version)
-        rows = reduce(self._folder.read_batches(batches))
+        rows = self._folder.read_batches(batches)
         if len(batches) > 1:
             rows = last_per_key(rows, self.spec.keys, (*self.spec.newest_by, BATCH_NO))
         return rows.select(as_struct(self.spec.schema).names)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of the keys that ``wanted`` has, which is read twice.
-
-        The table is scanned, but as long as those keys measure small, only their rows are shuffled.
-        """
-        keys = list(self.spec.keys)
-        asked = wanted.select(keys).distinct()
-        if fits_broadcast(asked):
-            asked = F.broadcast(asked)
-        return self.read_reduced(lambda rows: rows.join(asked, keys, "semi"))
-
-    def with_stored(self, rows: DataFrame, column: str, name: str) -> DataFrame:
-        """Give rows, one per key, the value that ``column`` now has in the table, or null."""
-        if not self.exists():
-            kind = as_struct(self.spec.schema)[column].dataType
-            return rows.withColumn(name, F.lit(None).cast(kind))
-        keys, wanted = list(self.spec.keys), materialize(rows)
-        stored = self.lookup(wanted).select(*keys, F.col(column).alias(name))
-        return wanted.join(stored, keys, "left")
-
-    def candidate_keys(self, condition: Column) -> DataFrame:
-        """Keys whose current row may meet a condition, found by a filtered scan alone."""
-        stored = self._folder.read_batches(self._batches())
-        return stored.where(condition).select(*self.spec.keys)
-
     @property
     def _folder(self) -> BatchFolder:
         return BatchFolder(self.path, self.spec.schema)

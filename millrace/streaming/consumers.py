@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from millrace.functions.arrays import list_length
-from millrace.functions.headers import destination
+from millrace.functions.headers import correlation_id, destination
 from millrace.functions.text import byte_length, utf8
 from millrace.operators.handlers import (
     Handler,
@@ -17,11 +17,12 @@ from millrace.operators.handlers import (
 )
 from millrace.operators.payloads import DECODED, MALFORMED, decode_json
 from millrace.operators.projection import evaluate_once
-from millrace.schemas import ENVELOPE, Schema
+from millrace.protocol import COLLECTED_REPLY_TOPIC
+from millrace.schemas import ENVELOPE, POSITION, Schema
 from millrace.sources.folders import BatchFolder
 from millrace.sources.rejects import Rejects
 from millrace.sources.scratch import cached
-from millrace.sources.topics import TopicLog
+from millrace.sources.topics import TopicLog, new_records
 from millrace.streaming.reader import BatchWriter, Reader
 
 TEXT_RECORDS = "partition_no int, offset_no bigint, key_text string, value_text string"
@@ -46,7 +47,7 @@ def consume_text(records: DataFrame, output: BatchFolder, reader: Reader) -> Str
 
 
 def consume_json(
-    records: DataFrame, schema: Schema, rejects: Rejects, reader: Reader, write: BatchWriter
+    records: DataFrame, schema: DataType | str, rejects: Rejects, reader: Reader, write: BatchWriter
 ) -> StreamingQuery:
     """Decode each micro-batch once, set its malformed records aside, and write the others."""
 
@@ -111,6 +112,23 @@ def serve_typed(
     return consume_json(records, takes, rejects, reader, write)
 
 
+def collect_replies(
+    replies: DataFrame, log: TopicLog, reader: Reader, topic: str = COLLECTED_REPLY_TOPIC
+) -> StreamingQuery:
+    """Gather the records of many reply topics in one, keyed by correlation id and kept in order."""
+    copies = new_records(
+        replies,
+        topic=F.lit(topic),
+        key=correlation_id(),
+        value=F.col("msg_value"),
+        headers=F.col("headers"),
+        ts=F.col("ts"),
+        sequence=POSITION,
+        origin=POSITION,
+    )
+    return reader.start(copies, log.append)
+
+
 def tap(records: DataFrame, log: TopicLog, figures: BatchFolder, reader: Reader) -> StreamingQuery:
     """Pass records on unchanged, and report what went through.
 

@@ -1,93 +1,119 @@
 """Matching a stream of calls with a stream of replies."""
 
+from bisect import bisect_left
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.text import utf8
-from millrace.functions.times import MINUTE, micros, shift
+from millrace.functions.times import MILLISECOND, MINUTE, floor_time, micros, shift
 from millrace.operators.calls import ROUTE, calls, routed_replies
-from millrace.operators.running import Running, as_of
-from millrace.schemas import POSITION, SENT_ORDER
+from millrace.operators.keyed import last_per_key
+from millrace.schemas import POSITION
 from millrace.sources.folders import BatchFolder
+from millrace.streaming.keyed_state import Step, fold_by_key
 from millrace.streaming.reader import Reader
-from millrace.streaming.waiting import BEGINNING, Advance, WaitingStream, instant
 
-OUTCOMES = (
+_VERDICT = (
     "topic string, partition_no int, offset_no bigint, correlation_id string, "
-    "outcome string, reply_text string, replied_at timestamp"
-)
-_EVENTS = (
-    "is_call boolean, return_topic string, correlation_id string, "
-    "topic string, partition_no int, offset_no bigint, ts timestamp, reply_text string"
+    "outcome string, reply_text string"
 )
+# A call's first outcome has revision 0, and each correction the next.
+OUTCOMES = f"{_VERDICT}, replied_at timestamp, revision int"
+ANSWERED = "answered"
+TIMED_OUT = "timed_out"
+
+# A reply near the edge of a period is kept in the next one too; longer periods make that rarer.
+_WINDOWS_PER_PERIOD = 8
 
 
 @dataclass(frozen=True)
 class CallMatcher:
-    """Writes one outcome per call: its first reply within ``window`` either way, or a timeout.
+    """Writes each call's first reply within ``window`` either way, or a timeout.
 
     A stream-stream join would drop whatever arrives behind its watermark, and would pair every call
-    on a reused route with every reply on it. Here both sides are kept as rows, and each call looks
-    up its reply when it becomes due. A call that is already due on arrival is settled at once.
+    on a reused route with every reply on it. Here the state is keyed by route and period of sending
+    time, so a reused route is cut into many keys. An answer is written as soon as both sides are
+    there, and a record of any age that changes an outcome writes a correction.
 
     Attributes:
-        grace: How long after its window a call becomes due, in sending time. An outcome is final,
-            so this must cover the longest delay with which replies arrive. Without it, calls wait
-            for a flush, and no delay is too long.
+        patience: For how long on the wall clock an arrived call waits before its timeout is
+            written. It should cover the window and the lag of the reply stream. Zero suits a
+            complete input.
+        spread: Over how many keys the calls of one route and period are spread, each with a copy
+            of the replies. Raise it if one route can flood a few minutes. It is fixed per reader.
     """
 
-    outcomes: BatchFolder
-    reader: Reader
     window: timedelta = MINUTE
-    grace: timedelta | None = None
-
-    def watch(self, requests: DataFrame, replies: DataFrame) -> WaitingStream:
-        """The job over a request stream and a reply stream, ready to start."""
-        asked = calls(requests).select(*ROUTE, *POSITION, "ts", F.lit(True).alias("is_call"))
-        answered = routed_replies(replies).select(
-            *ROUTE,
-            *SENT_ORDER,
-            utf8("msg_value").alias("reply_text"),
-            F.lit(False).alias("is_call"),
-        )
-        events = asked.unionByName(answered, allowMissingColumns=True)
-        delay = None if self.grace is None else self.window + self.grace
-        return WaitingStream(events, self._settle, self.reader, delay)
-
-    def _settle(self, events: DataFrame, advance: Advance, token: str) -> None:
-        kept = self.reader.folder("events", _EVENTS)
-        arrived = kept.append(events, token)
-        if advance.after == BEGINNING:
-            return
-        ts, everything = F.col("ts"), kept.read()
-        ripe = everything.where(advance.becomes_due(ts))
-        due = ripe.unionByName(arrived.where(advance.was_due(ts))).where("is_call")
-        since = due.agg(F.unix_micros(F.min(ts))).first()[0]
-        if since is not None:
-            reach = micros(self.window)
-            nearby = ts.between(instant(since - reach), instant(advance.after + reach))
-            replies = everything.where(~F.col("is_call") & nearby)
-            self.outcomes.append(self._match(due, replies), token)
-
-    def _match(self, due: DataFrame, replies: DataFrame) -> DataFrame:
-        """Walking back in time, the last reply passed at a window's start is the first after it."""
-        back = -F.unix_micros("ts")
-        reply = F.struct(*SENT_ORDER, "reply_text").alias("reply")
-        found = as_of(
-            due.select(*ROUTE, *POSITION, "ts", (back + micros(self.window)).alias("back")),
-            replies.select(*ROUTE, reply, back.alias("back")),
-            ROUTE,
-            "back",
-            first=Running.min("reply"),
-        )
-        in_time = F.col("first.ts") <= shift("ts", self.window)
-        return found.withColumns(
+    patience: timedelta = 2 * MINUTE
+    spread: int = 1
+
+    def start(
+        self, requests: DataFrame, replies: DataFrame, outcomes: BatchFolder, reader: Reader
+    ) -> StreamingQuery:
+        """Match two streams into a folder of :data:`OUTCOMES`."""
+        asked = calls(requests).withColumns(
             {
-                "outcome": F.when(in_time, "answered").otherwise("timed_out"),
-                "reply_text": F.when(in_time, F.col("first.reply_text")),
-                "replied_at": F.when(in_time, F.col("first.ts")),
+                "is_call": F.lit(True),
+                "period": self._period(F.col("ts")),
+                "salt": F.pmod(F.hash(*POSITION), F.lit(self.spread)),
+                "reply_text": F.lit(None).cast("string"),
             }
         )
+        reached = [self._period(shift("ts", side * self.window)) for side in (-1, 1)]
+        answered = (
+            routed_replies(replies)
+            .withColumns({"is_call": F.lit(False), "reply_text": utf8("msg_value")})
+            .withColumn("topic", F.col("return_topic"))
+            .withColumn("period", F.explode(F.array_distinct(F.array(reached))))
+            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.spread - 1))))
+        )
+        keys = [*ROUTE, "period", "salt"]
+        columns = [*keys, *POSITION, "is_call", "reply_text", F.unix_micros("ts").alias("sent")]
+        events = asked.select(columns).union(answered.select(columns))
+        schema = f"{_VERDICT}, replied long, revision int"
+        changes = fold_by_key(events, keys, self.step, schema, wakes=True)
+        timed = changes.withColumn("replied_at", F.timestamp_micros("replied"))
+        return reader.start_stateful(timed, outcomes.append)
+
+    def step(self, known: dict | None, events: list[dict], now_ms: int) -> Step:
+        """Keep one key's calls and replies, and emit the outcomes that are new or have changed."""
+        known = known or {"correlation_id": events[0]["correlation_id"], "calls": [], "replies": []}
+        for event in events:
+            if event["is_call"]:
+                waiting = {"due_ms": now_ms + self.patience // MILLISECOND, "revision": -1}
+                known["calls"].append({name: event[name] for name in (*POSITION, "sent")} | waiting)
+            else:
+                fields = ("sent", "partition_no", "offset_no", "reply_text")
+                known["replies"].append([event[name] for name in fields])
+        known["replies"].sort(key=lambda reply: reply[:3])
+
+        emitted, due_times = [], []
+        for call in known["calls"]:
+            winner = self._winner(call["sent"], known["replies"])
+            if not winner and now_ms < call["due_ms"]:
+                due_times.append(call["due_ms"])
+            elif winner[:3] != call.get("winner"):
+                call.update(winner=winner[:3], revision=call["revision"] + 1)
+                outcome = {"correlation_id": known["correlation_id"], "outcome": TIMED_OUT}
+                if winner:
+                    outcome.update(outcome=ANSWERED, replied=winner[0], reply_text=winner[3])
+                emitted.append(call | outcome)
+        return Step(known, emitted, min(due_times, default=None))
+
+    def _winner(self, sent: int, replies: list[list]) -> list:
+        """The first reply within the window, or an empty list."""
+        reach = micros(self.window)
+        first = bisect_left(replies, sent - reach, key=lambda reply: reply[0])
+        return replies[first] if first < len(replies) and replies[first][0] <= sent + reach else []
+
+    def _period(self, ts: Column) -> Column:
+        return F.unix_micros(floor_time(ts, max(_WINDOWS_PER_PERIOD * self.window, MILLISECOND)))
+
+
+def current_outcomes(outcomes: DataFrame) -> DataFrame:
+    """Each call's last written outcome."""
+    return last_per_key(outcomes, POSITION, ["revision"]).drop("revision")

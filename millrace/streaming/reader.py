@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.schemas import Schema
+from millrace.session import session_settings
 from millrace.sources.files import SharedPath
 from millrace.sources.folders import BatchFolder
 from millrace.sources.scratch import cached, scratch_scope
-from millrace.sources.tables import Table, TableSpec
 
 BatchWriter = Callable[[DataFrame, str], object]
 
@@ -23,6 +23,8 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# With timers in its state, Spark would run empty micro-batches forever instead of ending a stream.
+_ENDING_STREAM = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _starting = threading.Lock()
 
 
@@ -52,7 +54,7 @@ class Reader:
                 write(rows, f"{self.path.name}/{query_id}/{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_defaults(stream.sparkSession):
+        with _stream_settings(stream.sparkSession, ends=not self.interval):
             return (
                 stream.writeStream.outputMode(mode)
                 .foreachBatch(write_batch)
@@ -83,10 +85,6 @@ class Reader:
 
         return self.start(stream, write_computed, mode)
 
-    def table(self, name: str, spec: TableSpec) -> Table:
-        """A table that belongs to this reader's progress."""
-        return Table(self.path / name, spec)
-
     def folder(self, name: str, schema: Schema) -> BatchFolder:
         """An append-only folder that belongs to this reader's progress."""
         return BatchFolder(self.path / name, schema)
@@ -97,14 +95,9 @@ class Reader:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in state settings while a query starts, which is when it copies the session's."""
+def _stream_settings(spark: SparkSession, ends: bool) -> Iterator[None]:
+    """Adjust settings while a query starts, which is when it copies the session's."""
     with _starting:
-        unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, _STATE_DEFAULTS[name])
-        try:
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+        with session_settings(spark, settings | (_ENDING_STREAM if ends else {})):
             yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)

@@ -7,23 +7,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.operators.counts import BAD_LENGTH, NO_KEY, decode_counts, fold_counts
-from millrace.operators.keyed import last_per_key
+from millrace.operators.counts import BAD_LENGTH, NO_KEY, decode_counts, fold_counts, get_and_list
 from millrace.operators.payloads import decode_json
 from millrace.operators.tasks import status_changes
+from millrace.protocol import DEFAULT_WORD
 from millrace.schemas import LOG_ORDER, strings
-from millrace.sources.folders import NO_BATCH
+from millrace.sources.folders import NO_BATCH, BatchFolder
 from millrace.sources.rejects import Rejects
-from millrace.sources.scratch import materialize
 from millrace.sources.tables import Table, TableSpec
+from millrace.streaming.keyed_state import Step, fold_by_key, thin_out
 from millrace.streaming.reader import Reader
 
 STATE_BOARD = TableSpec("state string, n_tasks bigint", keys=("state",))
-_CURRENT_STATES = TableSpec(
-    "msg_key binary, "
-    "status struct<offset_no: bigint, partition_no: int, is_live: boolean, state: string>",
-    keys=("msg_key",),
-)
+STORE_ANSWERS = "store_version int, kind string, word string, cnt bigint"
 
 
 def materialize_counts(
@@ -43,19 +39,16 @@ def materialize_counts(
 
 def keep_state_board(statuses: DataFrame, board: Table, reader: Reader) -> StreamingQuery:
     """Keep the number of record keys per current state, moving each key as its status changes."""
-    current = reader.table("current", _CURRENT_STATES)
 
-    def write(changes: DataFrame, token: str) -> None:
-        newest = last_per_key(changes, ["msg_key"], ["status"])
-        compared = current.with_stored(newest, "status", "old")
-        moves = materialize(compared.where(F.isnull("old") | (F.col("status") > F.col("old"))))
-        # The board goes first: until the keys are updated too, a redone batch finds the same moves.
-        board.replace(_moved(board.read(), moves), token)
-        current.upsert(moves, token)
+    def write(moves: DataFrame, token: str) -> None:
+        states = moves.unionByName(board.read()).groupBy("state")
+        board.replace(states.agg(F.sum("n_tasks").alias("n_tasks")).where("n_tasks > 0"), token)
 
-    status = F.struct(*LOG_ORDER, F.isnotnull("payload").alias("is_live"), "payload.state")
-    decoded = status_changes(decode_json(statuses, strings("state")))
-    return reader.start(decoded.select("msg_key", status.alias("status")), write)
+    changes = status_changes(decode_json(statuses, strings("state"))).select(
+        "msg_key", *LOG_ORDER, F.isnotnull("payload").alias("is_live"), "payload.state"
+    )
+    newest = thin_out(changes, ["msg_key"], LOG_ORDER, 1, descending=True)
+    return reader.start_stateful(fold_by_key(newest, ["msg_key"], _move, STATE_BOARD.schema), write)
 
 
 def watch_table(
@@ -80,9 +73,23 @@ def watch_table(
             return
 
 
-def _moved(board: DataFrame, moves: DataFrame) -> DataFrame:
-    """The board after each move has left its ``old`` status and entered its new one."""
-    enter_and_leave = F.stack(F.lit(2), "status", F.lit(1), "old", F.lit(-1))
-    steps = moves.select(enter_and_leave.alias("at", "n_tasks")).where("at.is_live")
-    states = steps.select("at.state", "n_tasks").unionByName(board).groupBy("state")
-    return states.agg(F.sum("n_tasks").alias("n_tasks")).where(F.col("n_tasks") > 0)
+def answer_each_version(
+    store: Table,
+    query: StreamingQuery,
+    answers: BatchFolder,
+    word: str = DEFAULT_WORD,
+    after: int = NO_BATCH,
+) -> None:
+    """Look up a word and list a count store at each version that :func:`watch_table` sees."""
+    for version, counts in watch_table(store, query, after=after):
+        answers.append(get_and_list(counts, word).withColumn("store_version", F.lit(version)))
+
+
+def _move(current: list | None, changes: list[dict], now_ms: int) -> Step:
+    """Keep a key's newest status, and emit the state that it leaves and the one that it enters."""
+    statuses = [[change[name] for name in (*LOG_ORDER, "is_live", "state")] for change in changes]
+    newest = max([current, *statuses] if current else statuses, key=lambda status: status[:2])
+    if current and current[2:] == newest[2:]:
+        return Step(newest)
+    ends = [(current, -1), (newest, 1)]
+    return Step(newest, [{"state": end[3], "n_tasks": n} for end, n in ends if end and end[2]])

@@ -1,23 +1,27 @@
-"""The task flow as streams: rewriting, listing, answering, de-duplicating and rolling up."""
+"""The task flow as streams: unpacking, rewriting, listing, answering, thinning and rolling up."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DataType
 
-from millrace.operators.payloads import json_objects
-from millrace.operators.rollup import PAGES, RollUp
-from millrace.operators.tasks import ASSIGNMENT, identified, set_state, worker_replies
+from millrace.functions.codecs import json_bytes
+from millrace.operators.payloads import MALFORMED, decode_json, is_json_list, json_objects
+from millrace.operators.rollup import RollUp, gather_replies
+from millrace.operators.tasks import ASSIGNMENT, set_state, worker_replies
 from millrace.protocol import CHANGED, TASK_OUTPUT_TOPIC, WORKERS
-from millrace.schemas import ENVELOPE, TASK, Schema, narrowed, strings
+from millrace.schemas import ENVELOPE, LOG_ORDER, SENT_ORDER, TASK, Schema, narrowed, strings
 from millrace.sources.folders import BatchFolder
 from millrace.sources.rejects import Rejects
-from millrace.sources.topics import TopicLog
+from millrace.sources.scratch import cached
+from millrace.sources.topics import TopicLog, new_records
 from millrace.streaming.consumers import consume_json, measure
 from millrace.streaming.reader import Reader
 
 LISTED_STATES = "partition_no int, offset_no bigint, id string, state string"
+UNPACKED_ORIGIN = "partition_no int, offset_no bigint, entry_no int, from_list boolean"
 
 # Over how many groups the repeats of one reply are spread before they meet.
 _REPEAT_SALTS = 1_024
@@ -72,15 +76,53 @@ def roll_up(
 ) -> StreamingQuery:
     """Publish the statuses that each micro-batch of replies changes.
 
-    The replies are kept in a table of bounded pages rather than as one list per task in Spark's
-    state, where a reused id would outgrow memory. The price is a scan of that table per batch.
+    The lists are a streaming aggregate, so a micro-batch reads the state of its own tasks only.
+    Malformed records pass through it as groups of one, which keeps the topic read and parsed once.
     """
-    pages = reader.table("pages", PAGES)
+    is_malformed = F.col("verdict") == MALFORMED
+    rejected = F.when(is_malformed, F.struct(*ENVELOPE.names, "verdict")).alias("rejected")
+    decoded = decode_json(replies, TASK).where(is_malformed | F.isnotnull("payload.id"))
+    # In a stream this is the micro-batch's own time, which a redone batch gets again.
+    this_batch = F.current_timestamp()
+    arrived = decoded.select("payload.*", *SENT_ORDER, rejected, this_batch.alias("arrival"))
+
+    def write(batch: DataFrame, token: str) -> None:
+        with cached(batch) as changed:
+            rejects.screen(changed.select("rejected.*"), MALFORMED, token=token)
+            rollup.publish(changed.where(F.isnotnull("id")), statuses, token)
+
+    return reader.start_stateful(gather_replies(arrived, this_batch, ["rejected"]), write)
 
-    def write(decoded: DataFrame, token: str) -> None:
-        rollup.publish(identified(decoded), pages, statuses, token)
 
-    return consume_json(replies, TASK, rejects, reader, write)
+def unpack_lists(
+    records: DataFrame,
+    schema: DataType | str,
+    log: TopicLog,
+    rejects: Rejects,
+    reader: Reader,
+    topic: str,
+) -> StreamingQuery:
+    """Write every entry of JSON lists as a record of its own, with its list's key and headers.
+
+    A lone object is a list of one. Null entries are skipped, but count for ``entry_no``.
+    """
+
+    def write(decoded: DataFrame, token: str) -> None:
+        lists = decoded.withColumn("from_list", is_json_list("msg_value")).drop("msg_value")
+        entries = lists.select("*", F.posexplode("payload").alias("place", "entry"))
+        unpacked = new_records(
+            entries.where(F.isnotnull("entry")).withColumn("entry_no", F.col("place") + 1),
+            topic=F.lit(topic),
+            key=F.col("msg_key"),
+            value=json_bytes(F.col("entry")),
+            headers=F.col("headers"),
+            ts=F.col("ts"),
+            sequence=[*LOG_ORDER, "entry_no"],
+            origin=["partition_no", "offset_no", "entry_no", "from_list"],
+        )
+        log.append(unpacked, token)
+
+    return consume_json(records, schema, rejects, reader, write)
 
 
 def pass_replies_once(replies: DataFrame, log: TopicLog, reader: Reader) -> StreamingQuery:

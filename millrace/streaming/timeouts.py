@@ -3,94 +3,84 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.codecs import json_bytes
-from millrace.functions.times import MINUTE, shift
-from millrace.operators.keyed import last_per_key, top_per_key
+from millrace.functions.times import MILLISECOND, MINUTE, micros, shift
+from millrace.operators.keyed import last_per_key
 from millrace.operators.payloads import json_objects
 from millrace.operators.tasks import read_replies, read_statuses
 from millrace.protocol import INITIAL, QUORUM
 from millrace.schemas import LOG_ORDER
-from millrace.sources.scratch import materialize
-from millrace.sources.tables import TableSpec
 from millrace.sources.topics import TopicLog, new_records
+from millrace.streaming.keyed_state import Step, fold_by_key, thin_out
 from millrace.streaming.reader import Reader
-from millrace.streaming.waiting import Advance, WaitingStream
 
 ALERT_TOPIC = "task-timeouts"
 ALERT = "struct<id: string, submitted_at: timestamp, deadline_at: timestamp, n_in_time: int>"
 
-# All that decides a task's alert is its first submission and its first replies, up to the quorum.
-# ``is_news`` says whether the row's last write changed the alert.
-_PROGRESS = TableSpec(
-    "id string, submitted_at timestamp, reply_times array<timestamp>, "
-    f"alert {ALERT}, is_news boolean",
-    keys=("id",),
-)
+_CHANGES = "id string, alert struct<submitted: long, n_in_time: int>"
 
 
 @dataclass(frozen=True)
 class TimeoutMonitor:
     """Publishes alerts as a changelog keyed by task id.
 
-    An alert goes out once the newest record seen has reached the task's deadline. A record that
-    arrives after that still counts: it corrects the alert, or withdraws it with a null value.
+    Sending times decide whether a reply is in time. When to raise an alert is up to the wall clock,
+    so no sender's faulty clock can hasten it. A record that arrives after that still counts: it
+    corrects the alert, or withdraws it with a null value.
+
+    Attributes:
+        patience: For how long after a submission arrives its replies are waited for. It should
+            cover the timeout and the lag of the reply stream. Zero suits a complete input.
     """
 
-    alerts: TopicLog
-    reader: Reader
     timeout: timedelta = MINUTE
+    patience: timedelta = 2 * MINUTE
     quorum: int = QUORUM
     topic: str = ALERT_TOPIC
 
-    def watch(self, statuses: DataFrame, replies: DataFrame) -> WaitingStream:
-        """The job over a status stream and a reply stream, ready to start."""
+    def start(
+        self, statuses: DataFrame, replies: DataFrame, alerts: TopicLog, reader: Reader
+    ) -> StreamingQuery:
+        """Watch a status stream and a reply stream."""
+
+        def events(records: DataFrame, is_reply: bool) -> DataFrame:
+            sent = F.unix_micros("ts").alias("sent")
+            return records.select("id", sent, F.lit(is_reply).alias("is_reply"))
+
         submitted = read_statuses(statuses).where(F.col("state") == INITIAL)
-        events = submitted.select("id", "ts", F.lit(False).alias("is_reply")).unionByName(
-            read_replies(replies).select("id", "ts", F.lit(True).alias("is_reply"))
-        )
-        return WaitingStream(events, self._settle, self.reader, self.timeout)
-
-    def _settle(self, events: DataFrame, advance: Advance, token: str) -> None:
-        """Decide on the tasks that have new events or have just become due."""
-        progress = self.reader.table("progress", _PROGRESS)
-        stored = progress.read()
-        if progress.exists():
-            due = progress.candidate_keys(advance.becomes_due(F.col("submitted_at")))
-            stored = materialize(progress.lookup(materialize(events.select("id").union(due))))
-        tasks = self._earliest(events, stored).withColumn("alert", self._alert(advance))
-        compared = tasks.join(stored.select("id", F.col("alert").alias("old")), "id", "left")
-        is_news = ~F.col("alert").eqNullSafe(F.col("old"))
-        news = progress.upsert(compared.withColumn("is_news", is_news), token).where("is_news")
-        value = json_bytes(F.col("alert"))
-        self.alerts.append(
-            new_records(news, topic=F.lit(self.topic), key=F.col("id"), value=value), token
-        )
-
-    def _earliest(self, events: DataFrame, stored: DataFrame) -> DataFrame:
-        """Each task's deciding times, from its new events and from those that were stored."""
-        times = F.array_prepend("reply_times", F.col("submitted_at"))
-        kept = stored.select("id", F.posexplode(times).alias("at", "ts")).where(F.isnotnull("ts"))
-        known = events.unionByName(kept.select("id", "ts", (F.col("at") > 0).alias("is_reply")))
-        is_reply, ts = F.col("is_reply"), F.col("ts")
-        return (
-            top_per_key(known, ["id", "is_reply"], ["ts"], self.quorum)
-            .groupBy("id")
-            .agg(
-                F.min(F.when(~is_reply, ts)).alias("submitted_at"),
-                F.collect_list(F.when(is_reply, ts)).alias("reply_times"),
-            )
-        )
-
-    def _alert(self, advance: Advance) -> Column:
-        deadline = shift("submitted_at", self.timeout)
-        in_time = F.array_size(F.filter("reply_times", lambda ts: ts <= deadline))
-        return F.when(
-            advance.is_due(F.col("submitted_at")) & (in_time < self.quorum),
-            F.struct("id", "submitted_at", deadline, in_time).cast(ALERT),
-        )
+        both = events(submitted, False).union(events(read_replies(replies), True))
+        deciding = thin_out(both, ["id", "is_reply"], ["sent"], max(self.quorum, 1))
+        changes = fold_by_key(deciding, ["id"], self.step, _CHANGES, wakes=True)
+
+        since = F.timestamp_micros("alert.submitted")
+        alert = F.struct("id", since, shift(since, self.timeout), "alert.n_in_time").cast(ALERT)
+        value = F.when(F.isnotnull("alert"), json_bytes(alert))
+        records = new_records(changes, topic=F.lit(self.topic), key=F.col("id"), value=value)
+        return reader.start_stateful(records, alerts.append)
+
+    def step(self, task: dict | None, events: list[dict], now_ms: int) -> Step:
+        """Keep a task's first submission and first replies, and emit its alert if it changes."""
+        task = task or {"id": events[0]["id"], "replies": [], "alert": None}
+        replies = [event["sent"] for event in events if event["is_reply"]]
+        task["replies"] = sorted(task["replies"] + replies)[: self.quorum]
+        for sent in (event["sent"] for event in events if not event["is_reply"]):
+            task["submitted"] = min(sent, task.get("submitted", sent))
+            task.setdefault("due_ms", now_ms + self.patience // MILLISECOND)
+        if "submitted" not in task:
+            return Step(task)
+
+        deadline = task["submitted"] + micros(self.timeout)
+        n_in_time, alert = sum(sent <= deadline for sent in task["replies"]), None
+        if n_in_time < self.quorum:
+            if now_ms < task["due_ms"]:
+                return Step(task, wake_at_ms=task["due_ms"])
+            alert = {"submitted": task["submitted"], "n_in_time": n_in_time}
+        news = [] if alert == task["alert"] else [{"id": task["id"], "alert": alert}]
+        return Step(task | {"alert": alert}, news)
 
 
 def standing_alerts(records: DataFrame) -> DataFrame:
