@@ -198,6 +198,26 @@ def test_a_call_is_answered_in_one_command(cli, outbox):
     assert cli("call", *settings, columns=["reply_text"]) == [("Hello World",)]
 
 
+def test_calls_can_share_a_reply_topic_or_have_theirs_collected(cli, outbox, work):
+    settings = ["--outbox", outbox, "--handler", "string:capwords"]
+    shared = ["call", *settings, "--reply-topic", "ours"]
+    for _ in range(2):
+        assert cli(*shared, columns=["return_topic", "answered"]) == [("ours", True)]
+    [(call_id,)] = cli("call", *settings, columns=["correlation_id"])
+    cli("collect-replies")
+    assert rows(work.log("inbox-collected").read(), "msg_key") == [(call_id.encode(),)]
+
+
+def test_lists_are_unpacked_mapped_restored_and_moved(cli, tmp_path, work):
+    add_file(tmp_path / "in", arrow(numbered([record("[{id: 1, worker: 1}, {id: 1, worker: 2}]")])))
+    cli("unpack-lists", "--source", tmp_path / "in", "--sink", "json-status_return")
+    assert cli("publish-answers", "--sink", "maps", columns=["worker"]) == [("1",), ("2",)]
+    assert cli("restore-roll-up", columns=["id", "state"]) == [("1", "OK")]
+    add_file(tmp_path / "commits", arrow([], COMMITS))
+    cli("migrate", "--source", "json-status", "--sink", "moved", "--commits", tmp_path / "commits")
+    assert rows(work.log("moved").read(), "msg_key", "offset_no") == [(b"1", 0)]
+
+
 def test_a_typed_python_handler_serves_a_topic(cli, tmp_path, work):
     add_file(tmp_path / "in", arrow(numbered([record('{"a":1,"b":"x"}'), record(None)])))
     schemas = ["--takes", "a int, b string", "--returns", "a int"]

@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from millrace.functions.headers import correlation_id
 from millrace.jobs import counts, loss_model, messages, sketches, takeover, tasks, topics, typed
+from millrace.jobs.migration import MOVED_COMMITS, migrate_topics
 from millrace.jobs.retries import retry_calls
 from millrace.operators.counts import FOLDED_COUNTS, current_counts, live
 from millrace.operators.handlers import python_attempt, python_handler, text_replies
-from millrace.operators.rollup import PAGES, RollUp, latest_rollups, published_statuses
+from millrace.operators.rollup import RollUp, gather_replies
 from millrace.operators.tasks import read_replies
+from millrace.reports.tasks import reconcile
+from millrace.reports.topics import drifting_keys
 from millrace.schemas import COMMITS, OUTBOX, ROSTER, TASK, TASK_ORDERS
 from millrace.sources.rejects import BadRecord
 from tests.support import answer, at, call, count_bytes, frame, physical_plan, record, rows, topic
@@ -187,8 +190,7 @@ def test_rekeying_changes_nothing_but_key_and_position(spark, work):
     ]
 
 
-def test_each_worker_reads_only_its_own_deliveries(spark, work, monkeypatch):
-    monkeypatch.setattr(topics, "_WORKERS_PER_PASS", 2)
+def test_each_worker_reads_only_its_own_deliveries(spark, work):
     records = topic(spark, call("c"), record())
     roster = frame(spark, ROSTER, ("1", True), ("2", True), ("3", True), ("off", False))
     deliveries = topics.inboxes(work.locate("output", "inboxes"))
@@ -218,24 +220,99 @@ def test_only_finished_and_idle_tasks_expire_and_only_once(spark, work):
     assert rows(log.read(), "msg_key", "msg_value") == [(b"done", None)]
 
 
+def test_expiry_and_compaction_leave_no_expired_status(spark, work):
+    done = [record("{state: 'OK'}", f"k{n % 9}", partition=20 + n % 4) for n in range(12)]
+    statuses = topic(spark, *done, record("{", "k0", partition=7), record(second=10**6))
+    log = work.log("statuses", follows=statuses)
+    tasks.expire_statuses(statuses, log)
+    topics.compact(log.history(), work.log("compacted"))
+    assert set(rows(work.log("compacted").read(), "msg_value")) == {(None,)}
+    places = ("msg_key", "partition_no")
+    assert set(rows(log.history(), *places)) == set(rows(statuses, *places))
+
+
+def test_restored_counts_stay_in_their_partitions(spark, work):
+    known = [change("kept", 1, partition=21), change("deleted", None, partition=22)]
+    changelog = topic(spark, *known, record(b"123", "unusable", partition=23))
+    log, table = work.log("counts", follows=changelog), work.table("t", counts.RESTORED_COUNTS)
+    counts.restore_counts(changelog, topic(spark, record("kept deleted unusable")), table, log, "t")
+    assert rows(log.read(), "partition_no") == [(21,), (22,), (23,)]
+    assert rows(drifting_keys(log.history())) == []
+
+
 def test_a_status_is_one_record_with_its_whole_list(spark, work):
-    written = RollUp().publish(replies_at(spark, 2, 1), work.table("p", PAGES), work.log("s"))
+    written = RollUp().publish(gather_replies(replies_at(spark, 2, 1)), work.log("s"))
     value = b'{"id":"t","state":"OK","tasks":[{"id":"t","worker":"1"},{"id":"t","worker":"2"}]}'
-    assert rows(written, "msg_key", "msg_value", "headers") == [(b"t", value, [])]
+    assert rows(written, "msg_key", "msg_value", "headers") == [(b"t", value, None)]
 
 
-def test_a_long_list_is_paged_and_only_changed_pages_are_published(hostile_session, work):
-    rollup, pages, log = RollUp(page_size=2), work.table("p", PAGES), work.log("s")
+@pytest.mark.parametrize(("rollup", "n"), [(RollUp(), 10_001), (RollUp.every_reply(), 70)])
+def test_a_long_list_is_whole_for_every_reader(hostile_session, work, rollup, n):
+    sent = [record(json.dumps({"id": "t", "worker": s}), second=s) for s in range(n)]
+    replies, log = topic(hostile_session, *sent).repartition(3), work.log("statuses")
+    rollup.publish(gather_replies(read_replies(replies, "action", "state", "worker")), log)
+    lists = [json.loads(value)["tasks"] for _, value in rows(log.read(), "offset_no", "msg_value")]
+    whole = [{"id": "t", "worker": str(s)} for s in range(n)]
+    assert lists == [whole[:length] for length in range(1 if rollup.merges else n, n + 1)]
 
-    def publish(*seconds):
-        written = rollup.publish(replies_at(hostile_session, *seconds), pages, log)
-        in_order = rows(published_statuses(written), "offset_no", "n_tasks", "tasks.worker")
-        return [row[1:] for row in in_order]
+    table, compacted = work.table("t", tasks.CURRENT_STATUSES), work.log("compacted")
+    topics.compact(log.read(), compacted)
+    tasks.fold_statuses(compacted.read(), table, work.rejects("r", strict=True))
+    assert rows(table.read().select(F.size("tasks"))) == [(n,)]
+    assert "differs" not in rows(reconcile(log.read(), replies))[0]
 
-    assert publish(10, 20, 30, 40) == [(2, ["10", "20"]), (4, ["30", "40"])]
-    assert publish(50) == [(5, ["50"])]
-    assert publish(35) == [(4, ["30", "35"]), (6, ["40", "50"])]
-    assert rows(latest_rollups(log.read())) == [("t", None, "OK", 6, "10:,20:,30:,35:,40:,50:")]
+
+def test_a_status_that_fits_no_record_stops_the_job_and_is_named(spark, work):
+    with pytest.raises(Exception, match="task huge is too large"):
+        gathered = gather_replies(replies_at(spark, *range(9), task="huge"))
+        RollUp(max_status_bytes=200).publish(gathered, work.log("s"))
+
+
+def test_a_later_flow_adds_to_the_replies_of_an_earlier_one(spark, work):
+    statuses, replies = work.log("statuses"), work.log("replies")
+    for run, ids in (("first", "ab"), ("second", "a")):
+        orders = frame(spark, TASK_ORDERS, *((ord(name), at(0), name, None) for name in ids))
+        tasks.scatter_gather(orders, statuses, replies, run)
+    history = rows(statuses.read(), "msg_key", "offset_no", "msg_value")
+    assert [len(json.loads(value)["tasks"]) for *_, value in history] == [0, 1, 2, 0, 3, 4, 0, 1, 2]
+
+
+def test_a_restored_roll_up_publishes_only_tasks_with_news(spark, work):
+    old = '{{"id":"{}","state":"PENDING","tasks":[{}]}}'.format
+    statuses = topic(
+        spark,
+        record(old("grown", '{"worker":"1"},null'), "grown", partition=21, second=5),
+        record(old("idle", "{}"), "idle", second=5),
+    )
+    news = [("grown", 5), ("grown", 6), ("idle", 5)]
+    replies = topic(spark, *(record(f"{{id: '{t}', worker: {s}}}", second=s) for t, s in news))
+    table, log = work.table("t", tasks.RESTORED_ROLLUPS), work.log("s", follows=statuses)
+    tasks.restore_rollups(statuses, replies, table, log)
+    assert rows(table.read(), "id", "n_restored", "n_added") == [("grown", 2, 1), ("idle", 1, 0)]
+    value = b'{"id":"grown","state":"OK","tasks":[{"worker":"1"},null,{"id":"grown","worker":"6"}]}'
+    assert rows(log.read(), "msg_key", "partition_no", "msg_value") == [(b"grown", 21, value)]
+    tasks.restore_rollups(log.history(), replies, table, log)
+    assert log.read().count() == 1
+
+
+def test_an_answer_map_names_workers_exactly_and_keeps_null_states(spark, work):
+    sent = [{"worker": 'a"', "state": "OK"}, {"worker": ""}, {"worker": 'a"', "state": "X"}, {}]
+    replies = topic(spark, *(record(json.dumps({"id": "t"} | fields)) for fields in sent))
+    tasks.publish_answer_maps(replies, work.log("maps"), "maps")
+    assert rows(work.log("maps").read(), "msg_value") == [(b'{"":[null],"a\\"":["OK","X"]}',)]
+
+
+def test_a_move_keeps_the_content_and_what_each_group_has_waiting(spark, work):
+    old = [call("c", value=text, offset=offset) for text, offset in zip("abc", (5, 9, 2**40))]
+    places = [("early", 5), ("between", 7), ("past", 2**41)]
+    commits = frame(spark, COMMITS, *((group, "svc", 0, n, at(0)) for group, n in places))
+    store, commit_log = work.log("new"), work.folder("commits", MOVED_COMMITS)
+    for _ in range(2):
+        migrate_topics(topic(spark, *old), commits, store, commit_log)
+    renumbered = [item | {"offset_no": number} for number, item in enumerate(old)]
+    assert rows(store.read()) == rows(topic(spark, *renumbered))
+    moved = rows(commit_log.read(), "next_offset", "group_name")
+    assert moved == [(0, "early"), (1, "between"), (3, "past")]
 
 
 def test_any_range_of_days_can_be_estimated(spark, work):

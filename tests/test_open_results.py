@@ -55,6 +55,35 @@ def test_request_reply(run, ask):
     assert all(topic == f"rpc-replies-{call_id}" for call_id, topic in routes)
 
 
+def test_shared_inbox_calls(spark, data_dir, ask):
+    [(inbox,)] = ask("SELECT mode(topic) FROM rpc_replies WHERE topic LIKE 'inbox%'")
+    result = calls.shared_inbox_calls(spark, str(data_dir), inbox or "inbox")
+    sent = ask(
+        "SELECT DISTINCT message_id, body FROM outbox_messages "
+        "WHERE wants_reply AND topic IS NOT NULL"
+    )
+    assert rows(result, "message_id", "return_topic", "answered", "reply_text") == [
+        (number, inbox, body is not None, body and body.encode().upper().decode())
+        for number, body in sent
+    ]
+    assert_distinct_uuids([call_id for (call_id,) in rows(result, "correlation_id")])
+    old = f"SELECT partition_no, max(offset_no) FROM rpc_replies WHERE topic = '{inbox}' GROUP BY 1"
+    places = rows(result.where("answered"), "reply_partition_no", "reply_offset_no")
+    ends = dict(ask(old))
+    assert len(set(places)) == len(places)
+    assert all(partition >= 0 and offset > ends.get(partition, -1) for partition, offset in places)
+
+
+def test_reply_topics_collect(run, ask):
+    copies = rows(run(calls.reply_topics_collect))
+    assert [row[:6] for row in copies] == ask(
+        f"WITH {shared_sql.CALLS} SELECT return_topic, partition_no, offset_no, ts, correlation_id,"
+        " reply_text FROM answers WHERE starts_with(return_topic, 'rpc-replies-')"
+    )
+    assert len({row[6:] for row in copies}) == len(copies)
+    assert_keys_lie_together_in_order((r[4], r[:3], *r[6:]) for r in copies if r[4] is not None)
+
+
 def test_task_submit(run, ask):
     submitted = rows(run(tasks.task_submit))
     new_ids = {row[0]: row[1] for row in submitted if row[3]}
@@ -110,12 +139,6 @@ def test_reply_once_stream(run, ask):
     assert Counter(row[:2] for row in passed) == Counter({row[:2] for row in replies})
 
 
-def test_store_query_while_running_ends_with_all_counts(run, ask):
-    answers = rows(run(words.store_query_while_running))
-    last = [row[1:] for row in answers if row[0] == answers[-1][0]]
-    assert last == ask(sql_of(words.word_count_store_query))
-
-
 def test_vocabulary_size_approx(run, ask):
     assert rows(run(words.vocabulary_size_approx)) == [
         (day, n_words, *(pytest.approx(n, rel=0.05, abs=2) for n in (n_distinct, n_stored)))

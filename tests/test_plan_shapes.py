@@ -5,7 +5,8 @@ import re
 import pytest
 
 from millrace.plans.catalog import all_plans
-from tests.support import physical_plan, session_settings
+from millrace.session import session_settings
+from tests.support import physical_plan
 
 PLANS = all_plans()
 ROW_SHUFFLE = re.compile("Exchange (?:hashpartitioning|rangepartitioning|RoundRobinPartitioning)")
@@ -53,3 +54,14 @@ def test_a_changelog_is_thinned_out_before_its_only_shuffle(run, written_plans,
 def test_reports_on_envelopes_read_no_payload(run, written_plans, name):
     final = physical_plan(run(name))
     assert "msg_value" not in "".join([*written_plans, final])
+
+
+def test_folding_statuses_parses_the_topic_for_one_cached_result_only(run, written_plans):
+    run("task_current_status")
+    assert len(written_plans) == 2
+    assert not any("from_json" in plan.partition("InMemoryRelation")[0] for plan in written_plans)
+
+
+def test_the_whole_task_flow_writes_only_its_three_topics_batches(run, written_plans):
+    run("scatter_gather")
+    assert len(written_plans) == 3

@@ -22,7 +22,8 @@ STREAMED_TABLES = {
     "task_state_rewrite": ["task_inputs"],
     "task_worker_service": ["task_statuses"],
     "status_rollup_stream": ["task_replies"],
-    "status_updates_merged_by_second": ["task_replies"],
+    "task_list_unpack": ["task_inputs"],
+    "reply_match_stream": ["rpc_requests", "rpc_replies"],
     "task_state_board_stream": ["task_statuses"],
     "task_timeout_stream": ["task_statuses", "task_replies"],
     "request_worker_service": ["rpc_requests"],
@@ -43,8 +44,7 @@ def crashing_after_every_write(run):
 
     def publish_and_die(folder, *arguments):
         publish(folder, *arguments)
-        if folder.path.name != "flushes":
-            raise RuntimeError("staged crash")
+        raise RuntimeError("staged crash")
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(BatchFolder, "publish", publish_and_die)
@@ -84,6 +84,20 @@ def test_repeated_replies_stay_suppressed(spark, hostile_tables, tmp_path, same_
     assert rows(result, "id", "worker") == rows(pairs)
 
 
+def test_the_merged_feed_counts_every_reply_once(spark, hostile_tables, tmp_path, same_workspace):
+    name = "status_updates_merged_by_second"
+    result = in_two_parts(spark, name, hostile_tables, ["task_replies"], tmp_path)
+    feed = rows(result, "id", "n_tasks")
+    totals = run_sql(f"SELECT id, n_tasks FROM ({sql_of(PLANS['status_rollup_stream'])})", tmp_path)
+    assert len(set(feed)) == len(feed) and dict(feed) == dict(rows(totals))
+
+
+def test_replies_are_collected_once(spark, hostile_tables, tmp_path, same_workspace):
+    result = in_two_parts(spark, "reply_topics_collect", hostile_tables, ["rpc_replies"], tmp_path)
+    private = "SELECT topic, partition_no, offset_no FROM rpc_replies WHERE topic LIKE 'rpc-%'"
+    assert_same(result.select("topic", "partition_no", "offset_no"), run_sql(private, tmp_path))
+
+
 def test_heavy_words_count_every_line_once(spark, hostile_tables, tmp_path, same_workspace):
     result = in_two_parts(spark, "heavy_words_approx", hostile_tables, ["text_lines"], tmp_path)
     tokens = sql_of(PLANS["tokenize"])
@@ -91,7 +105,7 @@ def test_heavy_words_count_every_line_once(spark, hostile_tables, tmp_path, same
     assert set(rows(result, "n_words")) == set(rows(total))
 
 
-@pytest.mark.parametrize("name", ["reply_match_stream", "scatter_gather"])
+@pytest.mark.parametrize("name", ["reply_match_stream", "scatter_gather", "topic_migrate"])
 def test_jobs_on_a_complete_input_continue(spark, name, hostile_dir, monkeypatch, same_workspace):
     whole = Dataset.log
     monkeypatch.setattr(

@@ -8,8 +8,8 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from millrace.operators.joins import MAX_BROADCAST_SETTING
 from millrace.schemas import ENVELOPE, POSITION
 from millrace.sources.broker import BrokerLog, from_connector
 from millrace.sources.files import SharedPath
@@ -149,7 +149,6 @@ def test_table_versions_stay_readable_while_writes_go_on(spark, work):
     for n in (4, 3, 2):
         table.upsert(frame(spark, PAIRS, ("a", n), (f"new{n}", n)))
     assert rows(table.read()) == [("a", 2), ("b", 1), ("new2", 2), ("new3", 3), ("new4", 4)]
-    assert rows(table.lookup(frame(spark, "key string", ("a",), ("a",), ("z",)))) == [("a", 2)]
     assert len({Path(name).parent for name in table.read().inputFiles()}) <= 2
 
     table.replace(frame(spark, PAIRS, ("only", 1)))
@@ -157,17 +156,6 @@ def test_table_versions_stay_readable_while_writes_go_on(spark, work):
     assert rows(first) == rows(table.read(version=0)) == [("a", 5), ("b", 1)]
 
 
-@pytest.mark.parametrize(("limit", "join"), [(1000, "Broadcast"), (100, "SortMerge")])
-def test_a_table_is_shuffled_only_for_many_wanted_keys(hostile_session, work, limit, join):
-    hostile_session.conf.set(MAX_BROADCAST_SETTING, limit)
-    table = work.table("t", TableSpec(PAIRS, ("key",)))
-    wanted = frame(hostile_session, "key string", ("a",), ("z",))
-    assert rows(table.with_stored(wanted, "n", "old")) == [("a", None), ("z", None)]
-    table.upsert(frame(hostile_session, PAIRS, ("a", 5), ("b", 1)))
-    assert rows(table.with_stored(wanted, "n", "old")) == [("a", 5), ("z", None)]
-    assert join in physical_plan(table.lookup(wanted))
-
-
 def test_a_full_copy_never_hides_an_upsert_that_overtook_it(spark, work, monkeypatch):
     table, publish = work.table("t", TableSpec(PAIRS, ("key",))), BatchFolder.publish
 
@@ -231,3 +219,24 @@ def test_a_broker_is_sent_each_key_in_order_by_one_task(spark, monkeypatch):
     own = [r for r in sent[0].withColumn("task", F.spark_partition_id()).collect() if r.key == b"a"]
     assert [int(row.value) for row in own] == list(range(0, 20, 2))
     assert len({row.task for row in own}) == 1
+
+
+def test_a_broker_is_told_a_partition_only_where_one_was_chosen(spark, monkeypatch):
+    sent = []
+    monkeypatch.setattr(BrokerLog, "send", lambda _, outgoing: sent.append(outgoing))
+    log, old = BrokerLog(spark, "unused", ["t"]), topic(spark, record("v", "k", partition=5))
+    log.append(new_records(old, topic=F.lit("t"), value=F.lit(None), partition=old.partition_no))
+    log.mirror(old)
+    assert rows(sent[0], "partition") == [(5,)] and "partition" not in sent[1].columns
+
+
+@pytest.mark.parametrize(
+    ("pattern", "subscription"),
+    [(None, {"subscribe": "a,b"}), ("x.*", {"subscribePattern": "x.*"})],
+)
+def test_a_broker_is_subscribed_to_by_list_or_by_pattern(spark, monkeypatch, pattern, subscription):
+    monkeypatch.setattr(DataStreamReader, "load", lambda _, **options: options)
+    monkeypatch.setattr("millrace.sources.broker.from_connector", lambda options: options)
+    options = BrokerLog(spark, "unused", ["a", "b"]).stream(pattern)
+    assert {k: v for k, v in options.items() if k.startswith("subscribe")} == subscription
+    assert (options["startingOffsets"], options["includeHeaders"]) == ("earliest", "true")

@@ -2,24 +2,29 @@
 
 import json
 import random
+import time
 from collections import Counter
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from millrace.functions.times import MINUTE
+from millrace.functions.times import MINUTE, SECOND
 from millrace.jobs.tasks import submit_tasks
 from millrace.operators.counts import WORD_COUNTS, decode_counts
 from millrace.operators.joins import MAX_BROADCAST_SETTING
 from millrace.operators.rollup import RollUp, published_statuses
 from millrace.schemas import TASK_ORDERS
 from millrace.streaming import consumers, tasks, words
-from millrace.streaming.matching import OUTCOMES, CallMatcher
-from millrace.streaming.tables import watch_table
+from millrace.streaming.keyed_state import thin_out
+from millrace.streaming.matching import OUTCOMES, CallMatcher, current_outcomes
+from millrace.streaming.tables import STATE_BOARD, keep_state_board, watch_table
 from millrace.streaming.timeouts import TimeoutMonitor, standing_alerts
 from tests.support import add_file, answer, arrow, at, call, frame, numbered, record, rows
 
+LIVE = "50 milliseconds"
+
 
 class Feed:
     """A topic folder that a test adds files to."""
@@ -169,38 +174,149 @@ def test_live_workers_and_roll_up_finish_a_task(spark, work):
     assert [row[1:] for row in history] == [("INITIAL", 0), ("OK", 2)]
 
 
-def test_alerts_wait_for_the_deadline_and_late_replies_withdraw_them(work, feed, other_feed):
-    log = work.log("alerts")
-    job = TimeoutMonitor(log, work.reader("r")).watch(feed.stream(), other_feed.stream())
+def test_every_update_comes_from_one_reading_of_the_lines(work, feed):
+    feed.send(*[record("a b")] * 5)
+    query = words.publish_every_count(feed.stream(), work.log("counts"), work.reader("r"))
+    query.awaitTermination()
+    assert query.lastProgress.numInputRows == 5
+
+
+def test_the_merged_feed_only_moves_forward(work, feed):
+    log, rejects = work.log("statuses"), work.rejects("r")
+    within_one_second = [30 + n / 100 for n in range(70)]
+    for seconds in ([10, 20], [5], [1, 1.5, *within_one_second]):
+        feed.send(*(task("t", str(second), second) for second in seconds), record("{"))
+        job = tasks.roll_up(feed.stream(), RollUp.every(SECOND), log, rejects, work.reader("r"))
+        job.awaitTermination()
+    updates = rows(published_statuses(log.read()), "offset_no", "state", "n_tasks", "tasks.state")
+    assert [row[1:3] for row in updates] == [("PENDING", 1), *(("OK", n) for n in (2, 3, 5, 75))]
+    assert updates[3][3] == ["1", "1.5", "5", "10", "20"]
+    assert rows(rejects.read(), "offset_no") == [(2,), (4,), (77,)]
+
+
+def test_a_strict_roll_up_stops_before_it_publishes(work, feed):
+    feed.send(task("t", "OK", 0), record("{"))
+    log, rejects = Feed(work.log("statuses")).log, work.rejects("r", strict=True)
+    with pytest.raises(Exception, match="malformed record in t, partition 0, offset 1"):
+        tasks.roll_up(feed.stream(), RollUp(), log, rejects, work.reader("r")).awaitTermination()
+    assert rows(log.read()) == []
+
+
+@pytest.mark.parametrize("job", ["roll-up", "board"])
+def test_a_small_batch_touches_only_its_own_keys(work, feed, job, written_plans):
+    def run():
+        if job == "board":
+            query = keep_state_board(feed.stream(), work.table("b", STATE_BOARD), work.reader("r"))
+        else:
+            targets = work.log("out"), work.rejects("r"), work.reader("r")
+            query = tasks.roll_up(feed.stream(), RollUp(), *targets)
+        query.awaitTermination()
+        [state] = query.lastProgress.stateOperators
+        return state.numRowsUpdated, state.numRowsTotal
+
+    feed.send(*(task(f"t{n}", "OK", 0) | {"msg_key": f"t{n}".encode()} for n in range(200)))
+    assert run() == (200, 200)
+    feed.send(task("t7", "FAILED", 1) | {"msg_key": b"t7"})
+    assert run() == (1, 200)
+    assert "readers" not in "".join(written_plans)
+
+
+def test_a_busy_key_is_thinned_out_within_each_task(spark):
+    events = spark.range(1000, numPartitions=2).select((F.col("id") % 10 > 0).alias("busy"), "id")
+    assert rows(thin_out(events, ["busy"], ["id"], 2, descending=True)) == [
+        *((False, n) for n in (480, 490, 980, 990)),
+        *((True, n) for n in (498, 499, 998, 999)),
+    ]
+
+
+def test_unpacked_entries_keep_key_headers_and_order(work, feed):
+    first = record("[{id: 'a'}, null, {id: 'b', x: 1}]", "k", headers=[("h", "v")])
+    feed.send(first, record("[{}, 7]"))
+    log, rejects, reader = work.log("out"), work.rejects("r"), work.reader("r")
+    schema = "array<struct<id: string>>"
+    tasks.unpack_lists(feed.stream(), schema, log, rejects, reader, "out").awaitTermination()
+    written = rows(log.read(), "offset_no", "msg_value", "msg_key", "headers")
+    assert [row[1:] for row in written] == [
+        (value, b"k", first["headers"]) for value in (b'{"id":"a"}', b'{"id":"b"}')
+    ]
+    assert rows(rejects.read(), "msg_value") == [(b"[{}, 7]",)]
+
+
+def test_a_pattern_picks_up_topics_that_appear_later(work, feed):
+    log = work.log("collected")
+    feed.send(answer("c", topic="x-own-1"))
+    query = consumers.collect_replies(feed.log.stream("own-.*"), log, work.reader("r", LIVE))
+    feed.send(answer("c", topic="own-2"), answer("d", topic="Own-3"))
+    query.processAllAvailable()
+    copied = rows(log.read(), "topic", "msg_key", "headers")
+    assert copied == [("inbox-collected", b"c", answer("c")["headers"])]
+
+
+def test_late_records_correct_and_withdraw_alerts(work, feed, other_feed):
+    log, monitor = work.log("alerts"), TimeoutMonitor(patience=timedelta(0))
 
     def alerts():
-        job.start().awaitTermination()
+        monitor.start(feed.stream(), other_feed.stream(), log, work.reader("r")).awaitTermination()
         return rows(standing_alerts(log.read()), "id", "n_in_time")
 
     feed.send(task("a", "INITIAL", 0), task("b", "INITIAL", 59))
-    assert alerts() == []
     other_feed.send(task("a", "OK", 60), task("a", "OK", 60.001))
-    assert alerts() == [("a", 1)]
-    other_feed.send(task("a", "FAILED", -5))
-    job.flush()
+    assert alerts() == [("a", 1), ("b", 0)]
+    other_feed.send(task("a", "FAILED", -5), task("b", "OK", 200))
     assert alerts() == [("b", 0)]
-    assert rows(log.read().where("msg_value IS NULL"), "msg_key") == [(b"a",)]
-
-
-def test_calls_are_settled_once_as_their_grace_runs_out(work, feed, other_feed):
-    matcher = CallMatcher(work.folder("outcomes", OUTCOMES), work.reader("r"), grace=10 * MINUTE)
-    job = matcher.watch(feed.stream(), other_feed.stream())
-
-    def outcomes():
-        job.start().awaitTermination()
-        return rows(matcher.outcomes.read(), "correlation_id", "outcome")
-
-    feed.send(call("a"), call("b"), call("c", second=659))
-    assert outcomes() == []
-    other_feed.send(answer("a", second=60), answer("b", second=660), answer("late", second=-70))
-    settled = [("a", "answered"), ("b", "timed_out")]
-    assert outcomes() == settled
-    feed.send(call("late", second=-10))
-    assert outcomes() == [*settled, ("late", "answered")]
-    job.flush()
-    assert outcomes() == [*settled, ("c", "timed_out"), ("late", "answered")]
+    assert rows(log.read().select("msg_key", F.isnull("msg_value"))) == [
+        (b"a", False),
+        (b"a", True),
+        (b"b", False),
+    ]
+
+
+def test_an_alert_waits_on_the_wall_clock_whatever_senders_claim():
+    monitor, submitted = TimeoutMonitor(), {"id": "t", "is_reply": False, "sent": 0}
+    waiting = monitor.step(None, [submitted, submitted | {"is_reply": True, "sent": 10**18}], 1_000)
+    assert (waiting.emitted, waiting.wake_at_ms) == ((), 121_000)
+    woken = monitor.step(waiting.state, [], 121_000)
+    assert woken.emitted == [{"id": "t", "alert": {"submitted": 0, "n_in_time": 0}}]
+
+
+def test_an_outcome_is_written_again_only_when_a_late_reply_changes_it(work, feed, other_feed):
+    matcher, folder = CallMatcher(patience=timedelta(0), spread=3), work.folder("out", OUTCOMES)
+
+    def written():
+        reader = work.reader("r")
+        matcher.start(feed.stream(), other_feed.stream(), folder, reader).awaitTermination()
+        return rows(folder.read(), "correlation_id", "revision", "outcome", "reply_text")
+
+    feed.send(call("a"), call("b"), call("c"))
+    other_feed.send(answer("a", "1", second=60), answer("b", second=60.001), answer("c", "2"))
+    first = [("a", 0, "answered", "1"), ("b", 0, "timed_out", None), ("c", 0, "answered", "2")]
+    assert written() == first
+    other_feed.send(answer("a", "3", second=-60), answer("b", "4", second=5), answer("c", second=1))
+    assert written() == sorted([*first, ("a", 1, "answered", "3"), ("b", 1, "answered", "4")])
+    assert rows(current_outcomes(folder.read()), "reply_text") == [("2",), ("3",), ("4",)]
+
+
+def test_a_far_future_time_causes_no_timeout_and_waiting_survives_a_stop(work, feed, other_feed):
+    folder, reader = work.folder("out", OUTCOMES), work.reader("r")
+
+    def written():
+        matcher = CallMatcher(patience=60 * MINUTE)
+        matcher.start(feed.stream(), other_feed.stream(), folder, reader).awaitTermination()
+        return rows(folder.read(), "correlation_id", "outcome")
+
+    feed.send(call("future", second=10**9), call("a"))
+    other_feed.send(answer("future", second=10**9))
+    assert written() == [("future", "answered")]
+    feed.send(call("b"))
+    other_feed.send(answer("a", second=5))
+    assert written() == [("a", "answered"), ("future", "answered")]
+
+
+def test_a_running_matcher_times_calls_out_although_nothing_more_arrives(work, feed, other_feed):
+    folder, matcher = work.folder("out", OUTCOMES), CallMatcher(patience=SECOND)
+    feed.send(call("a"))
+    query = matcher.start(feed.stream(), other_feed.stream(), folder, work.reader("r", LIVE))
+    deadline = time.monotonic() + 120
+    while folder.read().isEmpty() and time.monotonic() < deadline:
+        query.awaitTermination(1)
+    assert rows(folder.read(), "correlation_id", "outcome") == [("a", "timed_out")]
