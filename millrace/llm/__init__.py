@@ -1,6 +1,6 @@
 """Operators that turn a table of documents into training data for language models.
 
-A table of documents has a ``doc_id`` (an integer) and a ``text``. Unless an operator says otherwise:
+A table of documents has an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
 - A null text is an empty text, and bytes that are not UTF-8 read as U+FFFD.
 - Texts are processed whole, however long they are.

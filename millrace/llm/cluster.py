@@ -1,36 +1,15 @@
-"""What tasks need from the cluster: this package's code, stored results and shared files."""
+"""The cluster's shared storage: stored results, and files that tasks open themselves."""
 
-import io
 import re
-import zipfile
-from pathlib import Path
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from millrace.session import session_settings
 from millrace.sources.scratch import scratch_path
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-_supplied_applications: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this library, whether or not it is installed there."""
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
-    package, content = Path(__file__).parents[1], io.BytesIO()
-    # A library that is itself imported from an archive was submitted with the application.
-    if package.is_dir():
-        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
-            for source in sorted(package.rglob("*.py")):
-                archive.write(source, source.relative_to(package.parent))
-        target = scratch_path(spark, lasting=True) / f"{package.name}-code.zip"
-        target.write_bytes(content.getvalue())
-        context.addPyFile(target.qualified())
-    _supplied_applications.add(context.applicationId)
+_SHUFFLE_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def stored(rows: DataFrame, **options) -> DataFrame:
@@ -40,12 +19,9 @@ def stored(rows: DataFrame, **options) -> DataFrame:
     space at once instead of at some later garbage collection.
     """
     spark = rows.sparkSession
-    path, before = str(scratch_path(spark)), spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    path = str(scratch_path(spark))
+    with session_settings(spark, _SHUFFLE_CLEANUP):
         rows.write.options(**options).parquet(path)
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -1,8 +1,8 @@
 """Read-only maps from 64-bit hashes to rows of integers, as sorted arrays that workers memory-map.
 
 A hash's top bits choose one of the table's files, and the next ones a cell of about 16 keys in it.
-Only the bits after those are stored, in ascending order. With 32 of them, an absent key is taken for
-a present one about four times in a billion, whatever the table's size; with 64, never.
+Only the bits after those are stored, in ascending order. With 32 of them, an absent key is taken
+for a present one about four times in a billion, whatever the table's size; with 64, never.
 
 Files are in Arrow's IPC format. All workers of a machine share their pages, which the operating
 system can drop at any time, so a table can be far larger than memory.
@@ -65,12 +65,14 @@ class HashTable:
     def get(self, keys: np.ndarray) -> np.ndarray:
         """The columns of values for ascending keys, with zeros for those that are absent."""
         shard_bits = len(self.files).bit_length() - 1
-        shards, columns = shard_of(keys, shard_bits), np.zeros((self.n_columns, len(keys)), np.int64)
+        shards = shard_of(keys, shard_bits)
+        columns = np.zeros((self.n_columns, len(keys)), np.int64)
         for first, count in zip(*runs(shards), strict=True):
             if name := self.files[shards[first]]:
                 cell_starts, tags, codes, values = _mapped(f"{self.folder_uri}/{name}")
                 found, at = _search(cell_starts, tags, keys[first : first + count] << shard_bits)
-                columns[:, first + found] = values.reshape(self.n_columns, -1).take(codes[at], axis=1)
+                rows = values.reshape(self.n_columns, -1)
+                columns[:, first + found] = rows.take(codes[at], axis=1)
         return columns
 
 

@@ -35,7 +35,7 @@ from millrace.operators.joins import SideTable
 def near_duplicate_components(
     docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5
 ) -> DataFrame:
-    """Each ``doc_id`` with its ``n_shingles`` and ``component_id``, the smallest id it can reach."""
+    """Each ``doc_id`` with its ``n_shingles`` and ``component_id``, the least id it reaches."""
     sets = _ranked_sets(Corpus.of(docs), Threshold(threshold), shingle_words)
     sizes = sets.select("doc_id", F.col("size").alias("n_shingles"))
     return _components(sets, Threshold(threshold)).label(sizes)

@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import distinct, hash_rows, run_sums
-from millrace.llm.cluster import ship_package
 from millrace.llm.corpus import Corpus, text_function, with_fields
 from millrace.llm.hash_tables import HashTable
 from millrace.llm.ngram_counts import (
@@ -31,6 +30,7 @@ from millrace.llm.ngram_counts import (
 from millrace.operators.skew import use_all_cores
 from millrace.sources.files import SharedPath
 from millrace.sources.scratch import scratch_scope
+from millrace.sources.shipping import ship_package
 
 _DESCRIPTION = "model.json"
 # The discounts for counts of 1, 2 and more where a corpus is too small or too odd to estimate them.
@@ -62,7 +62,7 @@ class NgramModel:
         tokens = Tokens.of(texts, self.vocabulary, len(self.tables))
         n_tokens = np.diff(tokens.offsets)
         add_one = (tokens.frequencies + 1) / (self.n_tokens + self.n_words + 1)
-        score = run_sums(np.log10(self._probabilities(tokens.ids)[tokens.places]), tokens.offsets)
+        score = run_sums(np.log10(self.probabilities(tokens.ids)[tokens.places]), tokens.offsets)
         figures = {
             "n_tokens": n_tokens,
             "n_known": run_sums(np.minimum(tokens.frequencies, 1), tokens.offsets),
@@ -72,7 +72,7 @@ class NgramModel:
         }
         return pa.record_batch(figures).to_struct_array()
 
-    def _probabilities(self, ids: np.ndarray) -> np.ndarray:
+    def probabilities(self, ids: np.ndarray) -> np.ndarray:
         """The probability of each id after those before it, refined one order at a time."""
         chances = np.full(len(ids), 1 / (self.n_words + 1))
         total, freed = (self.unigram_total, self.unigram_freed) if self.n_words else (1, 1)

@@ -158,8 +158,8 @@ class _Ngrams:
 
     @classmethod
     def unpacked(cls, rows: pa.Table | pa.RecordBatch) -> "_Ngrams":
-        words = [unpack_numbers(rows[name]) for name in rows.column_names if name.startswith("word")]
-        statistics = {}
+        word_columns = [name for name in rows.column_names if name.startswith("word")]
+        words, statistics = [unpack_numbers(rows[name]) for name in word_columns], {}
         for name in STATISTICS:
             statistics[name] = given = unpack_numbers(rows[name])
             if not len(given):
@@ -183,8 +183,8 @@ class _Ngrams:
         for name in STATISTICS:
             columns[name] = pa.nulls(len(heads), pa.binary())
             if np.any(self.statistics.get(name, 0)):
-                sums = np.diff(offsets_of(self.statistics[name][order])[np.append(first, len(keys))])
-                columns[name] = pack_numbers(sums, offsets)
+                so_far = offsets_of(self.statistics[name][order])
+                columns[name] = pack_numbers(np.diff(so_far[first], append=so_far[-1]), offsets)
         return pa.record_batch(columns)
 
 

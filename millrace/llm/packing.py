@@ -50,7 +50,7 @@ def pack_documents(
     """Encode documents and pack them into sequences of at most ``capacity`` tokens.
 
     Returns a row per piece: ``doc_id``, its ``start`` and ``length`` within the document's
-    ``doc_tokens`` ids, its ``sequence_id`` and ``offset`` there, its ``cost`` and its ``token_ids``.
+    ``doc_tokens`` ids, its ``sequence_id`` and ``offset`` there, its ``cost`` and ``token_ids``.
     Every id is in exactly one piece. Sequence ids are unique, but not consecutive.
 
     Documents are dealt by id into groups of about ``group_bytes`` of text, and each group is packed

@@ -44,8 +44,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
 def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
     """Every document, with repeated passages cut out of its ``text``.
 
-    Adds ``n_removed_words`` and ``removed``, the disjoint spans of words that went. A span takes the
-    white space after it along. Other texts stay as they are, and nulls stay null.
+    Adds ``n_removed_words`` and ``removed``, the disjoint spans of words that went. A span takes
+    the white space after it along. Other texts stay as they are, and nulls stay null.
     """
     cut = unused_name()
     report = {

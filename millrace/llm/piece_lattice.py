@@ -81,7 +81,8 @@ class PieceVocabulary:
         texts = binaries(np.frombuffer(pieces.buffers()[2], np.uint8), ends)
         if not self.leading_space:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        without_first = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), without_first, texts)
 
 
 def _spelling(piece: _Piece) -> bytes:
@@ -105,8 +106,8 @@ def _trie(pieces: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
 class Lattice:
     """The lattice of a batch of texts, with each edge's probability given the node it leaves.
 
-    Span ``i`` starts at byte ``span_starts[i]`` with node ``span_nodes[i]``, and ends at node 0. The
-    edges of node ``n`` run from ``first_edges[n]`` up to ``first_edges[n + 1]``, longest piece
+    Span ``i`` starts at byte ``span_starts[i]`` with node ``span_nodes[i]``, and ends at node 0.
+    The edges of node ``n`` run from ``first_edges[n]`` up to ``first_edges[n + 1]``, longest piece
     first. ``cumulative`` sums their probabilities, and is infinite at the last.
     """
 

@@ -69,7 +69,7 @@ class WordNgrams:
 
 @dataclass(frozen=True)
 class DualCoordinateDescent:
-    """Minimises ``|w|^2 / 2 + penalty * hinge loss`` by adjusting one example's weight at a time."""
+    """Minimises ``|w|^2 / 2 + penalty * hinge loss`` one example's dual weight at a time."""
 
     penalty: float = 1.0
     tolerance: float = 0.05

@@ -92,8 +92,8 @@ def sampled_segmentations(
 def most_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best matches in the corpus for the whole text of every twentieth document."""
     docs = read_table(spark, data_dir)
-    queries = docs.where(F.col("doc_id") % 20 == 0).select(F.col("doc_id").alias("query_id"), "text")
-    return search(build_index(docs), queries)
+    asking = docs.where(F.col("doc_id") % 20 == 0)
+    return search(build_index(docs), asking.select(F.col("doc_id").alias("query_id"), "text"))
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

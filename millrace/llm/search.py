@@ -80,7 +80,7 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, bm25: Bm25 = Bm25(
         raise ValueError("k must be at least 1")
     n_docs, total_words = index.agg(F.sum("n_docs"), F.sum("total_words")).first()
     asked = Corpus.of(queries.select(F.col("query_id").alias("doc_id"), "text"))
-    inverted = asked.buckets(asked.n_buckets()).applyInArrow(lambda b: Shard.of(b).packed(), _SHARD)
+    inverted = asked.buckets(asked.n_buckets()).applyInArrow(_inverted_queries, _SHARD)
     part_files = stored(inverted, maxRecordsPerFile=1).inputFiles()
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,6 +172,10 @@ class Shard:
         return _cut(self.ids, terms, self.members[postings], weights, _TEXTS_PER_BLOCK)
 
 
+def _inverted_queries(part: pa.Table) -> pa.Table:
+    return Shard.of(part).packed()
+
+
 def _postings(words: Words) -> tuple[KeyedValues, np.ndarray, np.ndarray]:
     """The number of texts that have each term; and term by term, those texts and their counts."""
     order = hash_order(words.hashes)

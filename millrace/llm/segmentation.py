@@ -2,9 +2,9 @@
 
 Adding Gumbel noise to the log probability of every segmentation and keeping the ``k`` best samples
 without replacement (Kool et al. 2019). A* finds those best without listing the rest. Its agenda
-holds sets of paths, each with the exact maximum of its perturbed scores, drawn top-down (Maddison et
-al. 2014). The best path of a set is distributed like an ordinary sample from it, which is drawn for
-a whole batch of texts at once.
+holds sets of paths, each with the exact maximum of its perturbed scores, drawn top-down (Maddison
+et al. 2014). The best path of a set is distributed like an ordinary sample from it, which is drawn
+for a whole batch of texts at once.
 """
 
 import heapq
@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import GOLDEN, binaries, mix, offsets_of, ranges
-from millrace.llm.cluster import ship_package
 from millrace.llm.corpus import text_batches, text_slices, valid_text
 from millrace.llm.piece_lattice import Lattice, PieceVocabulary
+from millrace.sources.shipping import ship_package
 
 _BATCH_BYTES = 2 << 20
 _SAMPLES = (
@@ -55,7 +55,7 @@ def sample_segmentations(
             searches = _search_all(lattice, batch["key"].to_numpy().view(np.uint64).tolist(), k)
             rows = [(row, *entry) for row, s in enumerate(searches) for entry in s.results()]
             row, number, edges, log_probability, log_inclusion = map(list, zip(*rows, strict=True))
-            lengths = [len(path) for path in edges]
+            ids, lengths = lattice.pieces[np.concatenate(edges)], [len(path) for path in edges]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"].take(row),
@@ -63,7 +63,7 @@ def sample_segmentations(
                     "n_tokens": lengths,
                     "log_probability": log_probability,
                     "log_inclusion": log_inclusion,
-                    "token_ids": binaries(lattice.pieces[np.concatenate(edges)], offsets_of(lengths)),
+                    "token_ids": binaries(ids, offsets_of(lengths)),
                 }
             )
 

@@ -1,8 +1,8 @@
 """Exact Jaccard links between sets by prefix filtering (Xiao et al. 2008), without any Python.
 
-A *ranked set* is a row of ``doc_id``, ``size`` and ``shared``: those of its elements that some other
-set has too, rarest in the corpus first. Elements that only one set has would come before them and
-can match nothing, so they are just counted in ``size``.
+A *ranked set* is a row of ``doc_id``, ``size`` and ``shared``: those of its elements that some
+other set has too, rarest in the corpus first. Elements that only one set has would come before them
+and can match nothing, so they are just counted in ``size``.
 
 Sets with the same prefix and size may form a *group*, named by the id of one member. A *posting* is
 a row of ``key`` (a prefix element), ``group``, ``size``, ``rest`` (the number of elements from that
@@ -67,7 +67,7 @@ def prefix(threshold: Threshold) -> Column:
 
 
 def prefix_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
-    """The postings of these sets. Those are indexed that can lead to a set of at least their size."""
+    """The postings of these sets. Those are indexed that can lead to a set at least as large."""
     rest = F.col("count") - F.col("pos")
     elements = sets.select(
         "doc_id", "size", F.size("shared").cast("long").alias("count"), prefix(threshold).alias("p")

@@ -10,12 +10,12 @@ signatures is empty, and a null text has that of the empty text.
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.arrays import let
 from millrace.llm.cluster import stored
 from millrace.llm.corpus import Corpus, valid_text
 from millrace.llm.set_links import PrefixIndex, Threshold, prefix_postings, without_twins
@@ -44,9 +44,9 @@ class SpotSigs:
 
     def signatures(self, text: Column | str) -> Column:
         """The different signatures of a text, as 64-bit hashes in ascending order."""
-        words = _words(text)
-        spots = _let(words, lambda w: F.when(F.size(w) > 0, self._spots(w)))
-        return F.sort_array(F.array_distinct(F.coalesce(spots, F.array(F.xxhash64(valid_text(text))))))
+        spots = let(_words(text), lambda words: F.when(F.size(words) > 0, self._spots(words)))
+        whole = F.array(F.xxhash64(valid_text(text)))
+        return F.sort_array(F.array_distinct(F.coalesce(spots, whole)))
 
     def _spots(self, words: Column) -> Column:
         is_anchor = F.transform(words, lambda w, place: F.when(w.isin(*self.anchors), place))
@@ -63,7 +63,7 @@ class SpotSigs:
             unanchored = F.transform(words, lambda word, at: after(word, at + 1))
             return F.when(F.size(part["places"]) > 0, anchored).otherwise(unanchored)
 
-        return _let(parts, chains)
+        return let(parts, chains)
 
 
 def fingerprint(signatures: Column | str) -> Column:
@@ -74,7 +74,7 @@ def fingerprint(signatures: Column | str) -> Column:
 def likeness(signatures: Column | str, others: Column | str) -> Column:
     """The Jaccard similarity of two sets of signatures."""
     total = F.size(signatures) + F.size(others)
-    return _let(F.size(F.array_intersect(signatures, others)), lambda both: both / (total - both))
+    return let(F.size(F.array_intersect(signatures, others)), lambda both: both / (total - both))
 
 
 def commonest_words(docs: DataFrame, count: int = 64) -> tuple[str, ...]:
@@ -85,7 +85,7 @@ def commonest_words(docs: DataFrame, count: int = 64) -> tuple[str, ...]:
 
 
 def sign_documents(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:
-    """The ``signatures`` of each ``doc_id``. Rows without an id go, and rows that share one merge."""
+    """The ``signatures`` of each ``doc_id``. Rows without an id go, and those sharing one merge."""
     texts = use_all_cores(Corpus.of(docs).texts)
     return stored(texts.select("doc_id", spots.signatures("text").alias("signatures")))
 
@@ -135,8 +135,3 @@ def _by_length(postings: DataFrame, threshold: float) -> DataFrame:
 
 def _words(text: Column | str) -> Column:
     return F.array_remove(F.split(F.lower(valid_text(text)), _BETWEEN_WORDS), "")
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Compute a value once per row. Used directly within a lambda, it would be once per element."""
-    return F.transform(F.array(value), body)[0]

@@ -28,11 +28,12 @@ from pyspark.sql import functions as F
 
 from millrace.llm import rans
 from millrace.llm.arrays import binaries, offsets_of
-from millrace.llm.cluster import locate, open_shared, ship_package, stored
+from millrace.llm.cluster import locate, open_shared, stored
 from millrace.llm.corpus import Corpus, text_batches
 from millrace.llm.token_ids import ENCODE_BYTES, DocumentEncoder
 from millrace.operators.skew import shuffle_tasks
 from millrace.sources.files import SharedPath
+from millrace.sources.shipping import ship_package
 
 _MAGIC = b"MRT1"
 _HEAD = struct.Struct("<4sIII")

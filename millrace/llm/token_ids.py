@@ -105,7 +105,7 @@ class _WordEncoder:
         return ids.values.to_numpy(), offsets.astype(np.int64)
 
     def _word_bounds(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Cut between texts, and before a space or line feed that follows other than white space."""
+        """Cut between texts, and before a space or line feed that follows no white space."""
         is_cut = np.append((data == 0x20) | (data == 0x0A), True)
         at = np.flatnonzero(is_cut[:-1])
         before = data.take(at - 2, mode="clip").astype(np.uint16) << 8 | data[at - 1]
