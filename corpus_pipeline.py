@@ -44,7 +44,7 @@ def keep_one_of_each_cluster(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages that an earlier document has, and drop documents of which no word is left."""
+    """Cut out passages that an earlier document has, and drop the documents that this empties."""
     cut = drop_repeated_passages(docs)
     if "n_chars" not in docs.columns:
         return cut
