@@ -14,6 +14,9 @@ from millrace.sources.files import SharedPath
 BATCH_NO = "batch_no"
 NO_BATCH = -1
 
+# For each folder, the newest batch that this process has seen in it.
+_last_seen: dict[str, int] = {}
+
 
 class ConcurrentWrite(RuntimeError):
     """Another writer added a batch first; nothing of this write was published."""
@@ -54,8 +57,18 @@ class BatchFolder:
         return self.path / f"{BATCH_NO}={_sortable(number)}"
 
     def newest(self) -> int:
-        """The number of the last batch, or ``NO_BATCH``."""
-        return int(self.path.last_suffix(f"{BATCH_NO}=") or NO_BATCH)
+        """The number of the last batch, or ``NO_BATCH``.
+
+        Numbers are consecutive, so the folder is listed only if no batch is known to go on from.
+        """
+        number = _last_seen.get(self.path.uri, NO_BATCH)
+        if number == NO_BATCH or not self.batch_path(number).exists():
+            number = int(self.path.last_suffix(f"{BATCH_NO}=") or NO_BATCH)
+        else:
+            while self.batch_path(number + 1).exists():
+                number += 1
+        _last_seen[self.path.uri] = number
+        return number
 
     def mark(self, number: int, prefix: str) -> str | None:
         """The rest of a batch's mark that starts with ``prefix``; None if it has no such mark."""

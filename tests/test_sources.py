@@ -78,6 +78,7 @@ def test_an_append_looks_into_no_batch_but_the_last(spark, work, monkeypatch):
     monkeypatch.setattr(SharedPath, "last_match", noting_search)
     log.append(keyed_records(spark, ("a", 3)), "token 3")
     assert set(re.findall(r"batch_no=0*([^/\n]+)/", "\n".join(searched))) == {"2", "3"}
+    assert f"{log.path}/batch_no=*" not in searched
 
 
 def test_a_failed_write_leaves_nothing_behind(spark, work):
