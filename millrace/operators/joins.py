@@ -56,14 +56,16 @@ def lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "left",
+    row_weight: int = 1,
 ) -> DataFrame:
     """Join rows to a table of any size, without sending all rows of a key to one task.
 
     The rows of a hot key are salted by a hash of ``spread_by``, which should tell them apart, and
     only that key's table rows are repeated for the salts. Keys must have the same types on both
-    sides. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    sides. ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. ``row_weight`` is as for
+    :func:`~millrace.operators.skew.hot_pieces`.
     """
-    pieces = hot_pieces(rows, keys)
+    pieces = hot_pieces(rows, keys, row_weight=row_weight)
     if not pieces.num_rows:
         return rows.join(table, list(keys), how)
     # A hot key has at least half a task's share, so there are at most two of them per task.

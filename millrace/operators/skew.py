@@ -40,19 +40,24 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 
 def hot_pieces(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = (), draw: Sampler | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = (),
+    draw: Sampler | None = None,
+    row_weight: int = 1,
 ) -> pa.Table:
     """Plan how to cut the keys that exceed half a task's share of the rows; empty if none does.
 
     Returns one row per piece, in ascending order: the ``_key_hash``, and the values of ``order`` at
     which the piece starts. It comes from a sample whose size depends only on the number of tasks,
     and it steers how work is spread, never what is computed. ``draw`` may offer a cheaper way to
-    a given fraction of the rows than computing them all.
+    a given fraction of the rows than computing them all. Rows that cause ``row_weight`` times the
+    usual work are worth splitting in so many times smaller numbers.
     """
     spark = rows.sparkSession
     tasks = shuffle_tasks(spark)
     by_default = max(_MIN_HOT_ROWS, _MIN_HOT_ROWS_PER_TASK * tasks)
-    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(by_default)))
+    min_rows = int(spark.conf.get(MIN_HOT_ROWS_SETTING, str(by_default))) / row_weight
     fraction = min(1.0, _SIGHTINGS / min_rows)
     points = draw(fraction) if draw else rows.select(*keys, *order).sample(fraction, seed=0)
     with cached(points.select(F.xxhash64(*keys).alias("_key_hash"), *order)) as drawn:
