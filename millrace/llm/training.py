@@ -115,7 +115,8 @@ def balanced_sample(examples: DataFrame, bound: SampleBound) -> pa.Table:
     # A uniform draw times the size of its class is about its rank within that class.
     rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
     ranked = classes.join(sizes, ["draw"]).select("draw", "size", rank.alias("rank"))
-    first = ranked.orderBy("rank", "draw").limit(bound.max_rows)
+    hopeful = ranked.where(F.col("rank") <= 2 * bound.max_rows)
+    first = hopeful.orderBy("rank", "draw").limit(bound.max_rows)
     first = first.withColumn("so_far", F.sum("size").over(Window.orderBy("rank", "draw")))
     chosen = first.where(F.col("so_far") <= bound.max_bytes).select("draw")
     return drawn.join(F.broadcast(chosen), "draw", "semi").distinct().toArrow().sort_by("draw")
