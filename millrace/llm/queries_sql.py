@@ -9,11 +9,16 @@ _SPLIT = rf"""split AS (
 
 NEAR_DUPLICATE_CLUSTERS = f"""
 WITH RECURSIVE {_SPLIT},
-sets AS (
-    SELECT doc_id, list_distinct([array_to_string(words[i : i + 4], ' ')
-        FOR i IN range(1, greatest(len(words) - 3, 2)) IF len(words) > 0]) AS shingles
+placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM split),
-held AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS shingle
+    FROM placed QUALIFY place <= greatest(n - 4, 1)),
+sets AS (
+    SELECT doc_id, count(shingle) AS size FROM split LEFT JOIN shingles USING (doc_id) GROUP BY 1),
+held AS (FROM shingles JOIN sets USING (doc_id)),
 links AS (
     SELECT a.doc_id AS one, b.doc_id AS other FROM held a JOIN held b USING (shingle)
     GROUP BY one, other, a.size, b.size
@@ -21,7 +26,7 @@ links AS (
 reach AS (
     SELECT doc_id, doc_id AS reached FROM sets
     UNION SELECT doc_id, other FROM reach JOIN links ON reached = one)
-SELECT doc_id, len(shingles) AS n_shingles, min(reached) AS component_id
+SELECT doc_id, size AS n_shingles, min(reached) AS component_id
 FROM sets JOIN reach USING (doc_id) GROUP BY ALL"""
 
 # Each term's score is rounded up to a multiple of 2^-24, as the search does.
