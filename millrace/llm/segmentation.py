@@ -131,7 +131,8 @@ class _Search:
             yield number, path, log_prob, lead if lead < -30 else _log_complement(-math.exp(lead))
 
     def _split(self, score: float, step: int, log_prob: float, path, onward) -> None:
-        """Part a set by the next edge. One part inherits its best score; the others stay below."""
+        """Part a set at its next choice. One part inherits its best score; others stay below."""
+        step = int(onward.searchsorted(onward[step], "right")) - 1
         lattice, node = self.lattice, self.lattice.sources[path[step]]
         parts, masses = [], []
         for edge in range(lattice.first_edges[node], lattice.first_edges[node + 1]):
