@@ -18,7 +18,7 @@ from millrace.llm.passages import remove_repeated_passages
 from millrace.llm.piece_lattice import PieceVocabulary
 from millrace.llm.quality import score_quality, train_quality_model
 from millrace.llm.search import build_index, search
-from millrace.llm.segmentation import decode_segmentations, sample_segmentations
+from millrace.llm.segmentation import sample_segmentations
 from millrace.llm.token_files import read_documents, write_token_files
 from millrace.llm.token_ids import DocumentEncoder
 from millrace.operators.joins import SideTable
@@ -82,11 +82,10 @@ def texts_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_segmentations(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Three different segmentations of every text, each with the checksum of what it decodes to."""
+    """Three different segmentations of every text, each checked by decoding it."""
     vocabulary = PieceVocabulary.from_file(_vocabulary(_SENTENCE_PIECES, tokenizer_dir))
     docs = use_all_cores(read_table(spark, data_dir).select("doc_id", "text"))
-    decoded = decode_segmentations(sample_segmentations(docs, vocabulary), vocabulary)
-    return decoded.withColumn("text_crc32", F.crc32(F.col("text").cast("binary"))).drop("text")
+    return sample_segmentations(docs, vocabulary)
 
 
 def most_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ from millrace.sources.shipping import ship_package
 _BATCH_BYTES = 2 << 20
 _SAMPLES = (
     "doc_id long, sample long, n_tokens long, log_probability double, log_inclusion double,"
-    " token_ids binary"
+    " token_ids binary, round_trips boolean"
 )
 
 
@@ -39,7 +40,8 @@ def sample_segmentations(
     Returns ``doc_id``, ``sample`` from 0, ``n_tokens``, ``token_ids``, the segmentation's natural
     ``log_probability``, and ``log_inclusion``: that of being among the ``k``, given the noise of
     the others. Weighting samples by probability over inclusion gives unbiased estimates. A lower
-    ``alpha`` makes segmentations more nearly equally likely.
+    ``alpha`` makes segmentations more nearly equally likely. Each sample is decoded again, and
+    ``round_trips`` says whether that gave back its text.
 
     A row's samples depend only on its ``doc_id``, its text and the arguments, so repeated rows and
     retried tasks get the same ones, and a null id is a key like any other. A null or empty text has
@@ -49,23 +51,15 @@ def sample_segmentations(
         raise ValueError("k must be at least 1")
     ship_package(docs.sparkSession)
 
+    def sample_batch(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        lattice = Lattice.of(batch["text"], vocabulary, alpha)
+        searches = _search_all(lattice, batch["key"].to_numpy().view(np.uint64).tolist(), k)
+        for some in text_slices(batch["text"], 1 + _BATCH_BYTES // (4 * k)):
+            yield _as_rows(batch[some], searches[some], vocabulary)
+
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, _BATCH_BYTES):
-            lattice = Lattice.of(batch["text"], vocabulary, alpha)
-            searches = _search_all(lattice, batch["key"].to_numpy().view(np.uint64).tolist(), k)
-            rows = [(row, *entry) for row, s in enumerate(searches) for entry in s.results()]
-            row, number, edges, log_probability, log_inclusion = map(list, zip(*rows, strict=True))
-            ids, lengths = lattice.pieces[np.concatenate(edges)], [len(path) for path in edges]
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(row),
-                    "sample": number,
-                    "n_tokens": lengths,
-                    "log_probability": log_probability,
-                    "log_inclusion": log_inclusion,
-                    "token_ids": binaries(ids, offsets_of(lengths)),
-                }
-            )
+            yield from sample_batch(batch)
 
     doc_id = F.col("doc_id").cast("long")
     key = F.xxhash64(F.lit(seed).cast("long"), doc_id).alias("key")
@@ -103,7 +97,7 @@ class _Search:
     serial: Iterator[int] = field(default_factory=count)
 
     def __post_init__(self):
-        self._add(self._gumbel(), np.zeros(0, np.int64), 0.0, None)
+        self._add(self._gumbel(), np.zeros(0, np.int32), 0.0, None)
 
     def best_beginning(self) -> np.ndarray | None:
         """Split sets until the best is all paths with some beginning, and return that."""
@@ -124,11 +118,12 @@ class _Search:
         self._add(self._gumbel_below(others, -minus_score), shared, log_prob, (path, onward))
 
     def results(self) -> Iterator[tuple[int, np.ndarray, float, float]]:
-        """Each path's number, edges, log probability, and log chance to beat the best one left."""
+        """Each path's number, ids, log probability, and log chance to beat the best one left."""
         runner_up = -self.agenda[0][0] if self.agenda else -math.inf
         for number, (path, log_prob) in enumerate(self.paths):
             lead = min(log_prob - runner_up, 30.0)
-            yield number, path, log_prob, lead if lead < -30 else _log_complement(-math.exp(lead))
+            log_inclusion = lead if lead < -30 else _log_complement(-math.exp(lead))
+            yield number, self.lattice.pieces.take(path), log_prob, log_inclusion
 
     def _split(self, score: float, step: int, log_prob: float, path, onward) -> None:
         """Part a set at its next choice. One part inherits its best score; others stay below."""
@@ -159,6 +154,26 @@ class _Search:
         return min(free, bound) - math.log1p(math.exp(-abs(free - bound)))
 
 
+def _as_rows(
+    docs: pa.RecordBatch, searches: list[_Search], vocabulary: PieceVocabulary
+) -> pa.RecordBatch:
+    results = [(row, *result) for row, search in enumerate(searches) for result in search.results()]
+    rows, numbers, ids, log_probabilities, log_inclusions = map(list, zip(*results, strict=True))
+    lengths = [len(of_sample) for of_sample in ids]
+    token_ids = binaries(np.concatenate(ids), offsets_of(lengths))
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].take(rows),
+            "sample": numbers,
+            "n_tokens": lengths,
+            "log_probability": log_probabilities,
+            "log_inclusion": log_inclusions,
+            "token_ids": token_ids,
+            "round_trips": pc.equal(vocabulary.decode(token_ids), docs["text"].take(rows)),
+        }
+    )
+
+
 def _log_complement(log_prob: float) -> float:
     return math.log(-math.expm1(log_prob)) if log_prob < 0 else -math.inf
 

@@ -37,10 +37,12 @@ def all_segmentations(text, vocabulary, alpha):
 
 
 def test_every_sample_is_different_and_decodes_to_its_text(spark, vocabulary, model_file):
-    texts = by_id([*ODD_TEXTS, *Writer().families(3), Writer().text(400_000)])
+    long_texts = [Writer().text(400_000), "7" * 300_000 + " and a late choice"]
+    texts = by_id([*ODD_TEXTS, *Writer().families(3), *long_texts])
     sampled = sample_segmentations(with_clashes(documents(spark, texts)), vocabulary, k=4)
-    found = rows(decode_segmentations(sampled, vocabulary), "doc_id", "token_ids", "text")
-    assert len(set(found)) == len(found)
+    decoded = decode_segmentations(sampled, vocabulary).toArrow()
+    found = rows(decoded.select(["doc_id", "token_ids", "text"]))
+    assert len(set(found)) == len(found) and all(decoded["round_trips"].to_pylist())
     assert {(key, text) for key, _, text in found} == {(k, t or "") for k, t in texts.items()}
     counts = Counter(key for key, _, _ in found)
     assert all(counts[key] == 4 for key, text in texts.items() if len(text or "") > 20)
@@ -80,5 +82,5 @@ def test_samples_depend_on_the_row_and_the_seed_alone(spark, vocabulary):
     docs, few = documents(spark, texts), documents(spark, list(texts.items())[5:9] * 2)
     whole = sampled(docs)
     assert sampled(few.coalesce(1)) < whole == sampled(docs.repartition(7))
-    assert len({row[-1] for row in whole}) > 80 and not whole & sampled(docs, seed=1)
+    assert len({ids for *_, ids, _ in whole}) > 80 and not whole & sampled(docs, seed=1)
     assert len(sampled(documents(spark, [(None, "a null id")] * 2))) == 3
