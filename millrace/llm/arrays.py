@@ -110,10 +110,10 @@ def find(ascending: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 def merge_intervals(
     starts: np.ndarray, stops: np.ndarray, *groups: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Unite the intervals of each group that overlap or touch.
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Unite the intervals of each group that overlap or touch, and order the unions likewise.
 
-    Returns, for each union in order, the index of the interval that it starts with, and its stop.
+    Returns the interval that each union starts with, each union's stop, and each interval's union.
     """
     order = np.lexsort((starts, *reversed(groups)))
     # Lifting each group above the one before lets a single running maximum serve them all.
@@ -121,8 +121,10 @@ def merge_intervals(
     if groups:
         lift = owners(runs(*(group[order] for group in groups))[1]) * (stops.max(initial=0) + 1)
     reach = np.maximum.accumulate(stops[order] + lift)
-    heads = np.flatnonzero(starts[order] + lift > np.append(-1, reach)[:-1])
-    return order[heads], np.maximum.reduceat(stops[order], heads)
+    is_head = starts[order] + lift > np.append(-1, reach)[:-1]
+    heads, unions = np.flatnonzero(is_head), np.empty_like(order)
+    unions[order] = is_head.cumsum() - 1
+    return order[heads], np.maximum.reduceat(stops[order], heads), unions
 
 
 def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:

@@ -14,14 +14,18 @@ off by a rounding error, and equal texts tie exactly.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from millrace.llm.arrays import owners, ranges, runs
 
-# A term is common when more than one in so many pairs of a query and a document both have it. From
-# there on, a matrix product is cheaper than walking the two lists.
-_PAIRS_PER_MATCH = 200
+# A term is common when more than one in so many documents has it, and one in so many pairs of a
+# query and a document. From there on, a matrix product is cheaper than walking the two lists.
+_DOCS_PER_HOLDER = 16
+_PAIRS_PER_MATCH = 100
+# So many postings and their products stay in the processor's cache.
+_POSTINGS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -32,7 +36,6 @@ class Block:
     terms: np.ndarray
     first: np.ndarray
     lengths: np.ndarray
-    maxima: np.ndarray
     members: np.ndarray
     weights: np.ndarray
 
@@ -40,10 +43,27 @@ class Block:
     def of(
         cls, ids: np.ndarray, terms: np.ndarray, members: np.ndarray, weights: np.ndarray
     ) -> "Block":
-        """A block from postings in ascending order of term. Members are places in ``ids``."""
+        """A block of documents, shortest lists first, from postings in ascending order of term."""
         first, lengths = runs(terms)
-        maxima = np.maximum.reduceat(weights, first)
-        return cls(ids, terms[first], first, lengths, maxima, members, weights)
+        order = np.argsort(lengths.astype(np.min_scalar_type(len(ids))), kind="stable")
+        return cls(ids, terms[first[order]], first[order], lengths[order], members, weights)
+
+    @cached_property
+    def shelves(self) -> "list[_Shelf]":
+        """The lists again, in groups of nearly equal length."""
+        shelves = []
+        for start, count in zip(*runs(np.ceil(3 * np.log2(self.lengths))), strict=True):
+            first, lengths = self.first[start : start + count], self.lengths[start : start + count]
+            depth = np.arange(lengths[-1])
+            postings = np.minimum(first[:, None] + depth, len(self.members) - 1)
+            weights = self.weights[postings] * (depth < lengths[:, None])
+            shelves.append(_Shelf(start, self.members[postings], weights))
+        return shelves
+
+    @cached_property
+    def maxima(self) -> np.ndarray:
+        """The highest weight in each list."""
+        return np.concatenate([[], *(shelf.weights.max(axis=1) for shelf in self.shelves)])
 
     def matrix(self, lists: np.ndarray) -> np.ndarray:
         """These lists as rows, with a weight for every member."""
@@ -54,6 +74,15 @@ class Block:
         return matrix.reshape(len(lists), len(self.ids))
 
 
+@dataclass(frozen=True)
+class _Shelf:
+    """Lists from number ``start`` on as rows, filled up with zeros, to be read at once."""
+
+    start: int
+    members: np.ndarray
+    weights: np.ndarray
+
+
 @dataclass(frozen=True)
 class Hits:
     """Scored pairs of a query and a document."""
@@ -96,22 +125,27 @@ class Traversal:
         asked = asked[lists].astype(np.intp)
         n_matches = queries.lengths[asked] * block.lengths[lists]
         is_common = n_matches * _PAIRS_PER_MATCH > len(queries.ids) * len(block.ids)
+        is_common &= block.lengths[lists] * _DOCS_PER_HOLDER > len(block.ids)
         common = _Cursors.of(queries, asked[is_common], lists[is_common])
         rare = _Cursors.of(queries, asked[~is_common], lists[~is_common])
 
         common_bounds = common.bounds(block, len(queries.ids))
-        alive = common_bounds + rare.bounds(block, len(queries.ids)) >= thresholds
+        alive = common_bounds >= thresholds
+        if not alive.all():
+            alive = common_bounds + rare.bounds(block, len(queries.ids)) >= thresholds
         if not alive.any():
             return
         scores = rare.scores(block, alive)
         is_pivot = scores >= (thresholds - common_bounds)[alive, None]
-        has_pivot, docs = is_pivot.any(axis=1), np.flatnonzero(is_pivot.any(axis=0))
-        askers = np.flatnonzero(alive)[has_pivot]
-        scores = scores[has_pivot].take(docs, axis=1)
-        asking = queries.matrix(asked[is_common]).take(askers, axis=1)
-        scores += asking.T @ block.matrix(lists[is_common]).take(docs, axis=1)
+        has_pivot, docs = is_pivot.any(axis=1), is_pivot.any(axis=0)
+        if not has_pivot.any():
+            return
+        alive[alive] = has_pivot
+        scores = _only(_only(scores, has_pivot, axis=0), docs)
+        asking = _only(queries.matrix(asked[is_common]), alive)
+        scores += asking.T @ _only(block.matrix(lists[is_common]), docs)
         self.n_scored += scores.size
-        self._offer(askers, block.ids[docs], scores)
+        self._offer(np.flatnonzero(alive), block.ids[docs], scores)
 
     def hits(self) -> Hits:
         """Each query's best documents among the blocks crossed."""
@@ -119,10 +153,12 @@ class Traversal:
 
     def _offer(self, askers: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
         improved = scores.max(axis=1, initial=0) >= self._best_scores[askers, 0]
-        askers, scores = askers[improved], scores[improved]
+        askers, scores = askers[improved], _only(scores, improved, axis=0)
         both = np.hstack([self._best_scores[askers], scores])
-        self._best_scores[askers] = np.partition(both, -self._k, axis=1)[:, -self._k :]
-        rows, docs = np.nonzero(scores >= self._best_scores[askers, :1])
+        both.partition(-self._k, axis=1)
+        self._best_scores[askers] = both[:, -self._k :]
+        cells = np.flatnonzero(scores >= self._best_scores[askers, :1])
+        rows, docs = np.divmod(cells, len(doc_ids))
         query_ids = self._queries.ids[askers[rows]]
         self._found.append(Hits(query_ids, doc_ids[docs], scores[rows, docs].astype(np.int64)))
 
@@ -146,12 +182,21 @@ class _Cursors:
 
     def scores(self, block: Block, alive: np.ndarray) -> np.ndarray:
         """What these terms add to each document, with a row per query that is alive."""
-        width, row = len(block.ids), alive.cumsum() - 1
-        lengths = block.lengths[self.lists] * alive[self.askers]
-        cursor = owners(lengths)
-        postings = (block.first[self.lists] + lengths - lengths.cumsum())[cursor]
-        postings += np.arange(len(postings))
-        cells = (row[self.askers] * width)[cursor] + block.members[postings]
-        products = self.weights[cursor] * block.weights[postings]
-        sums = np.bincount(cells, products, np.count_nonzero(alive) * width)
-        return sums.astype(np.float64, copy=False).reshape(-1, width)
+        sums = np.zeros((np.count_nonzero(alive), len(block.ids)))
+        kept = slice(None) if alive.all() else alive[self.askers]
+        row_starts = ((alive.cumsum() - 1) * len(block.ids))[self.askers[kept], None]
+        weights, lists = self.weights[kept, None], self.lists[kept]
+        cuts = np.searchsorted(lists, [shelf.start for shelf in block.shelves]).tolist()
+        for shelf, start, stop in zip(block.shelves, cuts, [*cuts[1:], len(lists)], strict=True):
+            step = 1 + _POSTINGS_AT_ONCE // shelf.members.shape[1]
+            for some in (slice(at, min(at + step, stop)) for at in range(start, stop, step)):
+                rows = lists[some] - shelf.start
+                cells, products = shelf.members.take(rows, axis=0), shelf.weights.take(rows, axis=0)
+                cells += row_starts[some]
+                products *= weights[some]
+                np.add.at(sums.reshape(-1), cells.ravel(), products.ravel())
+        return sums
+
+
+def _only(matrix: np.ndarray, wanted: np.ndarray, axis: int = 1) -> np.ndarray:
+    return matrix if wanted.all() else matrix.compress(wanted, axis)

@@ -23,6 +23,7 @@ from millrace.llm.arrays import (
     mix,
     offsets_of,
     owners,
+    ranges,
     runs,
     sliding,
 )
@@ -30,7 +31,10 @@ from millrace.llm.corpus import Corpus
 from millrace.llm.exchange import KeyedValues, with_corpus_totals
 from millrace.llm.words import Words
 
-_CANDIDATES = "doc_id long, source_id long, first_word long, collisions binary, passage string"
+_CANDIDATES = (
+    "source_id long,"
+    " stretches array<struct<doc_id: long, first_word: long, collisions: binary, text: string>>"
+)
 
 
 @dataclass(frozen=True)
@@ -73,11 +77,11 @@ def compact_windows(
 
 
 def candidate_passages(corpus: Corpus, rule: PassageRule) -> DataFrame:
-    """Stretches of text that may repeat a passage of the earlier document ``source_id``.
+    """The ``stretches`` of a bucket's texts that may repeat a passage of the earlier ``source_id``.
 
     A window is joined with the first document that has its min-hash rather than with all of them,
-    so a passage in a million documents makes a million rows. ``collisions`` has a byte per passage
-    start in the stretch: the number of hashes under which that passage occurs earlier.
+    so a passage that every document has makes one row per bucket. ``collisions`` has a byte per
+    passage start in a stretch: the number of hashes under which that passage occurs earlier.
     """
 
     def first_holders(docs: pa.Table) -> KeyedValues:
@@ -136,21 +140,52 @@ class _Windows:
         kept = low < high
         sources, first, stop = sources[kept], suspects[low[kept]], suspects[high[kept] - 1] + 1
 
-        # Stretches of one source whose words overlap are checked as one.
-        heads, reach = merge_intervals(first, stop + rule.min_words, self.texts[first], sources)
-        sources, first, stop = sources[heads], first[heads], reach - rule.min_words
+        # Windows of one source whose words overlap make one stretch. A source with few of them has
+        # only a phrase in common, unless it may be the very first holder of a passage.
+        groups = sources, self.texts[first]
+        heads, reach, stretch = merge_intervals(first, stop + rule.min_words, *groups)
+        is_decisive = _is_latest_source(sources, first, stop, collisions == rule.n_hashes)
+        support = np.bincount(stretch, np.where(is_decisive, rule.n_hashes, 1))
+        supported = 2 * support >= rule.min_collisions
+        heads, stop = heads[supported], reach[supported] - rule.min_words
+
+        stretches = self._cut_out(docs, first[heads], stop, collisions, rule)
+        of_source, counts = runs(sources[heads])
+        lists = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), stretches)
+        return pa.table({"source_id": sources[heads[of_source]], "stretches": lists})
+
+    def _cut_out(
+        self,
+        docs: pa.Table,
+        first: np.ndarray,
+        stop: np.ndarray,
+        collisions: np.ndarray,
+        rule: PassageRule,
+    ) -> pa.StructArray:
         texts, (data, _) = self.texts[first], bytes_of(docs["text"])
         byte_starts = self.words.byte_starts[self.starts[first]]
         byte_ends = self.words.byte_ends[self.starts[stop - 1] + rule.min_words - 1]
-        return pa.table(
-            {
-                "doc_id": doc_ids[texts],
-                "source_id": sources,
-                "first_word": self.starts[first] - self.words.offsets[texts],
-                "collisions": _slices(collisions, first, stop),
-                "passage": _slices(data, byte_starts, byte_ends).cast(pa.string()),
-            }
-        )
+        fields = {
+            "doc_id": docs["doc_id"].to_numpy()[texts],
+            "first_word": self.starts[first] - self.words.offsets[texts],
+            "collisions": _slices(collisions, first, stop),
+            "text": _slices(data, byte_starts, byte_ends).cast(pa.string()),
+        }
+        return pa.record_batch(fields).to_struct_array()
+
+
+def _is_latest_source(
+    sources: np.ndarray, first: np.ndarray, stop: np.ndarray, always_collides: np.ndarray
+) -> np.ndarray:
+    """Whether a window's source is the last of those of a passage that collides under all hashes.
+
+    A document with the whole passage has all its min-hashes, so no earlier source can be one.
+    """
+    passages, windows = ranges(first, stop - first), owners(stop - first)
+    latest = np.full(len(always_collides), np.iinfo(np.int64).min)
+    np.maximum.at(latest, passages, sources[windows])
+    is_latest = (latest[passages] == sources[windows]) & always_collides[passages]
+    return np.bincount(windows[is_latest], minlength=len(sources)) > 0
 
 
 def _slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:

@@ -10,6 +10,8 @@ that share one are a single document.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import bytes_of, find, merge_intervals, offsets_of
+from millrace.llm.arrays import bytes_of, find, hash_order, merge_intervals, offsets_of
 from millrace.llm.cluster import stored
 from millrace.llm.compact_windows import PassageRule, candidate_passages
 from millrace.llm.corpus import Corpus, text_batches, text_slices, unused_name, valid_text
@@ -77,12 +79,12 @@ def _with_cut_text(corpus: Corpus, rule: PassageRule, into: str) -> DataFrame:
 def _repeated_spans(corpus: Corpus, rule: PassageRule) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            for rows in text_slices(batch["passage"]):
-                yield pa.record_batch(list(_findings(batch[rows], rule)), _FINDINGS)
+            columns = np.concatenate(list(_findings(batch, rule)), axis=1)
+            yield pa.record_batch(list(columns), _FINDINGS)
 
     candidates = stored(candidate_passages(corpus, rule))
     sources = corpus.texts.withColumnRenamed("doc_id", "source_id")
-    paired = lookup(candidates, sources, ["source_id"], ["doc_id"], "inner")
+    paired = lookup(candidates, sources, ["source_id"], ["stretches"], "inner")
     findings = stored(paired.mapInArrow(verify, ", ".join(f"{name} long" for name in _FINDINGS)))
 
     # If all of a passage's min-hashes first occur elsewhere, its copies are never shown its first
@@ -104,33 +106,42 @@ class _Hashed:
     shingles: np.ndarray
     passages: np.ndarray
 
+    @cached_property
+    def passage_index(self) -> np.ndarray:
+        return np.sort(self.passages)
 
-def _hash_texts(texts: pa.Array, rule: PassageRule) -> list[_Hashed]:
+    @cached_property
+    def shingle_index(self) -> tuple[np.ndarray, np.ndarray]:
+        places = hash_order(self.shingles)
+        return self.shingles[places], places
+
+
+def _hash_texts(texts: pa.Array, rule: PassageRule) -> Iterator[_Hashed]:
     """Hash texts that each hold at least one passage."""
-    words = Words.of(texts)
-    shingles, passages = words.sequences(rule.shingle_words), words.sequences(rule.min_words)
-    return [
-        _Hashed(shingles[a : b - rule.shingle_words + 1], passages[a : b - rule.min_words + 1])
-        for a, b in zip(words.offsets[:-1], words.offsets[1:], strict=True)
-    ]
-
-
-def _findings(batch: pa.RecordBatch, rule: PassageRule) -> np.ndarray:
-    """Verify candidates against the ``text`` of their sources; a column per finding."""
-    sources = batch["text"].dictionary_encode()
-    hashed_sources, found = _hash_texts(sources.dictionary, rule), []
-    rows = batch.select(["doc_id", "source_id", "first_word", "collisions"]).to_pylist()
-    hashed = _hash_texts(batch["passage"], rule)
-    for row, own, number in zip(rows, hashed, sources.indices.to_pylist(), strict=True):
-        source, collisions = hashed_sources[number], np.frombuffer(row["collisions"], np.uint8)
-        exact, _ = find(np.sort(source.passages), own.passages)
-        starts, stops = _matching_spans(own, source, exact, rule) + row["first_word"]
-        ids = row["doc_id"], row["source_id"]
-        found.append(np.broadcast_arrays(*ids, starts, stops, 1, 0))
-        if len(unsure := np.flatnonzero(~exact & (collisions == rule.n_hashes))):
-            at, fingerprints = unsure + row["first_word"], own.passages[unsure].view(np.int64)
-            found.append(np.broadcast_arrays(*ids, at, at + rule.min_words, 0, fingerprints))
-    return np.concatenate(found, axis=1)
+    for some in text_slices(texts):
+        words = Words.of(texts[some])
+        shingles, passages = words.sequences(rule.shingle_words), words.sequences(rule.min_words)
+        for start, stop in pairwise(words.offsets):
+            last = stop - rule.min_words
+            yield _Hashed(shingles[start : last + rule.width], passages[start : last + 1])
+
+
+def _findings(batch: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple[np.ndarray, ...]]:
+    """Verify stretches against the ``text`` of their sources, and yield columns of findings."""
+    stretches = batch["stretches"].flatten()
+    details = (stretches.field(name).to_pylist() for name in ("doc_id", "first_word", "collisions"))
+    in_turn = zip(_hash_texts(stretches.field("text"), rule), *details, strict=True)
+    counts = batch["stretches"].value_lengths().to_pylist()
+    sources = zip(batch["source_id"].to_pylist(), _hash_texts(batch["text"], rule), strict=True)
+    for (source_id, source), count in zip(sources, counts, strict=True):
+        for own, doc_id, first_word, collisions in islice(in_turn, count):
+            exact, _ = find(source.passage_index, own.passages)
+            starts, stops = _matching_spans(own, source, exact, rule) + first_word
+            yield np.broadcast_arrays(doc_id, source_id, starts, stops, 1, 0)
+            always_collides = np.frombuffer(collisions, np.uint8) == rule.n_hashes
+            if len(unsure := np.flatnonzero(always_collides & ~exact)):
+                at, prints = unsure + first_word, own.passages[unsure].view(np.int64)
+                yield np.broadcast_arrays(doc_id, source_id, at, at + rule.min_words, 0, prints)
 
 
 def _matching_spans(
@@ -139,8 +150,8 @@ def _matching_spans(
     """The starts and stops of the spans that matching passages cover, without their loose ends."""
     if exact.all():
         return np.array([[0], [len(exact) + rule.min_words - 1]])
-    order = np.argsort(source.shingles, kind="stable")
-    in_source, places = find(source.shingles[order], own.shingles)
+    ascending, order = source.shingle_index
+    in_source, places = find(ascending, own.shingles)
     hits, before = np.flatnonzero(in_source), offsets_of(in_source)
     shifts = order[places] - hits
 
@@ -157,7 +168,7 @@ def _matching_spans(
         matches[at] = threshold.met(size + other_size - union, size, other_size)
 
     at = np.flatnonzero(matches)
-    heads, reach = merge_intervals(at, at + rule.width)
+    heads, reach, _ = merge_intervals(at, at + rule.width)
     spans = np.array([hits[before[at[heads]]], hits[before[reach] - 1] + rule.shingle_words])
     return spans[:, spans[1] - spans[0] >= rule.min_words]
 
@@ -182,7 +193,7 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def _without(
     text: np.ndarray, word_starts: np.ndarray, starts: np.ndarray, stops: np.ndarray
 ) -> tuple[bytes, int, list[tuple[int, int]]]:
-    heads, stops = merge_intervals(starts, stops)
+    heads, stops, _ = merge_intervals(starts, stops)
     removed = list(zip(starts[heads].tolist(), stops.tolist(), strict=True))
     edges = np.append(word_starts, len(text))[np.ravel(removed)]
     kept = np.concatenate(np.split(text, edges)[::2]).tobytes()

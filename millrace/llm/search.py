@@ -5,11 +5,13 @@ corpus-wide frequency of its terms, so its scores are final, and the best ``k``
 ``k`` are exactly the best of the corpus.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,7 @@ from millrace.llm.words import Words
 SCORE_UNIT = 2.0**-24
 _BUCKETS_PER_SHARD = 2
 _TEXTS_PER_BLOCK = 512
+_MERGE_FAN_IN = 1024
 _NUMBER_COLUMNS = ("ids", "n_words", "list_lengths", "frequencies", "members", "counts")
 _SHARD = ", ".join(
     ["n_docs long, total_words long, terms binary", *(f"{c} binary" for c in _NUMBER_COLUMNS)]
@@ -78,32 +81,24 @@ def search(index: DataFrame, queries: DataFrame, k: int = 10, bm25: Bm25 = Bm25(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    n_docs, total_words = index.agg(F.sum("n_docs"), F.sum("total_words")).first()
+    totals = index.agg(F.count("*"), F.sum("n_docs"), F.sum("total_words"))
+    n_shards, n_docs, total_words = totals.first()
     asked = Corpus.of(queries.select(F.col("query_id").alias("doc_id"), "text"))
-    inverted = asked.buckets(asked.n_buckets()).applyInArrow(_inverted_queries, _SHARD)
-    part_files = stored(inverted, maxRecordsPerFile=1).inputFiles()
+    inverted = asked.buckets(asked.n_buckets()).applyInArrow(_invert_queries, _SHARD)
+    parts = stored(inverted, maxRecordsPerFile=1).select("_metadata.file_path")
+    part_files = [uri for (uri,) in parts.collect()]
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in Shard.unpack_all(batch)):
             blocks = shard.document_blocks(bm25.weights(shard, n_docs, total_words))
             for number, uri in enumerate(part_files):
                 with open_shared(uri) as file:
-                    rows = pq.ParquetFile(file).read(use_threads=False)
-                for part in Shard.unpack_all(rows):
-                    for block in part.query_blocks(shard.terms):
-                        hits = traverse(block, blocks, len(shard.terms), k).hits()
-                        yield pa.record_batch({"part": [number]} | _pack_columns(vars(hits)))
+                    [part] = Shard.unpack_all(pq.ParquetFile(file).read(use_threads=False))
+                hits = traverse(part.query_block(shard.terms), blocks, len(shard.terms), k).hits()
+                if len(hits.doc_ids):
+                    yield _pack_hits(number, hits)
 
-    def merge(part: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = Hits.best([], k)
-        for few in (b[at : at + 64] for b in batches for at in range(0, len(b), 64)):
-            best = Hits.best([best, Hits(*(unpack_numbers(few[name]) for name in vars(best)))], k)
-        ranks = ranges(1, runs(best.query_ids)[1])
-        columns = [best.query_ids, ranks, best.doc_ids, best.scores * SCORE_UNIT]
-        yield pa.record_batch(columns, ["query_id", "rank", "doc_id", "score"])
-
-    partial = index.mapInArrow(search_shards, _PARTIAL_HITS).groupBy("part")
-    return partial.applyInArrow(merge, "query_id long, rank long, doc_id long, score double")
+    return _merged(index.mapInArrow(search_shards, _PARTIAL_HITS), n_shards, k)
 
 
 def traverse(queries: Block, blocks: list[Block], n_terms: int, k: int) -> Traversal:
@@ -162,18 +157,56 @@ class Shard:
 
     def document_blocks(self, weights: np.ndarray, size: int = _TEXTS_PER_BLOCK) -> list[Block]:
         """The texts in blocks, with these weights. A term is named by its place in ``terms``."""
-        return _cut(self.ids, owners(self.list_lengths), self.members, weights, size)
-
-    def query_blocks(self, known_terms: np.ndarray) -> list[Block]:
-        """The texts in blocks, with only the known terms, each named by its place among those."""
+        terms, blocks = owners(self.list_lengths), []
+        for start in range(0, len(self.ids), size):
+            own = np.flatnonzero((self.members >= start) & (self.members < start + size))
+            ids, members = self.ids[start : start + size], self.members[own] - start
+            blocks.append(Block.of(ids, terms[own], members, weights[own]))
+        return blocks
+
+    def query_block(self, known_terms: np.ndarray) -> Block:
+        """All texts as one block with only the known terms, each named by its place among those."""
         known, places = find(known_terms, self.terms)
-        postings = np.repeat(known, self.list_lengths)
-        terms, weights = np.repeat(places, self.list_lengths[known]), self.counts[postings] * 1.0
-        return _cut(self.ids, terms, self.members[postings], weights, _TEXTS_PER_BLOCK)
+        first, lengths = offsets_of(self.list_lengths)[:-1][known], self.list_lengths[known]
+        return Block(self.ids, places, first, lengths, self.members, self.counts.astype(np.float64))
+
+
+def _merged(partial_hits: DataFrame, n_shards: int, k: int) -> DataFrame:
+    """Merge the shards' hits for each part of the queries, in as many steps as bound the fan-in."""
+
+    def best_of(batches: Iterator[pa.RecordBatch]) -> Hits:
+        best = Hits.best([], k)
+        for few in (batch[at : at + 64] for batch in batches for at in range(0, len(batch), 64)):
+            best = Hits.best([best, Hits(*(unpack_numbers(few[name]) for name in vars(best)))], k)
+        return best
+
+    def merge(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield _pack_hits(key[0].as_py(), best_of(batches))
+
+    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = best_of(batches)
+        ranks = ranges(1, runs(best.query_ids)[1])
+        columns = [best.query_ids, ranks, best.doc_ids, best.scores * SCORE_UNIT]
+        yield pa.record_batch(columns, ["query_id", "rank", "doc_id", "score"])
 
+    n_mergers = n_shards
+    while (n_mergers := math.ceil(n_mergers / _MERGE_FAN_IN)) > 1:
+        dealt = partial_hits.withColumn("merger", F.pmod(F.xxhash64("doc_ids"), F.lit(n_mergers)))
+        partial_hits = dealt.groupBy("part", "merger").applyInArrow(merge, _PARTIAL_HITS)
+    schema = "query_id long, rank long, doc_id long, score double"
+    return partial_hits.groupBy("part").applyInArrow(finish, schema)
 
-def _inverted_queries(part: pa.Table) -> pa.Table:
-    return Shard.of(part).packed()
+
+def _pack_hits(part: int, hits: Hits) -> pa.RecordBatch:
+    return pa.record_batch({"part": [part]} | _pack_columns(vars(hits)))
+
+
+def _invert_queries(part: pa.Table) -> pa.Table:
+    """A row for each block of similar queries."""
+    ids = pa.array(Shard.of(part).ids)
+    in_order = part.take(pc.index_in(ids, value_set=part["doc_id"]))
+    starts = range(0, len(part), _TEXTS_PER_BLOCK)
+    return pa.concat_tables(Shard.of(in_order.slice(s, _TEXTS_PER_BLOCK)).packed() for s in starts)
 
 
 def _postings(words: Words) -> tuple[KeyedValues, np.ndarray, np.ndarray]:
@@ -185,16 +218,5 @@ def _postings(words: Words) -> tuple[KeyedValues, np.ndarray, np.ndarray]:
     return KeyedValues(terms[postings[first]], list_lengths), members[postings], counts
 
 
-def _cut(
-    ids: np.ndarray, terms: np.ndarray, members: np.ndarray, weights: np.ndarray, size: int
-) -> list[Block]:
-    blocks = []
-    for start in range(0, len(ids), size):
-        own = np.flatnonzero((members >= start) & (members < start + size))
-        part = ids[start : start + size]
-        blocks.append(Block.of(part, terms[own], members[own] - start, weights[own]))
-    return blocks
-
-
 def _pack_columns(columns: dict[str, np.ndarray]) -> dict[str, pa.Array]:
     return {name: pack_numbers(c, offsets_of([len(c)])) for name, c in columns.items()}

@@ -5,13 +5,15 @@ other set has too, rarest in the corpus first. Elements that only one set has wo
 and can match nothing, so they are just counted in ``size``.
 
 Sets with the same prefix and size may form a *group*, named by the id of one member. A *posting* is
-a row of ``key`` (a prefix element), ``group``, ``size``, ``rest`` (the number of elements from that
-one on) and ``indexed``. Two similar sets always have postings that meet: with the same key, one of
-them indexed, and enough left in both.
+a row of ``key`` (a prefix element), the ``previous`` element, ``group``, ``size``, ``rest`` (the
+number of elements from the key on) and ``indexed``. Two similar sets always have postings that
+meet: with the same key, that of the smaller set indexed, and enough left in both.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,12 @@ from pyspark.sql import functions as F
 from millrace.llm.cluster import stored
 from millrace.llm.components import Components
 from millrace.operators.joins import SideTable, lookup
+from millrace.operators.keyed import first_per_key
+
+# A key is crowded if one component has more postings than this under it.
+_CROWD = 32
+# Comparing two sets is about as much work as joining this many plain rows.
+_PAIR_WEIGHT = 100
 
 
 @dataclass(frozen=True)
@@ -45,8 +53,9 @@ def smallest_alike(sets: DataFrame, elements: Column) -> DataFrame:
     """Each ``doc_id`` with ``group``: the smallest id whose size and these elements are equal."""
     digest = F.struct(F.xxhash64("size", elements), F.xxhash64(elements, "size"))
     digests = stored(sets.select("doc_id", digest.alias("digest")))
-    heads = digests.groupBy("digest").agg(F.min("doc_id").alias("group"))
-    return stored(lookup(digests, heads, ["digest"], ["doc_id"], "inner").drop("digest"))
+    groups = digests.groupBy("digest").agg(F.min("doc_id").alias("group"), F.count("*").alias("n"))
+    placed = SideTable.of(groups.where("n > 1").drop("n"), ["digest"]).join(digests, ["doc_id"])
+    return stored(placed.select("doc_id", F.coalesce("group", "doc_id").alias("group")))
 
 
 def without_twins(sets: DataFrame, threshold: Threshold) -> tuple[DataFrame, DataFrame]:
@@ -62,18 +71,18 @@ def without_twins(sets: DataFrame, threshold: Threshold) -> tuple[DataFrame, Dat
 
 def prefix(threshold: Threshold) -> Column:
     """The leading shared elements, one of which every similar set has."""
-    count = F.size("shared").cast("long")
-    return F.filter("shared", lambda _, before: threshold.reachable(count - before, F.col("size")))
+    total = F.size("shared").cast("long")
+    return F.filter("shared", lambda _, before: threshold.reachable(total - before, F.col("size")))
 
 
 def prefix_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
     """The postings of these sets. Those are indexed that can lead to a set at least as large."""
-    rest = F.col("count") - F.col("pos")
-    elements = sets.select(
-        "doc_id", "size", F.size("shared").cast("long").alias("count"), prefix(threshold).alias("p")
-    ).select("doc_id", "size", "count", F.posexplode_outer("p").alias("pos", "key"))
-    return elements.select(
+    total = F.size("shared").cast("long").alias("total")
+    prefixes = sets.select("doc_id", "size", total, prefix(threshold).alias("prefix"))
+    rest = F.col("total") - F.col("place")
+    return prefixes.select("*", F.posexplode_outer("prefix").alias("place", "key")).select(
         "key",
+        F.get("prefix", F.col("place") - 1).alias("previous"),
         F.col("doc_id").alias("group"),
         "size",
         rest.alias("rest"),
@@ -92,56 +101,85 @@ class PrefixIndex:
 
     def pairs(self) -> DataFrame:
         """Every similar pair: ``left_id`` below ``right_id``, and their ``similarity``."""
-        groups = self._meeting(self.postings, self.postings.where("indexed"), ["key"])
-        return self._verified(self._expanded(groups, self.members))
+        groups = self._all_meetings(self.postings, self.postings, ["key"])
+        within = self.members.select("group", F.col("group").alias("other")).distinct()
+        return self._verified(self._expanded(groups.union(within), self.members))
 
     def components(self, known_links: DataFrame) -> Components:
         """The components that :meth:`pairs` and the known links span, without listing all pairs.
 
         First, each set is compared with the head of its group, and each head with one pivot per
-        key. That connects a family of near copies in linear time. Then only those candidates remain
-        to be compared that lie in different components, and all of them are.
+        key. That connects a family of near copies in linear time. Sets that are left outside a
+        crowd try other pivots for as long as that halves their number. Then only those candidates
+        remain to be compared that lie in different components, and all of them are.
         """
         likely = self._pivot_pairs().union(_links_to_heads(self.members))
         links = self._verified(likely).drop("similarity").union(known_links)
-        components = Components.unlinked(self.sets.sparkSession).merged(links)
-        return components.merged(self._verified(self._pairs_across(components)))
+        components, outside = Components.unlinked(self.sets.sparkSession).merged(links), math.inf
+        for attempt in count():
+            contested = self._contested(components)
+            outsiders = contested.where(~F.col("largest") & (F.col("crowd") > _CROWD))
+            before, outside = outside, outsiders.count()
+            if not 0 < outside <= before / 2:
+                break
+            drawn = _pivots(contested.where("largest"), F.xxhash64("key", "group", F.lit(attempt)))
+            tried = self._meetings(outsiders, drawn, ["key"])
+            pairs = tried.select("member", "other.member").toDF("left_id", "right_id")
+            components = components.merged(self._verified(pairs))
+        return components.merged(self._verified(self._pairs_across(contested, components)))
 
     def _pivot_pairs(self) -> DataFrame:
         # The set with the fewest rarer elements tends to be the one that the others stem from.
-        centrality = F.struct(F.col("size") - F.col("rest"), "group", "size", "rest")
-        pivots = self.postings.where("indexed").groupBy("key").agg(F.min(centrality).alias("p"))
-        pivots = pivots.select("key", "p.group", "p.size", "p.rest")
-        return self._meeting(self.postings, pivots, ["key"]).toDF("left_id", "right_id")
+        central = _pivots(self.postings, F.col("size") - F.col("rest"))
+        met = self._meetings(self.postings, central, ["key"])
+        return met.select("group", "other.group").toDF("left_id", "right_id")
 
-    def _pairs_across(self, components: Components) -> DataFrame:
-        """All candidate pairs whose sets are in different components."""
-        part = F.struct("group", "component_id")
-        members = components.label(self.members)
-        parts = SideTable.of(members.select("group", "component_id").distinct(), ["group"])
+    def _contested(self, components: Components) -> DataFrame:
+        """The postings of keys that several components have, with groups parted by component.
+
+        Each has one ``member`` of its part, and says whether that is in the key's ``largest``
+        component, which has a ``crowd`` of so many postings.
+        """
+        parts = components.label(self.members).groupBy("group", "component_id")
+        parts = SideTable.of(parts.agg(F.min("doc_id").alias("member")), ["group"])
         postings = parts.join(self.postings, ["key"], "inner")
 
         sizes = postings.groupBy("key", "component_id").count()
-        largest = F.max_by("component_id", F.struct("count", "component_id")).alias("largest")
-        keys = sizes.groupBy("key").agg(largest, F.count("*").alias("n")).where("n > 1").drop("n")
-        contested = SideTable.of(keys, ["key"]).join(postings, ["group"], "inner")
-        in_largest = F.col("component_id") == F.col("largest")
-        contested = stored(contested.withColumns({"group": part, "largest": in_largest}))
-
+        top = F.max(F.struct("count", "component_id")).alias("top")
+        keys = sizes.groupBy("key").agg(top, F.count("*").alias("n"))
+        keys = SideTable.of(keys.where("n > 1").drop("n"), ["key"])
+        marks = {
+            "group": F.struct("group", "component_id"),
+            "largest": F.col("component_id") == F.col("top.component_id"),
+            "crowd": F.col("top.count"),
+        }
+        return stored(keys.join(postings, ["group"], "inner").withColumns(marks).drop("top"))
+
+    def _pairs_across(self, contested: DataFrame, components: Components) -> DataFrame:
+        """All candidate pairs whose sets are in different components."""
         # Postings of a key's largest component never meet each other, not even to be filtered out.
         sides = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("largest"))))
-        groups = self._meeting(
-            contested.withColumn("largest", sides), contested.where("indexed"), ["key", "largest"]
-        ).where(F.col("group.component_id") != F.col("other.component_id"))
-        return self._expanded(groups, members.select("doc_id", part.alias("group")))
-
-    def _meeting(self, probes: DataFrame, indexed: DataFrame, keys: list[str]) -> DataFrame:
-        """The pairs of ``group`` and ``other`` that pass the length and position filters."""
-        indexed = indexed.select(*keys, F.struct("group", "size", "rest").alias("other"))
-        met = lookup(probes, indexed, keys, ["group"], "inner")
+        probes = contested.withColumn("largest", sides)
+        groups = self._all_meetings(probes, contested, ["key", "largest"])
+        apart = groups.where(F.col("group.component_id") != F.col("other.component_id"))
+        members = components.label(self.members)
+        return self._expanded(apart, members.withColumn("group", F.struct("group", "component_id")))
+
+    def _all_meetings(self, probes: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+        """Every ``group`` and smaller ``other`` one whose postings meet."""
+        met = self._meetings(probes, others.where("indexed"), keys)
+        is_larger = F.struct("size", "group") > F.struct("other.size", "other.group")
+        # Postings that follow the same element have met there already.
+        met_before = F.coalesce(F.col("previous") == F.col("other.previous"), F.lit(False))
+        first = met.where(is_larger & ~met_before)
+        return first.select("group", F.col("other.group").alias("other")).distinct()
+
+    def _meetings(self, probes: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
+        """Each probe beside every ``other`` posting that passes the length and position filters."""
+        others = others.select(*keys, F.struct(*others.drop(*keys).columns).alias("other"))
+        met = lookup(probes, others, keys, ["group"], "inner")
         most = F.least("rest", "other.rest")
-        met = met.where(self.threshold.met(most, F.col("size"), F.col("other.size")))
-        return met.select("group", F.col("other.group").alias("other")).distinct()
+        return met.where(self.threshold.met(most, F.col("size"), F.col("other.size")))
 
     def _expanded(self, groups: DataFrame, members: DataFrame) -> DataFrame:
         members = members.select("doc_id", "group")
@@ -156,8 +194,9 @@ class PrefixIndex:
         wanted = pairs.select(F.explode(F.array("left_id", "right_id")).alias("doc_id")).distinct()
         sets = SideTable.of(wanted, ["doc_id"]).join(self.sets, ["size"], "semi")
         sets = sets.select("doc_id", F.struct("size", "shared"))
-        pairs = lookup(pairs, sets.toDF("left_id", "left"), ["left_id"], ["right_id"])
-        pairs = lookup(pairs, sets.toDF("right_id", "right"), ["right_id"], ["left_id"])
+        for side in ("left", "right"):
+            key, spread_by = f"{side}_id", ["left_id", "right_id"]
+            pairs = lookup(pairs, sets.toDF(key, side), [key], spread_by, row_weight=_PAIR_WEIGHT)
 
         overlap = F.size(F.array_intersect("left.shared", "right.shared")).cast("long")
         size, other_size = F.col("left.size"), F.col("right.size")
@@ -166,6 +205,12 @@ class PrefixIndex:
         )
 
 
+def _pivots(postings: DataFrame, preference: Column) -> DataFrame:
+    """For each key, the indexed posting that is lowest in this preference."""
+    eligible = postings.where("indexed").withColumn("preference", preference)
+    return first_per_key(eligible, ["key"], ["preference", "group"])
+
+
 def _links_to_heads(members: DataFrame) -> DataFrame:
     others = members.where(F.col("doc_id") != F.col("group"))
     return others.select(F.col("group").alias("left_id"), F.col("doc_id").alias("right_id"))

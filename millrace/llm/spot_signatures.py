@@ -19,8 +19,7 @@ from millrace.functions.arrays import let
 from millrace.llm.cluster import stored
 from millrace.llm.corpus import Corpus, valid_text
 from millrace.llm.set_links import PrefixIndex, Threshold, prefix_postings, without_twins
-from millrace.operators.joins import SideTable
-from millrace.operators.skew import use_all_cores
+from millrace.operators.joins import lookup
 
 # The commonest articles, conjunctions, prepositions and auxiliary verbs of four languages.
 _FUNCTION_WORDS = {
@@ -86,7 +85,7 @@ def commonest_words(docs: DataFrame, count: int = 64) -> tuple[str, ...]:
 
 def sign_documents(docs: DataFrame, spots: SpotSigs = SpotSigs()) -> DataFrame:
     """The ``signatures`` of each ``doc_id``. Rows without an id go, and those sharing one merge."""
-    texts = use_all_cores(Corpus.of(docs).texts)
+    texts = Corpus.of(docs).texts
     return stored(texts.select("doc_id", spots.signatures("text").alias("signatures")))
 
 
@@ -111,8 +110,8 @@ def _ranked_sets(signed: DataFrame, threshold: Threshold) -> DataFrame:
     size = F.size("signatures").cast("long").alias("size")
     held = signed.select("doc_id", size, "signatures")
     held = held.select("doc_id", "size", F.explode("signatures").alias("signature"))
-    shared = held.groupBy("signature").count().where(F.col("count") > 1)
-    counted = SideTable.of(shared, ["signature"]).join(held, ["doc_id"], "inner")
+    shared = stored(held.groupBy("signature").count().where(F.col("count") > 1))
+    counted = lookup(held, shared, ["signature"], ["doc_id"], "inner")
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"]
     sets = counted.groupBy("doc_id", "size").agg(by_rarity.alias("shared"))
     return stored(sets.where(threshold.reachable(F.size("shared").cast("long"), F.col("size"))))

@@ -50,7 +50,8 @@ def test_hash_order_is_a_stable_argsort(values):
 @given(st.lists(st.tuples(st.integers(-1, 1), st.integers(0, 30), st.integers(1, 6))))
 def test_merged_intervals_cover_the_same_points_without_touching(intervals):
     groups, starts, lengths = np.array(intervals, np.int64).reshape(-1, 3).T
-    heads, stops = merge_intervals(starts, starts + lengths, groups)
+    heads, stops, unions = merge_intervals(starts, starts + lengths, groups)
+    assert ((starts[heads][unions] <= starts) & (starts < stops[unions])).all()
     points = {(group, at) for group, start, n in intervals for at in range(start, start + n)}
     merged = list(zip(groups[heads], starts[heads], stops, strict=True))
     assert [(g, at) for g, start, stop in merged for at in range(start, stop)] == sorted(points)

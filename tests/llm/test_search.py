@@ -41,7 +41,8 @@ def as_queries(spark, texts):
 
 
 @pytest.mark.parametrize(("k", "bm25"), [(5, Bm25()), (1, Bm25(2, 0.3)), (500, Bm25())])
-def test_merged_shards_give_the_exact_ranking(many_buckets, k, bm25):
+def test_merged_shards_give_the_exact_ranking(many_buckets, monkeypatch, k, bm25):
+    monkeypatch.setattr("millrace.llm.search._MERGE_FAN_IN", 1 + k)
     writer = Writer()
     texts = by_id([*writer.families(40), *[writer.text(30)] * 60, *ODD_TEXTS])
     queries = by_id([*list(texts.values())[::4], *ODD_TEXTS, "unknown", writer.text(1500)])
@@ -59,7 +60,7 @@ def test_selective_queries_skip_most_documents_and_lose_nothing():
     blocks = shard.document_blocks(Bm25().weights(shard, len(texts), shard.n_words.sum()), size=32)
     n_scored = 0
     for query in (f"{writer.words[0]} {word}" for word in writer.words[303:383:4]):
-        [asked] = Shard.of(pa.table({"doc_id": [0], "text": [query]})).query_blocks(shard.terms)
+        asked = Shard.of(pa.table({"doc_id": [0], "text": [query]})).query_block(shard.terms)
         traversal = traverse(asked, blocks, len(shard.terms), 3)
         hits, n_scored = traversal.hits(), n_scored + traversal.n_scored
         found = zip(hits.query_ids, np.arange(1, 4), hits.doc_ids, hits.scores * SCORE_UNIT)
