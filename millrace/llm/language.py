@@ -20,6 +20,7 @@ from millrace.llm.training import (
     SparseRows,
     balanced_sample,
     document_frequencies,
+    fit_on_executor,
     fit_temperature,
     log_softmax,
     split_examples,
@@ -152,16 +153,17 @@ def train_language_model(
     # Every text is padded with a space, so the commonest feature counts the documents.
     idf = (1 + np.log((1 + frequencies.max()) / (1 + frequencies))).astype(np.float32)
 
+    def fit(sample: pa.Table) -> LanguageModel:
+        fitting, calibrating = split_examples(sample, lambda texts: ngrams.tf_idf(texts, idf))
+        weights = optimiser.fit(fitting, len(idf), len(languages))
+        logits = np.array([values @ weights[features] for features, values, _ in calibrating])
+        temperature = fit_temperature(logits, [label for _, _, label in calibrating])
+        used = weights.any(axis=1)
+        kept = np.vstack([np.zeros(len(languages)), weights[used]]).T.copy()
+        return LanguageModel(ngrams, tuple(languages), idf, used.cumsum() * used, kept, temperature)
+
     label = F.array_position(F.lit(languages), F.col("lang")) - 1
-    sample = balanced_sample(known.withColumn("label", label), bound)
-    fitting, calibrating = split_examples(sample, lambda texts: ngrams.tf_idf(texts, idf))
-    weights = optimiser.fit(fitting, len(idf), len(languages))
-    logits = np.array([values @ weights[features] for features, values, _ in calibrating])
-    temperature = fit_temperature(logits, [label for _, _, label in calibrating])
-
-    used = weights.any(axis=1)
-    kept = np.vstack([np.zeros(len(languages)), weights[used]]).T.copy()
-    return LanguageModel(ngrams, tuple(languages), idf, used.cumsum() * used, kept, temperature)
+    return fit_on_executor(balanced_sample(known.withColumn("label", label), bound), fit)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -20,6 +20,7 @@ from millrace.llm.training import (
     SparseRows,
     balanced_sample,
     document_frequencies,
+    fit_on_executor,
     fit_temperature,
     split_examples,
 )
@@ -128,12 +129,14 @@ def train_quality_model(
     examples = examples.where(F.col("label").isin(0, 1))
     ratios = log_count_ratios(document_frequencies(examples, ngrams.count, ngrams.bits, 2))
 
-    sample = balanced_sample(examples, bound)
-    fitting, calibrating = split_examples(sample, lambda texts: ngrams.scaled(texts, ratios))
-    weights, bias = optimiser.fit(fitting, len(ratios))
-    logits = np.array([(0, values @ weights[at] + bias) for at, values, _ in calibrating])
-    temperature = fit_temperature(logits, [label for _, _, label in calibrating])
-    return QualityModel(ngrams, ratios, weights.astype(np.float32), bias, temperature)
+    def fit(sample: pa.Table) -> QualityModel:
+        fitting, calibrating = split_examples(sample, lambda texts: ngrams.scaled(texts, ratios))
+        weights, bias = optimiser.fit(fitting, len(ratios))
+        logits = np.array([(0, values @ weights[at] + bias) for at, values, _ in calibrating])
+        temperature = fit_temperature(logits, [label for _, _, label in calibrating])
+        return QualityModel(ngrams, ratios, weights.astype(np.float32), bias, temperature)
+
+    return fit_on_executor(balanced_sample(examples, bound), fit)
 
 
 def log_count_ratios(frequencies: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 """What the text classifiers share: hashed features, their corpus counts, sampling, calibration."""
 
+import pickle
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 
@@ -102,10 +103,10 @@ def document_frequencies(
     return (totals if len(totals) else np.zeros(size, np.int64)).reshape(n_classes, -1)
 
 
-def balanced_sample(examples: DataFrame, bound: SampleBound) -> pa.Table:
-    """Collect different rows of ``(text, label)``, as evenly from all classes as the bound allows.
+def balanced_sample(examples: DataFrame, bound: SampleBound) -> DataFrame:
+    """Different rows of ``(text, label)``, as evenly from all classes as the bound allows.
 
-    Hashes of the rows decide the choice and its order, so neither depends on partitioning, and a
+    A hash of the row, its ``draw``, decides. So the choice does not depend on partitioning, and a
     text with a million copies counts once.
     """
     drawn = examples.select("text", "label", F.xxhash64("text", "label").alias("draw"))
@@ -119,7 +120,20 @@ def balanced_sample(examples: DataFrame, bound: SampleBound) -> pa.Table:
     first = hopeful.orderBy("rank", "draw").limit(bound.max_rows)
     first = first.withColumn("so_far", F.sum("size").over(Window.orderBy("rank", "draw")))
     chosen = first.where(F.col("so_far") <= bound.max_bytes).select("draw")
-    return drawn.join(F.broadcast(chosen), "draw", "semi").distinct().toArrow().sort_by("draw")
+    return drawn.join(F.broadcast(chosen), "draw", "semi").distinct()
+
+
+def fit_on_executor[Model](sample: DataFrame, fit: Callable[[pa.Table], Model]) -> Model:
+    """Run a sequential optimiser over a :func:`balanced_sample`, and collect only its model.
+
+    It sees the rows in the order of their ``draw``, so a retried task fits the same model.
+    """
+
+    def run(rows: pa.Table) -> pa.Table:
+        return pa.table({"model": [pickle.dumps(fit(rows.sort_by("draw")))]})
+
+    fitted = sample.groupBy().applyInArrow(run, "model binary").collect()
+    return pickle.loads(fitted[0].model) if fitted else fit(sample.limit(0).toArrow())
 
 
 def split_examples(sample: pa.Table, featurise: Featuriser) -> tuple[list[Example], list[Example]]:

@@ -25,6 +25,7 @@ from millrace.llm.training import (
     SampleBound,
     balanced_sample,
     document_frequencies,
+    fit_on_executor,
     fit_temperature,
     log_softmax,
 )
@@ -131,11 +132,16 @@ def test_document_frequencies_cover_all_rows(spark):
 def test_a_sample_is_bounded_balanced_and_free_of_copies(spark):
     examples = [*((f"text {n:04}", int(n < 100)) for n in range(2000)), *[("same", 0)] * 900]
     table = frame(spark, "text string, label int", *examples)
-    sample = balanced_sample(table, SampleBound(max_rows=120))
+
+    def fitted_on(examples, **bound):
+        return fit_on_executor(balanced_sample(examples, SampleBound(**bound)), lambda seen: seen)
+
+    sample = fitted_on(table, max_rows=120)
     assert len(set(sample["text"])) == len(sample) == 120
     assert 40 < sum(sample["label"].to_pylist()) < 80
-    assert balanced_sample(table.repartition(5), SampleBound(max_rows=120)) == sample
-    assert len(balanced_sample(table, SampleBound(max_bytes=90))) == 10
+    assert fitted_on(table.repartition(5), max_rows=120) == sample
+    assert len(fitted_on(table, max_bytes=90)) == 10
+    assert len(fitted_on(table, max_bytes=3)) == 0
 
 
 def test_ftrl_keeps_only_the_weights_that_matter():
