@@ -116,8 +116,9 @@ class PrefixIndex:
         likely = self._pivot_pairs().union(_links_to_heads(self.members))
         links = self._verified(likely).drop("similarity").union(known_links)
         components, outside = Components.unlinked(self.sets.sparkSession).merged(links), math.inf
+        postings = self._parted_postings(components)
         for attempt in count():
-            contested = self._contested(components)
+            contested = _contested(postings)
             outsiders = contested.where(~F.col("largest") & (F.col("crowd") > _CROWD))
             before, outside = outside, outsiders.count()
             if not 0 < outside <= before / 2:
@@ -126,6 +127,9 @@ class PrefixIndex:
             tried = self._meetings(outsiders, drawn, ["key"])
             pairs = tried.select("member", "other.member").toDF("left_id", "right_id")
             components = components.merged(self._verified(pairs))
+            # Components only grow, so a key that one of them has to itself needs no further look.
+            remaining = contested.withColumn("group", F.col("group.group")).select(postings.columns)
+            postings = components.label(remaining.drop("component_id"), of="member")
         return components.merged(self._verified(self._pairs_across(contested, components)))
 
     def _pivot_pairs(self) -> DataFrame:
@@ -134,26 +138,11 @@ class PrefixIndex:
         met = self._meetings(self.postings, central, ["key"])
         return met.select("group", "other.group").toDF("left_id", "right_id")
 
-    def _contested(self, components: Components) -> DataFrame:
-        """The postings of keys that several components have, with groups parted by component.
-
-        Each has one ``member`` of its part, and says whether that is in the key's ``largest``
-        component, which has a ``crowd`` of so many postings.
-        """
+    def _parted_postings(self, components: Components) -> DataFrame:
+        """Postings, once for each ``component_id`` in their group, with one ``member`` of it."""
         parts = components.label(self.members).groupBy("group", "component_id")
         parts = SideTable.of(parts.agg(F.min("doc_id").alias("member")), ["group"])
-        postings = parts.join(self.postings, ["key"], "inner")
-
-        sizes = postings.groupBy("key", "component_id").count()
-        top = F.max(F.struct("count", "component_id")).alias("top")
-        keys = sizes.groupBy("key").agg(top, F.count("*").alias("n"))
-        keys = SideTable.of(keys.where("n > 1").drop("n"), ["key"])
-        marks = {
-            "group": F.struct("group", "component_id"),
-            "largest": F.col("component_id") == F.col("top.component_id"),
-            "crowd": F.col("top.count"),
-        }
-        return stored(keys.join(postings, ["group"], "inner").withColumns(marks).drop("top"))
+        return parts.join(self.postings, ["key"], "inner")
 
     def _pairs_across(self, contested: DataFrame, components: Components) -> DataFrame:
         """All candidate pairs whose sets are in different components."""
@@ -205,6 +194,23 @@ class PrefixIndex:
         )
 
 
+def _contested(postings: DataFrame) -> DataFrame:
+    """The postings of keys that several components have, with the component as part of ``group``.
+
+    Each says whether it is in the key's ``largest`` component, a ``crowd`` of so many postings.
+    """
+    sizes = postings.groupBy("key", "component_id").count()
+    top = F.max(F.struct("count", "component_id")).alias("top")
+    keys = sizes.groupBy("key").agg(top, F.count("*").alias("n"))
+    keys = SideTable.of(keys.where("n > 1").drop("n"), ["key"])
+    marks = {
+        "group": F.struct("group", "component_id"),
+        "largest": F.col("component_id") == F.col("top.component_id"),
+        "crowd": F.col("top.count"),
+    }
+    return stored(keys.join(postings, ["group"], "inner").withColumns(marks).drop("top"))
+
+
 def _pivots(postings: DataFrame, preference: Column) -> DataFrame:
     """For each key, the indexed posting that is lowest in this preference."""
     eligible = postings.where("indexed").withColumn("preference", preference)

@@ -2,6 +2,7 @@
 
 import pytest
 
+from millrace.llm import set_links
 from millrace.llm.jaccard_join import drop_near_duplicates, near_duplicate_components, similar_pairs
 from millrace.llm.set_links import PrefixIndex
 from tests.llm.support import (
@@ -45,6 +46,21 @@ def test_links_that_no_pivot_finds_are_found_afterwards(many_buckets, monkeypatc
     assert dict(rows(found, "doc_id", "component_id")) == expected
 
 
+def test_further_pivots_look_only_at_contested_keys_and_lose_no_link(many_buckets, monkeypatch):
+    looked_at, contested = [], set_links._contested
+
+    def counting(postings):
+        looked_at.append(postings.count())
+        return contested(postings)
+
+    monkeypatch.setattr(set_links, "_contested", counting)
+    monkeypatch.setattr(set_links, "_CROWD", 0)
+    found = near_duplicate_components(documents(many_buckets, TEXTS))
+    expected = smallest_reachable(SETS, linked_pairs(SETS, 75))
+    assert dict(rows(found, "doc_id", "component_id")) == expected
+    assert looked_at[0] > looked_at[1] >= looked_at[-1]
+
+
 def test_pairs_are_all_links_between_first_copies_and_from_those_to_later_ones(many_buckets):
     first = {key: min(other for other in SETS if SETS[other] == own) for key, own in SETS.items()}
     expected = [
