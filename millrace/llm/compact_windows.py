@@ -42,8 +42,9 @@ class PassageRule:
     """What counts as a repeated passage, and how hard it is looked for.
 
     Two passages of ``min_words`` words match if their sets of shingles have at least ``threshold``
-    Jaccard similarity. A passage is checked if ``min_collisions`` of its ``n_hashes`` min-hashes
-    occur in earlier documents. With the defaults, one at the threshold has a chance of 99%.
+    Jaccard similarity. A passage is checked against the first holders of its ``n_hashes``
+    min-hashes if ``min_collisions`` of them occur in earlier documents. Matches that this misses
+    are left to the slower search of :mod:`millrace.llm.other_holders`.
     """
 
     min_words: int = 50

@@ -1,7 +1,8 @@
 """Finding and removing passages that repeat, exactly or nearly, one of an earlier document.
 
 Compact windows propose stretches and their likely sources, and each is verified against the words
-of its source. No passage is reported without a match, and no exact repeat is ever missed.
+of its source. What that leaves standing is compared with all other earlier stretches that can match
+it. No passage is reported without a match, and no exact repeat is ever missed.
 
 The document with the smallest id keeps a passage. Repeats within one document don't count, and a
 text that is null or shorter than a passage has none. Rows without an id are left out, and rows
@@ -19,10 +20,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import bytes_of, find, hash_order, merge_intervals, offsets_of
+from millrace.llm.arrays import bytes_of, find, hash_order, merge_intervals, offsets_of, owners
 from millrace.llm.cluster import stored
 from millrace.llm.compact_windows import PassageRule, candidate_passages
 from millrace.llm.corpus import Corpus, text_batches, text_slices, unused_name, valid_text
+from millrace.llm.other_holders import open_pairs, shared_stretches
 from millrace.llm.set_links import Threshold
 from millrace.llm.words import Words
 from millrace.operators.joins import SideTable, lookup
@@ -77,6 +79,11 @@ def _with_cut_text(corpus: Corpus, rule: PassageRule, into: str) -> DataFrame:
 
 
 def _repeated_spans(corpus: Corpus, rule: PassageRule) -> DataFrame:
+    spans = stored(_spans_of_first_holders(corpus, rule))
+    return spans.unionByName(_spans_of_other_holders(corpus, spans, rule))
+
+
+def _spans_of_first_holders(corpus: Corpus, rule: PassageRule) -> DataFrame:
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             columns = np.concatenate(list(_findings(batch, rule)), axis=1)
@@ -99,6 +106,29 @@ def _repeated_spans(corpus: Corpus, rule: PassageRule) -> DataFrame:
     return findings.where("verified = 1").select(*columns).union(copies.select(*columns))
 
 
+def _spans_of_other_holders(corpus: Corpus, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """Verify one stretch per digest against each source, and pass its spans on to the others."""
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            texts = (_hash_texts(batch[name], rule) for name in ("own_text", "text"))
+            spans = [
+                _matching_spans(own, source, find(source.passage_index, own.passages)[0], rule)
+                for own, source in zip(*texts, strict=True)
+            ]
+            rows = batch.select(["digest", "source_id"]).take(owners([s.shape[1] for s in spans]))
+            starts, stops = map(pa.array, np.hstack(spans))
+            yield rows.append_column("start", starts).append_column("stop", stops)
+
+    stretches = stored(shared_stretches(corpus, rule))
+    pairs = open_pairs(stretches, known, rule)
+    found = pairs.mapInArrow(verify, "digest long, source_id long, start long, stop long")
+    found = found.groupBy("digest", "start", "stop").agg(F.min("source_id").alias("source_id"))
+    spans = SideTable.of(found, ["digest"]).join(stretches.drop("text"), ["doc_id"], "inner")
+    edges = ((F.col("first_word") + F.col(name)).alias(name) for name in ("start", "stop"))
+    return spans.where("source_id < doc_id").select("doc_id", *edges, "source_id")
+
+
 @dataclass(frozen=True)
 class _Hashed:
     """The hash of the shingle, and of the shortest passage, from each word of a text on."""

@@ -1,5 +1,7 @@
 """Compact windows against Cartesian trees, and passage removal against comparing all passages."""
 
+from itertools import combinations, groupby
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -73,6 +75,41 @@ def test_no_exact_repeat_is_missed_and_no_span_lacks_a_match(either_plan, rule):
         assert any(4 * len(a & b) >= 3 * len(a | b) for a in ours for b in theirs)
 
 
+def nearly_repeated(texts):
+    """Every word that goes if each passage is compared with all passages of all earlier texts."""
+    shingles = {key: runs_of(words_of(text), 5) for key, text in texts.items()}
+    passages = {key: [set(run) for run in runs_of(own, 46)] for key, own in shingles.items()}
+    repeated = set()
+    for source, key in combinations(sorted(texts), 2):
+        held, matched = set(shingles[source]), set()
+        for at, a in enumerate(passages[key]):
+            theirs = passages[source] if 4 * len(a & held) >= 3 * len(a) else []
+            if any(4 * len(a & b) >= 3 * len(a | b) for b in theirs):
+                matched.update(range(at, at + 46))
+        for is_matched, run in groupby(range(len(shingles[key])), matched.__contains__):
+            hits = [at for at in run if shingles[key][at] in held]
+            if is_matched and hits[-1] + 5 - hits[0] >= 50:
+                repeated |= {(key, at) for at in range(hits[0], hits[-1] + 5)}
+    return repeated
+
+
+def found_words(spark, texts):
+    spans = rows(repeated_passages(documents(spark, texts)))
+    return {(key, at) for key, start, stop, _ in spans for at in range(start, stop)}
+
+
+def test_near_repeats_are_found_when_earlier_texts_hold_their_parts(either_plan):
+    texts, writer = [], Writer()
+    for n in range(6):
+        words = unique_words(f"p{n}_", 60).split()
+        near = [[*words[:30], f"changed{n}_{copy}", *words[31:]] for copy in range(2)]
+        texts += map(" ".join, [*[words[:40], words[20:]] * 3, words, *near])
+    lines = [writer.text(20) for _ in range(4)]
+    patchwork = (" ".join(writer.random.sample(lines, k=4)) for _ in range(40))
+    texts = by_id([*texts, *lines, *(writer.edited(text, 1) for text in patchwork)])
+    assert found_words(either_plan, texts) == nearly_repeated(texts)
+
+
 def test_later_copies_lose_exactly_the_passage(many_buckets):
     passage, short = unique_words("p", 50), unique_words("s", 49)
     long = unique_words("q", 90)
