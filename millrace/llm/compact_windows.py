@@ -141,14 +141,9 @@ class _Windows:
         kept = low < high
         sources, first, stop = sources[kept], suspects[low[kept]], suspects[high[kept] - 1] + 1
 
-        # Windows of one source whose words overlap make one stretch. A source with few of them has
-        # only a phrase in common, unless it may be the very first holder of a passage.
-        groups = sources, self.texts[first]
-        heads, reach, stretch = merge_intervals(first, stop + rule.min_words, *groups)
-        is_decisive = _is_latest_source(sources, first, stop, collisions == rule.n_hashes)
-        support = np.bincount(stretch, np.where(is_decisive, rule.n_hashes, 1))
-        supported = 2 * support >= rule.min_collisions
-        heads, stop = heads[supported], reach[supported] - rule.min_words
+        # Windows of one source whose words overlap make one stretch.
+        heads, reach, _ = merge_intervals(first, stop + rule.min_words, sources, self.texts[first])
+        stop = reach - rule.min_words
 
         stretches = self._cut_out(docs, first[heads], stop, collisions, rule)
         of_source, counts = runs(sources[heads])
@@ -175,19 +170,5 @@ class _Windows:
         return pa.record_batch(fields).to_struct_array()
 
 
-def _is_latest_source(
-    sources: np.ndarray, first: np.ndarray, stop: np.ndarray, always_collides: np.ndarray
-) -> np.ndarray:
-    """Whether a window's source is the last of those of a passage that collides under all hashes.
-
-    A document with the whole passage has all its min-hashes, so no earlier source can be one.
-    """
-    passages, windows = ranges(first, stop - first), owners(stop - first)
-    latest = np.full(len(always_collides), np.iinfo(np.int64).min)
-    np.maximum.at(latest, passages, sources[windows])
-    is_latest = (latest[passages] == sources[windows]) & always_collides[passages]
-    return np.bincount(windows[is_latest], minlength=len(sources)) > 0
-
-
 def _slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     return pa.array([data[a:b].tobytes() for a, b in zip(starts, stops, strict=True)], pa.binary())

@@ -7,7 +7,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millrace.llm.compact_windows import PassageRule, compact_windows
+from millrace.llm.compact_windows import PassageRule, candidate_passages, compact_windows
+from millrace.llm.corpus import Corpus
 from millrace.llm.passages import (
     drop_repeated_passages,
     remove_repeated_passages,
@@ -110,6 +111,22 @@ def test_near_repeats_are_found_when_earlier_texts_hold_their_parts(either_plan)
     assert found_words(either_plan, texts) == nearly_repeated(texts)
 
 
+def test_a_source_is_proposed_however_few_windows_it_holds_first(spark):
+    texts = []
+    for n in range(20):
+        words = unique_words(f"p{n}_", 50).split()
+        texts += map(" ".join, [words[:42] + [f"a{n}"] * 8, words[:45] + [f"b{n}"] * 5, words])
+    corpus = Corpus.of(documents(spark, enumerate(texts)))
+
+    def proposed(rule):
+        found = candidate_passages(corpus, rule).selectExpr("source_id", "inline(stretches)")
+        return {(row.doc_id, row.source_id) for row in found.collect() if row.collisions[0] >= 8}
+
+    every_holder = proposed(PassageRule(min_collisions=1))
+    assert any(source % 3 == 1 for _, source in every_holder)
+    assert proposed(PassageRule()) == every_holder
+
+
 def test_later_copies_lose_exactly_the_passage(many_buckets):
     passage, short = unique_words("p", 50), unique_words("s", 49)
     long = unique_words("q", 90)
