@@ -20,11 +20,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import bytes_of, find, hash_order, merge_intervals, offsets_of, owners
+from millrace.llm.arrays import bytes_of, distinct, find, merge_intervals, offsets_of, owners
 from millrace.llm.cluster import stored
 from millrace.llm.compact_windows import PassageRule, candidate_passages
 from millrace.llm.corpus import Corpus, text_batches, text_slices, unused_name, valid_text
-from millrace.llm.other_holders import open_pairs, shared_stretches
+from millrace.llm.other_holders import different_counts, open_pairs, shared_stretches
 from millrace.llm.set_links import Threshold
 from millrace.llm.words import Words
 from millrace.operators.joins import SideTable, lookup
@@ -34,7 +34,7 @@ _FINDINGS = ("doc_id", "source_id", "start", "stop", "verified", "fingerprint")
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 _CUT = pa.struct([("text", pa.string()), ("n_removed_words", pa.int64()), ("removed", _SPANS)])
 _SPANS_DDL = "array<struct<start: long, stop: long>>"
-_PASSAGES_PER_COMPARISON = 1 << 12
+_PASSAGES_PER_COMPARISON = 1 << 6
 
 
 def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
@@ -141,9 +141,14 @@ class _Hashed:
         return np.sort(self.passages)
 
     @cached_property
-    def shingle_index(self) -> tuple[np.ndarray, np.ndarray]:
-        places = hash_order(self.shingles)
-        return self.shingles[places], places
+    def shingle_index(self) -> np.ndarray:
+        return np.sort(self.shingles)
+
+    @cached_property
+    def sizes(self) -> np.ndarray:
+        """The number of different shingles in each passage."""
+        width = len(self.shingles) - len(self.passages) + 1
+        return different_counts(self.shingles, width, np.zeros(len(self.shingles), bool))[0]
 
 
 def _hash_texts(texts: pa.Array, rule: PassageRule) -> Iterator[_Hashed]:
@@ -180,22 +185,16 @@ def _matching_spans(
     """The starts and stops of the spans that matching passages cover, without their loose ends."""
     if exact.all():
         return np.array([[0], [len(exact) + rule.min_words - 1]])
-    ascending, order = source.shingle_index
-    in_source, places = find(ascending, own.shingles)
+    in_source, _ = find(source.shingle_index, own.shingles)
     hits, before = np.flatnonzero(in_source), offsets_of(in_source)
-    shifts = order[places] - hits
 
-    # A passage is compared with the source's passage in which its middle hit has the same place.
-    threshold, matches = Threshold(rule.threshold), exact.copy()
-    n_hits = before[rule.width :] - before[: -rule.width]
-    close = np.flatnonzero(~exact & threshold.reachable(n_hits, rule.width))
+    sizes, n_hits = different_counts(own.shingles, rule.width, in_source)
+    close = np.flatnonzero(~exact & Threshold(rule.threshold).reachable(n_hits, sizes))
+    matches = exact.copy()
     for first in range(0, len(close), _PASSAGES_PER_COMPARISON):
         at = close[first : first + _PASSAGES_PER_COMPARISON]
-        opposite = np.clip(at + shifts[before[at] + n_hits[at] // 2], 0, len(source.passages) - 1)
         ours = sliding_window_view(own.shingles, rule.width)[at]
-        theirs = sliding_window_view(source.shingles, rule.width)[opposite]
-        size, other_size, union = map(_set_sizes, (ours, theirs, np.hstack([ours, theirs])))
-        matches[at] = threshold.met(size + other_size - union, size, other_size)
+        matches[at] = _have_match(ours, sizes[at], source, rule)
 
     at = np.flatnonzero(matches)
     heads, reach, _ = merge_intervals(at, at + rule.width)
@@ -203,9 +202,30 @@ def _matching_spans(
     return spans[:, spans[1] - spans[0] >= rule.min_words]
 
 
-def _set_sizes(rows: np.ndarray) -> np.ndarray:
-    rows = np.sort(rows, axis=1)
-    return 1 + (rows[:, 1:] != rows[:, :-1]).sum(axis=1)
+def _have_match(
+    ours: np.ndarray, sizes: np.ndarray, source: _Hashed, rule: PassageRule
+) -> np.ndarray:
+    """Whether each row of shingles is similar to a passage anywhere in the source."""
+    threshold, (known, columns) = Threshold(rule.threshold), distinct(ours.ravel())
+    # The last row stands for the shingles that add nothing to an overlap.
+    holds = np.zeros((len(known) + 1, len(ours)), bool)
+    holds[columns, np.arange(ours.size) // rule.width] = True
+    is_known, places = find(known, source.shingles)
+    numbers = np.full(len(is_known), len(known))
+    numbers[is_known] = places
+
+    before = offsets_of(is_known)
+    n_known = before[rule.width :] - before[: -rule.width]
+    near = np.flatnonzero(threshold.met(n_known, sizes.min(), source.sizes))
+    near = near[np.unique(source.passages[near], return_index=True)[1]]
+    matched = np.zeros(len(ours), bool)
+    for first in range(0, len(near), _PASSAGES_PER_COMPARISON):
+        at = near[first : first + _PASSAGES_PER_COMPARISON]
+        theirs = np.sort(sliding_window_view(numbers, rule.width)[at])
+        theirs[:, 1:][theirs[:, 1:] == theirs[:, :-1]] = len(known)
+        overlaps = holds[theirs].sum(axis=1)
+        matched |= threshold.met(overlaps, sizes, source.sizes[at, None]).any(axis=0)
+    return matched
 
 
 def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:

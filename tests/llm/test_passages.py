@@ -127,6 +127,19 @@ def test_a_source_is_proposed_however_few_windows_it_holds_first(spark):
     assert proposed(PassageRule()) == every_holder
 
 
+def test_a_near_repeat_is_found_in_a_source_that_repeats_its_lines(spark):
+    words, writer = unique_words("p", 50).split(), Writer()
+    source = [*words[10:40], unique_words("between", 60), *words]
+    near = [*words[:8], "changed", *words[9:]]
+    lines = [writer.text(20) for _ in range(4)]
+    patchwork = (" ".join(writer.random.choices(lines, k=4)) for _ in range(40))
+    edited = (writer.edited(text, 1) for text in patchwork)
+    texts = dict(enumerate([" ".join(source), " ".join(near), *lines, *edited]))
+    found = found_words(spark, texts)
+    assert found >= {(1, at) for at in range(50)}
+    assert found == nearly_repeated(texts)
+
+
 def test_later_copies_lose_exactly_the_passage(many_buckets):
     passage, short = unique_words("p", 50), unique_words("s", 49)
     long = unique_words("q", 90)
