@@ -4,9 +4,10 @@ A spot signature is a common word, the anchor, with a short chain of the content
 Running prose is full of anchors, while menus, tables and captions have few, so the signatures
 describe what a page says rather than what surrounds it.
 
-A word is a run of letters, marks and digits, lower-cased. In a text without any anchor, every word
-starts a chain. A text without any word has one signature, of all its characters. So no set of
-signatures is empty, and a null text has that of the empty text.
+A word is a run of letters, marks and digits, lower-cased. In a long run of words without an anchor,
+and in a text without any, every word starts a chain, so a table keeps its signatures whether or not
+it holds a stray anchor. A text without any word has one signature, of all its characters. So no set
+of signatures is empty, and a null text has that of the empty text.
 """
 
 import math
@@ -35,11 +36,19 @@ _BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 @dataclass(frozen=True)
 class SpotSigs:
-    """After each anchor, chain every ``distance``-th content word, ``chain_length`` of them."""
+    """After each anchor, chain every ``distance``-th content word, ``chain_length`` of them.
+
+    Where ``long_run`` or more words in a row are no anchors, each of them starts a chain too.
+    """
 
     anchors: tuple[str, ...] = COMMON_WORDS
     distance: int = 1
     chain_length: int = 2
+    long_run: int = 20
+
+    def __post_init__(self):
+        if self.long_run < 1:
+            raise ValueError("a long run must hold at least one word")
 
     def signatures(self, text: Column | str) -> Column:
         """The different signatures of a text, as 64-bit hashes in ascending order."""
@@ -59,8 +68,15 @@ class SpotSigs:
 
             # Of the words before an anchor, all but the earlier anchors are content words.
             anchored = F.transform(part["places"], lambda at, n: after(words[at], at - n))
-            unanchored = F.transform(words, lambda word, at: after(word, at + 1))
-            return F.when(F.size(part["places"]) > 0, anchored).otherwise(unanchored)
+
+            def unanchored(stop: Column, n: Column) -> Column:
+                start = F.coalesce(F.get(part["places"], n - 1) + 1, F.lit(0))
+                is_long = stop - start >= F.least(F.lit(self.long_run), F.size(words))
+                run = F.sequence(start, stop - 1)
+                return F.when(is_long, F.transform(run, lambda at: after(words[at], at + 1 - n)))
+
+            by_run = F.transform(F.array_append(part["places"], F.size(words)), unanchored)
+            return F.concat(anchored, F.flatten(F.array_compact(by_run)))
 
         return let(parts, chains)
 

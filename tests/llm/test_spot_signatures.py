@@ -1,6 +1,7 @@
 """SpotSigs against a plain version, and its matcher against comparing every pair."""
 
 import re
+from itertools import groupby
 
 import pytest
 import regex
@@ -21,6 +22,7 @@ from tests.llm.support import (
     documents,
     linked_pairs,
     smallest_reachable,
+    unique_words,
     with_clashes,
 )
 from tests.support import frame, physical_plan, rows
@@ -30,7 +32,11 @@ ANCHORS = tuple(Writer().words[:4])
 
 def plain_signatures(text, spots):
     words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
-    heads = [at for at, word in enumerate(words) if word in spots.anchors] or range(len(words))
+    heads = []
+    for is_anchor, run in groupby(range(len(words)), lambda at: words[at] in spots.anchors):
+        run = list(run)
+        if is_anchor or len(run) >= spots.long_run or len(run) == len(words):
+            heads += run
 
     def chain(at):
         content = [word for word in words[at + 1 :] if word not in spots.anchors]
@@ -61,6 +67,17 @@ def test_a_fingerprint_ignores_case_punctuation_and_a_frame_without_anchors(spar
     assert plain == framed != changed
 
 
+def test_a_stray_anchor_does_not_shrink_a_table_to_one_signature(spark):
+    table, other = unique_words("cell", 100), unique_words("entry", 100)
+    pairs = [(0, f"{table} the grand total", table), (1, f"{table} the end", f"{other} the end")]
+    a, b = map(SpotSigs().signatures, "ab")
+    compared = frame(spark, "n int, a string, b string", *pairs)
+    assert rows(compared.select("n", F.size(a), likeness(a, b))) == [
+        (0, 101, 98 / 103),
+        (1, 101, 1 / 201),
+    ]
+
+
 def test_clusters_are_those_of_all_pairs_and_need_no_python(either_plan, written_plans):
     texts, spots = by_id([*Writer().families(25), *ODD_TEXTS * 2]), SpotSigs(ANCHORS)
     docs = documents(either_plan, [*texts.items(), *texts.items(), (None, "no id")])
