@@ -20,7 +20,15 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.arrays import bytes_of, distinct, find, merge_intervals, offsets_of, owners
+from millrace.llm.arrays import (
+    bytes_of,
+    distinct,
+    find,
+    merge_intervals,
+    offsets_of,
+    owners,
+    ranges,
+)
 from millrace.llm.cluster import stored
 from millrace.llm.compact_windows import PassageRule, candidate_passages
 from millrace.llm.corpus import Corpus, text_batches, text_slices, unused_name, valid_text
@@ -141,8 +149,9 @@ class _Hashed:
         return np.sort(self.passages)
 
     @cached_property
-    def shingle_index(self) -> np.ndarray:
-        return np.sort(self.shingles)
+    def shingle_index(self) -> tuple[np.ndarray, np.ndarray]:
+        places = np.argsort(self.shingles)
+        return self.shingles[places], places
 
     @cached_property
     def sizes(self) -> np.ndarray:
@@ -185,7 +194,7 @@ def _matching_spans(
     """The starts and stops of the spans that matching passages cover, without their loose ends."""
     if exact.all():
         return np.array([[0], [len(exact) + rule.min_words - 1]])
-    in_source, _ = find(source.shingle_index, own.shingles)
+    in_source, _ = find(source.shingle_index[0], own.shingles)
     hits, before = np.flatnonzero(in_source), offsets_of(in_source)
 
     sizes, n_hits = different_counts(own.shingles, rule.width, in_source)
@@ -210,20 +219,24 @@ def _have_match(
     # The last row stands for the shingles that add nothing to an overlap.
     holds = np.zeros((len(known) + 1, len(ours)), bool)
     holds[columns, np.arange(ours.size) // rule.width] = True
-    is_known, places = find(known, source.shingles)
-    numbers = np.full(len(is_known), len(known))
-    numbers[is_known] = places
 
-    before = offsets_of(is_known)
-    n_known = before[rule.width :] - before[: -rule.width]
-    near = np.flatnonzero(threshold.met(n_known, sizes.min(), source.sizes))
+    ascending, order = source.shingle_index
+    low = np.searchsorted(ascending, known)
+    hits = np.sort(order[ranges(low, np.searchsorted(ascending, known, "right") - low)])
+    lengths = np.minimum(np.diff(hits, prepend=-1), rule.width)
+    near = ranges(hits - lengths + 1, lengths)
+    near = near[near < len(source.passages)]
+    n_known = np.searchsorted(hits, near + rule.width) - np.searchsorted(hits, near)
+    near = near[threshold.met(n_known, sizes.min(), source.sizes[near])]
     near = near[np.unique(source.passages[near], return_index=True)[1]]
     matched = np.zeros(len(ours), bool)
     for first in range(0, len(near), _PASSAGES_PER_COMPARISON):
         at = near[first : first + _PASSAGES_PER_COMPARISON]
-        theirs = np.sort(sliding_window_view(numbers, rule.width)[at])
-        theirs[:, 1:][theirs[:, 1:] == theirs[:, :-1]] = len(known)
-        overlaps = holds[theirs].sum(axis=1)
+        theirs = np.sort(sliding_window_view(source.shingles, rule.width)[at])
+        numbers = np.searchsorted(known, theirs)
+        numbers[known.take(numbers, mode="clip") != theirs] = len(known)
+        numbers[:, 1:][theirs[:, 1:] == theirs[:, :-1]] = len(known)
+        overlaps = holds[numbers].sum(axis=1)
         matched |= threshold.met(overlaps, sizes, source.sizes[at, None]).any(axis=0)
     return matched
 
