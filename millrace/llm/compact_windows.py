@@ -10,6 +10,7 @@ off a sliding minimum and the rest is never built. Longer passages are unions of
 so a window is kept as the interval in which its shortest passages start.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from millrace.llm.arrays import (
+    binaries,
     bytes_of,
     hash_order,
     merge_intervals,
@@ -32,9 +34,11 @@ from millrace.llm.exchange import KeyedValues, with_corpus_totals
 from millrace.llm.words import Words
 
 _CANDIDATES = (
-    "source_id long,"
-    " stretches array<struct<doc_id: long, first_word: long, collisions: binary, text: string>>"
+    "source_id long, stretches array<struct<"
+    "doc_id: long, first_word: long, collisions: binary, expected: binary, text: string>>"
 )
+# The shingles of so many passages stay in the processor's cache from one hash to the next.
+_PASSAGES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -83,6 +87,10 @@ def candidate_passages(corpus: Corpus, rule: PassageRule) -> DataFrame:
     A window is joined with the first document that has its min-hash rather than with all of them,
     so a passage that every document has makes one row per bucket. ``collisions`` has a byte per
     passage start in a stretch: the number of hashes under which that passage occurs earlier.
+    ``expected`` marks those that occur under all hashes, in the stretch of their latest source
+    only, as no earlier one can hold all of the passage.
+
+    Texts may be parts of documents, if a column ``first_word`` says where they begin.
     """
 
     def first_holders(docs: pa.Table) -> KeyedValues:
@@ -96,6 +104,21 @@ def candidate_passages(corpus: Corpus, rule: PassageRule) -> DataFrame:
     )
 
 
+def _windows_by_hash(
+    shingles: np.ndarray, starts: np.ndarray, texts: np.ndarray, rule: PassageRule
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The windows under each hash function, for some passages at a time."""
+    odd_factors = mix(np.arange(1, rule.n_hashes + 1, dtype=np.uint64)) | 1
+    yield shingles[:0], starts[:0], starts[:0]
+    for at in range(0, len(starts), _PASSAGES_AT_ONCE):
+        some = slice(at, at + _PASSAGES_AT_ONCE)
+        own = shingles[starts[at] : starts[some][-1] + rule.width]
+        places = starts[some] - starts[at]
+        for factor in odd_factors:
+            minima, first, lengths = compact_windows(own * factor, rule.width, places, texts[some])
+            yield minima, first + at, lengths
+
+
 @dataclass(frozen=True)
 class _Windows:
     """The windows of a bucket under all hash functions, ordered by signature."""
@@ -113,8 +136,7 @@ class _Windows:
         words = Words.of(docs["text"])
         starts, per_text = words.sequence_starts(rule.min_words)
         texts, shingles = owners(per_text).astype(np.int32), words.sequences(rule.shingle_words)
-        odd_factors = mix(np.arange(1, rule.n_hashes + 1, dtype=np.uint64)) | 1
-        by_hash = (compact_windows(shingles * f, rule.width, starts, texts) for f in odd_factors)
+        by_hash = _windows_by_hash(shingles, starts, texts, rule)
         minima, first, lengths = map(np.concatenate, zip(*by_hash, strict=True))
 
         signatures = mix(minima)
@@ -145,7 +167,7 @@ class _Windows:
         heads, reach, _ = merge_intervals(first, stop + rule.min_words, sources, self.texts[first])
         stop = reach - rule.min_words
 
-        stretches = self._cut_out(docs, first[heads], stop, collisions, rule)
+        stretches = self._cut_out(docs, sources[heads], first[heads], stop, collisions, rule)
         of_source, counts = runs(sources[heads])
         lists = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), stretches)
         return pa.table({"source_id": sources[heads[of_source]], "stretches": lists})
@@ -153,6 +175,7 @@ class _Windows:
     def _cut_out(
         self,
         docs: pa.Table,
+        sources: np.ndarray,
         first: np.ndarray,
         stop: np.ndarray,
         collisions: np.ndarray,
@@ -161,14 +184,24 @@ class _Windows:
         texts, (data, _) = self.texts[first], bytes_of(docs["text"])
         byte_starts = self.words.byte_starts[self.starts[first]]
         byte_ends = self.words.byte_ends[self.starts[stop - 1] + rule.min_words - 1]
+        passages, offsets = ranges(first, stop - first), offsets_of(stop - first)
+        sources = np.repeat(sources, stop - first)
+        latest = np.full(len(collisions), np.iinfo(np.int64).min)
+        np.maximum.at(latest, passages, sources)
+        expected = (collisions[passages] == rule.n_hashes) & (sources == latest[passages])
+        first_words = self.starts[first] - self.words.offsets[texts]
+        if "first_word" in docs.column_names:
+            first_words += docs["first_word"].to_numpy()[texts]
         fields = {
             "doc_id": docs["doc_id"].to_numpy()[texts],
-            "first_word": self.starts[first] - self.words.offsets[texts],
-            "collisions": _slices(collisions, first, stop),
-            "text": _slices(data, byte_starts, byte_ends).cast(pa.string()),
+            "first_word": first_words,
+            "collisions": binaries(collisions[passages], offsets),
+            "expected": binaries(expected, offsets),
+            "text": byte_slices(data, byte_starts, byte_ends).cast(pa.string()),
         }
         return pa.record_batch(fields).to_struct_array()
 
 
-def _slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+def byte_slices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """One binary value for each range of bytes."""
     return pa.array([data[a:b].tobytes() for a, b in zip(starts, stops, strict=True)], pa.binary())

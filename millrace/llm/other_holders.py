@@ -5,25 +5,31 @@ holder would pair up all documents that share a line, so this search uses the sh
 
 1. Both passages of a match consist mostly of shingles that occur more than once. Only stretches of
    such passages are kept.
-2. In any one order of all shingles, matching passages share one of their first few. Shingles that
-   enter the corpus late come first here, as they tend to be rare.
+2. In any one order of all shingles, matching passages share one of their first few. Rare shingles
+   come first here, and of similarly rare ones those that enter the corpus late.
 3. A passage looks for sources only if it has a shingle that occurs earlier and is not removed yet.
+4. A source removes more only if it holds such an *open* shingle, or bridges a gap between removed
+   ones. So a passage whose open shingles are rare asks just for their holders, and doesn't meet all
+   the other copies of the text that it has lost already.
+5. Of very many holders, the earliest are tried first. They mostly settle a passage, and only what
+   they leave open goes on to all the others.
 
 None of these steps loses a match that would remove a further word.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import (
-    binaries,
     bytes_of,
     distinct,
     hash_order,
@@ -38,92 +44,171 @@ from millrace.llm.arrays import (
     sliding,
 )
 from millrace.llm.cluster import stored
-from millrace.llm.compact_windows import PassageRule
-from millrace.llm.corpus import Corpus
+from millrace.llm.compact_windows import PassageRule, byte_slices
+from millrace.llm.corpus import Corpus, text_batches
 from millrace.llm.exchange import KeyedValues, with_corpus_totals
+from millrace.llm.passage_matches import comparisons
 from millrace.llm.set_links import Threshold
 from millrace.llm.words import Words
 from millrace.operators.joins import SideTable, lookup
+from millrace.operators.keyed import top_per_key
 
-_STRETCHES = "doc_id long, first_word long, digest long, text string"
-_POSTINGS = "doc_id long, first_word long, digest long, key long, slack long, probes boolean"
-_PASSAGES_PER_SORT = 1 << 13
+_STRETCHES = "doc_id long, first_word long, digest long, text string, magnitudes binary"
+# Only a stretch with probes has the last four columns, from which they can be worked out again.
+_POSTINGS = (
+    "doc_id long, first_word long, digest long, keys array<long>, probes array<long>,"
+    " text string, magnitudes binary, removed array<array<long>>, holders array<long>"
+)
+# A key is a shingle's hash with a grade in its last two bits: 0 if the shingle leads no passage of
+# the stretch, or else one more than its best slack.
+_TOP_GRADE = 3
+_PASSAGES_PER_SORT = 1 << 11
+# How many holders of a key are tried, step by step, before all are.
+_EARLIEST_HOLDERS = (32, 512)
+
+
+class Stretches(Corpus):
+    """Stretches in place of documents: several to an id, and with all their columns."""
+
+    @property
+    def texts(self) -> DataFrame:
+        return self.documents
 
 
-def shared_stretches(corpus: Corpus, rule: PassageRule) -> DataFrame:
+def spans_of_other_holders(stretches: Stretches, known: DataFrame, rule: PassageRule) -> DataFrame:
+    """Rows of ``doc_id``, ``start``, ``stop`` and ``source_id`` that complete the known spans."""
+    postings = stored(_postings(stretches, known, rule), **{"parquet.enable.dictionary": "false"})
+    asking, found = postings.where(F.size("probes") > 0), []
+    for n_earliest in (*_EARLIEST_HOLDERS, math.inf):
+        probes, holders = _probes_and_holders(asking, postings)
+        crowded = holders.groupBy("key").count().where(F.col("count") > n_earliest).select("key")
+        if is_last := crowded.isEmpty():
+            pairs = _pairs(probes, holders)
+        else:
+            pairs = _pairs(probes, stored(top_per_key(holders, ["key"], ["source"], n_earliest)))
+        found.append(_verified(pairs, asking, stretches.documents, rule))
+        if is_last:
+            break
+        asking = stored(_still_asking(asking, crowded, found[-1], rule))
+    return reduce(DataFrame.unionByName, found)
+
+
+def shared_stretches(corpus: Corpus, rule: PassageRule) -> Stretches:
     """The ``text`` of each stretch of passages that share enough shingles to match at all.
 
     Stretches with one ``digest`` differ only in shingles that occur once, so they match alike.
+    ``magnitudes`` has a byte per shingle: the number of bits in its count over the corpus.
     """
 
     def counts(docs: pa.Table) -> KeyedValues:
-        return _Shingles.of(docs, rule).counts()
+        words = Words.of(docs["text"])
+        first_words, _ = words.sequence_starts(rule.shingle_words)
+        ascending = np.sort(mix(words.sequences(rule.shingle_words)[first_words]))
+        first, lengths = runs(ascending)
+        return KeyedValues(ascending[first], lengths)
 
     def stretches(docs: pa.Table, changes: KeyedValues) -> pa.Table:
         return _Shingles.of(docs, rule).stretches(changes)
 
-    return with_corpus_totals(corpus, corpus.n_buckets(), counts, np.add, stretches, _STRETCHES)
+    rows = with_corpus_totals(corpus, corpus.n_buckets(), counts, np.add, stretches, _STRETCHES)
+    rows = stored(rows)
+    return Stretches(rows, rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
 
 
-def open_pairs(stretches: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
-    """Each ``digest`` that may lose more than these spans, with every stretch that it may repeat.
+def _probes_and_holders(asking: DataFrame, postings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each ``key`` and digest, the last stretch to ask (``own``) and the first ``source``."""
+    probes = _listed(asking, "probes").groupBy("key", "digest").agg(F.max(_place()).alias("own"))
+    probes = stored(probes)
+    asked = SideTable.of(probes.select("key").distinct(), ["key"])
+    wanted = asked.join(_listed(postings, "keys"), ["doc_id"], "semi")
+    holders = wanted.groupBy("key", "digest").agg(F.min(_place()).alias("source"))
+    return probes, stored(holders.drop("digest"))
 
-    A row has ``own_text``, and the ``text`` of the other stretch from its first ``source_id``.
-    """
-    postings, keys = stored(_postings(stretches, spans, rule)), ["key", "slack"]
-    place = F.struct("doc_id", "first_word")
-    enough_slack = F.explode(F.sequence(2 - F.col("slack"), F.lit(2)))
-    probes = postings.where("probes").withColumn("slack", enough_slack)
-    probes = stored(probes.groupBy(*keys, "digest").agg(F.max(place).alias("own")))
-    wanted = SideTable.of(probes.select(*keys).distinct(), keys).join(postings, ["doc_id"], "semi")
-    holders = stored(wanted.groupBy(*keys, "digest").agg(F.min(place).alias("source")))
-    pairs = lookup(holders.drop("digest"), probes, keys, ["source"], "inner")
+
+def _pairs(probes: DataFrame, holders: DataFrame) -> DataFrame:
+    pairs = lookup(holders, probes, ["key"], ["source"], "inner")
     pairs = pairs.where("source.doc_id < own.doc_id").groupBy("digest", "source")
-    pairs = stored(pairs.agg(F.max("own").alias("own")))
+    return stored(pairs.agg(F.max("own").alias("own")))
 
-    own = stretches.select(place.alias("own"), F.col("text").alias("own_text"))
-    sources = stretches.select(place.alias("source"), F.col("doc_id").alias("source_id"), "text")
-    pairs = stored(lookup(pairs, own, ["own"], ["source"], "inner"))
-    return lookup(pairs, sources, ["source"], ["own"], "inner").drop("own", "source")
 
+def _verified(
+    pairs: DataFrame, asking: DataFrame, stretches: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Verify one stretch per digest against each source, and pass its spans on to the others."""
 
-def different_counts(shingles: np.ndarray, width: int, marked: np.ndarray) -> list[np.ndarray]:
-    """For every ``width`` shingles in a row: how many are different, and how many of those marked.
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own_rows = np.arange(len(batch))
+            for some, compared in comparisons(batch["own_text"], own_rows, batch["text"], rule):
+                at, starts, stops = map(pa.array, compared.spans())
+                rows = batch[some].select(["digest", "source_id"]).take(at)
+                yield rows.append_column("start", starts).append_column("stop", stops)
 
-    Equal shingles must be marked alike.
-    """
-    order, size = hash_order(shingles), len(shingles)
-    again = np.flatnonzero(np.diff(shingles[order]) == 0)
-    # A shingle counts in the rows that hold it, unless they also hold its previous place.
-    first = np.maximum(np.arange(size) - width + 1, 0)
-    first[order[again + 1]] = np.maximum(first[order[again + 1]], order[again] + 1)
+    own = asking.select(_place().alias("own"), F.col("text").alias("own_text"))
+    sources = stretches.select(_place().alias("source"), F.col("doc_id").alias("source_id"), "text")
+    pairs = stored(lookup(pairs, own, ["own"], ["source"], "inner"))
+    pairs = lookup(pairs, sources, ["source"], ["own"], "inner").drop("own", "source")
+    found = pairs.mapInArrow(verify, "digest long, source_id long, start long, stop long")
+    found = found.groupBy("digest", "start", "stop").agg(F.min("source_id").alias("source_id"))
+    spans = SideTable.of(found, ["digest"]).join(stretches.drop("text"), ["doc_id"], "inner")
+    edges = ((F.col("first_word") + F.col(name)).alias(name) for name in ("start", "stop"))
+    return spans.where("source_id < doc_id").select("doc_id", *edges, "source_id")
+
+
+def _still_asking(
+    asking: DataFrame, crowded: DataFrame, spans: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The stretches that asked for a crowded key, with the probes that these spans leave them."""
+
+    def probe_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_batches(batches):
+            shingles = _Shingles.of(pa.table(batch), rule)
+            holders = batch["holders"].flatten().to_numpy()
+            known = KeyedValues(shingles.keys[shingles.places], holders)
+            yield from shingles.postings(known).to_batches()
+
+    waiting = SideTable.of(crowded, ["key"]).join(_listed(asking, "probes"), ["doc_id"], "semi")
+    place = ["doc_id", "first_word"]
+    rows = asking.drop("keys", "probes").join(waiting.select(place).distinct(), place, "semi")
+    rows = _with_removed(rows.withColumnRenamed("removed", "before"), spans)
+    rows = rows.withColumn("removed", F.flatten(F.array_compact(F.array("before", "removed"))))
+    return rows.drop("before").mapInArrow(probe_again, _POSTINGS).where(F.size("probes") > 0)
+
+
+def _with_removed(stretches: DataFrame, spans: DataFrame) -> DataFrame:
+    removed = spans.groupBy("doc_id").agg(F.collect_set(F.array("start", "stop")).alias("removed"))
+    return SideTable.of(removed, ["doc_id"]).join(stretches, ["first_word"])
 
-    def count(chosen: np.ndarray) -> np.ndarray:
-        held = np.bincount(first[chosen], minlength=size).cumsum() - offsets_of(chosen)[:-1]
-        return held[: max(size - width + 1, 0)]
 
-    return [count(np.ones(size, bool)), count(marked)]
+def _listed(postings: DataFrame, column: str) -> DataFrame:
+    return postings.select("doc_id", "first_word", "digest", F.explode(column).alias("key"))
 
 
-class _StretchCorpus(Corpus):
-    """Stretches in place of documents: several to an id, and with all their columns."""
+def _place() -> Column:
+    return F.struct("doc_id", "first_word")
 
-    @property
-    def texts(self) -> DataFrame:
-        return self.documents
+
+def _different_counts(shingles: np.ndarray, width: int, marked: np.ndarray) -> np.ndarray:
+    """For every ``width`` shingles in a row, how many different ones are marked."""
+    at, size = np.flatnonzero(marked), len(shingles)
+    order = hash_order(shingles[at])
+    again = np.flatnonzero(np.diff(shingles[at][order]) == 0)
+    # A shingle counts in the rows that hold it, unless they also hold its previous place.
+    first = np.maximum(at - width + 1, 0)
+    first[order[again + 1]] = np.maximum(first[order[again + 1]], at[order[again]] + 1)
+    changes = np.bincount(first, minlength=size)
+    changes[1:] -= marked[:-1]
+    return changes.cumsum()
 
 
-def _postings(stretches: DataFrame, spans: DataFrame, rule: PassageRule) -> DataFrame:
+def _postings(stretches: Stretches, spans: DataFrame, rule: PassageRule) -> DataFrame:
     def first_holders(rows: pa.Table) -> KeyedValues:
         return _Shingles.of(rows, rule).first_holders()
 
     def postings(rows: pa.Table, changes: KeyedValues) -> pa.Table:
         return _Shingles.of(rows, rule).postings(changes)
 
-    removed = spans.groupBy("doc_id").agg(F.collect_set(F.array("start", "stop")).alias("removed"))
-    rows = SideTable.of(removed, ["doc_id"]).join(stretches, ["first_word"])
-    n_bytes = stretches.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    corpus = _StretchCorpus(stored(rows), n_bytes)
+    corpus = Stretches(stored(_with_removed(stretches.documents, spans)), stretches.n_bytes)
     return with_corpus_totals(
         corpus, corpus.n_buckets(), first_holders, np.minimum, postings, _POSTINGS
     )
@@ -161,9 +246,13 @@ class _Shingles:
     def stretches(self, changes: KeyedValues) -> pa.Table:
         """Cut out the passages with enough shingles that the corpus has more than once."""
         rule, words, shingles = self.rule, self.words, self.keys[self.places]
-        shared = (self.counts().updated(changes) > 1)[self.places]
-        size, n_shared = different_counts(shingles, rule.width, shared)
-        at = self.passages[Threshold(rule.threshold).reachable(n_shared, size)[self.passages]]
+        magnitudes = np.frexp(self.counts().updated(changes))[1].astype(np.uint8)[self.places]
+        shared = magnitudes > 1
+        threshold, before = Threshold(rule.threshold), offsets_of(~shared)
+        n_single = before[rule.width :] - before[: -rule.width]
+        at = self.passages[threshold.reachable(rule.width - n_single, rule.width)[self.passages]]
+        n_shared = _different_counts(shingles, rule.width, shared)[at]
+        at = at[threshold.reachable(n_shared, n_shared + n_single[at])]
         heads, stop, _ = merge_intervals(at, at + rule.width, self.texts[at])
         first, texts = at[heads], self.texts[at[heads]]
 
@@ -171,39 +260,99 @@ class _Shingles:
         parts = mix(hash_rows([shingles[inside] * shared[inside], ranges(0, stop - first)]))
         begin = words.byte_starts[self.first_words[first]]
         end = words.byte_ends[self.first_words[stop - 1] + rule.shingle_words - 1]
-        data = bytes_of(self.rows["text"])[0][ranges(begin, end - begin)]
         return pa.table(
             {
                 "doc_id": self.rows["doc_id"].to_numpy()[texts],
                 "first_word": self.first_words[first] - words.offsets[texts],
                 "digest": run_sums(parts, offsets_of(stop - first)).view(np.int64),
-                "text": binaries(data, offsets_of(end - begin)).cast(pa.string()),
+                "text": byte_slices(bytes_of(self.rows["text"])[0], begin, end).cast(pa.string()),
+                "magnitudes": byte_slices(magnitudes, first, stop),
             }
         )
 
     def postings(self, changes: KeyedValues) -> pa.Table:
-        """The leading shingles of each stretch's passages, and whether it ``probes`` for them."""
+        """Each stretch with the ``keys`` that it holds, and those that it ``probes`` for."""
         holders, doc_ids = self.first_holders().updated(changes), self.rows["doc_id"].to_numpy()
-        left = offsets_of((holders[self.places] < doc_ids[self.texts]) & ~self._removed())
-        is_open = left[self.passages + self.rule.width] > left[self.passages]
-
-        latest_first = np.argsort(~holders, kind="stable")
-        ranks = np.argsort(latest_first).astype(np.int32)[self.places]
-        codes = np.sort(np.concatenate([np.empty(0, np.int64), *self._leading(ranks, is_open)]))
-        first, lengths = runs(codes >> 1)
-        codes = codes[first + lengths - 1]
-        texts, rank = np.divmod(codes >> 3, len(self.keys))
-        places = latest_first[rank]
-        of_stretch = ("doc_id", "first_word", "digest")
+        is_old = holders[self.places] < doc_ids[self.texts]
+        magnitudes, ranks = np.empty(len(self.keys), np.uint8), np.empty(len(self.keys), np.int32)
+        magnitudes[self.places] = bytes_of(self.rows["magnitudes"])[0]
+        ranks[np.lexsort((~holders, magnitudes))] = np.arange(len(self.keys))
+        ranks = ranks[self.places]
+        sizes, limits = self._leading(ranks)
+        probing, asks_all = self._probing(ranks, sizes, limits, is_old)
+
+        # The two slacks of a match add up to at least 2.
+        least = np.where(asks_all, 0, _TOP_GRADE + 1 - self._grades(ranks, probing))
+        asking = np.flatnonzero(is_old & (least <= _TOP_GRADE))
+        counts = _TOP_GRADE + 1 - least[asking]
+        asks = np.bincount(self.texts[asking], minlength=len(self.rows)) > 0
+        if_asking, own = pa.array(np.arange(len(asks)), mask=~asks), asks[self.texts]
+        kept = ("text", "magnitudes", "removed")
         return pa.table(
             {
-                **{name: self.rows[name].to_numpy()[texts] for name in of_stretch},
-                "key": self.keys[places].view(np.int64),
-                "slack": codes >> 1 & 3,
-                "probes": (codes & 1 == 1) & (holders[places] < doc_ids[texts]),
+                **{name: self.rows[name] for name in ("doc_id", "first_word", "digest")},
+                "keys": self._key_lists(np.arange(len(ranks)), self._grades(ranks, limits)),
+                "probes": self._key_lists(np.repeat(asking, counts), ranges(least[asking], counts)),
+                **{name: self.rows[name].take(if_asking) for name in kept},
+                "holders": self._lists(self.texts[own], holders[self.places[own]]),
             }
         )
 
+    def _probing(
+        self, ranks: np.ndarray, sizes: np.ndarray, limits: np.ndarray, is_old: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The limits up to which passages probe, and the shingles that ask for all holders."""
+        width, threshold, removed = self.rule.width, Threshold(self.rule.threshold), self._removed()
+        is_open = is_old & ~removed
+        commonest = sliding(np.where(is_open, ranks, -1), width, np.maximum)[self.passages]
+        before = offsets_of(removed)
+        overlaps = np.minimum(before[self.passages + width] - before[self.passages], sizes)
+        smaller, equal = threshold.reachable(overlaps, sizes), threshold.met(overlaps, sizes, sizes)
+        bridging = np.where([smaller, equal, equal], limits, -1)
+        # A stretch that has asked before goes on until its gaps are settled too.
+        asks = np.bincount(self.texts[is_open], minlength=len(self.rows)) > 0
+        asks |= "holders" in self.rows.column_names
+        bridges = self._bridges(removed, bridging[1]) & asks[self.texts[self.passages]]
+        fully = commonest > limits[1]
+        probing = np.where(fully, limits, np.where(bridges, bridging, -1))
+        return probing, is_open & (self._highest(~fully) > 0)
+
+    def _bridges(self, removed: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        """Whether each passage holds the weakest point of a gap between removed shingles.
+
+        Matches must cover all of a gap, so it is enough to probe where the limits are lowest.
+        """
+        first, lengths = runs(removed, self.texts)
+        texts = self.texts[first]
+        gaps = 1 + np.flatnonzero(~removed[first[1:-1]] & (texts[:-2] == texts[2:]))
+        first, lengths = first[gaps], lengths[gaps]
+        inside = ranges(first, lengths)
+        off_centre = np.abs(inside - np.repeat(first + lengths // 2, lengths))
+        order = np.lexsort((off_centre, self._highest(limits)[inside], owners(lengths)))
+        weakest = np.zeros(len(removed), bool)
+        weakest[inside[order[offsets_of(lengths)[:-1]]]] = True
+        return sliding(weakest, self.rule.width, np.logical_or)[self.passages]
+
+    def _highest(self, values: np.ndarray) -> np.ndarray:
+        """For each shingle, the highest value among the passages that hold it."""
+        padded = np.full(len(self.places) + self.rule.width - 1, -1, np.int32)
+        padded[self.passages + self.rule.width - 1] = values
+        return sliding(padded, self.rule.width, np.maximum)
+
+    def _grades(self, ranks: np.ndarray, limits: np.ndarray) -> np.ndarray:
+        return np.sum([ranks <= self._highest(limit) for limit in limits], axis=0, dtype=np.int8)
+
+    def _key_lists(self, at: np.ndarray, grades: np.ndarray) -> pa.Array:
+        """The different keys of these shingles and grades, in a list per stretch."""
+        codes = np.sort((self.texts[at] * len(self.keys) + self.places[at]) << 2 | grades)
+        codes = codes[runs(codes)[0]]
+        texts, places = np.divmod(codes >> 2, len(self.keys))
+        return self._lists(texts, self.keys[places].view(np.int64) << 2 | codes & _TOP_GRADE)
+
+    def _lists(self, texts: np.ndarray, values: np.ndarray) -> pa.Array:
+        offsets = offsets_of(np.bincount(texts, minlength=len(self.rows)))
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), values)
+
     def _removed(self) -> np.ndarray:
         """Whether all words of each shingle lie in the ``removed`` spans of its document."""
         spans, size = self.rows["removed"].combine_chunks(), len(self.words.hashes) + 1
@@ -214,23 +363,27 @@ class _Shingles:
         depth = (np.bincount(starts, minlength=size) - np.bincount(stops, minlength=size)).cumsum()
         return sliding(depth > 0, self.rule.shingle_words, np.logical_and)[self.first_words]
 
-    def _leading(self, ranks: np.ndarray, is_open: np.ndarray) -> Iterator[np.ndarray]:
-        """Text, rank, slack and openness of each passage's first shingles, packed into integers.
+    def _leading(self, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each passage's number of different shingles and, by slack, its last rank with as much.
 
         The slack says which passages can match if this is the first shingle in common: only those
         with fewer different shingles (0), also those with as many (1), or maybe with more (2).
-        So the two slacks of a match add up to at least 2.
         """
-        width, threshold, n_keys = self.rule.width, Threshold(self.rule.threshold), len(self.keys)
-        passed = np.flatnonzero(threshold.reachable(width - np.arange(width), width))
+        width, threshold = self.rule.width, Threshold(self.rule.threshold)
+        size, passed = np.arange(width + 1)[:, None], np.arange(1, width)
+        enough = threshold.reachable(size - passed, size), threshold.met(size - passed, size, size)
+        last_by_size = np.sum(enough, axis=2)
+        sizes = np.full(len(self.passages), width)
+        limits = np.empty((3, len(self.passages)), np.int32)
         for first in range(0, len(self.passages), _PASSAGES_PER_SORT):
             some = slice(first, first + _PASSAGES_PER_SORT)
-            sets = np.sort(sliding_window_view(ranks, width)[self.passages[some]], axis=1)
-            again = sets[:, 1:] == sets[:, :-1]
-            sets[:, 1:][again] = n_keys
-            size = width - again.sum(axis=1, keepdims=True)
-            slack = threshold.met(size - passed, size, size) * (1 + (size < width))
-            codes = self.texts[self.passages[some], None] * n_keys + np.sort(sets)[:, passed]
-            codes = codes << 3 | slack << 1 | is_open[some, None]
-            codes = np.sort(codes[threshold.reachable(size - passed, size)])
-            yield codes[runs(codes)[0]]
+            sets = sliding_window_view(ranks, width)[self.passages[some]]
+            sets.sort()
+            rows, columns = np.divmod(np.flatnonzero(sets[:, 1:] == sets[:, :-1]), width - 1)
+            sets[rows, columns] = len(self.keys)
+            heads, n_again = runs(rows)
+            sets[rows[heads]] = np.sort(sets[rows[heads]])
+            sizes[first + rows[heads]] -= n_again
+            limits[:2, some] = sets[np.arange(len(sets)), last_by_size[:, sizes[some]]]
+        limits[2] = np.where(sizes < width, limits[1], -1)
+        return sizes, limits

@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 from millrace.llm.arrays import GOLDEN, bytes_of, chain, mix, offsets_of, ranges, run_sums, sliding
 
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# So many hashes stay in the processor's cache while they are mixed.
+_SPANS_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -61,10 +63,14 @@ def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
         chunks = eight_from[at] & _FIRST_BYTES.take(bytes_left, mode="clip")
         return mix(chunks + bytes_left.view(np.uint64) * GOLDEN)
 
-    hashes = hash_chunks(starts, lengths)
-    long = np.flatnonzero(lengths > 8)
-    more = (lengths[long] - 1) // 8
-    span, skipped = np.repeat(long, more), 8 * ranges(1, more)
-    tails = hash_chunks(starts[span] + skipped, lengths[span] - skipped)
-    hashes[long] += run_sums(tails, offsets_of(more))
-    return hashes
+    def hash_some(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        hashes = hash_chunks(starts, lengths)
+        long = np.flatnonzero(lengths > 8)
+        more = (lengths[long] - 1) // 8
+        span, skipped = np.repeat(long, more), 8 * ranges(1, more)
+        tails = hash_chunks(starts[span] + skipped, lengths[span] - skipped)
+        hashes[long] += run_sums(tails, offsets_of(more))
+        return hashes
+
+    cuts = range(_SPANS_AT_ONCE, len(starts), _SPANS_AT_ONCE)
+    return np.concatenate(list(map(hash_some, np.split(starts, cuts), np.split(lengths, cuts))))

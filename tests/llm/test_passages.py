@@ -3,12 +3,15 @@
 from itertools import combinations, groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from millrace.llm import other_holders
 from millrace.llm.compact_windows import PassageRule, candidate_passages, compact_windows
 from millrace.llm.corpus import Corpus
+from millrace.llm.passage_matches import comparisons
 from millrace.llm.passages import (
     drop_repeated_passages,
     remove_repeated_passages,
@@ -177,3 +180,34 @@ def test_dropping_keeps_the_columns_and_only_drops_what_it_emptied(spark):
     kept = drop_repeated_passages(docs)
     assert kept.columns == docs.columns
     assert rows(kept, "doc_id", "text") == [(1, passage), (3, ""), (4, None)]
+
+
+def test_holders_of_a_common_passage_are_not_all_compared_with_each_other(spark, monkeypatch):
+    n_pairs, pairs_of = [], other_holders._pairs
+
+    def counted(*sides):
+        pairs = pairs_of(*sides)
+        n_pairs.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(other_holders, "_pairs", counted)
+    passage, n = unique_words("p", 60), 200
+    # Each ending occurs earlier without the passage, so it stays open once the passage is gone.
+    endings = [f"{unique_words(f'e{key}_', 60)} p56 p57 p58 p59 end{key}" for key in range(n)]
+    texts = [*endings, *endings, *(f"{passage} end{key}" for key in range(n))]
+    cleaned = remove_repeated_passages(documents(spark, enumerate(texts)))
+    expected = [0] * n + [65] * n + [0] + [60] * (n - 1)
+    assert rows(cleaned, "doc_id", "n_removed_words") == list(enumerate(expected))
+    assert sum(n_pairs) <= 2 * n
+
+
+def test_pairs_compared_together_give_what_each_gives_alone():
+    writer = Writer()
+    lines = [writer.text(20) for _ in range(3)] + ["to and fro " * 7]
+    texts = [writer.edited(" ".join(writer.random.choices(lines, k=4)), 1) for _ in range(30)]
+    sources, keys = np.array(list(combinations(range(len(texts)), 2))).T
+    stretches, found = pa.array(texts).take(keys), set()
+    for some, compared in comparisons(stretches, sources, pa.array(texts), PassageRule()):
+        for pair, start, stop in zip(*compared.spans(), strict=True):
+            found |= {(keys[some][pair], at) for at in range(start, stop)}
+    assert found == nearly_repeated(dict(enumerate(texts)))
