@@ -320,3 +320,28 @@ def test_a_running_matcher_times_calls_out_although_nothing_more_arrives(work, f
     while folder.read().isEmpty() and time.monotonic() < deadline:
         query.awaitTermination(1)
     assert rows(folder.read(), "correlation_id", "outcome") == [("a", "timed_out")]
+
+
+def test_calls_of_one_period_share_a_few_keys_of_the_state_store(work, feed, other_feed):
+    folder, matcher = work.folder("out", OUTCOMES), CallMatcher(patience=timedelta(0))
+    ids = [f"{n:03}" for n in range(400)]
+    feed.send(*map(call, ids))
+    other_feed.send(*(answer(name, name) for name in ids[1:]), answer(ids[0], topic="elsewhere"))
+    query = matcher.start(feed.stream(), other_feed.stream(), folder, work.reader("r"))
+    query.awaitTermination()
+    expected = [(ids[0], None), *((name, name) for name in ids[1:])]
+    assert rows(folder.read(), "correlation_id", "reply_text") == expected
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 32
+
+
+def test_routes_that_share_a_key_time_out_each_at_its_own_time():
+    def asked(name):
+        route = {"correlation_id": name, "return_topic": "inbox", "is_call": True, "sent": 0}
+        return [route | {"topic": "svc", "partition_no": 0, "offset_no": ord(name)}]
+
+    matcher, state, seen = CallMatcher(patience=SECOND), None, []
+    for events, now_ms in [(asked("a"), 0), (asked("b"), 500), (asked("c"), 1200), ([], 2200)]:
+        step = matcher.step_routes(state, events, now_ms)
+        state = json.loads(json.dumps(step.state))
+        seen.append(([row["correlation_id"] for row in step.emitted], step.wake_at_ms))
+    assert seen == [([], 1000), ([], 1000), (["a"], 1500), (["b", "c"], None)]
