@@ -167,7 +167,7 @@ def read_answer_maps(records: DataFrame, schema: DataType | str = ANSWER_MAP) ->
         F.explode("payload").alias("worker", "states"),
     )
     entries = lists.select("*", F.posexplode("states").alias("place", "state"))
-    entry_no = (F.col("place") + 1).alias("entry_no")
+    entry_no = (F.col("place") + 1).cast("long").alias("entry_no")
     return entries.select("id", "worker", entry_no, "state", "n_workers")
 
 
