@@ -29,7 +29,7 @@ from millrace.llm.arrays import (
     runs,
     sliding,
 )
-from millrace.llm.corpus import Corpus
+from millrace.llm.corpus import Corpus, bucket_batches
 from millrace.llm.exchange import KeyedValues, with_corpus_totals
 from millrace.llm.words import Words
 
@@ -94,10 +94,18 @@ def candidate_passages(corpus: Corpus, rule: PassageRule) -> DataFrame:
     """
 
     def first_holders(docs: pa.Table) -> KeyedValues:
-        return _Windows.of(docs, rule).first_holders
+        parts = (_Windows.of(some, rule) for some in bucket_batches(docs))
+        return KeyedValues.combined((part.first_holders for part in parts), np.minimum)
 
     def candidates(docs: pa.Table, changes: KeyedValues) -> pa.Table:
-        return _Windows.of(docs, rule).candidates(docs, changes, rule)
+        holders = first_holders(docs).with_changes(changes)
+        found = pa.concat_tables(
+            _Windows.of(some, rule).candidates(some, holders, rule) for some in bucket_batches(docs)
+        ).sort_by("source_id")
+        sources, stretches = found["source_id"].to_numpy(), found["stretch"].combine_chunks()
+        of_source, counts = runs(sources)
+        lists = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), stretches)
+        return pa.table({"source_id": sources[of_source], "stretches": lists})
 
     return with_corpus_totals(
         corpus, corpus.n_buckets(), first_holders, np.minimum, candidates, _CANDIDATES
@@ -147,10 +155,10 @@ class _Windows:
         first_holders = KeyedValues(signatures[heads], holders)
         return cls(words, starts, texts, first, first + lengths, first_holders, per_signature)
 
-    def candidates(self, docs: pa.Table, changes: KeyedValues, rule: PassageRule) -> pa.Table:
+    def candidates(self, docs: pa.Table, holders: KeyedValues, rule: PassageRule) -> pa.Table:
         """Join the intervals of colliding windows across hashes, and cut out where enough meet."""
         doc_ids = docs["doc_id"].to_numpy()
-        sources = np.repeat(self.first_holders.updated(changes), self.per_signature)
+        sources = np.repeat(holders.only(self.first_holders.keys).values, self.per_signature)
         collides = sources < doc_ids[self.texts[self.first]]
         sources, first, stop = sources[collides], self.first[collides], self.stop[collides]
 
@@ -168,9 +176,7 @@ class _Windows:
         stop = reach - rule.min_words
 
         stretches = self._cut_out(docs, sources[heads], first[heads], stop, collisions, rule)
-        of_source, counts = runs(sources[heads])
-        lists = pa.ListArray.from_arrays(offsets_of(counts).astype(np.int32), stretches)
-        return pa.table({"source_id": sources[heads[of_source]], "stretches": lists})
+        return pa.table({"source_id": sources[heads], "stretch": stretches})
 
     def _cut_out(
         self,

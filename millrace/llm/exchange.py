@@ -4,7 +4,7 @@ Corpus statistics have about as many keys as the corpus has words. A Spark row p
 several times the text, so tasks send their keys as columns of bytes.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from millrace.llm.arrays import binaries, bytes_of, hash_order, offsets_of, runs
 from millrace.llm.corpus import Corpus
+from millrace.llm.worker_memory import Step
 
 KEYED_VALUES = "receiver int, sender int, key_tops binary, key_rests binary, values binary"
 
@@ -60,6 +61,24 @@ class KeyedValues:
     keys: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def combined(cls, parts: "Iterable[KeyedValues]", combine: np.ufunc) -> "KeyedValues":
+        """One value for each key of some parts, in ascending order of key."""
+        columns = zip(*((part.keys, part.values) for part in parts), strict=True)
+        keys, values = map(np.concatenate, columns)
+        order = hash_order(keys)
+        keys, values = keys[order], values[order]
+        first, _ = runs(keys)
+        return cls(keys[first], combine.reduceat(values, first))
+
+    def with_changes(self, changes: "KeyedValues") -> "KeyedValues":
+        """The same keys with their :meth:`updated` values."""
+        return KeyedValues(self.keys, self.updated(changes))
+
+    def only(self, keys: np.ndarray) -> "KeyedValues":
+        """Some of these keys, which must ascend, with their values."""
+        return KeyedValues(keys, self.values[np.searchsorted(self.keys, keys)])
+
     def updated(self, changes: "KeyedValues") -> np.ndarray:
         """These values with the changes applied. Keys must ascend, and include those changed."""
         values = self.values.copy()
@@ -84,12 +103,15 @@ def with_corpus_totals(
     A key that every document has is thus sent once per bucket, and a key that only one bucket has
     is never answered.
     """
+    reporting, answering, resuming = Step(), Step(), Step()
 
     def report(bucket: tuple, docs: pa.Table) -> pa.Table:
+        reporting.begin()
         own = summarise(docs)
         return send(own, (own.keys >> 32) * np.uint64(n_buckets) >> 32, bucket[0].as_py())
 
     def answer(shard: tuple, reports: pa.Table) -> pa.Table:
+        answering.begin()
         reported = receive(reports)
         counts = pc.binary_length(reports["key_tops"]).to_numpy() // 2
         order = hash_order(reported.keys)
@@ -102,6 +124,7 @@ def with_corpus_totals(
         return send(changes, senders, shard[0].as_py())
 
     def resume(docs: pa.Table, answers: pa.Table) -> pa.Table:
+        resuming.begin()
         return finish(docs, receive(answers))
 
     buckets = corpus.buckets(n_buckets)

@@ -45,7 +45,7 @@ from millrace.llm.arrays import (
 )
 from millrace.llm.cluster import stored
 from millrace.llm.compact_windows import PassageRule, byte_slices
-from millrace.llm.corpus import Corpus, text_batches
+from millrace.llm.corpus import Corpus, bucket_batches, text_batches
 from millrace.llm.exchange import KeyedValues, with_corpus_totals
 from millrace.llm.passage_matches import comparisons
 from millrace.llm.set_links import Threshold
@@ -100,15 +100,20 @@ def shared_stretches(corpus: Corpus, rule: PassageRule) -> Stretches:
     ``magnitudes`` has a byte per shingle: the number of bits in its count over the corpus.
     """
 
-    def counts(docs: pa.Table) -> KeyedValues:
+    def hashes(docs: pa.Table) -> np.ndarray:
         words = Words.of(docs["text"])
         first_words, _ = words.sequence_starts(rule.shingle_words)
-        ascending = np.sort(mix(words.sequences(rule.shingle_words)[first_words]))
+        return mix(words.sequences(rule.shingle_words)[first_words])
+
+    def counts(docs: pa.Table) -> KeyedValues:
+        ascending = np.sort(np.concatenate([hashes(some) for some in bucket_batches(docs)]))
         first, lengths = runs(ascending)
         return KeyedValues(ascending[first], lengths)
 
     def stretches(docs: pa.Table, changes: KeyedValues) -> pa.Table:
-        return _Shingles.of(docs, rule).stretches(changes)
+        totals = counts(docs).with_changes(changes)
+        parts = (_Shingles.of(some, rule) for some in bucket_batches(docs))
+        return pa.concat_tables(part.stretches(totals.only(part.keys)) for part in parts)
 
     rows = with_corpus_totals(corpus, corpus.n_buckets(), counts, np.add, stretches, _STRETCHES)
     rows = stored(rows)
@@ -203,10 +208,13 @@ def _different_counts(shingles: np.ndarray, width: int, marked: np.ndarray) -> n
 
 def _postings(stretches: Stretches, spans: DataFrame, rule: PassageRule) -> DataFrame:
     def first_holders(rows: pa.Table) -> KeyedValues:
-        return _Shingles.of(rows, rule).first_holders()
+        parts = (_Shingles.of(some, rule) for some in bucket_batches(rows))
+        return KeyedValues.combined((part.first_holders() for part in parts), np.minimum)
 
     def postings(rows: pa.Table, changes: KeyedValues) -> pa.Table:
-        return _Shingles.of(rows, rule).postings(changes)
+        holders = first_holders(rows).with_changes(changes)
+        parts = (_Shingles.of(some, rule) for some in bucket_batches(rows))
+        return pa.concat_tables(part.postings(holders.only(part.keys)) for part in parts)
 
     corpus = Stretches(stored(_with_removed(stretches.documents, spans)), stretches.n_bytes)
     return with_corpus_totals(

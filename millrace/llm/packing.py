@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from millrace.llm.arrays import binaries, offsets_of
 from millrace.llm.corpus import Corpus
 from millrace.llm.token_ids import ENCODE_BYTES, ID_TYPE, DocumentEncoder
+from millrace.llm.worker_memory import Step
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
@@ -62,10 +63,11 @@ def pack_documents(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    corpus = Corpus.of(docs)
+    corpus, step = Corpus.of(docs), Step()
     n_groups = max(1, math.ceil(corpus.n_bytes / group_bytes))
 
     def pack_group(group: tuple, members: pa.Table) -> pa.Table:
+        step.begin()
         members = members.sort_by("doc_id")
         ids, offsets = encoder.encode(members["text"].combine_chunks())
         doc_tokens = np.diff(offsets)

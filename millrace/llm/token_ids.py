@@ -8,7 +8,6 @@ import json
 import os
 import sys
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import batched
 
 import numpy as np
@@ -17,6 +16,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from millrace.llm.arrays import binaries, bytes_of, offsets_of
+from millrace.llm.worker_memory import step_cache
 
 ID_TYPE = np.dtype("<u4")
 # The bytes of text that are worth encoding in one call.
@@ -44,7 +44,7 @@ class DocumentEncoder:
         return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
 
 
-@lru_cache(maxsize=1)
+@step_cache
 def _worker_encoder(definition: str) -> "_TextEncoder | _WordEncoder":
     # Spark has given the other cores to other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

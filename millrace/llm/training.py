@@ -13,6 +13,7 @@ from millrace.llm.arrays import offsets_of, run_sums, runs
 from millrace.llm.cluster import stored
 from millrace.llm.corpus import BATCH_ROWS, text_batches, text_slices
 from millrace.llm.exchange import pack_numbers, unpack_numbers
+from millrace.llm.worker_memory import Step
 from millrace.operators.joins import SideTable
 from millrace.sources.shipping import ship_package
 
@@ -80,10 +81,11 @@ def document_frequencies(
     if not 1 <= bits <= MAX_FEATURE_BITS:
         raise ValueError(f"feature bits must be between 1 and {MAX_FEATURE_BITS}")
     ship_package(examples.sparkSession)
-    size = n_classes << bits
+    size, step = n_classes << bits, Step()
     cuts = np.append(np.arange(0, size, _COUNTS_PER_SLICE), size)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        step.begin()
         counts = np.zeros(size, np.int64)
         for batch in text_batches(batches):
             rows = featurise(batch["text"])
@@ -128,8 +130,11 @@ def fit_on_executor[Model](sample: DataFrame, fit: Callable[[pa.Table], Model])
 
     It sees the rows in the order of their ``draw``, so a retried task fits the same model.
     """
+    ship_package(sample.sparkSession)
+    step = Step()
 
     def run(rows: pa.Table) -> pa.Table:
+        step.begin()
         return pa.table({"model": [pickle.dumps(fit(rows.sort_by("draw")))]})
 
     fitted = sample.groupBy().applyInArrow(run, "model binary").collect()

@@ -1,5 +1,6 @@
 """Compact windows against Cartesian trees, and passage removal against comparing all passages."""
 
+import tracemalloc
 from itertools import combinations, groupby
 
 import numpy as np
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from millrace.llm import other_holders
 from millrace.llm.compact_windows import PassageRule, candidate_passages, compact_windows
 from millrace.llm.corpus import Corpus
+from millrace.llm.exchange import with_corpus_totals
 from millrace.llm.passage_matches import comparisons
 from millrace.llm.passages import (
     drop_repeated_passages,
@@ -211,3 +213,24 @@ def test_pairs_compared_together_give_what_each_gives_alone():
         for pair, start, stop in zip(*compared.spans(), strict=True):
             found |= {(keys[some][pair], at) for at in range(start, stop)}
     assert found == nearly_repeated(dict(enumerate(texts)))
+
+
+def test_a_large_bucket_of_repeats_needs_little_memory_and_loses_them_all(spark, monkeypatch):
+    def in_one_bucket(corpus, n_buckets, summarise, combine, finish, schema):
+        def measured(docs, changes):
+            tracemalloc.start()
+            try:
+                result, (_, peak) = finish(docs, changes), tracemalloc.get_traced_memory()
+            finally:
+                tracemalloc.stop()
+            if peak > 10 * docs["text"].nbytes:
+                raise MemoryError(f"{peak} bytes for {docs['text'].nbytes} of text")
+            return result
+
+        return with_corpus_totals(corpus, 1, summarise, combine, measured, schema)
+
+    for module in ("other_holders", "compact_windows"):
+        monkeypatch.setattr(f"millrace.llm.{module}.with_corpus_totals", in_one_bucket)
+    texts = dict(enumerate([unique_words(f"{number}w", 600) for number in range(500)] * 2))
+    found = remove_repeated_passages(documents(spark, texts)).select("doc_id", "n_removed_words")
+    assert dict(rows(found)) == {key: 600 * (key >= 500) for key in texts}
