@@ -1,86 +1,67 @@
-"""Block-max WAND (Ding and Suel 2011) within one shard, for many queries at once.
+"""Block-max WAND (Ding and Suel 2011) for thousands of queries at once.
 
 Posting lists are cut at the same documents (Dimopoulos et al. 2013), so the cursors of all terms
 and all queries cross a block together, and each test of the algorithm is one vector operation:
 
-1. A query skips the block unless the sum of its terms' block maxima reaches its threshold, the
-   k-th best score that it has found so far.
-2. The postings of its rare terms are read. A document is a pivot if they, with the block maxima of
-   the common terms, can reach the threshold.
-3. Only for pivots are the common terms' postings read, and the thresholds rise.
+1. The block is skipped unless, for some query, the sum of its terms' block maxima reaches its
+   threshold, the k-th best score that it has found so far.
+2. The postings of the rare terms are read. A document is a pivot for a query if they, with the
+   block maxima of the common terms, can reach the threshold.
+3. The common terms' postings are read for the pivots, or for the whole block if most queries have
+   nothing but pivots, and the thresholds rise.
 
-Weights are whole numbers held in doubles. Their sums are exact in any order, so a bound is never
-off by a rounding error, and equal texts tie exactly.
+These sums are estimates in single precision, and a pair is dropped only if it misses the threshold
+by more than rounding can explain. The others are scored again in double precision. Weights are
+whole numbers, so those scores are exact in any order, and equal texts tie exactly.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
-from millrace.llm.arrays import owners, ranges, runs
+from millrace.llm.arrays import bounded_slices, offsets_of, owners, ranges, run_sums, runs
 
-# A term is common when more than one in so many documents has it, and one in so many pairs of a
-# query and a document. From there on, a matrix product is cheaper than walking the two lists.
+# A term is common when it has more than one match in so many pairs of a query and a document.
+# From there on, a matrix product is cheaper than walking the two lists.
+_PAIRS_PER_MATCH = 90
+# Fetching a term's row for that product costs as much as so many more documents.
+_DOCS_PER_FETCH = 48
+# A term with few matches stays rare if only one in so many documents has it: it picks the pivots.
 _DOCS_PER_HOLDER = 16
-_PAIRS_PER_MATCH = 100
-# So many postings and their products stay in the processor's cache.
-_POSTINGS_AT_ONCE = 1 << 14
+# The queries' matrix has rows for as many of their most used terms as fit; others are never common.
+_MATRIX_CELLS = 1 << 23
+# So many entries of lists stay in the processor's cache.
+_ENTRIES_AT_ONCE = 1 << 18
+_ENTRIES_PER_LINE = 16
 
 
 @dataclass(frozen=True)
 class Block:
-    """Inverted lists of a few hundred texts: for each term, the members that have it."""
+    """The postings of some texts, text by text: ``lengths`` counts each one's terms and weights."""
 
     ids: np.ndarray
-    terms: np.ndarray
-    first: np.ndarray
     lengths: np.ndarray
-    members: np.ndarray
+    terms: np.ndarray
     weights: np.ndarray
 
     @classmethod
-    def of(
-        cls, ids: np.ndarray, terms: np.ndarray, members: np.ndarray, weights: np.ndarray
-    ) -> "Block":
-        """A block of documents, shortest lists first, from postings in ascending order of term."""
-        first, lengths = runs(terms)
-        order = np.argsort(lengths.astype(np.min_scalar_type(len(ids))), kind="stable")
-        return cls(ids, terms[first[order]], first[order], lengths[order], members, weights)
-
-    @cached_property
-    def shelves(self) -> "list[_Shelf]":
-        """The lists again, in groups of nearly equal length."""
-        shelves = []
-        for start, count in zip(*runs(np.ceil(3 * np.log2(self.lengths))), strict=True):
-            first, lengths = self.first[start : start + count], self.lengths[start : start + count]
-            depth = np.arange(lengths[-1])
-            postings = np.minimum(first[:, None] + depth, len(self.members) - 1)
-            weights = self.weights[postings] * (depth < lengths[:, None])
-            shelves.append(_Shelf(start, self.members[postings], weights))
-        return shelves
+    def joined(cls, blocks: "list[Block]") -> "Block":
+        """The texts of all these blocks."""
+        columns = ((block.ids, block.lengths, block.terms, block.weights) for block in blocks)
+        return cls(*map(np.concatenate, zip(*columns, strict=True)))
 
     @cached_property
-    def maxima(self) -> np.ndarray:
-        """The highest weight in each list."""
-        return np.concatenate([[], *(shelf.weights.max(axis=1) for shelf in self.shelves)])
+    def offsets(self) -> np.ndarray:
+        """Where each text's postings begin, and where the last one's end."""
+        return offsets_of(self.lengths)
 
-    def matrix(self, lists: np.ndarray) -> np.ndarray:
-        """These lists as rows, with a weight for every member."""
-        lengths = self.lengths[lists]
-        postings = ranges(self.first[lists], lengths)
-        matrix = np.zeros(len(lists) * len(self.ids))
-        matrix[owners(lengths) * len(self.ids) + self.members[postings]] = self.weights[postings]
-        return matrix.reshape(len(lists), len(self.ids))
-
-
-@dataclass(frozen=True)
-class _Shelf:
-    """Lists from number ``start`` on as rows, filled up with zeros, to be read at once."""
-
-    start: int
-    members: np.ndarray
-    weights: np.ndarray
+    def cut(self, texts: slice) -> "Block":
+        """These consecutive texts, without a copy."""
+        own = slice(self.offsets[texts.start], self.offsets[texts.stop])
+        return Block(self.ids[texts], self.lengths[texts], self.terms[own], self.weights[own])
 
 
 @dataclass(frozen=True)
@@ -103,100 +84,204 @@ class Hits:
 
 
 class Traversal:
-    """The way of one block of queries through the blocks of a shard.
+    """The way of one block of queries through blocks of documents, of any number of shards.
 
-    ``n_scored`` counts the pairs that were scored in full, which shows how much was pruned.
+    ``n_scored`` counts the pairs for which all terms were read, which shows how much was pruned.
+    ``n_exact`` counts those of them that came close enough to need their exact score.
     """
 
     def __init__(self, queries: Block, n_terms: int, k: int):
-        self._queries, self._k = queries, k
-        self._list_of_term = np.full(n_terms, -1, np.int32)
-        self._list_of_term[queries.terms] = np.arange(len(queries.terms))
+        self._queries, self._k = _Queries(queries, n_terms), k
+        # An estimate is within this factor of the true sum: each word of the query, and a few
+        # conversions, add a relative error of half an epsilon at most.
+        self._slack = np.exp(-(self._queries.words.lengths + 8) * float(np.finfo(np.float32).eps))
         # A document must have some term of the query, and so score at least 1.
         self._best_scores = np.ones((len(queries.ids), k))
         self._found: list[Hits] = []
-        self.n_scored = 0
+        self.n_scored = self.n_exact = 0
 
     def cross(self, block: Block) -> None:
         """Move all cursors past this block."""
-        queries, thresholds = self._queries, self._best_scores[:, 0]
-        asked = self._list_of_term[block.terms]
-        lists = np.flatnonzero(asked >= 0)
-        asked = asked[lists].astype(np.intp)
-        n_matches = queries.lengths[asked] * block.lengths[lists]
-        is_common = n_matches * _PAIRS_PER_MATCH > len(queries.ids) * len(block.ids)
-        is_common &= block.lengths[lists] * _DOCS_PER_HOLDER > len(block.ids)
-        common = _Cursors.of(queries, asked[is_common], lists[is_common])
-        rare = _Cursors.of(queries, asked[~is_common], lists[~is_common])
-
-        common_bounds = common.bounds(block, len(queries.ids))
-        alive = common_bounds >= thresholds
-        if not alive.all():
-            alive = common_bounds + rare.bounds(block, len(queries.ids)) >= thresholds
-        if not alive.any():
+        cursors = _Cursors(self._queries, block, np.float32)
+        lacking = self._best_scores[:, 0] * self._slack - cursors.common_bounds()
+        if (lacking > 0).all() and (cursors.rare_bounds() < lacking).all():
             return
-        scores = rare.scores(block, alive)
-        is_pivot = scores >= (thresholds - common_bounds)[alive, None]
-        has_pivot, docs = is_pivot.any(axis=1), is_pivot.any(axis=0)
-        if not has_pivot.any():
-            return
-        alive[alive] = has_pivot
-        scores = _only(_only(scores, has_pivot, axis=0), docs)
-        asking = _only(queries.matrix(asked[is_common]), alive)
-        scores += asking.T @ _only(block.matrix(lists[is_common]), docs)
-        self.n_scored += scores.size
-        self._offer(np.flatnonzero(alive), block.ids[docs], scores)
+        rare = cursors.rare_scores()
+        docs, askers = map(np.arange, rare.shape)
+        if 2 * np.count_nonzero(lacking > 0) > len(askers):
+            askers = np.flatnonzero(rare.max(axis=0) >= lacking)
+            rare = _only(rare, askers, axis=1)
+            docs = np.flatnonzero((rare >= lacking[askers]).any(axis=1))
+            rare = _only(rare, docs, axis=0)
+        estimates = cursors.common_scores(docs, askers)
+        estimates += rare
+        self.n_scored += estimates.size
+        rows, askers = self._close_pairs(estimates, askers)
+        if len(rows):
+            scores = self._exact_scores(block, cursors, docs[rows], askers)
+            self._offer(askers, block.ids[docs[rows]], scores)
 
     def hits(self) -> Hits:
         """Each query's best documents among the blocks crossed."""
         return Hits.best(self._found, self._k)
 
+    def _close_pairs(self, estimates: np.ndarray, askers: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The row and the query of each estimate that may belong to one of the best documents."""
+        slack = self._slack[askers]
+        needed = self._best_scores[askers, 0] * slack
+        hopeful = np.flatnonzero(estimates.max(axis=0, initial=0) >= needed)
+        estimates, needed = _only(estimates, hopeful, axis=1), needed[hopeful]
+        is_close = estimates >= needed
+        crowded = np.flatnonzero(np.count_nonzero(is_close, axis=0) > self._k)
+        if len(crowded):
+            kth_best = np.partition(estimates.T[crowded], -self._k)[:, -self._k]
+            needed[crowded] = np.maximum(needed[crowded], kth_best * slack[hopeful[crowded]] ** 2)
+            is_close = estimates >= needed
+        rows, columns = np.divmod(np.flatnonzero(is_close), len(hopeful))
+        return rows, askers[hopeful[columns]]
+
+    def _exact_scores(
+        self, block: Block, cursors: "_Cursors", docs: np.ndarray, askers: np.ndarray
+    ) -> np.ndarray:
+        """Score pair by pair, unless ties are so many that the whole block is less work."""
+        self.n_exact += len(docs)
+        if self._queries.words.lengths[askers].sum() <= 2 * cursors.work:
+            return self._queries.scores(block, docs, askers)
+        exact = _Cursors(self._queries, block, np.float64)
+        scores = exact.rare_scores()
+        scores += exact.common_scores(*map(np.arange, scores.shape))
+        return scores[docs, askers]
+
     def _offer(self, askers: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
-        improved = scores.max(axis=1, initial=0) >= self._best_scores[askers, 0]
-        askers, scores = askers[improved], _only(scores, improved, axis=0)
-        both = np.hstack([self._best_scores[askers], scores])
+        new = Hits.best([Hits(askers, doc_ids, scores.astype(np.int64))], self._k)
+        first, counts = runs(new.query_ids)
+        improved = new.query_ids[first]
+        both = np.pad(self._best_scores[improved], [(0, 0), (0, counts.max())])
+        both[owners(counts), ranges(self._k, counts)] = new.scores
         both.partition(-self._k, axis=1)
-        self._best_scores[askers] = both[:, -self._k :]
-        cells = np.flatnonzero(scores >= self._best_scores[askers, :1])
-        rows, docs = np.divmod(cells, len(doc_ids))
-        query_ids = self._queries.ids[askers[rows]]
-        self._found.append(Hits(query_ids, doc_ids[docs], scores[rows, docs].astype(np.int64)))
+        self._best_scores[improved] = both[:, -self._k :]
+        self._found.append(Hits(self._queries.ids[new.query_ids], new.doc_ids, new.scores))
+        if sum(len(hits.scores) for hits in self._found) > 2 * self._best_scores.size:
+            self._found = [self.hits()]
+
+
+class _Lists:
+    """Lists of integers below a limit, in lines of equal length that are copied in one piece.
+
+    A list's last line is filled up with spare integers, from the limit up to ``n_slots``.
+    """
+
+    def __init__(self, entries: np.ndarray, lengths: np.ndarray, limit: int):
+        self.lengths, self.n_slots = lengths, limit + _ENTRIES_PER_LINE
+        n_lines = -(-lengths // _ENTRIES_PER_LINE)
+        self._spans = np.column_stack([offsets_of(n_lines)[:-1], n_lines]).astype(np.int32)
+        spare = np.arange(limit, self.n_slots, dtype=np.min_scalar_type(self.n_slots))
+        self._lines = np.tile(spare, (n_lines.sum(), 1))
+        stretches = np.column_stack([lengths, -lengths % _ENTRIES_PER_LINE]).ravel()
+        self._lines.reshape(-1)[np.tile([True, False], len(lengths)).repeat(stretches)] = entries
+
+    def joined(self, lists: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """For each run of these lists between two offsets, all entries and their number by list."""
+        first, n_lines = self._spans.take(lists, axis=0).T.astype(np.intp, order="C")
+        sizes = n_lines * _ENTRIES_PER_LINE
+        totals, offsets = run_sums(sizes, offsets), offsets.tolist()
+        for some in bounded_slices(totals, _ENTRIES_AT_ONCE):
+            own = slice(offsets[some.start], offsets[some.stop])
+            rest = self._lines.take(ranges(first[own], n_lines[own]), axis=0).ravel()
+            for run, total in enumerate(totals[some].tolist(), some.start):
+                yield rest[:total].astype(np.intp), sizes[offsets[run] : offsets[run + 1]]
+                rest = rest[total:]
+
+
+class _Queries:
+    """A block of queries, with its terms ranked by use. All other terms share the last rank.
+
+    ``askers`` has the queries of each rank, and ``words`` the ranks of each query, once per use.
+    ``matrix`` counts the uses of the first ranks.
+    """
+
+    def __init__(self, queries: Block, n_terms: int):
+        self.ids, counts = queries.ids, queries.weights
+        uses = np.bincount(queries.terms, counts, n_terms).astype(np.int64)
+        used = np.argsort(-uses)[: np.count_nonzero(uses)]
+        self.rank_of_term = np.full(n_terms, len(used), np.int32)
+        self.rank_of_term[used] = np.arange(len(used))
+        ranks = self.rank_of_term[queries.terms]
+        askers = owners(queries.lengths).astype(np.min_scalar_type(len(self.ids)))
+        n_words = run_sums(counts.astype(np.int64), queries.offsets)
+        self.words = _Lists(np.repeat(ranks, counts), n_words, len(used) + 1)
+        order, lengths = np.argsort(ranks), np.append(uses[used], 0)
+        self.askers = _Lists(np.repeat(askers[order], counts[order]), lengths, len(self.ids))
+        n_rows = min(len(used), _MATRIX_CELLS // max(len(self.ids), 1))
+        self.matrix, kept = np.zeros((n_rows, len(self.ids)), counts.dtype), ranks < n_rows
+        self.matrix[ranks[kept], askers[kept]] = counts[kept]
+
+    def scores(self, block: Block, docs: np.ndarray, askers: np.ndarray) -> np.ndarray:
+        """The exact scores of these pairs, which come document by document."""
+        scores, weight_of_rank = [], np.zeros(self.words.n_slots)
+        first, counts = runs(docs)
+        asked = self.words.joined(askers, offsets_of(counts))
+        for doc, (words, sizes) in zip(docs[first], asked, strict=True):
+            own = slice(*block.offsets[doc : doc + 2])
+            ranks = self.rank_of_term.take(block.terms[own])
+            weight_of_rank.put(ranks, block.weights[own])
+            scores.append(np.add.reduceat(weight_of_rank.take(words), sizes.cumsum() - sizes))
+            weight_of_rank.put(ranks, 0)
+        return np.concatenate(scores)
 
 
-@dataclass(frozen=True)
 class _Cursors:
-    """One entry per query and term: the query, the term's weight in it, and the block's list."""
+    """The terms that queries share with a block: common ones as matrices, rare ones as lists.
 
-    askers: np.ndarray
-    weights: np.ndarray
-    lists: np.ndarray
+    Scores have a row per document and a column per query. ``work`` is their cost, in matches.
+    """
 
-    @classmethod
-    def of(cls, queries: Block, asked: np.ndarray, lists: np.ndarray) -> "_Cursors":
-        lengths = queries.lengths[asked]
-        entries = ranges(queries.first[asked], lengths)
-        return cls(queries.members[entries], queries.weights[entries], np.repeat(lists, lengths))
-
-    def bounds(self, block: Block, n_queries: int) -> np.ndarray:
-        return np.bincount(self.askers, self.weights * block.maxima[self.lists], n_queries)
-
-    def scores(self, block: Block, alive: np.ndarray) -> np.ndarray:
-        """What these terms add to each document, with a row per query that is alive."""
-        sums = np.zeros((np.count_nonzero(alive), len(block.ids)))
-        kept = slice(None) if alive.all() else alive[self.askers]
-        row_starts = ((alive.cumsum() - 1) * len(block.ids))[self.askers[kept], None]
-        weights, lists = self.weights[kept, None], self.lists[kept]
-        cuts = np.searchsorted(lists, [shelf.start for shelf in block.shelves]).tolist()
-        for shelf, start, stop in zip(block.shelves, cuts, [*cuts[1:], len(lists)], strict=True):
-            step = 1 + _POSTINGS_AT_ONCE // shelf.members.shape[1]
-            for some in (slice(at, min(at + step, stop)) for at in range(start, stop, step)):
-                rows = lists[some] - shelf.start
-                cells, products = shelf.members.take(rows, axis=0), shelf.weights.take(rows, axis=0)
-                cells += row_starts[some]
-                products *= weights[some]
-                np.add.at(sums.reshape(-1), cells.ravel(), products.ravel())
-        return sums
-
-
-def _only(matrix: np.ndarray, wanted: np.ndarray, axis: int = 1) -> np.ndarray:
-    return matrix if wanted.all() else matrix.compress(wanted, axis)
+    def __init__(self, queries: _Queries, block: Block, precision: type):
+        self._queries, n_docs, n_rows = queries, len(block.ids), len(queries.matrix)
+        ranks, weights = queries.rank_of_term.take(block.terms), block.weights.astype(precision)
+        rows, uses = np.minimum(ranks, n_rows, dtype=np.intp), queries.askers.lengths
+        n_holders = np.bincount(rows, minlength=n_rows)[:n_rows]
+        n_matches = n_holders * uses[:n_rows]
+        is_selective = (n_holders * _DOCS_PER_HOLDER <= n_docs) & (n_matches <= n_docs)
+        break_even = (n_docs + _DOCS_PER_FETCH) * len(queries.ids) / _PAIRS_PER_MATCH
+        common = np.flatnonzero((n_matches > break_even) & ~is_selective)
+
+        # All other terms land in a spare column.
+        column_of_row = np.full(n_rows + 1, len(common))
+        column_of_row[common] = np.arange(len(common))
+        columns, held = column_of_row.take(rows), np.zeros((n_docs, len(common) + 1), precision)
+        held.put(np.repeat(np.arange(n_docs) * held.shape[1], block.lengths) + columns, weights)
+        self._held, self._asked = held[:, :-1], queries.matrix[common].astype(precision)
+
+        rare = np.flatnonzero((columns == len(common)) & (ranks < len(uses) - 1))
+        self._ranks, self._weights = ranks.take(rare), weights.take(rare)
+        self._offsets = np.searchsorted(rare, block.offsets)
+        self.work = break_even * len(common) + uses.take(self._ranks).sum()
+
+    def common_bounds(self) -> np.ndarray:
+        return self._held.max(axis=0) @ self._asked
+
+    def common_scores(self, docs: np.ndarray, askers: np.ndarray) -> np.ndarray:
+        return _only(self._held, docs, axis=0) @ _only(self._asked, askers, axis=1)
+
+    def rare_bounds(self) -> np.ndarray:
+        maxima = np.zeros(len(self._queries.askers.lengths), self._weights.dtype)
+        np.maximum.at(maxima, self._ranks, self._weights)
+        ranks = np.flatnonzero(maxima > 0)
+        return self._sums(ranks, maxima[ranks], offsets_of([len(ranks)]))[0]
+
+    def rare_scores(self) -> np.ndarray:
+        return self._sums(self._ranks, self._weights, self._offsets)
+
+    def _sums(self, ranks: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """What each run of postings between two offsets adds to each query."""
+        lists = self._queries.askers
+        sums = np.zeros((len(offsets) - 1, lists.n_slots), weights.dtype)
+        matches = zip(sums, pairwise(offsets.tolist()), lists.joined(ranks, offsets), strict=True)
+        for row, (start, stop), (askers, sizes) in matches:
+            np.add.at(row, askers, weights[start:stop].repeat(sizes))
+        return sums[:, : len(self._queries.ids)]
+
+
+def _only(matrix: np.ndarray, wanted: np.ndarray, axis: int) -> np.ndarray:
+    return matrix if len(wanted) == matrix.shape[axis] else matrix.take(wanted, axis)

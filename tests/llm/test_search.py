@@ -7,6 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from millrace.llm import search as search_module
+from millrace.llm.exchange import unpack_numbers
 from millrace.llm.search import SCORE_UNIT, Bm25, Shard, build_index, search, traverse
 from tests.llm.support import ODD_TEXTS, Writer, by_id, documents, with_clashes, words_of
 from tests.support import rows
@@ -40,6 +42,10 @@ def as_queries(spark, texts):
     return documents(spark, texts).withColumnRenamed("doc_id", "query_id")
 
 
+def shard_of(texts):
+    return Shard.of(pa.table({"doc_id": list(texts), "text": list(texts.values())}))
+
+
 @pytest.mark.parametrize(("k", "bm25"), [(5, Bm25()), (1, Bm25(2, 0.3)), (500, Bm25())])
 def test_merged_shards_give_the_exact_ranking(many_buckets, monkeypatch, k, bm25):
     monkeypatch.setattr("millrace.llm.search._MERGE_FAN_IN", 1 + k)
@@ -68,6 +74,59 @@ def test_selective_queries_skip_most_documents_and_lose_nothing():
     assert n_scored < 0.2 * 20 * len(texts)
 
 
+def test_more_shards_than_cores_make_no_more_hits_to_merge(many_buckets, monkeypatch):
+    merged, n_hits = search_module._merged, []
+
+    def counting(partial_hits, *arguments):
+        n_hits.append(len(unpack_numbers(partial_hits.toArrow()["doc_ids"])))
+        return merged(partial_hits, *arguments)
+
+    monkeypatch.setattr(search_module, "_merged", counting)
+    writer, n_cores = Writer(), many_buckets.sparkContext.defaultParallelism
+    texts = by_id(writer.text(300) for _ in range(80 * n_cores))
+    queries = by_id(list(texts.values())[:5])
+    index = build_index(documents(many_buckets, texts))
+    assert index.count() > 2 * n_cores
+    found = search(index, as_queries(many_buckets, queries), 3)
+    assert rows(found) == exhaustive(texts, queries, 3)
+    assert 0 < sum(n_hits) <= n_cores * len(queries) * 3
+
+
+def test_queries_in_many_parts_and_languages_get_the_exact_ranking(many_buckets):
+    writers = [Writer(), Writer(1, "bu ge fo xa"), Writer(2, "ta ri zo we qu")]
+    own = [writer.text(writer.random.randint(1, 90)) for writer in writers for _ in range(130)]
+    texts = by_id([*own, *(f"{a} {b}" for a, b in zip(own[:20], own[-20:])), *ODD_TEXTS])
+    queries = as_queries(many_buckets, texts)
+    assert len(search_module._stored_parts(queries, 10)) > len(writers)
+    found = search(build_index(documents(many_buckets, texts)), queries)
+    assert rows(found) == exhaustive(texts, texts, 10)
+
+
+def test_whole_texts_as_queries_need_few_exact_scores():
+    writer = Writer()
+    texts = dict(enumerate(writer.text(writer.random.randint(50, 150)) for _ in range(2000)))
+    queries, shard = dict(list(texts.items())[:20]), shard_of(texts)
+    blocks = shard.document_blocks(Bm25().weights(shard, len(texts), shard.n_words.sum()))
+    traversal = traverse(shard_of(queries).query_block(shard.terms), blocks, len(shard.terms), 3)
+    assert list(traversal.hits().doc_ids) == [row[2] for row in exhaustive(texts, queries, 3)]
+    assert traversal.n_exact < 0.01 * len(queries) * len(texts)
+
+
+@pytest.mark.parametrize("spread", [1, 50, 2**20])
+@pytest.mark.parametrize("n_unrelated", [0, 2000])
+def test_scores_too_close_for_single_precision_rank_exactly(spread, n_unrelated):
+    random, words = np.random.default_rng(0), [f"w{number}" for number in range(30)]
+    shard = shard_of(dict.fromkeys(range(400), " ".join(words)))
+    weights = 2**31 + 100 + random.integers(0, spread, len(shard.members))
+    # Among many unrelated queries, these words are rare ones.
+    queries = dict(enumerate([" ".join(words * 3)] * 2 + ["unrelated"] * n_unrelated))
+    blocks = shard.document_blocks(weights.astype(float), size=64)[::-1]
+    hits = traverse(shard_of(queries).query_block(shard.terms), blocks, len(words), 5).hits()
+    scores = {key: 3 * weights[shard.members == at].sum() for at, key in enumerate(shard.ids)}
+    best = sorted(scores.items(), key=lambda pair: (-pair[1], pair[0]))[:5]
+    assert list(zip(hits.doc_ids, hits.scores)) == best * 2
+
+
 @pytest.mark.parametrize(
     ("texts", "queries"), [({}, {1: "a"}), ({1: "a"}, {}), ({1: ""}, {1: "a"})]
 )
