@@ -69,7 +69,7 @@ def pack_documents(
     def pack_group(group: tuple, members: pa.Table) -> pa.Table:
         step.begin()
         members = members.sort_by("doc_id")
-        ids, offsets = encoder.encode(members["text"].combine_chunks())
+        ids, offsets = encoder.encode(members["text"])
         doc_tokens = np.diff(offsets)
         pieces = sorted(assign_pieces(doc_tokens.tolist(), capacity, cost))
         document, start, length, sequence, offset = np.array(pieces).T

@@ -16,12 +16,15 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from millrace.llm.arrays import binaries, bytes_of, offsets_of
-from millrace.llm.worker_memory import step_cache
+from millrace.llm.corpus import text_slices
+from millrace.llm.worker_memory import release_freed_memory, step_cache
 
 ID_TYPE = np.dtype("<u4")
 # The bytes of text that are worth encoding in one call.
 ENCODE_BYTES = 6 << 20
-_MAX_REMEMBERED_BYTES = 64 << 20
+# Arrays with an entry per byte or word are made for this much of it at a time.
+_BATCH_BYTES = 1 << 20
+_MAX_REMEMBERED_BYTES = 8 << 20
 _WORDS_PER_CALL = 512
 
 
@@ -38,20 +41,26 @@ class DocumentEncoder:
         with open(path, encoding="utf-8") as file:
             return cls(file.read(), end_id)
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of these texts end to end, and the offsets that part them."""
-        ids, offsets = _worker_encoder(self.definition).encode(texts)
-        return np.insert(ids, offsets[1:], self.end_id), offsets + np.arange(len(offsets))
+        encoder = _worker_encoder(self.definition)
+        parts, lengths = [np.empty(0, ID_TYPE)], np.empty(len(texts), np.int64)
+        for rows in text_slices(texts, _BATCH_BYTES):
+            ids, offsets = encoder.encode(texts[rows])
+            parts.append(np.insert(ids, offsets[1:], self.end_id))
+            lengths[rows] = np.diff(offsets) + 1
+            release_freed_memory()
+        return np.concatenate(parts), offsets_of(lengths)
 
 
 @step_cache
 def _worker_encoder(definition: str) -> "_TextEncoder | _WordEncoder":
     # Spark has given the other cores to other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    by_word = _encodes_words_alone(json.loads(definition))
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    by_word = _encodes_words_alone(json.loads(definition))
     return _WordEncoder(tokenizer) if by_word else _TextEncoder(tokenizer)
 
 
@@ -85,7 +94,7 @@ class _TextEncoder:
 
 
 class _WordEncoder:
-    """Gives only new words to the tokenizer, and remembers a bounded number of them."""
+    """Gives only new words to the tokenizer, and remembers the most used, up to a bound."""
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
@@ -95,6 +104,7 @@ class _WordEncoder:
         self._ends_in_space = _white_space_endings()
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._uses = np.empty(0, np.float32)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, bounds = bytes_of(texts)
@@ -122,11 +132,20 @@ class _WordEncoder:
             rows[new] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, words.take(new)])
             self._ids = pa.concat_arrays([self._ids, self._tokenize(words.take(new))])
+            self._uses = np.pad(self._uses, (0, len(new)))
+        self._uses[rows] += 1
         ids = self._ids.take(rows)
-        if self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._words, self._ids = words, ids
+        while len(self._words) and self._words.nbytes + self._ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget_rare_words()
         return ids
 
+    def _forget_rare_words(self) -> None:
+        """Drop the least used quarter. Earlier uses fade, so that new words can take over."""
+        by_use = np.argsort(self._uses, kind="stable")
+        kept = np.sort(by_use[len(by_use) // 4 + 1 :])
+        self._words, self._ids = self._words.take(kept), self._ids.take(kept)
+        self._uses = self._uses[kept] * 0.9
+
     def _tokenize(self, words: pa.Array) -> pa.ListArray:
         parts = []
         for some in batched(words.cast(pa.string()).to_numpy(False), _WORDS_PER_CALL):

@@ -23,6 +23,14 @@ def step_cache(function: Callable) -> Callable:
     return _caches[-1]
 
 
+def release_freed_memory() -> None:
+    """Hand back to the system what this worker has freed."""
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this call.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(ctypes.c_size_t(0))
+
+
 @dataclass(frozen=True)
 class Step:
     """A step of a job. It is made on the submitting machine, and sent along to its tasks."""
@@ -37,7 +45,4 @@ class Step:
         Step._current = self
         for cache in _caches:
             cache.cache_clear()
-        pa.default_memory_pool().release_unused()
-        # Only the GNU C library has this call.
-        if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
-            trim(ctypes.c_size_t(0))
+        release_freed_memory()

@@ -1,10 +1,15 @@
 """What a reused Python worker keeps from one step to the next."""
 
+import tracemalloc
+
+import numpy as np
 import pyarrow as pa
+from tokenizers import Tokenizer
 
 from millrace.llm import token_ids
 from millrace.llm.corpus import text_function
 from millrace.llm.queries import byte_pair_encoder
+from tests.llm.support import Writer, unique_words
 
 
 def test_a_tokenizer_is_kept_within_its_step_and_no_longer(spark, tokenizer_dir):
@@ -25,3 +30,29 @@ def test_a_tokenizer_is_kept_within_its_step_and_no_longer(spark, tokenizer_dir)
 
     assert outcomes(n_kept_before_encoding) == {0, 1}
     assert outcomes(n_kept) == {0}
+
+
+def test_encoding_a_large_group_needs_little_more_memory_than_its_ids(tokenizer_dir):
+    encoder, text = byte_pair_encoder(1, str(tokenizer_dir)), "the mill is by the river. " * 100
+    expected = Tokenizer.from_str(encoder.definition).encode(text, add_special_tokens=False).ids
+    texts = pa.array([text] * (token_ids.ENCODE_BYTES // len(text)))
+    encoder.encode(texts[:1])
+    tracemalloc.start()
+    try:
+        (ids, offsets), (_, peak) = encoder.encode(texts), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(ids, np.tile([*expected, 1], len(texts)))
+    assert np.array_equal(offsets, np.arange(len(texts) + 1) * (len(expected) + 1))
+    assert peak < 2.5 * ids.nbytes
+
+
+def test_rare_words_do_not_push_out_much_used_ones(tokenizer_dir, monkeypatch):
+    monkeypatch.setattr(token_ids, "_MAX_REMEMBERED_BYTES", 20_000)
+    tokenizer = Tokenizer.from_str(byte_pair_encoder(1, str(tokenizer_dir)).definition)
+    encoder, usual = token_ids._WordEncoder(tokenizer), " " + Writer().text(100)
+    for text in [usual] * 20 + [unique_words(f"{number}w", 100) for number in range(20)]:
+        ids, _ = encoder.encode(pa.array([text]))
+        assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder._words.nbytes + encoder._ids.nbytes <= 20_000
+    assert {f" {word}".encode() for word in usual.split()} <= set(encoder._words.to_pylist())
