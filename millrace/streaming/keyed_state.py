task_timeout_stream: call Python once per group of tasks

Symptom: The timeout monitor took 8261 CPU seconds a GB to keep three timestamps per task.
Evidence: On 0.02 GB the stateful stage took 139 of 145 task seconds, nearly all in Python, where applyInPandasWithState builds several pandas frames for every key.
Fix: fold_by_key can serve a group of keys per call through transformWithState and a map state, still with one stored row per task. The number of groups follows the shuffle partitions. It needs protobuf, and a monitor's older checkpoint has to be replayed under a new reader id.
Effect: at 1 GB of input CPU 1709 -> 895 s, shuffle 0.23 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 9801 -> 3022 s, shuffle 1.38 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.11 GB, longest task 67 -> 22 s, peak JVM execution memory of a task 109 -> 109 MB; with hot keys, at 1 GB of input CPU 1799 -> 838 s, shuffle 0.23 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.19 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -5,15 +5,19 @@ so :func:`thin_out` and :func:`count_per_batch` do that ahead of it.
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from millrace.operators.projection import evaluate_once
@@ -39,28 +43,23 @@ def fold_by_key(
     step: Callable[[object, list[dict], int], Step],
     schema: str,
     wakes: bool = False,
+    groups: int | None = None,
 ) -> DataFrame:
     """The rows that ``step(state, events, now_ms)`` emits for each key that a micro-batch touches.
 
     States, events and emitted rows are plain JSON values, and a key's first state is None.
     ``now_ms`` is the micro-batch's wall-clock time, which a redone batch sees again. There is no
     watermark, so no event is ever too late. Only with ``wakes`` may a step ask for another.
+
+    Spark's call into Python for a key costs far more than a small step. Where keys are many and
+    have few events each, give the reader's :meth:`~millrace.streaming.reader.Reader.key_groups` as
+    ``groups``, and one call serves a whole group. Then ``now_ms`` is set only with ``wakes``.
     """
     ship_package(events.sparkSession)
-
-    def update(_, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        now = state.getCurrentProcessingTimeMs()
-        arrived = [] if state.hasTimedOut else [json.loads(e) for f in frames for e in f["event"]]
-        result = step(json.loads(state.get[0]) if state.exists else None, arrived, now)
-        state.update((json.dumps(result.state),))
-        if result.wake_at_ms is not None:
-            state.setTimeoutDuration(max(1, result.wake_at_ms - now))
-        if result.emitted:
-            yield pd.DataFrame({"row": [json.dumps(row) for row in result.emitted]})
-
-    keyed = events.select(_as_json(*keys).alias("key"), _as_json("*").alias("event")).groupBy("key")
-    timeouts = GroupStateTimeout.ProcessingTimeTimeout if wakes else GroupStateTimeout.NoTimeout
-    emitted = keyed.applyInPandasWithState(update, "row string", "json string", "update", timeouts)
+    if groups is None:
+        emitted = _fold_singly(events, keys, step, wakes)
+    else:
+        emitted = _fold_in_groups(events, keys, step, wakes, groups)
     return evaluate_once(emitted, parsed=F.from_json("row", schema)).select("parsed.*")
 
 
@@ -105,5 +104,74 @@ def count_per_batch(rows: DataFrame, key: str) -> DataFrame:
     return partial.groupBy("_bucket").applyInArrow(across_tasks, schema)
 
 
+def _fold_singly(events: DataFrame, keys: Sequence[str], step: Callable, wakes: bool) -> DataFrame:
+    def update(_, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        now = state.getCurrentProcessingTimeMs()
+        arrived = [] if state.hasTimedOut else [json.loads(e) for f in frames for e in f["event"]]
+        result = step(json.loads(state.get[0]) if state.exists else None, arrived, now)
+        state.update((json.dumps(result.state),))
+        if result.wake_at_ms is not None:
+            state.setTimeoutDuration(max(1, result.wake_at_ms - now))
+        if result.emitted:
+            yield pd.DataFrame({"row": [json.dumps(row) for row in result.emitted]})
+
+    keyed = events.select(_as_json(*keys).alias("key"), _as_json("*").alias("event")).groupBy("key")
+    timeouts = GroupStateTimeout.ProcessingTimeTimeout if wakes else GroupStateTimeout.NoTimeout
+    return keyed.applyInPandasWithState(update, "row string", "json string", "update", timeouts)
+
+
+def _fold_in_groups(
+    events: DataFrame, keys: Sequence[str], step: Callable, wakes: bool, groups: int
+) -> DataFrame:
+    """Each entry of a map state is a row of the store, so only the keys that step are touched."""
+    # Spark first sets the processor up in a process that gets no shipped code. So the class is
+    # local, which sends it by value, and the step is unpickled only where it runs.
+    pickled_step = cloudpickle.dumps(step)
+
+    class Fold(StatefulProcessor):
+        @cached_property
+        def step(self) -> Callable:
+            return cloudpickle.loads(pickled_step)
+
+        def init(self, handle) -> None:
+            self.handle = handle
+            self.states = handle.getMapState("states", "key string", "json string, wake_at long")
+            self.waiting = handle.getMapState("waiting", "key string", "wake_at long")
+
+        def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
+            arrived = defaultdict(list)
+            for event in (json.loads(row.event) for row in rows):
+                arrived[json.dumps([event[name] for name in keys])].append(event)
+            return self.advance(arrived, timerValues.getCurrentProcessingTimeInMs())
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
+            now = timerValues.getCurrentProcessingTimeInMs()
+            due = {name: [] for (name,), (wake_at,) in self.waiting.iterator() if wake_at <= now}
+            return self.advance(due, now)
+
+        def advance(self, arrived: dict[str, list[dict]], now: int) -> Iterator[Row]:
+            has_states, timers = self.states.exists(), set()
+            for key, own in arrived.items():
+                stored = self.states.getValue((key,)) if has_states else None
+                state, planned = stored or ("null", None)
+                result = self.step(json.loads(state), own, now)
+                wake_at = None if result.wake_at_ms is None else max(result.wake_at_ms, now + 1)
+                self.states.updateValue((key,), (json.dumps(result.state), wake_at))
+                if wake_at is None and planned is not None:
+                    self.waiting.removeKey((key,))
+                elif wake_at != planned:
+                    self.waiting.updateValue((key,), (wake_at,))
+                    timers.add(wake_at)
+                yield from (Row(row=json.dumps(row)) for row in result.emitted)
+            for wake_at in timers:
+                self.handle.registerTimer(wake_at)
+
+    # The group is text because Spark reserves more memory to sort by a number.
+    group = F.pmod(F.xxhash64(*keys), F.lit(groups)).cast("string").alias("group")
+    grouped = events.select(group, _as_json("*").alias("event")).groupBy("group")
+    clock = "ProcessingTime" if wakes else "None"
+    return grouped.transformWithState(Fold(), "row string", "Update", clock)
+
+
 def _as_json(*columns: str) -> Column:
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})

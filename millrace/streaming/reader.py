@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.operators.skew import shuffle_tasks
 from millrace.schemas import Schema
 from millrace.session import session_settings
 from millrace.sources.files import SharedPath
@@ -27,6 +28,10 @@ _STATE_DEFAULTS = {
 _ENDING_STREAM = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 _starting = threading.Lock()
 
+# Python holds the new events of one group at a time, which is a small part of what its task reads.
+_KEY_GROUPS_PER_TASK = 256
+_KEY_GROUPS_MARK = "key-groups-"
+
 
 @dataclass(frozen=True)
 class Reader:
@@ -85,6 +90,18 @@ class Reader:
 
         return self.start(stream, write_computed, mode)
 
+    def key_groups(self) -> int:
+        """Over how many groups the keys of this reader's state are spread.
+
+        Like Spark's state partitions, this follows the shuffle partitions at the first start and
+        then stays as it is, because a key's state is found through its group.
+        """
+        if noted := self.path.last_suffix(_KEY_GROUPS_MARK):
+            return int(noted)
+        count = _KEY_GROUPS_PER_TASK * shuffle_tasks(self.path.spark)
+        (self.path / f"{_KEY_GROUPS_MARK}{count}").touch()
+        return count
+
     def folder(self, name: str, schema: Schema) -> BatchFolder:
         """An append-only folder that belongs to this reader's progress."""
         return BatchFolder(self.path / name, schema)

@@ -54,7 +54,8 @@ class TimeoutMonitor:
         submitted = read_statuses(statuses).where(F.col("state") == INITIAL)
         both = events(submitted, False).union(events(read_replies(replies), True))
         deciding = thin_out(both, ["id", "is_reply"], ["sent"], max(self.quorum, 1))
-        changes = fold_by_key(deciding, ["id"], self.step, _CHANGES, wakes=True)
+        groups = reader.key_groups()
+        changes = fold_by_key(deciding, ["id"], self.step, _CHANGES, wakes=True, groups=groups)
 
         since = F.timestamp_micros("alert.submitted")
         alert = F.struct("id", since, shift(since, self.timeout), "alert.n_in_time").cast(ALERT)

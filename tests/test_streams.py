@@ -16,9 +16,11 @@ from millrace.operators.counts import WORD_COUNTS, decode_counts
 from millrace.operators.joins import MAX_BROADCAST_SETTING
 from millrace.operators.rollup import RollUp, published_statuses
 from millrace.schemas import TASK_ORDERS
+from millrace.session import session_settings
 from millrace.streaming import consumers, tasks, words
 from millrace.streaming.keyed_state import thin_out
 from millrace.streaming.matching import OUTCOMES, CallMatcher, current_outcomes
+from millrace.streaming.reader import Reader
 from millrace.streaming.tables import STATE_BOARD, keep_state_board, watch_table
 from millrace.streaming.timeouts import TimeoutMonitor, standing_alerts
 from tests.support import add_file, answer, arrow, at, call, frame, numbered, record, rows
@@ -58,6 +60,12 @@ def stop_streams(spark):
         query.stop()
 
 
+@pytest.fixture
+def crowded_groups(monkeypatch):
+    """Even a few keys have to share their groups."""
+    monkeypatch.setattr(Reader, "key_groups", lambda _: 2, raising=False)
+
+
 def task(task_id, state, second):
     return record(json.dumps({"id": task_id, "state": state}), second=second)
 
@@ -279,6 +287,68 @@ def test_an_alert_waits_on_the_wall_clock_whatever_senders_claim():
     assert woken.emitted == [{"id": "t", "alert": {"submitted": 0, "n_in_time": 0}}]
 
 
+def test_tasks_keep_their_own_state_rows_without_a_pandas_call_each(work, feed, other_feed):
+    log, monitor = work.log("alerts"), TimeoutMonitor(patience=timedelta(0))
+
+    def run():
+        query = monitor.start(feed.stream(), other_feed.stream(), log, work.reader("r"))
+        query.awaitTermination()
+        [state] = query.lastProgress.stateOperators
+        assert "Pandas" not in state.operatorName
+        return state.numRowsUpdated, state.numRowsTotal
+
+    feed.send(*(task(f"t{n}", "INITIAL", 0) for n in range(200)))
+    assert run() == (200, 200)
+    other_feed.send(task("t7", "OK", 1))
+    assert run() == (1, 200)
+
+
+def test_key_groups_follow_the_shuffle_partitions_of_a_readers_first_start(spark, work):
+    def groups(reader_id, partitions):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return work.reader(reader_id).key_groups()
+
+    first = groups("r", 3)
+    assert (groups("r", 30), groups("other", 30)) == (first, 10 * first)
+
+
+def test_odd_records_leave_other_tasks_of_a_group_alone(work, feed, other_feed, crowded_groups):
+    log, monitor = work.log("alerts"), TimeoutMonitor(patience=timedelta(0))
+    ids = ["", "null", "a", "A", 'q"\\', "é😀", "resent", "busy"]
+    # These broken values are made up for the test.
+    unusable = [task(None, "INITIAL", 0), *map(record, (None, "", "null", "{", "[]"))]
+    feed.send(*unusable, *(task(name, "INITIAL", 0) for name in ids * 2))
+    late = [task("busy", "OK", 60 + n) for n in range(300)]
+    other_feed.send(*unusable, *late, *[task("resent", "OK", 1)] * 2, task("a", None, 1))
+    monitor.start(feed.stream(), other_feed.stream(), log, work.reader("r")).awaitTermination()
+    expected = sorted((name, int(name in ("a", "busy"))) for name in ids if name != "resent")
+    assert rows(standing_alerts(log.read()), "id", "n_in_time") == expected
+    assert log.read().count() == len(expected)
+
+
+def test_tasks_wait_across_a_stop_each_for_its_own_time(work, feed, other_feed, crowded_groups):
+    log = work.log("alerts")
+
+    def start(patience, interval=None):
+        monitor, reader = TimeoutMonitor(patience=patience), work.reader("r", interval)
+        return monitor.start(feed.stream(), other_feed.stream(), log, reader)
+
+    for name, patience in (("later", 60 * MINUTE), ("soon", SECOND)):
+        feed.send(*(task(f"{name}{n}", "INITIAL", 0) for n in range(10)))
+        start(patience).awaitTermination()
+    assert log.read().isEmpty()
+    other_feed.send(*(task(name, "OK", 1) for name in ("soon0", "soon0", "soon1", "later0")))
+    query, deadline = start(SECOND, LIVE), time.monotonic() + 120
+    while log.read().isEmpty() and time.monotonic() < deadline:
+        query.awaitTermination(1)
+    feed.send(task("last", "INITIAL", 0))
+    while log.read().count() < 10 and time.monotonic() < deadline:
+        query.awaitTermination(1)
+    expected = [("last", 0), ("soon1", 1), *((f"soon{n}", 0) for n in range(2, 10))]
+    assert rows(standing_alerts(log.read()), "id", "n_in_time") == expected
+    assert log.read().count() == len(expected)
+
+
 def test_an_outcome_is_written_again_only_when_a_late_reply_changes_it(work, feed, other_feed):
     matcher, folder = CallMatcher(patience=timedelta(0), spread=3), work.folder("out", OUTCOMES)
 
