task_state_board_stream: call Python once per group of keys

Symptom: The state board took 12022 CPU seconds a GB (Python 11555, JVM 430, GC 24) to keep one status per key.
Evidence: On 0.01 GB the stateful stage took 121 of 122 task seconds, nearly all in Python, where applyInPandasWithState builds several pandas frames for every key.
Fix: The board folds its keys in groups, still with one stored row per key. A board's older checkpoint has to be replayed into a new store.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1717 -> 670 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 10401 -> 2415 s, shuffle 0.60 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 62 -> 21 s, peak JVM execution memory of a task 69 -> 69 MB; with hot keys, at 1 GB of input CPU 1868 -> 653 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -48,7 +48,8 @@ def keep_state_board(statuses: DataFrame, board: Table, reader: Reader) -> Strea
         "msg_key", *LOG_ORDER, F.isnotnull("payload").alias("is_live"), "payload.state"
     )
     newest = thin_out(changes, ["msg_key"], LOG_ORDER, 1, descending=True)
-    return reader.start_stateful(fold_by_key(newest, ["msg_key"], _move, STATE_BOARD.schema), write)
+    moves = fold_by_key(newest, ["msg_key"], _move, STATE_BOARD.schema, groups=reader.key_groups())
+    return reader.start_stateful(moves, write)
 
 
 def watch_table(

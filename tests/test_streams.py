@@ -229,6 +229,25 @@ def test_a_small_batch_touches_only_its_own_keys(work, feed, job, written_plans)
     assert "readers" not in "".join(written_plans)
 
 
+def test_the_board_tells_keys_of_a_group_apart_without_pandas_calls(work, feed, crowded_groups):
+    board = work.table("b", STATE_BOARD)
+
+    def counts(*statuses):
+        feed.send(*(record(value) | {"msg_key": key} for key, value in statuses))
+        query = keep_state_board(feed.stream(), board, work.reader("r"))
+        query.awaitTermination()
+        return rows(board.read()), query.lastProgress.stateOperators[0].operatorName
+
+    # These odd keys and broken values are made up for the test.
+    keys = [b"", b"a", b"A", b"\xff", b"\xfe", None]
+    assert counts(*((key, "{state: 'NEW'}") for key in keys * 2))[0] == [("NEW", 5)]
+    changes = [(b"", ""), (b"a", "{"), (b"A", "{}"), (b"\xff", "{state: 'OK'}"), (b"new", None)]
+    assert set(counts(*changes)[0]) == {("NEW", 2), ("OK", 1), (None, 1)}
+    final, operator = counts((b"", "{state: 'OK'}"), (b"A", "null"), (b"\xff", "{state: 'OK'}"))
+    assert final == [("NEW", 2), ("OK", 2)]
+    assert "Pandas" not in operator
+
+
 def test_a_busy_key_is_thinned_out_within_each_task(spark):
     events = spark.range(1000, numPartitions=2).select((F.col("id") % 10 > 0).alias("busy"), "id")
     assert rows(thin_out(events, ["busy"], ["id"], 2, descending=True)) == [
