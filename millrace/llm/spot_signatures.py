@@ -13,7 +13,7 @@ of signatures is empty, and a null text has that of the empty text.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions.arrays import let
@@ -21,6 +21,7 @@ from millrace.llm.cluster import stored
 from millrace.llm.corpus import Corpus, valid_text
 from millrace.llm.set_links import PrefixIndex, Threshold, prefix_postings, without_twins
 from millrace.operators.joins import lookup
+from millrace.operators.skew import hot_pieces
 
 # The commonest articles, conjunctions, prepositions and auxiliary verbs of four languages.
 _FUNCTION_WORDS = {
@@ -126,13 +127,26 @@ def _ranked_sets(signed: DataFrame, threshold: Threshold) -> DataFrame:
     size = F.size("signatures").cast("long").alias("size")
     held = signed.select("doc_id", size, "signatures")
     held = held.select("doc_id", "size", F.explode("signatures").alias("signature"))
-    shared = stored(held.groupBy("signature").count().where(F.col("count") > 1))
-    counted = lookup(held, shared, ["signature"], ["doc_id"], "inner")
+    counted = _with_counts(held.where(F.isnotnull("signature"))).where(F.col("count") > 1)
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "signature")))["signature"]
     sets = counted.groupBy("doc_id", "size").agg(by_rarity.alias("shared"))
     return stored(sets.where(threshold.reachable(F.size("shared").cast("long"), F.col("size"))))
 
 
+def _with_counts(held: DataFrame) -> DataFrame:
+    """Add the ``count`` of rows with the same signature, shuffling each row only once.
+
+    A window would send all rows of a hot signature to one task, so those few are counted apart.
+    """
+    pieces = hot_pieces(held, ["signature"])
+    hot_hashes = pieces["_key_hash"].unique().to_pylist() if pieces.num_rows else []
+    is_hot = F.xxhash64("signature").isin(hot_hashes)
+    hot, others = held.where(is_hot), held.where(~is_hot)
+    hot_counts = stored(hot.groupBy("signature").count())
+    counted = others.withColumn("count", F.count("*").over(Window.partitionBy("signature")))
+    return counted.unionByName(lookup(hot, hot_counts, ["signature"], ["doc_id"], "inner"))
+
+
 def _by_length(postings: DataFrame, threshold: float) -> DataFrame:
     """Give each partition of lengths its own inverted lists.
 

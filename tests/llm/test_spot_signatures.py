@@ -7,8 +7,10 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from millrace.llm.set_links import Threshold
 from millrace.llm.spot_signatures import (
     SpotSigs,
+    _ranked_sets,
     commonest_words,
     fingerprint,
     likeness,
@@ -28,6 +30,7 @@ from tests.llm.support import (
 from tests.support import frame, physical_plan, rows
 
 ANCHORS = tuple(Writer().words[:4])
+SIGNED = "doc_id long, signatures array<long>"
 
 
 def plain_signatures(text, spots):
@@ -89,6 +92,21 @@ def test_clusters_are_those_of_all_pairs_and_need_no_python(either_plan, written
     assert re.findall("EvalPython|InPandas|InArrow|Cartesian|NestedLoop", plans) == []
 
 
+def test_ranking_shuffles_by_signature_only_once(spark, written_plans):
+    _ranked_sets(frame(spark, SIGNED, (1, [5, 6]), (2, [5, 6])), Threshold(0.75))
+    plans = "".join(written_plans)
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plans) == ["doc_id", "signature"]
+    assert "Join" not in plans
+
+
+def test_ranking_orders_hot_and_rare_signatures_alike_and_skips_nulls(either_plan):
+    crowd = [(n, [0, 100 + n // 4, 200 + n // 2, 300 + n]) for n in range(40)]
+    odd = [(50, None), (51, []), (52, [None]), (53, [None]), (54, [7]), (54, [7]), (55, [0, 8])]
+    ranked = _ranked_sets(frame(either_plan, SIGNED, *crowd, *odd), Threshold(0.75))
+    expected = [(n, 4, [200 + n // 2, 100 + n // 4, 0]) for n in range(40)]
+    assert sorted(map(tuple, ranked.collect())) == [*expected, (54, 1, [7, 7])]
+
+
 def test_anchors_can_be_learned_from_a_corpus(spark):
     docs = documents(spark, by_id(["ja ja ja ja on", "on se", "Se, on!", None]))
     assert commonest_words(docs, 2) == ("on", "se")
